@@ -1,0 +1,15 @@
+"""Plan helpers for tables whose rows are whole documents, where parsing outweighs everything else."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def spread(documents: DataFrame) -> DataFrame:
+    """Give every core some documents when they come in fewer files than there are cores."""
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    return documents.repartition(cores) if 0 < len(documents.inputFiles()) < cores else documents
+
+
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns as a one-row generator, so that Spark does not copy them into each later filter."""
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
