@@ -10,6 +10,6 @@ def spread(documents: DataFrame) -> DataFrame:
     return documents.repartition(cores) if 0 < len(documents.inputFiles()) < cores else documents
 
 
-def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+def computed_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Add costly columns as a one-row generator, so that Spark does not copy them into each later filter."""
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
