@@ -10,12 +10,31 @@ from wattloom.columns import (
     ANCHOR_LABEL,
     GRID,
     GRID_DAY,
-    MEASURES,
+    PANEL_COLUMNS,
     PANEL_FLAGS,
     SERIES,
     SERIES_DAY,
 )
-from wattloom.operators.coverage import date_extent, day_masks
+from wattloom.operators.coverage import day_masks
+
+_REPEATS = "sum(row_count - key_count)"
+
+
+def _totals(rows: DataFrame, **rules: str) -> DataFrame:
+    pairs = ", ".join(f"'{rule}', coalesce({total}, 0L)" for rule, total in rules.items())
+    return rows.selectExpr(f"map({pairs}) AS rules").selectExpr("explode(rules) AS (rule, violations)")
+
+
+def _bad_values(rows: DataFrame, not_null: Sequence[str], forbidden: Mapping[str, str]) -> DataFrame:
+    conditions = {**{f"null_{name}": f"{name} IS NULL" for name in not_null}, **forbidden}
+    return _totals(rows, **{rule: f"count_if({condition})" for rule, condition in conditions.items()})
+
+
+def _key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Groups of rows with their ``row_count`` and ``key_count``. Daily keys are counted 64 to a group."""
+    if "obs_date" not in key:
+        return rows.groupBy(*key).agg(F.expr("count(*) AS row_count"), F.expr("1 AS key_count"))
+    return day_masks(rows, [name for name in key if name != "obs_date"]).selectExpr("*", "bit_count(mask) AS key_count")
 
 
 def violations(
@@ -25,30 +44,17 @@ def violations(
     forbidden: Mapping[str, str] | None = None,
     may_be_empty: bool = True,
 ) -> DataFrame:
-    """Count repeated keys, nulls and the rows that meet a ``forbidden`` condition, all in one pass."""
-    conditions = {**{f"null_{name}": f"{name} IS NULL" for name in (*key, *not_null)}, **(forbidden or {})}
-    counts = [F.expr(f"count_if({condition}) AS {rule}") for rule, condition in conditions.items()]
-    if "obs_date" in key:
-        grouped = day_masks(rows, [name for name in key if name != "obs_date"], *counts)
-        distinct_keys = "bit_count(mask)"
-    else:
-        grouped = rows.groupBy(*key).agg(F.expr("count(*) AS row_count"), *counts)
-        distinct_keys = "1"
-    totals = {"repeated_key": f"sum(row_count - {distinct_keys})", **{rule: f"sum({rule})" for rule in conditions}}
-    if not may_be_empty:
-        totals["empty_table"] = "bigint(count(*) = 0)"
-    pairs = ", ".join(f"'{rule}', coalesce({total}, 0)" for rule, total in totals.items())
-    return grouped.selectExpr(f"map({pairs}) AS rules").selectExpr("explode(rules) AS (rule, violations)")
-
-
-def _counted(offenders: DataFrame, rule: str) -> DataFrame:
-    return offenders.selectExpr(f"'{rule}' AS rule", "count(*) AS violations")
+    """Count repeated keys, nulls in the key or in ``not_null``, and rows that meet a ``forbidden`` condition."""
+    emptiness = {} if may_be_empty else {"empty_table": "bigint(count(*) = 0)"}
+    of_keys = _totals(_key_counts(rows, key), repeated_key=_REPEATS, **emptiness)
+    return of_keys.union(_bad_values(rows, [*key, *not_null], forbidden or {}))
 
 
 def demand_table(rows: DataFrame, zones: DataFrame) -> DataFrame:
-    """Collected demand has one row per zone and day, and only configured zones."""
-    unknown = rows.select(*SERIES).distinct().join(zones, SERIES, "left_anti")
-    return violations(rows, SERIES_DAY, ["demand_mw"]).union(_counted(unknown, "unknown_zone"))
+    """Collected demand has one row per zone and day, each with a demand, and only configured zones."""
+    counts = _key_counts(rows, SERIES_DAY).join(zones, SERIES, "left")
+    of_keys = _totals(counts, repeated_key=_REPEATS, unknown_zone="sum(row_count) FILTER (WHERE strategy IS NULL)")
+    return of_keys.union(_bad_values(rows, [*SERIES_DAY, "demand_mw"], {}))
 
 
 def readings_table(rows: DataFrame) -> DataFrame:
@@ -63,14 +69,18 @@ def weather_table(rows: DataFrame) -> DataFrame:
 
 def panel_table(rows: DataFrame) -> DataFrame:
     """A panel has every day for each kept zone of a grid, once, with both measures and flags of 0 or 1."""
-    bad_flags = {f"bad_{flag}": f"({flag} IN (0, 1)) IS NOT TRUE" for flag in PANEL_FLAGS}
-    ragged = (
-        date_extent(rows, SERIES)
+    grids = (
+        _key_counts(rows, SERIES_DAY)
         .groupBy(*GRID)
-        .agg(F.expr("sum(row_count) = count(*) * (datediff(max(last_date), min(first_date)) + 1) AS is_full"))
-        .where("NOT is_full")
+        .agg(
+            F.expr(f"{_REPEATS} AS repeats"),
+            F.expr("sum(row_count) AS row_count"),
+            F.expr("count(DISTINCT zone_name) * (datediff(max(last_date), min(first_date)) + 1) AS cells"),
+        )
     )
-    return violations(rows, SERIES_DAY, MEASURES, bad_flags).union(_counted(ragged, "incomplete_grid"))
+    of_keys = _totals(grids, repeated_key="sum(repeats)", incomplete_grid="count_if(row_count != cells)")
+    bad_flags = {f"bad_{flag}": f"{flag} NOT BETWEEN 0 AND 1" for flag in PANEL_FLAGS}
+    return of_keys.union(_bad_values(rows, PANEL_COLUMNS, bad_flags))
 
 
 def total_target_table(rows: DataFrame) -> DataFrame:

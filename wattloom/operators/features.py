@@ -5,7 +5,7 @@ and Spark evaluates them in a single pass. Rows are filtered only afterwards: im
 observations or labels, but they do count in lags and means.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +25,8 @@ from wattloom.columns import (
     SERIES_ORDER,
     WEATHER,
 )
-from wattloom.functions.dates import calendar_features, holiday_flag
+from wattloom.functions.dates import calendar_features
+from wattloom.operators.series import Calendars
 
 HAS_HISTORY = f"trend_days >= {LOOKBACK_DAYS}"
 HAS_WEATHER = " AND ".join(f"{name} IS NOT NULL" for name in WEATHER)
@@ -34,16 +35,9 @@ INFERENCE_COLUMNS = [*SERIES_DAY, "forecast_date", *ANCHOR_FEATURES]
 TRAINING_COLUMNS = [*INFERENCE_COLUMNS, ANCHOR_LABEL]
 
 
-def _describe(
-    days: DataFrame, target_day: Column, lags: Mapping[str, int], holidays: DataFrame, weekend: Sequence[int]
-) -> DataFrame:
+def _describe(days: DataFrame, target_day: Column, lags: Mapping[str, int], calendars: Calendars) -> DataFrame:
     """Add lags and trailing means, which leave out the day itself, and the calendar of ``target_day``."""
-    flagged = (
-        days.join(holidays.select(*SERIES, "holidays"), SERIES, "left")
-        .withColumn("is_holiday", holiday_flag(target_day, "holidays"))
-        .drop("holidays")
-    )
-    return flagged.selectExpr(
+    return calendars.flag_holidays(days, target_day).selectExpr(
         "*",
         *(f"lag(demand_mw, {back}) {OVER_SERIES} AS {name}" for name, back in lags.items()),
         *(
@@ -52,15 +46,15 @@ def _describe(
                 AS {name}"""
             for name, width in ROLLING_MEANS.items()
         ),
-    ).withColumns(calendar_features(target_day, weekend))
+    ).withColumns(calendar_features(target_day, calendars.weekend))
 
 
-def anchor_features(days: DataFrame, holidays: DataFrame, weekend: Sequence[int]) -> DataFrame:
+def anchor_features(days: DataFrame, calendars: Calendars) -> DataFrame:
     """Add the next-day model's features to days that carry weather; ``is_complete`` says none is null.
 
     Measures, lags and weather describe the observed day, the calendar describes ``forecast_date``.
     """
-    return _describe(days, F.date_add("obs_date", 1), ANCHOR_LAGS, holidays, weekend).selectExpr(
+    return _describe(days, F.date_add("obs_date", 1), ANCHOR_LAGS, calendars).selectExpr(
         "*",
         "date_add(obs_date, 1) AS forecast_date",
         f"lag(load_shed_mw) {OVER_SERIES} AS load_shed_lag_1_day",
@@ -68,6 +62,29 @@ def anchor_features(days: DataFrame, holidays: DataFrame, weekend: Sequence[int]
     )
 
 
+def latest_anchor_rows(days: DataFrame, is_wanted: Column, count: int, calendars: Calendars) -> DataFrame:
+    """``anchor_features`` of each series' last ``count`` complete and wanted rows, however many days they span.
+
+    The rows are picked first, so only the days that they look back on go through the feature windows.
+    """
+
+    def wanted_after(days_ahead: int) -> str:
+        frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {days_ahead} FOLLOWING"
+        whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+        return f"count(wanted) OVER ({SERIES_ORDER} {whole}) - count(wanted) OVER ({SERIES_ORDER} {frame})"
+
+    tail = (
+        days.withColumn("wanted", F.when(is_wanted & F.expr(f"{HAS_HISTORY} AND {HAS_WEATHER}"), True))
+        .selectExpr(
+            "* EXCEPT (wanted)",
+            f"wanted AND {wanted_after(0)} < {count} AS is_picked",
+            f"{wanted_after(LOOKBACK_DAYS)} < {count} AS is_needed",
+        )
+        .where("is_needed")
+    )
+    return anchor_features(tail, calendars).where("is_picked").drop("is_picked", "is_needed")
+
+
 def with_next_day(days: DataFrame, *names: str) -> DataFrame:
     """Add ``next_day_<name>`` for each of the columns; null on a series' last day."""
     return days.selectExpr("*", *(f"lead({name}) {OVER_SERIES} AS next_day_{name}" for name in names))
@@ -108,10 +125,10 @@ def partly_labelled_rows(described: DataFrame) -> DataFrame:
     )
 
 
-def bridge_rows(days: DataFrame, holidays: DataFrame, weekend: Sequence[int]) -> DataFrame:
+def bridge_rows(days: DataFrame, calendars: Calendars) -> DataFrame:
     """The autoregressive model's training rows: each real day with enough history, labelled with its own demand."""
     return (
-        _describe(days, F.col("obs_date"), BRIDGE_LAGS, holidays, weekend)
+        _describe(days, F.col("obs_date"), BRIDGE_LAGS, calendars)
         .where(f"is_real AND {HAS_HISTORY}")
         .selectExpr(*SERIES_DAY, *BRIDGE_FEATURES, f"demand_mw AS {BRIDGE_LABEL}")
     )

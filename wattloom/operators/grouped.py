@@ -13,6 +13,12 @@ def ddl(rows: DataFrame, names: Sequence[str]) -> str:
     return ", ".join(f"{name} {types[name]}" for name in names)
 
 
+def by_date(group: pa.Table) -> pa.Table:
+    """The group in date order. Rows that come from a window already are, and are not copied."""
+    days = group["obs_date"].to_numpy()
+    return group if (days[:-1] <= days[1:]).all() else group.sort_by("obs_date")
+
+
 def matrix(group: pa.Table, names: Sequence[str], dtype: type = np.float64) -> np.ndarray:
     """The named columns side by side, with NaN for null."""
     return np.array([group[name].to_numpy() for name in names], dtype).T

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wattloom.errors import require_columns
 from wattloom.functions.linear import checked_prediction
-from wattloom.operators.grouped import ddl, list_column, matrix, with_key
+from wattloom.operators.grouped import by_date, ddl, list_column, matrix, with_key
 
 # A feature whose deviation is at most this share of its mean varies by floating-point noise only.
 _NOISE = 1e-12
@@ -64,7 +64,7 @@ def _solve(count: np.ndarray, mean: np.ndarray, scatter: np.ndarray, alpha: floa
 def _fit_series(
     rows: pa.Table, features: Sequence[str], label: str, alphas: Sequence[float], carry: Sequence[str]
 ) -> pa.Table:
-    rows = rows.sort_by("obs_date")
+    rows = by_date(rows)
     values = matrix(rows, [*features, label])
     periods, starts, period_of_row = np.unique(rows["period"].to_numpy(), return_index=True, return_inverse=True)
     count, mean, scatter = _running_moments(values, starts)

@@ -4,7 +4,10 @@ A table of *days* has one row per series and calendar day, without gaps, and at
 ``grid_id, zone_name, obs_date, demand_mw, load_shed_mw, trend_days, is_real``.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.columns import GRID, GRID_DAY, MEASURES, SERIES, TOTAL
@@ -32,7 +35,25 @@ def configured_series(zones: DataFrame, grids: DataFrame) -> DataFrame:
     return zones.select(*SERIES, "strategy").unionByName(totals).join(grids, GRID)
 
 
-def with_holidays(series: DataFrame, holiday_dates: DataFrame) -> DataFrame:
-    """Add ``holidays``, the distinct dates of each series' calendar; null if the calendar lists none."""
-    calendars = holiday_dates.groupBy("calendar_id").agg(F.collect_set("holiday_date").alias("holidays"))
-    return series.join(calendars, "calendar_id", "left")
+@dataclass(frozen=True)
+class Calendars:
+    """Each series' days off: the ``holiday_dates`` of its ``calendar_id``, and the weekend with Monday as 0."""
+
+    series: DataFrame
+    holiday_dates: DataFrame
+    weekend: Sequence[int]
+
+    def flag_holidays(self, days: DataFrame, target_day: Column) -> DataFrame:
+        """Add ``is_holiday`` for ``target_day``. Calendars are joined by series, which keeps the days' partitioning."""
+        listed = self.holiday_dates.selectExpr("calendar_id", "holiday_date", "true AS is_listed").distinct()
+        return (
+            days.join(self.series.select(*SERIES, "calendar_id"), SERIES, "left")
+            .withColumn("holiday_date", target_day)
+            .join(listed, ["calendar_id", "holiday_date"], "left")
+            .selectExpr("* EXCEPT (calendar_id, holiday_date, is_listed)", "if(is_listed, 1, 0) AS is_holiday")
+        )
+
+    def list_holidays(self, series: DataFrame) -> DataFrame:
+        """Add the array ``holidays`` to configured series, for forecasts of days that have no row yet."""
+        lists = self.holiday_dates.groupBy("calendar_id").agg(F.collect_set("holiday_date").alias("holidays"))
+        return series.join(lists, "calendar_id", "left")

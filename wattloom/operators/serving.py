@@ -9,7 +9,6 @@ from wattloom.columns import ANCHOR_FEATURES, ANCHOR_LABEL, SERIES
 from wattloom.functions import display
 from wattloom.functions.accuracy import absolute_error, percent_of
 from wattloom.operators.coverage import date_extent
-from wattloom.operators.keyed import top_rows
 from wattloom.operators.registry import role_models
 from wattloom.operators.ridge import score
 
@@ -30,11 +29,6 @@ def predict_deployed(rows: DataFrame, deployed: DataFrame) -> DataFrame:
     return scored.withColumn("predicted_demand_mw", F.coalesce("predicted_demand_mw", "demand_mw"))
 
 
-def last_rows(rows: DataFrame, count: int) -> DataFrame:
-    """Each series' ``count`` latest rows, however many days they span."""
-    return top_rows(rows, SERIES, [F.desc("obs_date")], count).drop("place")
-
-
 def _share(part: Column, whole: str) -> Column:
     """A percentage for display, where a zero divisor shows as 0."""
     return F.when(F.col(whole) == 0, 0.0).otherwise(percent_of(part, whole))

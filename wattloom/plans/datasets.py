@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from wattloom.columns import GRID, GRID_DAY, WEATHER
 from wattloom.functions.dates import local_day
-from wattloom.operators import features, readings, registry, repair, series
-from wattloom.session import apply_defaults, cached
+from wattloom.operators import features, readings, registry, repair
+from wattloom.operators.series import Calendars, configured_series, total_days, zone_days
+from wattloom.session import apply_defaults, cached, task_count
 from wattloom.settings import DEFAULTS, Settings
 from wattloom.sources.gap_ledger import ledger_entries
 from wattloom.sources.store import Store
 from wattloom.sources.tables import InputFolder
 
 PANEL_INPUTS = ("demand_readings", "grid_zones", "known_fixes")
-CALENDAR_INPUTS = ("grids", "holiday_dates")
+BRIDGE_INPUTS = (*PANEL_INPUTS, "grids", "holiday_dates")
+ANCHOR_INPUTS = (*BRIDGE_INPUTS, "weather_days")
 
 REGISTRY_TABLE = "model_versions"
 ALIAS_TABLE = "model_aliases"
@@ -44,6 +46,7 @@ class Datasets:
     @contextmanager
     def cached_panel(self, with_weather: bool = False) -> Iterator[None]:
         """Repair the panel once for a block that reads it several times."""
+        self.inputs.open(*(ANCHOR_INPUTS if with_weather else BRIDGE_INPUTS))
         with cached(self.panel(with_weather)) as panel:
             self.continue_from(panel)
             yield
@@ -69,12 +72,13 @@ class Datasets:
     @cached_property
     def series(self) -> DataFrame:
         """Every configured zone and total."""
-        return series.configured_series(self.zones, self.grids)
+        return configured_series(self.zones, self.grids)
 
     @cached_property
-    def calendars(self) -> DataFrame:
-        """``series`` with their ``holidays``."""
-        return series.with_holidays(self.series, self.inputs["holiday_dates"])
+    def calendars(self) -> Calendars:
+        """The days off of every series."""
+        self.inputs.open("grids", "grid_zones", "holiday_dates")
+        return Calendars(self.series, self.inputs["holiday_dates"], self.settings.weekend)
 
     @cached_property
     def reports(self) -> DataFrame:
@@ -112,6 +116,7 @@ class Datasets:
 
     def panel(self, with_weather: bool = False) -> DataFrame:
         """The repaired daily panel of all zones, if wanted with the weather of its real days."""
+        self.inputs.open(*PANEL_INPUTS)
         weather = self.weather if with_weather else None
         if self._stored_panel is None:
             return repair.build_panel(self.readings, self._spans, self.inputs["known_fixes"], weather)
@@ -121,20 +126,25 @@ class Datasets:
 
     def zone_days(self, with_weather: bool = False) -> DataFrame:
         """Every day of every zone."""
-        return series.zone_days(self.panel(with_weather))
+        return zone_days(self.panel(with_weather))
 
     def total_days(self, with_weather: bool = False) -> DataFrame:
-        """Every day of every grid's total."""
-        totals = series.total_days(self.panel())
-        return totals.join(self.weather, GRID_DAY, "left") if with_weather else totals
+        """Every day of every grid's total, partitioned for windows over it."""
+        totals = total_days(self.panel())
+        if with_weather:
+            totals = totals.join(self.weather, GRID_DAY, "left")
+        # Beside the larger zones in one stage, size-based coalescing would leave all totals to a single task.
+        return totals.repartition(task_count(self.spark), *GRID)
 
     def described_zones(self) -> DataFrame:
         """All zone days with the next-day features, complete or not."""
-        return features.anchor_features(self.zone_days(with_weather=True), self.calendars, self.settings.weekend)
+        self.inputs.open(*ANCHOR_INPUTS)
+        return features.anchor_features(self.zone_days(with_weather=True), self.calendars)
 
     def described_totals(self) -> DataFrame:
         """All total days with the next-day features, complete or not."""
-        return features.anchor_features(self.total_days(with_weather=True), self.calendars, self.settings.weekend)
+        self.inputs.open(*ANCHOR_INPUTS)
+        return features.anchor_features(self.total_days(with_weather=True), self.calendars)
 
     def labelled_zones(self) -> DataFrame:
         """The ``described_zones`` that have a usable label."""

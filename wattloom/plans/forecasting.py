@@ -3,14 +3,15 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattloom.columns import ANCHOR_FEATURES, GRID, SERIES, TOTAL
 from wattloom.operators import checks, forecast
-from wattloom.operators.features import inference_rows
+from wattloom.operators.features import latest_anchor_rows
 from wattloom.operators.keyed import stack
 from wattloom.operators.ridge import score
-from wattloom.operators.serving import deployments, last_rows, rounded
-from wattloom.plans.datasets import Datasets
+from wattloom.operators.serving import deployments, rounded
+from wattloom.plans.datasets import ANCHOR_INPUTS, Datasets
 from wattloom.session import cached, concurrently
 from wattloom.settings import DEFAULTS, Settings
 
@@ -52,7 +53,7 @@ def predict_next_day(
 ) -> DataFrame:
     """Predict each grid's next total from its latest feature row, however low, and publish ``next_day_totals``."""
     data = Datasets(spark, input_dir, output_dir, settings)
-    latest = last_rows(inference_rows(data.described_totals()), 1)
+    latest = latest_anchor_rows(data.total_days(with_weather=True), F.col("is_real"), 1, data.calendars)
     with cached(deployments(data.series.where(LEVELS["total"]), data.aliases).join(latest, SERIES, "left")) as grids:
         is_ready = "obs_date IS NOT NULL AND anchor IS NOT NULL"
         predictions = score(grids.where(is_ready), "anchor", ANCHOR_FEATURES, "predicted_demand_mw").selectExpr(
@@ -70,7 +71,8 @@ def forecast_plans(
     data: Datasets, *levels: str, series: DataFrame | None = None, aliases: DataFrame | None = None
 ) -> DataFrame:
     """Plan the forecasts of the given ``LEVELS``, by default with the configured strategies and deployed models."""
-    chosen = (series or data.calendars).where(" OR ".join(LEVELS[level] for level in levels))
+    data.inputs.open(*ANCHOR_INPUTS, "model_versions")
+    chosen = data.calendars.list_holidays(series or data.series).where(" OR ".join(LEVELS[level] for level in levels))
     states = _states(data, *levels)
     return forecast.plan_forecasts(chosen, states, data.weather, aliases or data.aliases, data.settings.horizon_days)
 
@@ -113,8 +115,8 @@ def recursive_bridge_forecast(
 ) -> DataFrame:
     """Publish ``bridge_forecast``: every series from its own past alone, needing neither weather nor an anchor."""
     data = Datasets(spark, input_dir, output_dir, settings)
-    states = _states(data, *LEVELS)
-    with cached(forecast.plan_bridge_forecasts(data.calendars, states, data.aliases, settings.horizon_days)) as plans:
+    series, states = data.calendars.list_holidays(data.series), _states(data, *LEVELS)
+    with cached(forecast.plan_bridge_forecasts(series, states, data.aliases, settings.horizon_days)) as plans:
         rolled = forecast.roll_forward(plans.where("obstacle IS NULL"), settings.weekend)
         days = rolled.select(*SERIES, "horizon_day", "origin_date", "forecast_date", "predicted_demand_mw")
         return concurrently(

@@ -22,7 +22,8 @@ from wattloom.operators import checks, features, repair
 from wattloom.operators.coverage import date_extent
 from wattloom.operators.keyed import number_rows, stack
 from wattloom.operators.readings import last_reports, normalize_reports, zone_spans
-from wattloom.plans.datasets import CALENDAR_INPUTS, PANEL_INPUTS, Datasets
+from wattloom.operators.series import total_days
+from wattloom.plans.datasets import ANCHOR_INPUTS, PANEL_INPUTS, Datasets
 from wattloom.session import cached, concurrently
 from wattloom.settings import DEFAULTS, Settings
 from wattloom.sources.files import digest
@@ -104,7 +105,8 @@ def export_panel_csv(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def total_series(spark: SparkSession, input_dir: str) -> DataFrame:
     """Sum each grid's zones into one daily total, noting how many of them were imputed."""
-    return Datasets(spark, input_dir).total_days().select(*GRID_DAY, *MEASURES, "zone_count", "imputed_rows", "is_real")
+    totals = total_days(Datasets(spark, input_dir).panel())
+    return totals.select(*GRID_DAY, *MEASURES, "zone_count", "imputed_rows", "is_real")
 
 
 def total_target(data: Datasets) -> DataFrame:
@@ -192,7 +194,7 @@ def bridge_training_set(spark: SparkSession, input_dir: str, settings: Settings
     """Build the autoregressive models' training rows for zones and totals: 17 features and the day's demand."""
     data = Datasets(spark, input_dir, settings=settings)
     levels = (data.zone_days(), data.total_days())
-    return stack(*(features.bridge_rows(days, data.calendars, settings.weekend) for days in levels))
+    return stack(*(features.bridge_rows(days, data.calendars) for days in levels))
 
 
 def sparse_calendar_lags(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -210,14 +212,14 @@ def prepare_all_datasets(
     """
     data = Datasets(spark, input_dir, output_dir, settings)
     store = data.store
-    panel, covariates = concurrently(
+    panel, feature_inputs = concurrently(
         spark,
         lambda: store.write_if_stale("panel", data.inputs.fingerprint(*PANEL_INPUTS), data.panel, checks.panel_table),
-        partial(data.inputs.fingerprint, *CALENDAR_INPUTS, "weather_days"),
+        partial(data.inputs.fingerprint, *ANCHOR_INPUTS),
     )
     data.continue_from(panel)
     of_panel = store.manifest("panel")["version"]
-    of_features = digest(of_panel, covariates, settings.weekend)
+    of_features = digest(of_panel, feature_inputs, settings.weekend)
 
     def inference() -> DataFrame:
         return stack(*map(features.inference_rows, (data.described_zones(), data.described_totals())))

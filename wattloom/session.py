@@ -9,12 +9,15 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# A reading takes about six bytes in Parquet, so Spark's size-based defaults would leave most cores idle on
-# all but the largest inputs. The last entry lets a join skip its sorts if every measured partition is small.
 RUNTIME_DEFAULTS = {
+    # A reading takes about six bytes in Parquet, so Spark's minimum task sizes would leave most cores idle on all
+    # but the largest inputs.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A join may skip its sorts once every partition of one side has been measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Rows sent to Python are narrow and their batches are limited by count. Weighing each row would be wasted work.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
 }
 
 
@@ -58,7 +61,7 @@ def task_count(spark: SparkSession, per_core: int = 1) -> int:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions side by side and return their results. If any fails, raise once all have ended."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
 

@@ -2,11 +2,13 @@
 
 import re
 from collections.abc import Collection, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.columns import MEASURES, WEATHER
 from wattloom.errors import require_columns
+from wattloom.session import concurrently
 from wattloom.sources.files import Files, fingerprint
 
 SCHEMAS = {
@@ -76,9 +78,12 @@ def read_table(spark: SparkSession, path: str, schema: Mapping[str, str], option
     """
     rows = spark.read.options(**CSV_OPTIONS).csv(path) if path.endswith(".csv") else spark.read.parquet(path)
     require_columns(rows, [name for name in schema if name not in optional], path)
-    present = set(rows.columns)
+    found = dict(rows.dtypes)
     return rows.selectExpr(
-        *(f"try_cast({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in schema.items())
+        *(
+            name if found.get(name) == kind else f"try_cast({name if name in found else 'NULL'} AS {kind}) AS {name}"
+            for name, kind in schema.items()
+        )
     )
 
 
@@ -97,6 +102,10 @@ class InputFolder:
             self._opened.setdefault(name, read_table(self._spark, self._path(name), SCHEMAS[name], OPTIONAL_COLUMNS))
         return self._opened[name]
 
+    def open(self, *names: str) -> None:
+        """Open several tables side by side, since listing files and reading footers is mostly waiting."""
+        concurrently(self._spark, *(partial(self.__getitem__, name) for name in names if name not in self._opened))
+
     def _path(self, name: str) -> str:
         parquet, csv = f"{self._root}/{name}.parquet", f"{self._root}/{name}.csv"
         return csv if not self._files.exists(parquet) and self._files.exists(csv) else parquet
