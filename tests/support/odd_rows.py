@@ -133,6 +133,13 @@ def _add_short_and_empty_grids(tables):
     GridBuilder(tables, 90_102, {"A": "ridge"}).reading("A", None, 100.0)
     GridBuilder(tables, 90_103, {"Ahead": "ridge"}, "Pacific/Pago_Pago").complete(range(-40, 12))
     GridBuilder(tables, 90_104, {"Stale": "ridge"}, calendar_id=-1).complete(range(-330, -280))
+    backfilled = GridBuilder(tables, 90_105, {"A": "ridge", "B": "ridge", "C": "ridge"})
+    backfilled.complete(range(-90, -50))
+    backfilled.reading("A", day(-95), 640.0, landed_at=LATE)
+    revised = GridBuilder(tables, 90_106, {"A": "ridge", "B": "ridge"})
+    revised.complete(range(-90, -50))
+    revised.fix("A", -61, "load_shed")
+    revised.reading("A", day(-60), None, 333.0, landed_at=LATE)
 
 
 def _add_awkward_series(tables):

@@ -3,11 +3,15 @@
 import csv
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.compare import assert_same, grouped, keyed, pick
-from tests.support.inputs import Inputs
+from tests.support.inputs import Inputs, land, write_tables
+from tests.support.odd_rows import day, small_grid
 from wattloom.columns import MEASURES, PANEL_FLAGS, SERIES, SERIES_DAY
+from wattloom.errors import MissingColumnsError, ValidationError
+from wattloom.plans.preparation import incremental_panel_repair, prepare_all_datasets, preprocess_demand
 from wattloom.settings import DEFAULTS
 
 
@@ -47,3 +51,48 @@ def test_late_readings_update_the_panel_to_a_full_rebuild(run, inputs):
     assert {row["change_kind"] for row in expected} == {"added", "removed", "changed"}
     assert_same(run.table, expected)
     assert_same(run.store.read("panel"), inputs.table("preprocess_demand"), ignore=["trend_days"])
+
+
+@pytest.mark.job("incremental_panel_repair")
+def test_the_same_update_twice_changes_nothing(spark, run, inputs):
+    assert incremental_panel_repair(spark, inputs.folder, run.store.root).isEmpty()
+    assert_same(run.store.read("panel"), inputs.table("preprocess_demand"), ignore=["trend_days"])
+
+
+@pytest.mark.job("check_panel")
+def test_a_repaired_panel_breaks_no_rule(run):
+    assert {row["rule"] for row in run.rows} >= {"repeated_key", "incomplete_grid", "null_demand_mw", "bad_is_imputed"}
+    assert not any(row["violations"] for row in run.rows)
+
+
+def test_missing_input_columns_are_named(spark, small_input, store):
+    file = Path(small_input, "demand_readings.parquet", "part-0.parquet")
+    pq.write_table(pq.read_table(file).drop_columns(["demand_mw", "obs_date"]), file)
+    with pytest.raises(MissingColumnsError, match="obs_date, demand_mw"):
+        preprocess_demand(spark, small_input, store.root)
+
+
+def test_preparation_redoes_only_unfinished_or_stale_tables(spark, small_input, store):
+    names = ["panel", "total_target", "zone_target", "total_features", "zone_features", "inference_features"]
+
+    def prepare():
+        summary = prepare_all_datasets(spark, small_input, store.root).toArrow()
+        return summary, [int(store.manifest(name)["version"][1:]) for name in names]
+
+    unbroken, _ = prepare()
+    # As if the run had stopped after writing this table's files, but before publishing them.
+    Path(store.path("zone_target"), "_manifest.json").unlink()
+    resumed, versions = prepare()
+    assert_same(resumed, unbroken)
+    assert versions == [1, 1, 2, 1, 1, 1]
+
+    land(small_input, "holiday_dates", [{"calendar_id": 1, "holiday_date": day(-3)}])
+    assert prepare()[1] == [1, 1, 2, 2, 2, 2]
+
+
+def test_a_failed_panel_stops_the_later_stages(spark, store, tmp_path):
+    tables = small_grid()
+    tables["grid_zones"] *= 2
+    with pytest.raises(ValidationError, match="panel was not published.*repeated_key"):
+        prepare_all_datasets(spark, write_tables(tmp_path / "input", tables), store.root)
+    assert not list(Path(store.root).glob("*/*/_manifest.json"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wattloom.columns import GRID_DAY, MEASURES, OVER_SERIES, PANEL_FLAGS, SERIES, SERIES_DAY
 from wattloom.functions.text import finite
+from wattloom.operators.keyed import latest
 
 # Measures that differ by no more than this many MW count as unchanged.
 CHANGE_TOLERANCE_MW = 1e-6
@@ -114,10 +115,48 @@ def fix_outcomes(readings: DataFrame, fixes: DataFrame) -> DataFrame:
     )
 
 
-def spans_to_rebuild(spans: DataFrame, old_spans: DataFrame, late_reports: DataFrame) -> DataFrame:
-    """The ``spans`` of the series that late reports can change: their own, and any whose span has moved."""
-    untouched = old_spans.join(late_reports.select(*SERIES).distinct(), SERIES, "left_anti")
-    return spans.join(untouched, [*SERIES, "first_date", "last_date"], "left_anti")
+def plan_update(panel: DataFrame, spans: DataFrame, late_reports: DataFrame) -> DataFrame:
+    """The new ``spans`` of the series that must be repaired again, each with the day it is ``settled_through``.
+
+    A series is affected if it has late reports or its span has moved. A late report reaches back to the
+    previous known demand, and one day through a load shed fix. If the span starts earlier, nothing is settled.
+    """
+    earliest_late = late_reports.groupBy(*SERIES).agg(F.min("obs_date").alias("late_date"))
+    is_settled = "is_interpolated = 0 AND (obs_date < date_sub(late_date, 1)) IS NOT FALSE"
+    stored = (
+        panel.join(earliest_late, SERIES, "left")
+        .groupBy(*SERIES, "late_date")
+        .agg(
+            F.expr("min(obs_date) AS first_date"),
+            F.expr("max(obs_date) AS stored_through"),
+            F.expr(f"max(obs_date) FILTER (WHERE {is_settled}) AS settled_through"),
+        )
+    )
+    return (
+        spans.join(stored, [*SERIES, "first_date"], "left")
+        .where("late_date IS NOT NULL OR stored_through IS DISTINCT FROM last_date")
+        .drop("late_date", "stored_through")
+    )
+
+
+def split_settled(panel: DataFrame, plan: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of a panel that ``plan_update`` keeps, and those that it replaces."""
+    is_settled = F.expr("last_date IS NULL OR (obs_date <= settled_through) IS TRUE")
+    planned = panel.join(plan, SERIES, "left")
+    return planned.where(is_settled).select(*panel.columns), planned.where(~is_settled).select(*panel.columns)
+
+
+def rebuild_unsettled(reports: DataFrame, plan: DataFrame, fixes: DataFrame) -> DataFrame:
+    """The panel rows after each planned series' settled days, from the reports since the last of these."""
+    recent = reports.join(plan, SERIES).where("(obs_date >= settled_through) IS NOT FALSE").select(*reports.columns)
+    spans = plan.selectExpr(*SERIES, "coalesce(settled_through, first_date) AS first_date", "last_date")
+    rebuilt = build_panel(latest(recent, SERIES_DAY, "reading_id"), spans, fixes)
+    return (
+        rebuilt.join(plan, SERIES)
+        .where("obs_date IS DISTINCT FROM settled_through")
+        .withColumn("trend_days", F.datediff("obs_date", "first_date"))
+        .select(*rebuilt.columns)
+    )
 
 
 def panel_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from wattloom.settings import DEFAULTS, Settings
 
 __all__ = [
     "forecast_origins",
+    "forecast_readiness",
     "predict_next_day",
     "forecast_zones_extended",
     "forecast_total_extended",
@@ -77,6 +78,20 @@ def forecast_plans(
     return forecast.plan_forecasts(chosen, states, data.weather, aliases or data.aliases, data.settings.horizon_days)
 
 
+def forecast_readiness(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Say for every zone and total how many days can be forecast from which origin, or what stands in the way."""
+    return forecast_plans(Datasets(spark, input_dir, output_dir, settings), *LEVELS).selectExpr(
+        *SERIES,
+        "strategy AS anchor_strategy",
+        "origin_date",
+        "if(obstacle IS NULL, horizon_days, 0) AS forecast_days",
+        "obstacle IS NULL AND date_add(origin_date, horizon_days) > today AS reaches_tomorrow",
+        "obstacle",
+    )
+
+
 def publish_forecasts(data: Datasets, plans: DataFrame, level: str) -> DataFrame:
     """Issue, check and publish ``<level>_forecast``, with a rounded CSV copy and the series that were left out."""
     store = data.store

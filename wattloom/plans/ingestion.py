@@ -134,39 +134,42 @@ def dates_to_probe(
 
 def readings_on_pages(data: Datasets, pages: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """The latest genuine page row per zone and day. If ``days`` are given, only their pages are parsed."""
-    wanted = spread(demand_pages.dated_pages(pages))
+    wanted = demand_pages.dated_pages(pages)
     if days is not None:
-        wanted = wanted.join(days.select(*GRID_DAY), GRID_DAY)
-    return collection.published_readings(demand_pages.page_readings(wanted, data.zones), data.settings.zone_floor_mw)
+        wanted = wanted.join(days, GRID_DAY, "left_semi")
+    page_rows = demand_pages.page_readings(spread(wanted), data.zones)
+    return collection.published_readings(page_rows, data.settings.zone_floor_mw)
 
 
-def merged_demand(data: Datasets, page_readings: DataFrame | None = None) -> DataFrame:
-    """The stored demand plus the complete days among ``page_readings``, by default those of the input's pages."""
+def publish_demand(data: Datasets, page_readings: DataFrame | None = None) -> DataFrame:
+    """Check and publish ``demand``: the stored rows plus the complete days among ``page_readings``.
+
+    By default these are read from the input's pages for the days that are open.
+    """
     if page_readings is None:
         page_readings = readings_on_pages(data, data.inputs["demand_pages"], days_open_to_pages(data))
     stored = last_reports(_stored_reports(data), data.zones).selectExpr(*SERIES_DAY, *MEASURES, "false AS is_new")
-    return stored.unionByName(collection.on_complete_days(page_readings, data.zones).selectExpr("*", "true AS is_new"))
-
-
-def _ledger_after(data: Datasets, collected: DataFrame) -> DataFrame:
-    return collection.gap_ledger(coverage(day_masks(collected, GRID), GRID), data.grids, data.ledger)
-
-
-def publish_demand(data: Datasets, merged: DataFrame) -> DataFrame:
-    """Check and publish the table ``demand``."""
-    return data.store.write("demand", merged, partial(checks.demand_table, zones=data.zones))
+    with cached(page_readings):
+        accepted = collection.on_complete_days(page_readings, data.zones).selectExpr("*", "true AS is_new")
+        return data.store.write("demand", stored.unionByName(accepted), partial(checks.demand_table, zones=data.zones))
 
 
 def publish_demand_extracts(data: Datasets, collected: DataFrame) -> None:
     """Publish what follows from the ``demand`` table: its sorted CSV copy, the gap ledger and the findings."""
     store = data.store
     incomplete = collection.zones_per_day(collected, data.zones).where("zones_found < zones_expected")
+
+    def publish_ledger() -> None:
+        with cached(coverage(day_masks(collected, GRID), GRID)) as observed:
+            ledger = collection.gap_ledger(observed, data.grids, data.ledger)
+            store.write_csv("gap_ledger", ledger, collection.LEDGER_KEY)
+            _report_empty_grids(data, observed)
+
     concurrently(
         data.spark,
+        publish_ledger,
         partial(store.write_csv, "demand_csv", collected.select(*_BY_DAY_AND_ZONE, *MEASURES), _BY_DAY_AND_ZONE),
-        lambda: store.write_csv("gap_ledger", _ledger_after(data, collected), collection.LEDGER_KEY),
         partial(store.report, "incomplete_stored_days", incomplete),
-        partial(_report_empty_grids, data, collected),
     )
 
 
@@ -179,7 +182,7 @@ def collect_demand(
     ``gap_ledger``, and reports incomplete stored days and grids without stored rows.
     """
     data = Datasets(spark, input_dir, output_dir, settings)
-    collected = publish_demand(data, merged_demand(data))
+    collected = publish_demand(data)
     publish_demand_extracts(data, collected)
     return collected
 
@@ -215,9 +218,10 @@ def retry_missing_dates(spark: SparkSession, input_dir: str, output_dir: str | N
     """Try to recover each ledger day from fetched pages, publish ``recovered_demand`` and say which days still fail."""
     data = Datasets(spark, input_dir, output_dir)
     ledger = data.ledger
-    pages = spread(demand_pages.dated_pages(data.inputs["demand_pages"]))
-    retried = pages.join(ledger.selectExpr(*GRID, "gap_date AS obs_date"), GRID_DAY)
-    return collection.retry_outcomes(ledger, data.store.write("recovered_demand", demand_pages.titled_readings(retried)))
+    pages = demand_pages.dated_pages(data.inputs["demand_pages"])
+    retried = spread(pages.join(ledger.selectExpr(*GRID, "gap_date AS obs_date"), GRID_DAY, "left_semi"))
+    recovered = data.store.write("recovered_demand", demand_pages.titled_readings(retried))
+    return collection.retry_outcomes(ledger, recovered)
 
 
 def _weather_to_fetch(data: Datasets, ends: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def incremental_panel_repair(
 ) -> DataFrame:
     """Update the published ``panel`` from the readings that landed since ``panel_built_at``, and list the changes.
 
-    If no panel has been published, it is first built from the earlier readings. Only the series that late
+    If no panel has been published, it is first built from the earlier readings. Only the days that late
     readings can affect are repaired again, and the result equals a full rebuild. The changed rows are published
     as ``panel_changes``; a second run finds none.
     """
@@ -83,10 +83,11 @@ def incremental_panel_repair(
     old = store.read("panel")
 
     late = normalize_reports(raw.where(is_late))
-    with cached(repair.spans_to_rebuild(zone_spans(data.reports, zones), date_extent(old, SERIES), late)) as spans:
-        with cached(repair.build_panel(last_reports(data.reports, spans), spans, fixes)) as rebuilt:
-            changes = store.write("panel_changes", repair.panel_changes(old.join(spans, SERIES, "left_semi"), rebuilt))
-            store.write("panel", old.join(spans, SERIES, "left_anti").unionByName(rebuilt), checks.panel_table)
+    with cached(repair.plan_update(old, zone_spans(data.reports, zones), late)) as plan:
+        kept, replaced = repair.split_settled(old, plan)
+        rebuilt = store.write("panel_update", repair.rebuild_unsettled(data.reports, plan, fixes))
+        changes = store.write("panel_changes", repair.panel_changes(replaced, rebuilt))
+        store.write("panel", kept.unionByName(rebuilt), checks.panel_table)
     return changes
 
 
@@ -202,6 +203,22 @@ def sparse_calendar_lags(spark: SparkSession, input_dir: str) -> DataFrame:
     return features.sparse_history(Datasets(spark, input_dir).readings)
 
 
+def _inference_features(data: Datasets) -> DataFrame:
+    return stack(*map(features.inference_rows, (data.described_zones(), data.described_totals())))
+
+
+# The tables that stem from the panel, each with how it is built and checked.
+_TARGET_TABLES = {
+    "total_target": (total_target, checks.total_target_table),
+    "zone_target": (_zone_target, checks.zone_target_table),
+}
+_FEATURE_TABLES = {
+    "total_features": (lambda data: data.total_features().drop("zone_name"), checks.total_feature_table),
+    "zone_features": (Datasets.zone_features, checks.zone_feature_table),
+    "inference_features": (_inference_features, checks.inference_table),
+}
+
+
 def prepare_all_datasets(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -221,17 +238,16 @@ def prepare_all_datasets(
     of_panel = store.manifest("panel")["version"]
     of_features = digest(of_panel, feature_inputs, settings.weekend)
 
-    def inference() -> DataFrame:
-        return stack(*map(features.inference_rows, (data.described_zones(), data.described_totals())))
-
-    stages = {
-        "total_target": (of_panel, partial(total_target, data), checks.total_target_table),
-        "zone_target": (of_panel, partial(_zone_target, data), checks.zone_target_table),
-        "total_features": (of_features, lambda: data.total_features().drop("zone_name"), checks.total_feature_table),
-        "zone_features": (of_features, data.zone_features, checks.zone_feature_table),
-        "inference_features": (of_features, inference, checks.inference_table),
-    }
-    written = concurrently(spark, *(partial(store.write_if_stale, name, *stage) for name, stage in stages.items()))
-    tables = {"panel": panel, **dict(zip(stages, written))}
-    rows = stack(*(table.withColumn("dataset", F.lit(name)) for name, table in tables.items()))
+    def publish(name: str) -> DataFrame:
+        build, check = stages[name]
+        return store.write_if_stale(name, of_panel if name in _TARGET_TABLES else of_features, partial(build, data), check)
+
+    stages = _FEATURE_TABLES | _TARGET_TABLES
+    tables = {"panel": panel, **dict(zip(stages, concurrently(spark, *(partial(publish, name) for name in stages))))}
+    rows = stack(
+        *(
+            table.selectExpr(f"'{name}' AS dataset", *(column for column in SERIES_DAY if column in table.columns))
+            for name, table in tables.items()
+        )
+    )
     return date_extent(rows.fillna(TOTAL, ["zone_name"]), ["dataset", *SERIES])

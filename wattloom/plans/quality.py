@@ -3,20 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.columns import GRID, GRID_DAY
-from wattloom.operators import audits, repair
+from wattloom.operators import audits, checks, repair
 from wattloom.operators.readings import last_reports
 from wattloom.operators.weather import audit_weather
 from wattloom.plans.datasets import Datasets
+from wattloom.session import cached
 from wattloom.settings import DEFAULTS, Settings
 from wattloom.sources.demand_files import audit_files
+from wattloom.sources.weather_payloads import audit_payloads
 
 __all__ = [
     "check_raw_demand",
     "check_weather",
+    "check_panel",
     "check_missing_dates",
     "demand_gap_runs",
     "approx_landing_coverage",
     "audit_demand_files",
+    "audit_weather_payloads",
     "audit_known_fixes",
     "imputation_summary",
     "training_row_funnel",
@@ -35,6 +39,13 @@ def check_weather(spark: SparkSession, input_dir: str, settings: Settings = DEFA
     return audit_weather(data.inputs["weather_days"], data.weather, data.demand_ends, settings.history_start)
 
 
+def check_panel(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Try the panel's publication rules without replacing the published panel; publishes ``panel_violations``."""
+    data = Datasets(spark, input_dir, output_dir)
+    with cached(data.panel()) as panel:
+        return data.store.write("panel_violations", checks.panel_table(panel))
+
+
 def check_missing_dates(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -73,6 +84,11 @@ def audit_demand_files(spark: SparkSession, input_dir: str) -> DataFrame:
     return audit_files(data.inputs["demand_files"], data.zones)
 
 
+def audit_weather_payloads(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show for each fetched weather answer which days it holds, or why it is unusable."""
+    return audit_payloads(Datasets(spark, input_dir).inputs["weather_payloads"])
+
+
 def audit_known_fixes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show what each hand-kept fix does to the readings, or why it cannot apply."""
     data = Datasets(spark, input_dir)
