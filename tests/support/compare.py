@@ -24,10 +24,12 @@ def assert_same(actual, expected, tolerance=1e-9, ignore=()):
     actual, expected = (side.sort_by([(name, "ascending") for name in exact + floats]) for side in (actual, expected))
     for name in exact:
         if not actual[name].equals(expected[name]):
-            raise AssertionError(next(pair for pair in zip(actual.to_pylist(), expected.to_pylist()) if pair[0][name] != pair[1][name]))
+            pairs = zip(actual.to_pylist(), expected.to_pylist())
+            raise AssertionError(next(pair for pair in pairs if pair[0][name] != pair[1][name]))
     for name in floats:
         assert actual[name].is_null().equals(expected[name].is_null()), name
-        np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), tolerance, tolerance, err_msg=name)
+        found, wanted = actual[name].to_numpy(), expected[name].to_numpy()
+        np.testing.assert_allclose(found, wanted, tolerance, tolerance, err_msg=name)
 
 
 def grouped(rows, *key):

@@ -112,7 +112,8 @@ class GridBuilder:
         self.add("gap_ledger", "entry_id", gap_date=text, gap_status=status)
 
     def request(self, zone, forecast_date, copies=1):
-        self.add("forecast_requests", "request_id", copies, zone_name=zone, forecast_date=forecast_date, requested_at=LATE)
+        question = {"zone_name": zone, "forecast_date": forecast_date}
+        self.add("forecast_requests", "request_id", copies, requested_at=LATE, **question)
 
 
 def small_grid():
@@ -186,8 +187,10 @@ def _add_broken_documents(tables):
     grid.weather([offset for offset in range(-60, -6) if offset not in (-40, -39, -30, -29)])
     grid.models()
 
-    fancy = "<TR class='a>b'><TH>7</TH><TD title=\"x>y\"><b>Mills</b><br/>&#38;&nbsp;<i> Docks</i></TD><td> 1,2e2 </td><td>?</td></TR>"
-    grid.page(1, f"<table>{fancy}<!-- {html_rows((mills, 1, 1))} --><script>'{html_rows((mills, 2, 2))}'</script></table>")
+    fancy = "<TR class='a>b'><TH>7</TH><TD title=\"x>y\"><b>Mills</b><br/>&#38;&nbsp;<i> Docks</i></TD>"
+    fancy += "<td> 1,2e2 </td><td>?</td></TR>"
+    hidden = f"<!-- {html_rows((mills, 1, 1))} --><script>'{html_rows((mills, 2, 2))}'</script>"
+    grid.page(1, f"<table>{fancy}{hidden}</table>")
     grid.page(1, html_page((kiln, 640, 3), (kiln, "+.65e3", 4), (kiln, "12d", 5), (kiln, 7)), copies=2)
     grid.page(1, html_page((mills, 0, 0), (kiln, 49.9, 0)))
     grid.page(2, html_page((mills, 600, 0)))
@@ -196,7 +199,8 @@ def _add_broken_documents(tables):
     grid.page(4, html_page((mills, 0, 0), (kiln, 0, 0)))
     grid.page(5, html_page((mills, 700, 0), (kiln, 700, 0)))
     swapped = ("No", "Load shed (MW)", "Zone Name", "Demand (MW)")
-    grid.page(-20, html_page((1, 5, "Elsewhere", 90), (2, "-", mills), ("", 5, "Total", 90), header=swapped).removesuffix("</table>"))
+    retried = html_page((1, 5, "Elsewhere", 90), (2, "-", mills), ("", 5, "Total", 90), header=swapped)
+    grid.page(-20, retried.removesuffix("</table>"))
     grid.page(-19, html_page((mills, 600, 0), header=("Zone", "Demand (MW)", "Load shed (MW)")))
     grid.page(-18, html_page((mills, "n/a", "")))
     for html in (None, "", "<table><tr><td>cut"):

@@ -68,7 +68,8 @@ def dated_pages(inputs):
 
 
 def _answered_pages(inputs):
-    return [(page, _Tables(page["html"]).tables) for page in dated_pages(inputs) if page["http_status"] == 200 and page["html"]]
+    answered = [page for page in dated_pages(inputs) if page["http_status"] == 200 and page["html"]]
+    return [(page, _Tables(page["html"]).tables) for page in answered]
 
 
 @cache

@@ -74,7 +74,8 @@ def by_series(inputs, name):
 
 def folds(rows):
     """Name, training rows and validation rows of each fold that has both."""
-    splits = [(f"fold_{year - 2022}", in_years(rows, 0, year - 1), in_years(rows, year, year)) for year in (2023, 2024, 2025)]
+    years = {"fold_1": 2023, "fold_2": 2024, "fold_3": 2025}
+    splits = [(name, in_years(rows, 0, year - 1), in_years(rows, year, year)) for name, year in years.items()]
     return [split for split in splits if all(split)]
 
 
@@ -83,7 +84,8 @@ def zone_folds(inputs):
     results = []
     for rows in by_series(inputs, "build_zone_features").values():
         for fold, training, validation in folds(rows):
-            shared = pick(rows[0], *SERIES) | {"fold": fold, "training_rows": len(training), "validation_rows": len(validation)}
+            sizes = {"training_rows": len(training), "validation_rows": len(validation)}
+            shared = pick(rows[0], *SERIES) | {"fold": fold} | sizes
             for kind, predicted in ("baseline", persistence(validation)), ("ridge", predictions(training, validation)):
                 results.append(shared | {"model_kind": kind} | metrics(predicted, validation))
     return results
@@ -93,7 +95,8 @@ def zone_strategies(inputs):
     results, choices = grouped(zone_folds(inputs), *SERIES, "model_kind"), []
     for zone in inputs.rows("grid_zones"):
         baseline, ridge = (
-            mean(row["mape"] for row in results[zone["grid_id"], zone["zone_name"], kind]) for kind in ("baseline", "ridge")
+            mean(row["mape"] for row in results[zone["grid_id"], zone["zone_name"], kind])
+            for kind in ("baseline", "ridge")
         )
         choice = zone["strategy"] if ridge is None else "ridge" if ridge < baseline else "baseline"
         choices.append(
@@ -166,5 +169,6 @@ def backtest(inputs, name):
                 is_given = ahead == 1 and first_day is not None
                 past.append(float(first_day if is_given else bridge.predict(_bridge_inputs(past, day, holidays))))
                 values = {"actual_demand_mw": demand[day], "model": past[-1], "baseline": demand[start]}
-                replayed.append(strategies[series] | {"origin_date": start, "horizon_day": ahead, "forecast_date": day} | values)
+                place = {"origin_date": start, "horizon_day": ahead, "forecast_date": day}
+                replayed.append(strategies[series] | place | values)
     return replayed

@@ -30,7 +30,7 @@ def test_assignments_take_the_type_of_their_setting():
     assert parsed == replace(DEFAULTS, alpha=2.0, weekend=(5, 6), train_end=date(2023, 12, 31), forest=forest)
 
 
-@pytest.mark.parametrize("assignment", ["history_rows=366", "horizon_days=0", "alpha=0", "colour=red", "forest.colour=1"])
+@pytest.mark.parametrize("assignment", ["history_rows=366", "horizon_days=0", "alpha=0", "hue=red", "forest.hue=1"])
 def test_bad_settings_are_refused(assignment):
     with pytest.raises(ValueError):
         parse_settings([assignment], DEFAULTS.run_time)

@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import slow_models as slow
 from tests.support.compare import assert_same, grouped, pick
+from tests.support.marks import for_jobs
 from wattloom.columns import ANCHOR_FEATURES, ANCHOR_FEATURES_WITHOUT_WEATHER, ANCHOR_LABEL, GRID_DAY, MEASURES
 
 TOLERANCE = 1e-6
@@ -46,7 +47,7 @@ def _assert_sound_tree_metrics(rows):
             assert (row[f"{kind}_mape"] is None) == (row["baseline_mape"] is None)
 
 
-@pytest.mark.parametrize("kind", [pytest.param(kind, marks=pytest.mark.job(f"{kind}_forecast")) for kind in KINDS])
+@for_jobs("kind", {f"{kind}_forecast": kind for kind in KINDS})
 def test_tree_forecast(kind, run, inputs):
     expected = [
         pick(row, *GRID_DAY) | {"split_name": name, "actual_demand_mw": row[ANCHOR_LABEL]}
@@ -63,7 +64,8 @@ def test_tree_forecast(kind, run, inputs):
 @pytest.mark.job("compare_total_models")
 def test_candidates_on_validation_and_test(run, inputs):
     expected = [
-        {"grid_id": rows[0]["grid_id"], "split_name": name, "scored_rows": len(scored)} | _exact_metrics(training, scored, 0.01)
+        {"grid_id": rows[0]["grid_id"], "split_name": name, "scored_rows": len(scored)}
+        | _exact_metrics(training, scored, 0.01)
         for training, rows in _trained_grids(inputs)
         for name, years in (("validation", (2025, 2025)), ("test", (2026, 9999)))
         if (scored := slow.in_years(rows, *years))

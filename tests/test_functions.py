@@ -33,7 +33,8 @@ def test_only_finite_decimals_are_numbers(spark):
 
 
 def test_dates_must_be_real_and_exactly_written(spark):
-    cases = {"29-02-2024": date(2024, 2, 29)} | dict.fromkeys(["29-02-2023", "1-1-2024", "2024-01-01", "01-01-0000", ""])
+    cases = {"29-02-2024": date(2024, 2, 29)}
+    cases |= dict.fromkeys(["29-02-2023", "1-1-2024", "2024-01-01", "01-01-0000", ""])
     assert applied(spark, dates.parse_day_first, cases) == list(cases.values())
     assert applied(spark, dates.format_day_first, [date(2024, 2, 9)], "date") == ["09-02-2024"]
 
@@ -41,7 +42,8 @@ def test_dates_must_be_real_and_exactly_written(spark):
 def test_today_follows_the_grids_time_zone(spark):
     instant = datetime(2026, 9, 28, 3, 17, tzinfo=timezone.utc)
     zones = ["UTC", "America/Denver", "America/Halifax", "Etc/GMT+4", "Pacific/Auckland"]
-    assert [today.day for today in applied(spark, lambda zone: dates.local_day(instant, zone), zones)] == [28, 27, 28, 27, 28]
+    todays = applied(spark, lambda zone: dates.local_day(instant, zone), zones)
+    assert [today.day for today in todays] == [28, 27, 28, 27, 28]
 
 
 @FEW_EXAMPLES

@@ -19,7 +19,10 @@ from wattloom.operators.repair import build_panel
 from wattloom.operators.ridge import fit_ridge, out_of_sample, score
 from wattloom.settings import BoostingSettings, ForestSettings
 
-SMALL_TREES = {"forest": ForestSettings(trees=120, max_depth=4), "boosted": BoostingSettings(trees=60, learning_rate=0.2)}
+SMALL_TREES = {
+    "forest": ForestSettings(trees=120, max_depth=4),
+    "boosted": BoostingSettings(trees=60, learning_rate=0.2),
+}
 
 
 def day(number):
@@ -32,7 +35,8 @@ def regression_rows(spark, rows):
 
 
 def test_the_latest_row_wins_whole_and_merging_twice_changes_nothing(spark):
-    reports = spark.createDataFrame([("a", 2, None), ("a", 1, 5.0), ("a", 2, None), ("b", 3, 7.0)], "k string, id int, v double")
+    repeated = [("a", 2, None), ("a", 1, 5.0), ("a", 2, None), ("b", 3, 7.0)]
+    reports = spark.createDataFrame(repeated, "k string, id int, v double")
     new, stored = latest(reports, ["k"], "id"), spark.createDataFrame([("a", 1.0), ("c", 2.0)], "k string, v double")
     merged = upsert(stored, new, ["k"], ["v"])
     assert tuples(merged, *merged.columns) == [("a", None, "updated"), ("b", 7.0, "inserted"), ("c", 2.0, "kept")]
@@ -49,8 +53,10 @@ def test_rows_are_numbered_across_blocks(spark):
 @given(st.sets(st.integers(-130, 130)), st.integers(-140, 0), st.integers(-5, 140))
 def test_masks_find_exactly_the_missing_days(spark, absent, first, last):
     present = set(range(-130, 131)) - absent
-    rows = spark.createDataFrame([(1, None), *((1, day(number)) for number in present)] * 2, "grid_id long, obs_date date")
-    missing = coverage.missing_days(coverage.coverage(coverage.day_masks(rows, GRID), GRID), F.lit(day(first)), F.lit(day(last)))
+    days = [(1, None), *((1, day(number)) for number in present)]
+    rows = spark.createDataFrame(days * 2, "grid_id long, obs_date date")
+    covered = coverage.coverage(coverage.day_masks(rows, GRID), GRID)
+    missing = coverage.missing_days(covered, F.lit(day(first)), F.lit(day(last)))
     assert tuples(missing, "obs_date") == [(day(number),) for number in range(first, last + 1) if number not in present]
 
 
@@ -60,7 +66,8 @@ def test_days_collapse_into_runs(spark):
 
 
 def test_gaps_are_interpolated_and_ends_repeat_the_nearest_value(spark):
-    readings = [(1, "A", day(number), demand, shed) for number, demand, shed in [(1, 1e3, 10.0), (2, None, 999.0), (3, None, 30.0), (5, 180.0, None)]]
+    measures = {1: (1000.0, 10.0), 2: (None, 999.0), 3: (None, 30.0), 5: (180.0, None)}
+    readings = [(1, "A", day(number), *values) for number, values in measures.items()]
     fixes = [(1, "A", day(1), "demand", 100.0), (1, "A", day(2), "load_shed", None), (1, "A", day(4), "demand", 1.0)]
     key = "grid_id long, zone_name string"
     panel = build_panel(
@@ -80,7 +87,8 @@ def test_gaps_are_interpolated_and_ends_repeat_the_nearest_value(spark):
 
 
 def test_panel_check_counts_each_fault(spark):
-    rows = [(1, "A", day(0), 1.0, 0.0, 0, 0, 0)] * 3 + [(1, "A", day(1), None, 0.0, 2, 0, 0), (1, "B", day(1), 1.0, 0.0, 0, 0, 0)]
+    rows = [(1, "A", day(0), 1.0, 0.0, 0, 0, 0)] * 3
+    rows += [(1, "A", day(1), None, 0.0, 2, 0, 0), (1, "B", day(1), 1.0, 0.0, 0, 0, 0)]
     found = checks.panel_table(spark.createDataFrame(rows, PANEL_COLUMNS)).where("violations > 0")
     assert dict(found.collect()) == {"repeated_key": 2, "null_demand_mw": 1, "bad_is_anomaly": 1, "incomplete_grid": 1}
 
@@ -113,7 +121,8 @@ def test_later_rows_never_change_an_earlier_model(spark):
 
 
 def test_scoring_refuses_absent_or_null_features_by_name(spark):
-    rows = spark.range(1).selectExpr("struct(array(1D, 1D) AS weights, 0D AS intercept) AS model", "id AS x", "nullif(id, 0) AS z")
+    model = "struct(array(1D, 1D) AS weights, 0D AS intercept) AS model"
+    rows = spark.range(1).selectExpr(model, "id AS x", "nullif(id, 0) AS z")
     with pytest.raises(MissingColumnsError, match="rain_mm"):
         score(rows, "model", ["x", "rain_mm"], "predicted")
     with pytest.raises(PySparkException, match="null features: z"):
@@ -149,7 +158,9 @@ def test_a_tree_makes_the_splits_of_an_exhaustive_search(spark):
     design = random.integers(8, size=(300, 2))
     label = design[:, 0] * (design[:, 1] - 3) + random.normal(size=300)
     rows = regression_rows(spark, np.column_stack([design, label]))
-    one_tree = BoostingSettings(trees=1, learning_rate=1, max_depth=4, min_leaf_rows=9, row_fraction=1, feature_fraction=1, l1=0, l2=0)
+    one_tree = BoostingSettings(
+        trees=1, learning_rate=1, max_depth=4, min_leaf_rows=9, row_fraction=1, feature_fraction=1, l1=0, l2=0
+    )
     fitted = trees.fit_trees(rows, GRID, ["x", "other"], "y", {"boosted": one_tree})
     predicted = tuples(trees.predict_trees(rows, fitted, GRID, ["x", "other"], ["boosted"]), "obs_date", "boosted_pred")
     np.testing.assert_allclose([value for _, value in predicted], _exhaustive_tree(design, label, 4, 9), atol=1e-4)
@@ -163,7 +174,10 @@ def test_trees_repeat_survive_storage_and_find_the_informative_feature(spark, st
 
     stored = store.write("trees", trees.fit_trees(training, GRID, features, "y", SMALL_TREES))
     refitted = trees.fit_trees(training.repartition(5), GRID, features, "y", SMALL_TREES)
-    first, second = (trees.predict_trees(scored, fitted, GRID, features, list(SMALL_TREES)).toArrow() for fitted in (stored, refitted))
+    first, second = (
+        trees.predict_trees(scored, fitted, GRID, features, list(SMALL_TREES)).toArrow()
+        for fitted in (stored, refitted)
+    )
     assert_same(first, second, tolerance=0)
     assert len(first) == 201
     assert all(abs(row[f"{kind}_pred"] - row["y"]) < 2 for row in first.to_pylist() for kind in SMALL_TREES)

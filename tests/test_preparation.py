@@ -11,7 +11,9 @@ from tests.support.inputs import Inputs, land, write_tables
 from tests.support.odd_rows import day, small_grid
 from wattloom.columns import MEASURES, PANEL_FLAGS, SERIES, SERIES_DAY
 from wattloom.errors import MissingColumnsError, ValidationError
-from wattloom.plans.preparation import incremental_panel_repair, prepare_all_datasets, preprocess_demand
+from wattloom.plans.preparation import incremental_panel_repair, prepare_all_datasets, preprocess_demand, total_series
+from wattloom.plans.training import zone_ridge_weights
+from wattloom.plans.validation import worst_error_days
 from wattloom.settings import DEFAULTS
 
 
@@ -90,6 +92,16 @@ def test_preparation_redoes_only_unfinished_or_stale_tables(spark, small_input,
     assert prepare()[1] == [1, 1, 2, 2, 2, 2]
 
 
+def test_later_jobs_use_the_prepared_tables_until_the_inputs_change(spark, small_input, store):
+    prepare_all_datasets(spark, small_input, store.root)
+    for job in (total_series, zone_ridge_weights, worst_error_days):
+        from_store = job(spark, small_input, store.root)
+        assert all(store.root in file for file in from_store.inputFiles())
+        assert_same(from_store, job(spark, small_input), 1e-6)
+    land(small_input, "known_fixes", [])
+    assert not any(store.root in file for file in total_series(spark, small_input, store.root).inputFiles())
+
+
 def test_a_failed_panel_stops_the_later_stages(spark, store, tmp_path):
     tables = small_grid()
     tables["grid_zones"] *= 2

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from tests.support.compare import assert_same, grouped, keyed, pick
+from tests.support.marks import for_jobs
 from wattloom.columns import SERIES
 
 
@@ -30,7 +31,8 @@ def test_each_document_holds_its_series_forecast_in_order(run, inputs):
             "validated_max_horizon_days": 8,
             "forecast_policy": {"day_1": "anchor", "day_2_to_day_8": "bridge", "beyond_day_8": "not_served"},
             "forecasts": [
-                _published_form(pick(day, *members)) | {"horizon_label": f"Day +{day['horizon_day']}", "display_label": label}
+                _published_form(pick(day, *members))
+                | {"horizon_label": f"Day +{day['horizon_day']}", "display_label": label}
                 for day, label in zip(days, labels)
             ],
         }
@@ -38,14 +40,14 @@ def test_each_document_holds_its_series_forecast_in_order(run, inputs):
         assert json.loads(row["document"]) == json.loads(json.dumps(expected, default=str))
 
 
-@pytest.mark.parametrize(
+@for_jobs(
     "table",
-    [
-        pytest.param("latest_forecast_json", marks=pytest.mark.job("serve_latest_forecast")),
-        pytest.param("request_answers_json", marks=pytest.mark.job("serve_forecast_on_date")),
-        pytest.param("forecast_history_json", marks=pytest.mark.job("serve_history")),
-        pytest.param("zone_forecast_csv", marks=pytest.mark.job("forecast_zones_extended")),
-    ],
+    {
+        "serve_latest_forecast": "latest_forecast_json",
+        "serve_forecast_on_date": "request_answers_json",
+        "serve_history": "forecast_history_json",
+        "forecast_zones_extended": "zone_forecast_csv",
+    },
 )
 def test_published_copies_have_two_decimals(table, run):
     published = run.store.read(table).select(*run.table.column_names).toArrow()

@@ -40,7 +40,8 @@ def test_an_unpublished_table_cannot_be_read(store):
 
 def test_csv_reads_back_unchanged_and_a_second_export_replaces_the_first(spark, store):
     names = ['say "hi", twice', "back\\slash", "two\nlines", " padded ", "#1", "Зорвель"]
-    rows = spark.createDataFrame([(index % 2, name, 0.1 + index / 3) for index, name in enumerate(names)], "part long, name string, value double")
+    values = [(index % 2, name, 0.1 + index / 3) for index, name in enumerate(names)]
+    rows = spark.createDataFrame(values, "part long, name string, value double")
     assert_same(store.write_csv("export", rows, ["name"], ["part"]).select(*rows.columns), rows, tolerance=0)
     store.write_csv("export", rows.where("part = 1"), ["name"], ["part"])
     assert [folder.name for folder in Path(store.path("export")).glob("part=*")] == ["part=1"]

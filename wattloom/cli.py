@@ -88,6 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="change a setting")
     parser.add_argument("--csv-dir", metavar="DIR", help="read demand exports from this folder of CSV files")
     parser.add_argument("--files-per-batch", type=int, metavar="N", help="batch size of a streaming job")
+    parser.add_argument("--skip-result", action="store_true", help="publish only the job's own tables")
     parser.add_argument("--show", type=int, default=10, metavar="N", help="rows of the result to print")
     parser.add_argument("--master", help="Spark master, if not given by spark-submit")
     return parser
@@ -116,7 +117,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (MissingColumnsError, ValidationError) as error:
         print(f"{arguments.job} failed: {error}", file=sys.stderr)
         return 1
-    published = Store(spark, arguments.output).write(f"results/{arguments.job}", result)
+    if not arguments.skip_result:
+        result = Store(spark, arguments.output).write(f"results/{arguments.job}", result)
     if arguments.show:
-        published.show(arguments.show)
+        result.show(arguments.show)
     return 0

@@ -62,6 +62,11 @@ def readings_table(rows: DataFrame) -> DataFrame:
     return violations(rows, SERIES_DAY)
 
 
+def ledger_table(rows: DataFrame) -> DataFrame:
+    """The gap ledger has one status per grid and day."""
+    return violations(rows, [*GRID, "gap_date"], ["gap_status"])
+
+
 def weather_table(rows: DataFrame) -> DataFrame:
     """Weather has one row per grid and day."""
     return violations(rows, GRID_DAY)

@@ -44,7 +44,9 @@ def _fold_name(year: Column, fold_years: Sequence[int]) -> Column:
     return F.concat(F.lit("fold_"), F.array_position(F.lit(sorted(fold_years)), year).cast("string"))
 
 
-def validate_ridge(rows: DataFrame, key: Sequence[str], fold_years: Sequence[int], alphas: Sequence[float]) -> DataFrame:
+def validate_ridge(
+    rows: DataFrame, key: Sequence[str], fold_years: Sequence[int], alphas: Sequence[float]
+) -> DataFrame:
     """Per key, fold and alpha, the metrics of ridge and of persistence. No row is copied for a fold or an alpha.
 
     A fold validates on one of ``fold_years`` and trains on all earlier rows; it is skipped if a side is empty.
@@ -136,7 +138,8 @@ def predict_all_kinds(
     """Add ``<kind>_pred`` for all ``MODEL_KINDS`` to the rows of the keys that have models."""
     with_trees = predict_trees(rows, trees, key, features, TREE_KINDS)
     with_ridge = with_trees.join(ridges.selectExpr(*key, "training_rows", "struct(weights, intercept) AS ridge"), key)
-    return score(with_ridge, "ridge", features, "ridge_pred").selectExpr("* EXCEPT (ridge)", "demand_mw AS baseline_pred")
+    scored = score(with_ridge, "ridge", features, "ridge_pred")
+    return scored.selectExpr("* EXCEPT (ridge)", "demand_mw AS baseline_pred")
 
 
 def compare_kinds(predictions: DataFrame, key: Sequence[str], count_name: str) -> DataFrame:

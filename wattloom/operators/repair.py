@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from wattloom.columns import GRID_DAY, MEASURES, OVER_SERIES, PANEL_FLAGS, SERIES, SERIES_DAY
 from wattloom.functions.text import finite
-from wattloom.operators.keyed import latest
 
 # Measures that differ by no more than this many MW count as unchanged.
 CHANGE_TOLERANCE_MW = 1e-6
@@ -92,15 +91,15 @@ def build_panel(
     )
 
 
-def near_fixes(reports: DataFrame, fixes: DataFrame) -> DataFrame:
-    """The reports that a fix reads: those of its day and of the two adjacent ones."""
+def _near_fixes(readings: DataFrame, fixes: DataFrame) -> DataFrame:
+    """The readings that a fix needs: those of its day and of the two adjacent ones."""
     days = fixes.selectExpr(*SERIES, "explode(array(date_sub(obs_date, 1), obs_date, date_add(obs_date, 1))) obs_date")
-    return reports.join(days.distinct(), SERIES_DAY)
+    return readings.join(days, SERIES_DAY, "left_semi")
 
 
 def fix_outcomes(readings: DataFrame, fixes: DataFrame) -> DataFrame:
     """Per fix: the value before and after, and whether it was ``applied`` or met ``no_reading`` or ``no_value``."""
-    corrected = _correct_demand(readings.withColumn("reported_mw", F.col("demand_mw")), fixes)
+    corrected = _correct_demand(_near_fixes(readings, fixes).withColumn("reported_mw", F.col("demand_mw")), fixes)
     effects = corrected.withColumn("mended_mw", _mended_load_shed()).selectExpr(
         *SERIES_DAY,
         "true AS has_reading",
@@ -146,11 +145,12 @@ def split_settled(panel: DataFrame, plan: DataFrame) -> tuple[DataFrame, DataFra
     return planned.where(is_settled).select(*panel.columns), planned.where(~is_settled).select(*panel.columns)
 
 
-def rebuild_unsettled(reports: DataFrame, plan: DataFrame, fixes: DataFrame) -> DataFrame:
-    """The panel rows after each planned series' settled days, from the reports since the last of these."""
-    recent = reports.join(plan, SERIES).where("(obs_date >= settled_through) IS NOT FALSE").select(*reports.columns)
+def rebuild_unsettled(readings: DataFrame, plan: DataFrame, fixes: DataFrame) -> DataFrame:
+    """The panel rows after each planned series' settled days, from the readings since the last of these."""
+    starts = plan.selectExpr("grid_id AS planned_grid", "zone_name AS planned_zone", "settled_through")
+    is_needed = "grid_id = planned_grid AND zone_name = planned_zone AND (obs_date >= settled_through) IS NOT FALSE"
     spans = plan.selectExpr(*SERIES, "coalesce(settled_through, first_date) AS first_date", "last_date")
-    rebuilt = build_panel(latest(recent, SERIES_DAY, "reading_id"), spans, fixes)
+    rebuilt = build_panel(readings.join(starts, F.expr(is_needed), "left_semi"), spans, fixes)
     return (
         rebuilt.join(plan, SERIES)
         .where("obs_date IS DISTINCT FROM settled_through")

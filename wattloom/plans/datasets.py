@@ -7,12 +7,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.columns import GRID, GRID_DAY, WEATHER
+from wattloom.columns import GRID, GRID_DAY, TOTAL, WEATHER
 from wattloom.functions.dates import local_day
 from wattloom.operators import features, readings, registry, repair
 from wattloom.operators.series import Calendars, configured_series, total_days, zone_days
 from wattloom.session import apply_defaults, cached, task_count
 from wattloom.settings import DEFAULTS, Settings
+from wattloom.sources.files import digest
 from wattloom.sources.gap_ledger import ledger_entries
 from wattloom.sources.store import Store
 from wattloom.sources.tables import InputFolder
@@ -114,15 +115,35 @@ class Datasets:
     def _spans(self) -> DataFrame:
         return readings.zone_spans(self.reports, self.zones)
 
-    def panel(self, with_weather: bool = False) -> DataFrame:
-        """The repaired daily panel of all zones, if wanted with the weather of its real days."""
+    @cached_property
+    def panel_fingerprint(self) -> str:
+        """Changes whenever anything that the panel is built from does."""
+        return self.inputs.fingerprint(*PANEL_INPUTS)
+
+    @cached_property
+    def feature_fingerprint(self) -> str:
+        """Changes whenever anything that the next-day features are built from does."""
+        return digest(self.inputs.fingerprint(*ANCHOR_INPUTS), self.settings.weekend)
+
+    def _prepared(self, name: str) -> DataFrame | None:
+        """The panel or a feature table as ``prepare_all_datasets`` published it, unless its inputs have changed."""
+        built_from = self.store.built_from(name) if self._output_dir else None
+        if built_from and built_from == (self.panel_fingerprint if name == "panel" else self.feature_fingerprint):
+            return self.store.read(name)
+        return None
+
+    def repaired_panel(self, weather: DataFrame | None = None) -> DataFrame:
+        """The daily panel of all zones, built from the raw readings."""
         self.inputs.open(*PANEL_INPUTS)
+        return repair.build_panel(self.readings, self._spans, self.inputs["known_fixes"], weather)
+
+    def panel(self, with_weather: bool = False) -> DataFrame:
+        """The panel, from a current copy if there is one, and if wanted with the weather of its real days."""
         weather = self.weather if with_weather else None
-        if self._stored_panel is None:
-            return repair.build_panel(self.readings, self._spans, self.inputs["known_fixes"], weather)
-        if weather is None or WEATHER[0] in self._stored_panel.columns:
-            return self._stored_panel
-        return self._stored_panel.join(weather, GRID_DAY, "left")
+        stored = self._stored_panel or self._prepared("panel")
+        if stored is None:
+            return self.repaired_panel(weather)
+        return stored if weather is None or WEATHER[0] in stored.columns else stored.join(weather, GRID_DAY, "left")
 
     def zone_days(self, with_weather: bool = False) -> DataFrame:
         """Every day of every zone."""
@@ -156,10 +177,12 @@ class Datasets:
 
     def zone_features(self) -> DataFrame:
         """The next-day training rows of the zones."""
-        return features.training_rows(self.labelled_zones())
+        return self._prepared("zone_features") or features.training_rows(self.labelled_zones())
 
     def total_features(self) -> DataFrame:
         """The next-day training rows of the totals."""
+        if prepared := self._prepared("total_features"):
+            return prepared.withColumn("zone_name", F.lit(TOTAL))
         return features.training_rows(self.labelled_totals())
 
     @property

@@ -14,16 +14,18 @@ from wattloom.settings import DEFAULTS, Settings
 __all__ = ["describe_total_demand", "split_profile", "approx_demand_quartiles", "peak_days", "peak_day_drill_down"]
 
 
-def describe_total_demand(spark: SparkSession, input_dir: str) -> DataFrame:
+def describe_total_demand(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Summarise each grid's daily total demand, load shed and next-day label, with exact quartiles."""
-    return profiles.describe(total_target(Datasets(spark, input_dir)), GRID, [*MEASURES, ANCHOR_LABEL])
+    return profiles.describe(total_target(Datasets(spark, input_dir, output_dir)), GRID, [*MEASURES, ANCHOR_LABEL])
 
 
-def split_profile(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def split_profile(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Compare the level of each grid's total demand across the training, validation and test periods."""
     split = split_name(F.col("obs_date"), settings.train_end, settings.validation_end)
     return (
-        total_target(Datasets(spark, input_dir, settings=settings))
+        total_target(Datasets(spark, input_dir, output_dir, settings))
         .groupBy(*GRID, split.alias("split_name"))
         .agg(
             F.count("*").alias("day_count"),
@@ -41,13 +43,17 @@ def approx_demand_quartiles(spark: SparkSession, input_dir: str) -> DataFrame:
     return profiles.sketch_quartiles(by_year, [*GRID, "obs_year"], MEASURES)
 
 
-def peak_days(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def peak_days(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Rank each grid's days of highest total demand, and of highest load shed."""
-    return profiles.peaks(total_target(Datasets(spark, input_dir, settings=settings)), settings.ranked_days)
+    return profiles.peaks(total_target(Datasets(spark, input_dir, output_dir, settings)), settings.ranked_days)
 
 
-def peak_day_drill_down(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def peak_day_drill_down(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Show the zone rows behind each grid's peak days and its final week, where source errors tend to hide."""
-    data = Datasets(spark, input_dir, settings=settings)
+    data = Datasets(spark, input_dir, output_dir, settings)
     peaks = profiles.peaks(total_target(data), settings.ranked_days)
     return profiles.drill_down(data.panel(), peaks, grid_spans(data.reports, data.zones), settings.final_days)

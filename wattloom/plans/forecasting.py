@@ -61,10 +61,11 @@ def predict_next_day(
             *GRID, "obs_date", "forecast_date", "demand_mw AS current_demand_mw", "predicted_demand_mw"
         )
         reason = "if(obs_date IS NULL, 'no_feature_row', 'no_anchor_model') AS reason"
+        left_out = grids.where(f"NOT ({is_ready})").selectExpr(*GRID, reason)
         return concurrently(
             spark,
             partial(data.store.write, "next_day_totals", predictions),
-            partial(data.store.report, "grids_without_prediction", grids.where(f"NOT ({is_ready})").selectExpr(*GRID, reason)),
+            partial(data.store.report, "grids_without_prediction", left_out),
         )[0]
 
 

@@ -85,7 +85,7 @@ def parse_demand_pages(spark: SparkSession, input_dir: str) -> DataFrame:
     return demand_pages.page_readings(spread(demand_pages.dated_pages(data.inputs["demand_pages"])), data.zones)
 
 
-def screen_page_days(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def screen_page_days(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Judge each fetched day: it is accepted only if its pages, placeholders aside, cover every zone."""
     data = Datasets(spark, input_dir, settings=settings)
     pages = demand_pages.dated_pages(data.inputs["demand_pages"])
@@ -162,7 +162,7 @@ def publish_demand_extracts(data: Datasets, collected: DataFrame) -> None:
     def publish_ledger() -> None:
         with cached(coverage(day_masks(collected, GRID), GRID)) as observed:
             ledger = collection.gap_ledger(observed, data.grids, data.ledger)
-            store.write_csv("gap_ledger", ledger, collection.LEDGER_KEY)
+            store.write_csv("gap_ledger", ledger, collection.LEDGER_KEY, check=checks.ledger_table)
             _report_empty_grids(data, observed)
 
     concurrently(
@@ -211,7 +211,8 @@ def collection_summary(
         with cached(collection.complete_days(page_readings, data.zones)) as found:
             observed = coverage(stored.unionByName(day_masks(found, GRID)), GRID)
             ledger = collection.gap_ledger(observed, data.grids, data.ledger)
-            return data.store.write("collection_summary", collection.summarize_collection(stored, probed, found, ledger))
+            summary = collection.summarize_collection(stored, probed, found, ledger)
+            return data.store.write("collection_summary", summary)
 
 
 def retry_missing_dates(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -226,11 +227,11 @@ def retry_missing_dates(spark: SparkSession, input_dir: str, output_dir: str | N
 
 def _weather_to_fetch(data: Datasets, ends: DataFrame) -> DataFrame:
     dated_ends = ends.join(data.grids.select(*GRID, "today"), GRID)
-    settings = data.settings
-    return weather.days_to_fetch(data.inputs["weather_days"], dated_ends, settings.history_start, settings.archive_delay_days)
+    stored, settings = data.inputs["weather_days"], data.settings
+    return weather.days_to_fetch(stored, dated_ends, settings.history_start, settings.archive_delay_days)
 
 
-def plan_weather_backfill(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def plan_weather_backfill(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Group each grid's missing weather days into date ranges, each to be fetched from one feed."""
     data = Datasets(spark, input_dir, settings=settings)
     runs = date_runs(_weather_to_fetch(data, data.demand_ends), [*GRID, "feed"])

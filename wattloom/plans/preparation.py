@@ -23,10 +23,9 @@ from wattloom.operators.coverage import date_extent
 from wattloom.operators.keyed import number_rows, stack
 from wattloom.operators.readings import last_reports, normalize_reports, zone_spans
 from wattloom.operators.series import total_days
-from wattloom.plans.datasets import ANCHOR_INPUTS, PANEL_INPUTS, Datasets
+from wattloom.plans.datasets import Datasets
 from wattloom.session import cached, concurrently
 from wattloom.settings import DEFAULTS, Settings
-from wattloom.sources.files import digest
 from wattloom.sources.store import Check
 
 __all__ = [
@@ -59,7 +58,7 @@ def preprocess_demand(spark: SparkSession, input_dir: str, output_dir: str | Non
     Known fixes are applied, missing days are added and demand is interpolated; three flags say what was made up.
     """
     data = Datasets(spark, input_dir, output_dir)
-    panel = data.store.write("panel", data.panel(), checks.panel_table)
+    panel = data.store.write("panel", data.repaired_panel(), checks.panel_table)
     report_zones_left_out(data, panel)
     return panel.select(*PANEL_COLUMNS)
 
@@ -83,11 +82,11 @@ def incremental_panel_repair(
     old = store.read("panel")
 
     late = normalize_reports(raw.where(is_late))
-    with cached(repair.plan_update(old, zone_spans(data.reports, zones), late)) as plan:
-        kept, replaced = repair.split_settled(old, plan)
-        rebuilt = store.write("panel_update", repair.rebuild_unsettled(data.reports, plan, fixes))
-        changes = store.write("panel_changes", repair.panel_changes(replaced, rebuilt))
-        store.write("panel", kept.unionByName(rebuilt), checks.panel_table)
+    plan = store.write("panel_update_plan", repair.plan_update(old, zone_spans(data.reports, zones), late))
+    rebuilt = store.write("panel_update", repair.rebuild_unsettled(data.readings, plan, fixes))
+    kept, replaced = repair.split_settled(old, plan)
+    changes = store.write("panel_changes", repair.panel_changes(replaced, rebuilt))
+    store.write("panel", kept.unionByName(rebuilt), checks.panel_table)
     return changes
 
 
@@ -104,9 +103,9 @@ def export_panel_csv(spark: SparkSession, input_dir: str, output_dir: str | None
     return numbered.select(*SERIES_DAY, "row_no", *MEASURES, *PANEL_FLAGS)
 
 
-def total_series(spark: SparkSession, input_dir: str) -> DataFrame:
+def total_series(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sum each grid's zones into one daily total, noting how many of them were imputed."""
-    totals = total_days(Datasets(spark, input_dir).panel())
+    totals = total_days(Datasets(spark, input_dir, output_dir).panel())
     return totals.select(*GRID_DAY, *MEASURES, "zone_count", "imputed_rows", "is_real")
 
 
@@ -191,9 +190,11 @@ def build_inference_features(
         return publish_inference_tables(data)
 
 
-def bridge_training_set(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def bridge_training_set(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Build the autoregressive models' training rows for zones and totals: 17 features and the day's demand."""
-    data = Datasets(spark, input_dir, settings=settings)
+    data = Datasets(spark, input_dir, output_dir, settings)
     levels = (data.zone_days(), data.total_days())
     return stack(*(features.bridge_rows(days, data.calendars) for days in levels))
 
@@ -225,25 +226,19 @@ def prepare_all_datasets(
     """Publish the panel and the five tables that stem from it, and return each series' coverage in all six.
 
     A table whose inputs have not changed since it was published is kept, so a stopped run resumes where it
-    ended. If the panel fails its checks, nothing else is built.
+    ended, and later jobs with the same output folder start from these tables. If the panel fails its checks,
+    nothing else is built.
     """
     data = Datasets(spark, input_dir, output_dir, settings)
-    store = data.store
-    panel, feature_inputs = concurrently(
-        spark,
-        lambda: store.write_if_stale("panel", data.inputs.fingerprint(*PANEL_INPUTS), data.panel, checks.panel_table),
-        partial(data.inputs.fingerprint, *ANCHOR_INPUTS),
-    )
+    of_panel, of_features = concurrently(spark, lambda: data.panel_fingerprint, lambda: data.feature_fingerprint)
+    panel = data.store.write_if_stale("panel", of_panel, data.repaired_panel, checks.panel_table)
     data.continue_from(panel)
-    of_panel = store.manifest("panel")["version"]
-    of_features = digest(of_panel, feature_inputs, settings.weekend)
-
-    def publish(name: str) -> DataFrame:
-        build, check = stages[name]
-        return store.write_if_stale(name, of_panel if name in _TARGET_TABLES else of_features, partial(build, data), check)
-
-    stages = _FEATURE_TABLES | _TARGET_TABLES
-    tables = {"panel": panel, **dict(zip(stages, concurrently(spark, *(partial(publish, name) for name in stages))))}
+    stages = {
+        name: partial(data.store.write_if_stale, name, inputs, partial(build, data), check)
+        for inputs, group in ((of_features, _FEATURE_TABLES), (of_panel, _TARGET_TABLES))
+        for name, (build, check) in group.items()
+    }
+    tables = {"panel": panel, **dict(zip(stages, concurrently(spark, *stages.values())))}
     rows = stack(
         *(
             table.selectExpr(f"'{name}' AS dataset", *(column for column in SERIES_DAY if column in table.columns))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.columns import GRID, GRID_DAY
 from wattloom.operators import audits, checks, repair
-from wattloom.operators.readings import last_reports
 from wattloom.operators.weather import audit_weather
 from wattloom.plans.datasets import Datasets
 from wattloom.session import cached
@@ -33,7 +32,7 @@ def check_raw_demand(spark: SparkSession, input_dir: str) -> DataFrame:
     return audits.audit_raw_demand(data.inputs["demand_readings"], data.zones)
 
 
-def check_weather(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def check_weather(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Check each grid's stored weather for missing days, repeats and a stale end, and count its null values."""
     data = Datasets(spark, input_dir, settings=settings)
     return audit_weather(data.inputs["weather_days"], data.weather, data.demand_ends, settings.history_start)
@@ -92,17 +91,18 @@ def audit_weather_payloads(spark: SparkSession, input_dir: str) -> DataFrame:
 def audit_known_fixes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show what each hand-kept fix does to the readings, or why it cannot apply."""
     data = Datasets(spark, input_dir)
-    fixes = data.inputs["known_fixes"]
-    return repair.fix_outcomes(last_reports(repair.near_fixes(data.reports, fixes), data.zones), fixes)
+    return repair.fix_outcomes(data.readings, data.inputs["known_fixes"])
 
 
-def imputation_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+def imputation_summary(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report per grid how much of the panel is real, and how much was filled in or corrected."""
-    data = Datasets(spark, input_dir)
+    data = Datasets(spark, input_dir, output_dir)
     return audits.summarize_imputation(data.panel(), data.zones)
 
 
-def training_row_funnel(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def training_row_funnel(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Account for every panel row of a zone: why it is dropped from training, or which split it enters."""
-    days = Datasets(spark, input_dir, settings=settings).zone_days(with_weather=True)
+    days = Datasets(spark, input_dir, output_dir, settings).zone_days(with_weather=True)
     return audits.training_funnel(days, settings.train_end, settings.validation_end)

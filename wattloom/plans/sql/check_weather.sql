@@ -1,5 +1,7 @@
 WITH ends AS (SELECT grid_id, max(obs_date) AS target_end FROM demand_readings WHERE obs_date IS NOT NULL GROUP BY ALL),
-gaps AS (SELECT grid_id, count(*) AS absent, min(obs_date) AS first_missing_date FROM missing_weather_days GROUP BY ALL),
+gaps AS (
+    SELECT grid_id, count(*) AS absent, min(obs_date) AS first_missing_date FROM missing_weather_days GROUP BY ALL
+),
 reported AS (
     SELECT grid_id, count(obs_date) - count(DISTINCT obs_date) AS repeats, max(obs_date) AS last_weather_date
     FROM weather_days GROUP BY ALL

@@ -10,12 +10,14 @@ inputs AS (
     INTO NAME feature VALUE amount
 ),
 terms AS (
-    SELECT grid_id, zone_name, model_name, model_alias, intercept, unnest(features) AS feature, unnest(weights) AS weight
+    SELECT grid_id, zone_name, model_name, model_alias, intercept,
+        unnest(features) AS feature, unnest(weights) AS weight
     FROM champion_models JOIN configured_series USING (grid_id, zone_name)
     WHERE model_role = 'anchor' AND anchor_strategy = 'ridge'
 ),
 scored AS (
-    SELECT grid_id, zone_name, obs_date, is_labelled, model_name, model_alias, max(intercept) + sum(weight * amount) AS mw
+    SELECT grid_id, zone_name, obs_date, is_labelled, model_name, model_alias,
+        max(intercept) + sum(weight * amount) AS mw
     FROM inputs JOIN terms USING (grid_id, zone_name, feature) GROUP BY ALL
 )
 SELECT grid_id, zone_name, obs_date, forecast_date, is_labelled, demand_mw AS current_demand_mw,

@@ -5,7 +5,9 @@ WITH RECURSIVE starts AS (
     FROM forecast_origins JOIN series_days USING (grid_id, zone_name)
     WHERE obs_date <= origin_date GROUP BY grid_id, zone_name, origin_date, origin_demand_mw
 ),
-bridges AS (SELECT grid_id, zone_name, intercept, map(features, weights) AS w FROM champion_models WHERE model_role = 'bridge'),
+bridges AS (
+    SELECT grid_id, zone_name, intercept, map(features, weights) AS w FROM champion_models WHERE model_role = 'bridge'
+),
 seeds AS (
     SELECT *, false AS is_anchored, 0 AS horizon_day FROM starts
     UNION ALL
@@ -21,7 +23,8 @@ paths AS (
     UNION ALL
     SELECT p.* REPLACE (horizon_day + 1 AS horizon_day, list_prepend(
         intercept + w['lag_1_day'] * past[1] + w['lag_2_day'] * past[2] + w['lag_3_day'] * past[3]
-        + w['lag_7_day'] * past[7] + w['lag_14_day'] * past[14] + w['lag_21_day'] * past[21] + w['lag_30_day'] * past[30]
+        + w['lag_7_day'] * past[7] + w['lag_14_day'] * past[14] + w['lag_21_day'] * past[21]
+        + w['lag_30_day'] * past[30]
         + w['rolling_7_day_mean'] * list_avg(past[1:7]) + w['rolling_14_day_mean'] * list_avg(past[1:14])
         + w['rolling_30_day_mean'] * list_avg(past[1:30]) + w['day_of_week'] * day_of_week + w['month'] * month
         + w['day_of_month'] * day_of_month + w['day_of_year'] * day_of_year + w['is_weekend'] * is_weekend

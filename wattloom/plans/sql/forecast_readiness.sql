@@ -1,5 +1,6 @@
 WITH issued AS (
-    SELECT grid_id, zone_name, count(*)::INT AS days, max(forecast_date) AS last_date FROM extended_forecasts GROUP BY ALL
+    SELECT grid_id, zone_name, count(*)::INT AS days, max(forecast_date) AS last_date
+    FROM extended_forecasts GROUP BY ALL
 ),
 starts AS (SELECT grid_id, min(obs_date) AS first_date FROM total_series GROUP BY ALL)
 SELECT grid_id, zone_name, anchor_strategy, origin_date, coalesce(days, 0) AS forecast_days,

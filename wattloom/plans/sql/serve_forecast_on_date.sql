@@ -1,5 +1,8 @@
 WITH labelled AS (SELECT * EXCLUDE (anchor_strategy) FROM deployed_predictions WHERE is_labelled),
-ranges AS (SELECT grid_id, zone_name, min(forecast_date) AS first_date, max(forecast_date) AS last_date FROM labelled GROUP BY ALL),
+ranges AS (
+    SELECT grid_id, zone_name, min(forecast_date) AS first_date, max(forecast_date) AS last_date
+    FROM labelled GROUP BY ALL
+),
 matched AS (
     SELECT *, CASE WHEN anchor_strategy IS NULL THEN 'unknown_zone' WHEN obs_date IS NULL THEN 'no_data'
         WHEN predicted_demand_mw IS NULL THEN 'no_model' ELSE 'ok' END AS outcome
@@ -8,7 +11,8 @@ matched AS (
     LEFT JOIN ranges USING (grid_id, zone_name)
     LEFT JOIN labelled USING (grid_id, zone_name, forecast_date)
 )
-SELECT request_id, outcome, first_date AS available_start, last_date AS available_end FROM matched WHERE outcome = 'no_data'
+SELECT request_id, outcome, first_date AS available_start, last_date AS available_end
+FROM matched WHERE outcome = 'no_data'
 UNION ALL BY NAME
 SELECT request_id, outcome FROM matched WHERE outcome IN ('unknown_zone', 'no_model')
 UNION ALL BY NAME

@@ -16,6 +16,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A join may skip its sorts once every partition of one side has been measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Split a join's hot partition even if the next step then has to shuffle again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows sent to Python are narrow and their batches are limited by count. Weighing each row would be wasted work.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
 }

@@ -57,7 +57,8 @@ def with_header(files: DataFrame) -> DataFrame:
 
 def rejected_files(files: DataFrame) -> DataFrame:
     """The files that give no rows because they lack required columns, and which these are."""
-    return with_header(files).where("missing_columns != ''").select("file_id", "grid_id", "file_name", "missing_columns")
+    rejected = with_header(files).where("missing_columns != ''")
+    return rejected.select("file_id", "grid_id", "file_name", "missing_columns")
 
 
 def file_readings(files: DataFrame, zones: DataFrame) -> DataFrame:

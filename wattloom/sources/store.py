@@ -53,6 +53,11 @@ class Store:
                 return json.loads(self._files.read_text(path))
         return None
 
+    def built_from(self, name: str) -> str | None:
+        """The fingerprint of the inputs that ``write_if_stale`` noted for the published table, if any."""
+        manifest = self.manifest(name)
+        return manifest["notes"].get("inputs") if manifest else None
+
     def path(self, name: str) -> str:
         """The folder of the published version."""
         return f"{self.root}/{name}/{self._required_manifest(name)['version']}"
@@ -72,23 +77,16 @@ class Store:
         ``notes``, which may be metrics observed on ``rows``, are kept in the manifest.
         """
         manifest = self._stage(name, rows, "parquet")
-        written = self._scan(name, manifest)
-        if check:
-            broken = check(written).where("violations > 0").collect()
-            if broken:
-                details = ", ".join(sorted(f"{row.rule} ({row.violations})" for row in broken))
-                raise ValidationError(f"{name} was not published: {details}")
-        self._publish(name, {**manifest, "notes": notes.get if isinstance(notes, Observation) else notes or {}})
-        return written
+        manifest["notes"] = notes.get if isinstance(notes, Observation) else notes or {}
+        return self._release(name, manifest, check)
 
     def write_if_stale(
         self, name: str, inputs: str, build: Callable[[], DataFrame], check: Check | None = None
     ) -> DataFrame:
         """Like ``write``, but keep the published table if it was built from the same ``inputs`` fingerprint."""
-        manifest = self.manifest(name)
-        if manifest and manifest["notes"].get("inputs") == inputs:
+        if self.built_from(name) == inputs:
             logger.info("%s is up to date", name)
-            return self._scan(name, manifest)
+            return self.read(name)
         return self.write(name, build(), check, {"inputs": inputs})
 
     def write_years(self, name: str, rows: DataFrame) -> None:
@@ -102,14 +100,19 @@ class Store:
         self._publish(name, {**manifest, "schema": rows.schema.jsonValue(), "folders": folders})
 
     def write_csv(
-        self, name: str, rows: DataFrame, order_by: Sequence[Column | str], folder_per: Sequence[str] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        order_by: Sequence[Column | str],
+        folder_per: Sequence[str] = (),
+        check: Check | None = None,
     ) -> DataFrame:
         """Replace a CSV table. Each file has a header and a range of the rows; file names sort in row order."""
-        return self._export(name, rows.orderBy(*folder_per, *order_by), "csv", folder_per)
+        return self._release(name, self._stage(name, rows.orderBy(*folder_per, *order_by), "csv", folder_per), check)
 
     def write_json(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table of JSON objects, one per line."""
-        return self._export(name, rows, "json")
+        return self._release(name, self._stage(name, rows, "json"))
 
     def report(self, name: str, findings: DataFrame, level: int = logging.WARNING) -> None:
         """Publish ``reports/<name>`` and log how many rows it has, since findings can be too many for a log."""
@@ -145,10 +148,13 @@ class Store:
         self._files.create_text(f"{folder}/{_MANIFEST}", json.dumps(manifest, default=str))
         logger.info("published %s", folder)
 
-    def _export(self, name: str, rows: DataFrame, file_format: str, folder_per: Sequence[str] = ()) -> DataFrame:
-        manifest = self._stage(name, rows, file_format, folder_per)
+    def _release(self, name: str, manifest: Mapping[str, Any], check: Check | None = None) -> DataFrame:
+        staged = self._scan(name, manifest)
+        if check and (broken := check(staged).where("violations > 0").collect()):
+            details = ", ".join(sorted(f"{row.rule} ({row.violations})" for row in broken))
+            raise ValidationError(f"{name} was not published: {details}")
         self._publish(name, manifest)
-        return self._scan(name, manifest)
+        return staged
 
     def _scan(self, name: str, manifest: Mapping[str, Any]) -> DataFrame:
         reader = self.spark.read.format(manifest["format"]).options(**_OPTIONS[manifest["format"]])
