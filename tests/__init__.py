@@ -1 +1,6 @@
 """Tests of the wattloom library."""
+
+import os
+
+# The brute-force fits are tiny, and linear algebra threads would only compete with Spark for the cores.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")

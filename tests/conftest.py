@@ -2,6 +2,7 @@
 
 import inspect
 import os
+import sys
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from pathlib import Path
@@ -28,6 +29,7 @@ def spark():
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
         "spark.driver.memory": "6g",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session("local[*]", config)
     session.sparkContext.setLogLevel("OFF")
@@ -77,6 +79,8 @@ def started_runs(request, spark, inputs, tmp_path_factory):
         return Run(job(spark, inputs.folder, **options).toArrow(), Store(spark, output_dir))
 
     names = dict.fromkeys(mark.args[0] for item in request.session.items for mark in item.iter_markers("job"))
+    # The jobs make many short calls into the JVM, which must not queue behind a test's pure Python.
+    sys.setswitchinterval(0.0002)
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(run, name, str(tmp_path_factory.mktemp(name))) for name in names}
     pool.shutdown(cancel_futures=True)

@@ -39,7 +39,7 @@ class Inputs:
 
     def __init__(self, folder, **replaced):
         self.folder = folder
-        self._database = duckdb.connect()
+        self._database = duckdb.connect(config={"memory_limit": "6GB", "temp_directory": ""})
         self._results = {}
         for name in SCHEMAS:
             table = arrow_table(name, replaced[name]) if name in replaced else pq.read_table(f"{folder}/{name}.parquet")

@@ -53,6 +53,13 @@ def test_inputs_may_be_csv_and_lack_optional_columns(spark, tmp_path):
     assert tuples(entries, *entries.columns) == [(1, date(2024, 1, 5), "missing")]
 
 
+def test_only_optional_tables_may_be_absent(spark, tmp_path):
+    folder = InputFolder(spark, tmp_path)
+    assert folder["known_fixes"].isEmpty()
+    with pytest.raises(PySparkException, match="grid_zones"):
+        folder.open("grid_zones")
+
+
 def test_the_default_store_lies_in_the_shared_folder(spark):
     assert Store(spark).root.startswith(shared_folder(spark))
     assert Store(spark).root != Store(spark).root

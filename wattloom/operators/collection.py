@@ -1,5 +1,7 @@
 """Incremental collection of demand: which days to ask for, which answers to accept, what is still missing."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,15 @@ from wattloom.operators.readings import of_known_zones, zone_counts
 LEDGER_KEY = ["grid_id", "gap_date"]
 
 
+class CollectionDays(NamedTuple):
+    """A collection: the ``observed_masks`` before it, its ``open_days`` and ``complete_days``, the gaps left."""
+
+    stored: DataFrame
+    probed: DataFrame
+    found: DataFrame
+    ledger: DataFrame
+
+
 def observed_masks(reports: DataFrame, zones: DataFrame) -> DataFrame:
     """Day masks of the reports that make a day observed: those of a known zone with a demand."""
     return of_known_zones(day_masks(reports.where("demand_mw IS NOT NULL"), SERIES), zones).drop("zone_name")
@@ -133,12 +144,9 @@ def retry_outcomes(ledger: DataFrame, recovered: DataFrame) -> DataFrame:
     )
 
 
-def summarize_collection(stored: DataFrame, probed: DataFrame, found: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Per grid: the days probed and found, the size and end of the merged table, and its gaps by status.
-
-    The inputs are the ``observed_masks`` before the collection, its ``open_days``, the ``complete_days`` among
-    them, and the ``gap_ledger`` after it.
-    """
+def summarize_collection(days: CollectionDays) -> DataFrame:
+    """Per grid: the days probed and found, the size and end of the merged table, and its gaps by status."""
+    stored, probed, found, ledger = days
     shares = [
         probed.selectExpr(*GRID, "1 AS dates_probed"),
         found.selectExpr(*GRID, "1 AS dates_found", "zones_found AS raw_rows", "1 AS real_dates", "obs_date AS day"),

@@ -1,6 +1,8 @@
 """Jobs that turn landed readings, files, pages and weather answers into stored tables."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wattloom.columns import GRID, GRID_DAY, MEASURES, SERIES_DAY
 from wattloom.operators import checks, collection, weather
-from wattloom.operators.coverage import coverage, date_extent, date_runs, day_masks
+from wattloom.operators.coverage import coverage, date_runs, day_masks
 from wattloom.operators.keyed import latest, upsert
 from wattloom.operators.readings import grid_spans, last_reports, last_weather
 from wattloom.plans.datasets import Datasets
@@ -187,17 +189,24 @@ def collect_demand(
     return collected
 
 
+@contextmanager
+def _collection_days(data: Datasets) -> Iterator[collection.CollectionDays]:
+    """Work out a collection day by day, which needs no readings to be merged."""
+    with cached(collection.observed_masks(data.reports, data.zones)) as stored:
+        probed = collection.open_days(stored.groupBy(*GRID).agg(F.max("last_date").alias("last_date")), data.grids)
+        page_readings = readings_on_pages(data, data.inputs["demand_pages"], probed)
+        found = data.store.write("accepted_days", collection.complete_days(page_readings, data.zones))
+        observed = coverage(stored.unionByName(day_masks(found, GRID)), GRID)
+        yield collection.CollectionDays(stored, probed, found, collection.gap_ledger(observed, data.grids, data.ledger))
+
+
 def rebuild_gap_ledger(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish ``gap_ledger`` as it stands after a collection, telling old gaps from days not yet published."""
     data = Datasets(spark, input_dir, output_dir, settings)
-    with cached(collection.observed_masks(data.reports, data.zones)) as stored:
-        probed = collection.open_days(coverage(stored, GRID), data.grids)
-        found = collection.complete_days(readings_on_pages(data, data.inputs["demand_pages"], probed), data.zones)
-        with cached(coverage(stored.unionByName(day_masks(found, GRID)), GRID)) as observed:
-            ledger = collection.gap_ledger(observed, data.grids, data.ledger)
-            return data.store.write_csv("gap_ledger", ledger, collection.LEDGER_KEY)
+    with _collection_days(data) as days:
+        return data.store.write_csv("gap_ledger", days.ledger, collection.LEDGER_KEY)
 
 
 def collection_summary(
@@ -205,14 +214,8 @@ def collection_summary(
 ) -> DataFrame:
     """Publish ``collection_summary``: per grid, what a collection probes, finds and still misses."""
     data = Datasets(spark, input_dir, output_dir, settings)
-    with cached(collection.observed_masks(data.reports, data.zones)) as stored:
-        probed = collection.open_days(coverage(stored, GRID), data.grids)
-        page_readings = readings_on_pages(data, data.inputs["demand_pages"], probed)
-        with cached(collection.complete_days(page_readings, data.zones)) as found:
-            observed = coverage(stored.unionByName(day_masks(found, GRID)), GRID)
-            ledger = collection.gap_ledger(observed, data.grids, data.ledger)
-            summary = collection.summarize_collection(stored, probed, found, ledger)
-            return data.store.write("collection_summary", summary)
+    with _collection_days(data) as days:
+        return data.store.write("collection_summary", collection.summarize_collection(days))
 
 
 def retry_missing_dates(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -238,11 +241,6 @@ def plan_weather_backfill(spark: SparkSession, input_dir: str, *, settings: Sett
     return runs.select(*GRID, "start_date", "end_date", "day_count", "feed")
 
 
-def collected_ends(collected: DataFrame) -> DataFrame:
-    """Per grid, the last day of the ``demand`` table as the ``target_end`` of its weather."""
-    return date_extent(collected, GRID).selectExpr(*GRID, "last_date AS target_end")
-
-
 def publish_weather(data: Datasets, ends: DataFrame) -> DataFrame:
     """Fill the stored weather up to ``ends`` from the feeds, then check and publish it as ``weather``."""
     offered = weather_payloads.payload_days(data.inputs["weather_payloads"])

@@ -6,5 +6,5 @@ SELECT h.grid_id, zone_name, h.obs_date, day AS forecast_date, demand_mw, load_s
     load_shed_lag_1_day, is_real
 FROM series_history h
 JOIN current_weather USING (grid_id, obs_date)
-JOIN grid_calendar c ON c.grid_id = h.grid_id AND c.day = h.obs_date + 1
+JOIN (SELECT *, day - 1 AS obs_date FROM grid_calendar) USING (grid_id, obs_date)
 WHERE temperature_max_c + temperature_min_c + temperature_mean_c + precipitation_mm + rain_mm IS NOT NULL

@@ -18,6 +18,10 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Split a join's hot partition even if the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Size the partitions of a cached table by its data, like those of any other.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Most aggregates have a key per day, far too many for the small extra hash map that Spark tries first.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Rows sent to Python are narrow and their batches are limited by count. Weighing each row would be wasted work.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
 }

@@ -1,5 +1,6 @@
 """The input tables: their declared schemas, and typed batch and streaming scans."""
 
+import logging
 import re
 from collections.abc import Collection, Mapping
 from functools import partial
@@ -11,6 +12,8 @@ from wattloom.errors import require_columns
 from wattloom.session import concurrently
 from wattloom.sources.files import Files, fingerprint
 
+logger = logging.getLogger(__name__)
+
 SCHEMAS = {
     "grids": {"grid_id": "bigint", "grid_name": "string", "calendar_id": "bigint", "time_zone": "string"},
     "grid_zones": {"grid_id": "bigint", "zone_name": "string", "strategy": "string"},
@@ -66,10 +69,17 @@ SCHEMAS = {
 # Columns that older tables lack. They are read as null.
 OPTIONAL_COLUMNS = {"gap_status", "recorded"}
 
+# Tables that a new installation does not have yet. They are read as empty.
+OPTIONAL_TABLES = {"gap_ledger", "known_fixes", "model_versions"}
+
 # Quotes inside a quoted field are doubled; Spark's default is a backslash.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+def _declared(name: str) -> str:
+    return ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[name].items())
+
+
 def read_table(spark: SparkSession, path: str, schema: Mapping[str, str], optional: Collection[str] = ()) -> DataFrame:
     """Scan Parquet, or headered CSV if ``path`` ends in ``.csv``, picking and typing columns by name.
 
@@ -99,24 +109,31 @@ class InputFolder:
     def __getitem__(self, name: str) -> DataFrame:
         """The named table. Its files are listed once, so all steps of a job see the same rows."""
         if name not in self._opened:
-            self._opened.setdefault(name, read_table(self._spark, self._path(name), SCHEMAS[name], OPTIONAL_COLUMNS))
+            self._opened.setdefault(name, self._read(name))
         return self._opened[name]
 
     def open(self, *names: str) -> None:
         """Open several tables side by side, since listing files and reading footers is mostly waiting."""
         concurrently(self._spark, *(partial(self.__getitem__, name) for name in names if name not in self._opened))
 
+    def _read(self, name: str) -> DataFrame:
+        path = self._path(name)
+        if name in OPTIONAL_TABLES and not self._files.exists(path):
+            logger.warning("%s does not exist and is taken as empty", path)
+            return self._spark.createDataFrame([], _declared(name))
+        return read_table(self._spark, path, SCHEMAS[name], OPTIONAL_COLUMNS)
+
     def _path(self, name: str) -> str:
         parquet, csv = f"{self._root}/{name}.parquet", f"{self._root}/{name}.csv"
         return csv if not self._files.exists(parquet) and self._files.exists(csv) else parquet
 
     def fingerprint(self, *names: str) -> str:
         """A digest of the files of the named tables."""
-        return fingerprint(self._spark, [self._path(name) for name in names])
+        return fingerprint(self._spark, [path for path in map(self._path, names) if self._files.exists(path)])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The named Parquet table as a stream of the files that land in it, with its declared schema."""
-        reader = self._spark.readStream.schema(", ".join(f"{column} {kind}" for column, kind in SCHEMAS[name].items()))
+        reader = self._spark.readStream.schema(_declared(name))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses a path that names a single file, but accepts a pattern that matches one.
