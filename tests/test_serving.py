@@ -7,6 +7,9 @@ import pytest
 from tests.support.compare import assert_same, grouped, keyed, pick
 from tests.support.marks import for_jobs
 from wattloom.columns import SERIES
+from wattloom.plans.forecasting import recursive_bridge_forecast
+from wattloom.plans.serving import serve_history
+from wattloom.settings import Settings
 
 
 def _published_form(row):
@@ -62,3 +65,17 @@ def test_totals_without_a_current_forecast_are_reported(run, inputs):
     assert_same(run.store.read("reports/totals_without_forecast"), blocked)
     outdated = {row["grid_id"] for row in totals if row["forecast_days"] and not row["reaches_tomorrow"]}
     assert outdated and keyed(run.published("reports/totals_ending_before_tomorrow"), "grid_id").keys() == outdated
+
+
+@pytest.mark.job("serve_history")
+def test_a_shorter_history_is_the_end_of_the_longer_one(spark, run, inputs):
+    newest_first = sorted(run.rows, key=lambda row: row["forecast_date"], reverse=True)
+    expected = [row for rows in grouped(newest_first, *SERIES).values() for row in rows[:3]]
+    assert_same(serve_history(spark, inputs.folder, settings=Settings(history_rows=3)), expected)
+
+
+@pytest.mark.job("recursive_bridge_forecast")
+def test_a_longer_horizon_continues_the_shorter_one(spark, run, inputs):
+    longer = recursive_bridge_forecast(spark, inputs.folder, settings=Settings(horizon_days=40))
+    assert_same(longer.where("horizon_day <= 8"), run.table)
+    assert longer.dropna().count() == 5 * len(run.table)

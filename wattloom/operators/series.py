@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.columns import GRID, GRID_DAY, MEASURES, SERIES, TOTAL
+from wattloom.session import broadcast_if_small
 
 
 def zone_days(panel: DataFrame) -> DataFrame:
@@ -49,11 +50,11 @@ class Calendars:
         return (
             days.join(self.series.select(*SERIES, "calendar_id"), SERIES, "left")
             .withColumn("holiday_date", target_day)
-            .join(listed, ["calendar_id", "holiday_date"], "left")
+            .join(broadcast_if_small(listed), ["calendar_id", "holiday_date"], "left")
             .selectExpr("* EXCEPT (calendar_id, holiday_date, is_listed)", "if(is_listed, 1, 0) AS is_holiday")
         )
 
     def list_holidays(self, series: DataFrame) -> DataFrame:
         """Add the array ``holidays`` to configured series, for forecasts of days that have no row yet."""
         lists = self.holiday_dates.groupBy("calendar_id").agg(F.collect_set("holiday_date").alias("holidays"))
-        return series.join(lists, "calendar_id", "left")
+        return series.join(broadcast_if_small(lists), "calendar_id", "left")

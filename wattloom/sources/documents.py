@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 def spread(documents: DataFrame) -> DataFrame:
     """Give every core some documents when they come in fewer files than there are cores."""
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents.repartition(cores) if 0 < len(documents.inputFiles()) < cores else documents
+    # Counted in the JVM, because fetching the names of a large table's files takes a call for each.
+    files = len(documents._jdf.inputFiles())
+    return documents.repartition(cores) if 0 < files < cores else documents
 
 
 def computed_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
