@@ -6,17 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def linear_prediction(model: Column, features: Sequence[Column]) -> Column:
-    """The intercept plus each weight times the feature at its position.
+def checked_prediction(model: str, features: Sequence[str]) -> Column:
+    """The intercept plus each weight times the named column at its position.
 
-    The sum is spelled out because Spark generates code for arithmetic but interprets array lambdas.
+    A row with null features fails the job with a message that names them. The sum is spelled out because Spark
+    generates code for arithmetic but interprets array lambdas.
     """
-    weights = model["weights"]
-    return sum((weights[position] * value for position, value in enumerate(features)), model["intercept"])
-
-
-def checked_prediction(model: str, features: Sequence[str]) -> Column:
-    """Score the named columns; a row with null features fails the job with a message that names them."""
     terms = " + ".join(f"{model}.weights[{position}] * {name}" for position, name in enumerate(features))
     null_names = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in features)
     refusal = f"raise_error(concat('cannot score a row with null features: ', concat_ws(', ', {null_names})))"

@@ -136,19 +136,20 @@ def bridge_rows(days: DataFrame, calendars: Calendars) -> DataFrame:
 
 def sparse_history(readings: DataFrame) -> DataFrame:
     """The anchor's lags and means on readings with gaps: null wherever a calendar day or its value is absent."""
+    by_day = "PARTITION BY grid_id, zone_name ORDER BY day"
 
     def days_back(furthest: int, nearest: int) -> str:
-        frame = f"RANGE BETWEEN {furthest} PRECEDING AND {nearest} PRECEDING"
-        return f"OVER (PARTITION BY grid_id, zone_name ORDER BY day {frame})"
+        return f"OVER ({by_day} RANGE BETWEEN {furthest} PRECEDING AND {nearest} PRECEDING)"
+
+    def trailing_mean(width: int) -> str:
+        # A sum skips nulls but not NaN, so one frame also tells whether every value was there.
+        total = f"nanvl(sum(coalesce(demand_mw, double('NaN'))) {days_back(width, 1)}, NULL)"
+        return f"if(lag(day, {width}) OVER ({by_day}) = day - {width}, {total} / {width}, NULL)"
 
     return readings.selectExpr("*", "unix_date(obs_date) AS day").selectExpr(
         *SERIES_DAY,
         "demand_mw",
         *(f"max(demand_mw) {days_back(back, back)} AS {name}" for name, back in ANCHOR_LAGS.items()),
         f"max(load_shed_mw) {days_back(1, 1)} AS load_shed_lag_1_day",
-        *(
-            f"""if(count(demand_mw) {days_back(width, 1)} < {width}, NULL,
-                   sum(demand_mw) {days_back(width, 1)} / {width}) AS {name}"""
-            for name, width in ROLLING_MEANS.items()
-        ),
+        *(f"{trailing_mean(width)} AS {name}" for name, width in ROLLING_MEANS.items()),
     )

@@ -5,7 +5,6 @@ as an array, newest first. The recursion is a fold over that array: no Python, a
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,9 +23,10 @@ from wattloom.columns import (
 )
 from wattloom.functions.dates import calendar_features, holiday_flag
 from wattloom.functions.display import forecast_mode, forecast_status
-from wattloom.functions.linear import checked_prediction, linear_prediction
+from wattloom.functions.linear import checked_prediction
 from wattloom.operators.features import HAS_WEATHER
 from wattloom.operators.registry import role_models
+from wattloom.tuning import computed_once
 
 PERSISTENCE_MODEL_NAME = "persistence_baseline"
 
@@ -67,14 +67,19 @@ def origin_states(days: DataFrame, floor_mw: float) -> DataFrame:
     )
 
 
-def _history_features(history: Column, lags: Mapping[str, int], skip: int = 0) -> dict[str, Column]:
-    """Lags and trailing means for the day that follows ``history`` without its ``skip`` newest values."""
-    earlier = [F.get(history, skip + back) for back in range(LOOKBACK_DAYS)]
-    sums = list(accumulate(earlier))
-    return {
-        **{name: earlier[back - 1] for name, back in lags.items()},
-        **{name: sums[width - 1] / width for name, width in ROLLING_MEANS.items()},
-    }
+def _bridge_weight(feature: str) -> str:
+    return f"bridge.weights[{BRIDGE_FEATURES.index(feature)}]"
+
+
+def _taps() -> Column:
+    """The bridge's weight on each earlier day, newest first. Lags and means are linear, so they fold into these."""
+
+    def tap(back: int) -> str:
+        as_lag = [_bridge_weight(name) for name, days in BRIDGE_LAGS.items() if days == back]
+        in_means = [f"{_bridge_weight(name)} / {width}" for name, width in ROLLING_MEANS.items() if width >= back]
+        return " + ".join(as_lag + in_means) or "0D"
+
+    return F.expr(f"array({', '.join(tap(back) for back in range(1, LOOKBACK_DAYS + 1))})")
 
 
 def roll_forward(states: DataFrame, weekend: Sequence[int], first_day: Column | None = None) -> DataFrame:
@@ -84,24 +89,30 @@ def roll_forward(states: DataFrame, weekend: Sequence[int], first_day: Column |
     model. ``first_day``, if given, replaces the bridge on day 1. Nothing is rounded or clipped.
     """
 
-    def add_day(history: Column, ahead: Column) -> Column:
+    def calendar_term(ahead: Column) -> Column:
         day = F.date_add("origin_date", ahead)
         features = {
-            **_history_features(history, BRIDGE_LAGS),
             **calendar_features(day, weekend),
             "is_holiday": holiday_flag(day, "holidays"),
             "trend_days": F.col("trend_days") + ahead,
         }
-        predicted = linear_prediction(F.col("bridge"), [features[name] for name in BRIDGE_FEATURES])
-        if first_day is not None:
-            predicted = F.when(ahead == 1, first_day).otherwise(predicted)
-        return F.concat(F.array(predicted), history)
-
-    extended = F.aggregate(F.expr("sequence(1, horizon_days)"), F.expr("cast(history AS array<double>)"), add_day)
-    predictions = F.reverse(F.slice(extended, 1, "horizon_days"))
-    return states.select("*", F.posexplode(predictions).alias("step", "predicted_demand_mw")).selectExpr(
-        "* EXCEPT (step)", "step + 1 AS horizon_day", "date_add(origin_date, step + 1) AS forecast_date"
+        terms = (F.expr(_bridge_weight(name)) * value for name, value in features.items())
+        return sum(terms, F.col("bridge.intercept"))
+
+    echo = " + ".join(f"taps[{back}] * past[{back}]" for back in range(LOOKBACK_DAYS))
+    predicted = f"coalesce(if(step = 0, first_day_mw, NULL), calendar_terms[step] + {echo})"
+    extended = f"""aggregate(sequence(0, horizon_days - 1), cast(history AS array<double>),
+                             (past, step) -> concat(array({predicted}), past))"""
+    prepared = computed_once(
+        states,
+        taps=_taps(),
+        calendar_terms=F.transform(F.expr("sequence(1, horizon_days)"), calendar_term),
+        first_day_mw=F.lit(None).cast("double") if first_day is None else first_day,
     )
+    return prepared.selectExpr(
+        "* EXCEPT (taps, calendar_terms, first_day_mw)",
+        f"posexplode(reverse(slice({extended}, 1, horizon_days))) AS (step, predicted_demand_mw)",
+    ).selectExpr("* EXCEPT (step)", "step + 1 AS horizon_day", "date_add(origin_date, step + 1) AS forecast_date")
 
 
 def _first_obstacle(obstacles: Mapping[str, str]) -> Column:
@@ -167,19 +178,22 @@ def issue_forecasts(plans: DataFrame, weekend: Sequence[int]) -> DataFrame:
     tomorrow = F.date_add("origin_date", 1)
     described = plans.where("obstacle IS NULL").withColumns(
         {
-            **_history_features(F.col("history"), ANCHOR_LAGS, skip=1),
+            **{name: F.get("history", back) for name, back in ANCHOR_LAGS.items()},
+            **{
+                name: F.expr(f"aggregate(slice(history, 2, {width}), 0D, (total, mw) -> total + mw) / {width}")
+                for name, width in ROLLING_MEANS.items()
+            },
             **calendar_features(tomorrow, weekend),
             "is_holiday": holiday_flag(tomorrow, "holidays"),
         }
     )
     first_day = F.when(F.expr("strategy = 'ridge'"), checked_prediction("anchor", ANCHOR_FEATURES))
-    anchored = described.withColumn("first_day_mw", first_day.otherwise(F.col("demand_mw")))
     mode = forecast_mode(F.col("horizon_day"))
 
     def of_model_used(field: str) -> Column:
         return F.expr(f"CASE WHEN horizon_day > 1 THEN bridge.{field} WHEN strategy = 'ridge' THEN anchor.{field} END")
 
-    return roll_forward(anchored, weekend, F.col("first_day_mw")).select(
+    return roll_forward(described, weekend, first_day.otherwise(F.col("demand_mw"))).select(
         *SERIES,
         "horizon_day",
         "origin_date",

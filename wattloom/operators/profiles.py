@@ -1,6 +1,6 @@
 """Descriptive statistics and extremes, for a first look at the data."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +15,24 @@ _QUARTILES = {"p25_mw": 0.25, "p50_mw": 0.5, "p75_mw": 0.75}
 _SKETCH_ACCURACY = 500
 
 
-def _by_measure(rows: DataFrame, keep: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    pairs = ", ".join(f"'{name}', {name}" for name in measures)
-    return rows.selectExpr(*keep, f"stack({len(measures)}, {pairs}) AS (measure, value)").where("value IS NOT NULL")
+def _per_measure(
+    rows: DataFrame, key: Sequence[str], measures: Sequence[str], statistics: Callable[[str], dict[str, Column]]
+) -> DataFrame:
+    """One row of ``statistics`` per key and measure that has values. Rows are unpivoted only after the aggregate."""
+    summaries = [
+        F.struct(
+            F.lit(measure).alias("measure"),
+            F.count(measure).alias("value_count"),
+            *(value.alias(name) for name, value in statistics(measure).items()),
+        )
+        for measure in measures
+    ]
+    summarized = rows.groupBy(*key).agg(F.array(*summaries).alias("summaries"))
+    return summarized.select(*key, F.inline("summaries")).where("value_count > 0")
 
 
-def _quartile_columns() -> list[Column]:
-    return [F.get("quartiles", position).alias(name) for position, name in enumerate(_QUARTILES)]
+def _named(quartiles: Column) -> dict[str, Column]:
+    return {name: quartiles[position] for position, name in enumerate(_QUARTILES)}
 
 
 def describe(rows: DataFrame, key: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -29,34 +40,27 @@ def describe(rows: DataFrame, key: Sequence[str], measures: Sequence[str]) -> Da
 
     Exact quartiles hold a key's distinct values in memory, so ``key`` should identify one series.
     """
-    summary = (
-        _by_measure(rows, key, measures)
-        .groupBy(*key, "measure")
-        .agg(
-            F.count("value").alias("value_count"),
-            F.avg("value").alias("mean_mw"),
-            F.stddev_samp("value").alias("std_mw"),
-            F.min("value").alias("min_mw"),
-            F.percentile("value", list(_QUARTILES.values())).alias("quartiles"),
-            F.max("value").alias("max_mw"),
-        )
-    )
-    return summary.select(*key, "measure", "value_count", "mean_mw", "std_mw", "min_mw", *_quartile_columns(), "max_mw")
+
+    def statistics(measure: str) -> dict[str, Column]:
+        return {
+            "mean_mw": F.avg(measure),
+            "std_mw": F.stddev_samp(measure),
+            "min_mw": F.min(measure),
+            **_named(F.percentile(measure, list(_QUARTILES.values()))),
+            "max_mw": F.max(measure),
+        }
+
+    return _per_measure(rows, key, measures, statistics)
 
 
 def sketch_quartiles(rows: DataFrame, key: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Count, extremes and approximate quartiles per key and measure, from mergeable sketches of bounded size."""
-    summary = (
-        _by_measure(rows, key, measures)
-        .groupBy(*key, "measure")
-        .agg(
-            F.count("value").alias("value_count"),
-            F.min("value").alias("min_mw"),
-            F.max("value").alias("max_mw"),
-            F.percentile_approx("value", list(_QUARTILES.values()), _SKETCH_ACCURACY).alias("quartiles"),
-        )
-    )
-    return summary.select(*key, "measure", "value_count", "min_mw", "max_mw", *_quartile_columns())
+
+    def statistics(measure: str) -> dict[str, Column]:
+        quartiles = F.percentile_approx(measure, list(_QUARTILES.values()), _SKETCH_ACCURACY)
+        return {"min_mw": F.min(measure), "max_mw": F.max(measure), **_named(quartiles)}
+
+    return _per_measure(rows, key, measures, statistics)
 
 
 def greatest_days(rows: DataFrame, key: Sequence[str], value: str, count: int) -> DataFrame:
@@ -66,7 +70,9 @@ def greatest_days(rows: DataFrame, key: Sequence[str], value: str, count: int) -
 
 def peaks(totals: DataFrame, count: int) -> DataFrame:
     """Each grid's ``count`` days of highest demand, and of highest load shed."""
-    ranked = greatest_days(_by_measure(totals, [*GRID_DAY, *MEASURES], MEASURES), [*GRID, "measure"], "value", count)
+    pairs = ", ".join(f"'{name}', {name}" for name in MEASURES)
+    by_measure = totals.selectExpr("*", f"explode(map({pairs})) AS (measure, value)")
+    ranked = greatest_days(by_measure, [*GRID, "measure"], "value", count)
     return ranked.selectExpr(*GRID, "measure", "place AS peak_rank", "obs_date", *MEASURES)
 
 

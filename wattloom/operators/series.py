@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.columns import GRID, GRID_DAY, MEASURES, SERIES, TOTAL
-from wattloom.session import broadcast_if_small
+from wattloom.tuning import broadcast_if_small
 
 
 def zone_days(panel: DataFrame) -> DataFrame:

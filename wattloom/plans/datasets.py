@@ -11,12 +11,13 @@ from wattloom.columns import GRID, GRID_DAY, TOTAL, WEATHER
 from wattloom.functions.dates import local_day
 from wattloom.operators import features, readings, registry, repair
 from wattloom.operators.series import Calendars, configured_series, total_days, zone_days
-from wattloom.session import apply_defaults, cached, task_count
+from wattloom.session import apply_defaults, cached
 from wattloom.settings import DEFAULTS, Settings
 from wattloom.sources.files import digest
 from wattloom.sources.gap_ledger import ledger_entries
 from wattloom.sources.store import Store
 from wattloom.sources.tables import InputFolder
+from wattloom.tuning import task_count
 
 PANEL_INPUTS = ("demand_readings", "grid_zones", "known_fixes")
 BRIDGE_INPUTS = (*PANEL_INPUTS, "grids", "holiday_dates")

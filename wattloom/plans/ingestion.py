@@ -17,7 +17,7 @@ from wattloom.plans.datasets import Datasets
 from wattloom.session import cached, concurrently
 from wattloom.settings import DEFAULTS, Settings
 from wattloom.sources import demand_files, demand_pages, weather_payloads
-from wattloom.sources.documents import spread
+from wattloom.tuning import spread
 
 __all__ = [
     "current_readings",

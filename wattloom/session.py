@@ -26,8 +26,6 @@ RUNTIME_DEFAULTS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
 }
 
-_TINY_TABLE_BYTES = 2**20
-
 
 def apply_defaults(spark: SparkSession) -> None:
     """Apply ``RUNTIME_DEFAULTS``, leaving alone whatever the user or the cluster has set."""
@@ -61,18 +59,6 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def task_count(spark: SparkSession, per_core: int = 1) -> int:
-    """The number of shuffle partitions, raised if need be to ``per_core`` tasks for every core."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, per_core * spark.sparkContext.defaultParallelism)
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark ``rows`` for broadcast if their files are tiny, whatever the session's threshold; else leave it to Spark."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.hint("broadcast") if size <= _TINY_TABLE_BYTES else rows
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions side by side and return their results. If any fails, raise once all have ended."""
     with ThreadPoolExecutor(len(actions) or 1) as pool:

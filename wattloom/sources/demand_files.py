@@ -12,7 +12,7 @@ from wattloom.errors import require_columns
 from wattloom.functions.dates import parse_iso_day
 from wattloom.functions.text import parse_decimal, strip
 from wattloom.operators.keyed import number_rows
-from wattloom.sources.documents import computed_once, spread
+from wattloom.tuning import computed_once, spread
 
 _FIELD = r'("(?:[^"]++|"")*+"[^,]*+|[^,]*+),'
 _QUOTED = r'\A"((?:[^"]++|"")*+)"'

@@ -8,7 +8,7 @@ from wattloom.functions import markup
 from wattloom.functions.dates import parse_day_first
 from wattloom.functions.text import parse_grouped_decimal
 from wattloom.operators.keyed import latest
-from wattloom.sources.documents import computed_once
+from wattloom.tuning import computed_once
 
 _PAGE = ["page_id", *GRID_DAY]
 _ANSWERED = "http_status = 200 AND html IS NOT NULL"
