@@ -65,10 +65,11 @@ def build_panel(
     if covariates is not None:
         attached = [name for name in covariates.columns if name not in GRID_DAY]
         corrected = corrected.join(covariates, GRID_DAY, "left")
+    # Every series has a span. The join is outer only so that a poor size estimate cannot broadcast the readings.
     days = (
         _with_neighbours(corrected)
         .where("left_mw IS NOT NULL OR right_mw IS NOT NULL")
-        .join(spans, SERIES)
+        .join(spans, SERIES, "left")
         .selectExpr(
             "*",
             """explode(sequence(unix_date(if(is_first, first_date, obs_date)),

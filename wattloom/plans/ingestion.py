@@ -88,7 +88,7 @@ def parse_demand_pages(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def screen_page_days(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Judge each fetched day: it is accepted only if its pages, placeholders aside, cover every zone."""
+    """Screen each fetched day: it is accepted only if its pages, placeholders aside, cover every zone."""
     data = Datasets(spark, input_dir, settings=settings)
     pages = demand_pages.dated_pages(data.inputs["demand_pages"])
     page_rows = demand_pages.page_readings(spread(pages), data.zones)

@@ -69,8 +69,8 @@ def incremental_panel_repair(
     """Update the published ``panel`` from the readings that landed since ``panel_built_at``, and list the changes.
 
     If no panel has been published, it is first built from the earlier readings. Only the days that late
-    readings can affect are repaired again, and the result equals a full rebuild. The changed rows are published
-    as ``panel_changes``; a second run finds none.
+    readings can affect are repaired again. As long as zones and fixes are unchanged, the result equals a full
+    rebuild. The changed rows are published as ``panel_changes``; a second run finds none.
     """
     data = Datasets(spark, input_dir, output_dir, settings)
     store, zones, fixes = data.store, data.zones, data.inputs["known_fixes"]
@@ -134,7 +134,7 @@ def build_zone_target(spark: SparkSession, input_dir: str, output_dir: str | Non
     return written
 
 
-def _publish_features(data: Datasets, name: str, labelled: DataFrame, check: Check, drop: tuple = ()) -> DataFrame:
+def _publish_features(data: Datasets, name: str, labelled: DataFrame, check: Check, *dropped: str) -> DataFrame:
     """Publish the complete rows, counting in the same pass those that lack weather or history."""
     losses = Observation()
     observed = labelled.observe(
@@ -142,7 +142,7 @@ def _publish_features(data: Datasets, name: str, labelled: DataFrame, check: Che
         F.expr("count_if(NOT is_complete) AS dropped_rows"),
         *(F.expr(f"count_if({column} IS NULL) AS missing_{column}") for column in WEATHER),
     )
-    written = data.store.write(name, features.training_rows(observed).drop(*drop), check, losses)
+    written = data.store.write(name, features.training_rows(observed).drop(*dropped), check, losses)
     logger.log(logging.WARNING if losses.get["dropped_rows"] else logging.INFO, "%s: %s", name, losses.get)
     return written
 
@@ -152,7 +152,7 @@ def build_total_features(
 ) -> DataFrame:
     """Publish ``total_features``, the next-day training table of the totals: 21 features and the label."""
     data = Datasets(spark, input_dir, output_dir, settings)
-    return _publish_features(data, "total_features", data.labelled_totals(), checks.total_feature_table, ("zone_name",))
+    return _publish_features(data, "total_features", data.labelled_totals(), checks.total_feature_table, "zone_name")
 
 
 def build_zone_features(
