@@ -58,6 +58,8 @@ def test_only_optional_tables_may_be_absent(spark, tmp_path):
     assert folder["known_fixes"].isEmpty()
     with pytest.raises(PySparkException, match="grid_zones"):
         folder.open("grid_zones")
+    with pytest.raises(FileNotFoundError, match="demand_pages"):
+        folder.stream("demand_pages")
 
 
 def test_the_default_store_lies_in_the_shared_folder(spark):

@@ -133,6 +133,8 @@ class InputFolder:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The named Parquet table as a stream of the files that land in it, with its declared schema."""
+        if not self._files.exists(f"{self._root}/{name}.parquet"):
+            raise FileNotFoundError(f"{self._root} has no {name}.parquet to stream from")
         reader = self._spark.readStream.schema(_declared(name))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
