@@ -1,7 +1,9 @@
 """Order-free comparison of tables, and small helpers for lists of rows."""
 
+import csv
 from collections import defaultdict
 from operator import itemgetter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -52,3 +54,10 @@ def pick(row, *names):
 def tuples(rows: DataFrame, *names):
     """The named columns of a small DataFrame as sorted tuples."""
     return [tuple(row) for row in rows.select(*names).orderBy(*names).collect()]
+
+
+def csv_rows(folder):
+    """The data rows of a folder's CSV files, taken in the order of the file names."""
+    for path in sorted(Path(folder).glob("*.csv")):
+        with path.open(encoding="utf-8", newline="") as file:
+            yield from csv.DictReader(file)

@@ -1,12 +1,11 @@
 """Publishing, exporting and updating the panel and the tables that stem from it."""
 
-import csv
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support.compare import assert_same, grouped, keyed, pick
+from tests.support.compare import assert_same, csv_rows, grouped, keyed, pick
 from tests.support.inputs import Inputs, land, write_tables
 from tests.support.odd_rows import day, small_grid
 from wattloom.columns import MEASURES, PANEL_FLAGS, SERIES, SERIES_DAY
@@ -33,8 +32,7 @@ def test_dropped_feature_rows_are_counted(run, inputs):
 @pytest.mark.job("export_panel_csv")
 def test_exported_files_hold_each_grid_in_order_and_in_full_precision(run):
     for grid_id, rows in grouped(run.rows, "grid_id").items():
-        files = sorted(Path(run.store.path("panel_csv"), f"grid_id={grid_id}").glob("*.csv"))
-        lines = [line for file in files for line in csv.DictReader(file.read_text(encoding="utf-8").splitlines())]
+        lines = csv_rows(Path(run.store.path("panel_csv"), f"grid_id={grid_id}"))
         written = [(line["obs_date"], line["zone_name"], float(line["demand_mw"])) for line in lines]
         assert written == sorted((row["obs_date"].isoformat(), row["zone_name"], row["demand_mw"]) for row in rows)
 

@@ -39,7 +39,7 @@ def test_an_unpublished_table_cannot_be_read(store):
 
 
 def test_csv_reads_back_unchanged_and_a_second_export_replaces_the_first(spark, store):
-    names = ['say "hi", twice', "back\\slash", "two\nlines", " padded ", "#1", "Зорвель"]
+    names = ['say "hi", twice', "back\\slash", "two\nlines", " padded ", "#1", "Зорвель", "", None]
     values = [(index % 2, name, 0.1 + index / 3) for index, name in enumerate(names)]
     rows = spark.createDataFrame(values, "part long, name string, value double")
     assert_same(store.write_csv("export", rows, ["name"], ["part"]).select(*rows.columns), rows, tolerance=0)

@@ -158,5 +158,8 @@ class Store:
 
     def _scan(self, name: str, manifest: Mapping[str, Any]) -> DataFrame:
         reader = self.spark.read.format(manifest["format"]).options(**_OPTIONS[manifest["format"]])
+        if manifest["format"] == "csv":
+            # Empty fields still read as null, but a quoted empty string no longer matches the null marker.
+            reader = reader.option("nullValue", "\0")
         folders = [f"{self.root}/{name}/{folder}" for folder in manifest["folders"].values()]
         return reader.schema(StructType.fromJson(manifest["schema"])).load(folders)
