@@ -76,9 +76,14 @@ def upsert_demand_files(
     The last line of the last file wins, and ``merge_action`` says what became of each zone and day.
     """
     data = Datasets(spark, input_dir, output_dir)
-    lines = demand_files.file_readings(_landed_files(data, csv_dir), data.zones)
+    files = _landed_files(data, csv_dir)
+    lines = demand_files.file_readings(files, data.zones)
     merged = upsert(data.readings, latest(lines, SERIES_DAY, "file_id", "line_no"), SERIES_DAY, MEASURES)
-    return data.store.write("merged_readings", merged, checks.readings_table)
+    return concurrently(
+        spark,
+        partial(data.store.write, "merged_readings", merged, checks.readings_table),
+        partial(data.store.report, "rejected_demand_files", demand_files.rejected_files(files)),
+    )[0]
 
 
 def parse_demand_pages(spark: SparkSession, input_dir: str) -> DataFrame:
