@@ -1,5 +1,6 @@
 """Helpers that shape a physical plan without changing its result."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +13,14 @@ def task_count(spark: SparkSession, per_core: int = 1) -> int:
     return max(configured, per_core * spark.sparkContext.defaultParallelism)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``. For a plain scan it is the size of the files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark ``rows`` for broadcast if their files are tiny, whatever the session's threshold; else leave it to Spark."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.hint("broadcast") if size <= _TINY_TABLE_BYTES else rows
+    return rows.hint("broadcast") if estimated_bytes(rows) <= _TINY_TABLE_BYTES else rows
 
 
 def spread(documents: DataFrame) -> DataFrame:
@@ -29,3 +34,11 @@ def spread(documents: DataFrame) -> DataFrame:
 def computed_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Add costly columns as a one-row generator, so that Spark does not copy them into each later filter."""
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+
+
+def keep_freed_memory() -> None:
+    """In a task, keep the allocator from returning every medium-sized array to the system and faulting it in again.
+
+    glibc holds on to blocks up to the largest size that it has seen freed, as long as that is below 32 MiB.
+    """
+    np.empty(31 * 2**20, np.uint8)
