@@ -17,13 +17,14 @@ Term = tuple[int, ...]
 
 @dataclass(frozen=True)
 class Boosting:
-    """A tree makes a cut only if that gains ``min_gain``, about a chi-square value, so boosting ends by itself."""
+    """A tree cuts only if that gains enough, measured like a chi-square value, so boosting ends by itself."""
 
     bins: int = 64
     rounds: int = 80
     learning_rate: float = 0.1
     l2: float = 2.0
-    min_gain: float = 6.0
+    min_gain: float = 3.0
+    min_pair_gain: float = 18.0
     pairs: int = 8
 
 
@@ -79,7 +80,7 @@ def _quadrant_tree(histogram: np.ndarray, boosting: Boosting) -> tuple[float, np
     row, column = np.unravel_index(gains.argmax(), gains.shape)
     values = quadrants[0, :, row, column] / (quadrants[1, :, row, column] + boosting.l2)
     rows, columns = np.indices(gains.shape)
-    return gains.max(), values[2 * (rows > row) + (columns > column)] * (gains.max() >= 3 * boosting.min_gain)
+    return gains.max(), values[2 * (rows > row) + (columns > column)] * (gains.max() >= boosting.min_pair_gain)
 
 
 def fit_additive(features: np.ndarray, labels: np.ndarray, boosting: Boosting = Boosting()) -> AdditiveModel:

@@ -11,7 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm.arrays import offsets, owners, ranges, run_starts, struct_lists
-from wattloom.llm.frames import Findings, annotate, attach, digest, keep_where, spare_name, splittable, whole_text
+from wattloom.llm.frames import (
+    Findings,
+    annotate,
+    attach_by_text,
+    digest,
+    keep_where,
+    spare_name,
+    splittable,
+    whole_text,
+)
 from wattloom.llm.scratch import save
 from wattloom.llm.suffixes import suffix_array
 from wattloom.llm.text import ALPHANUMERIC, Texts
@@ -148,7 +157,7 @@ def find_contamination(
             for block in range(1, blocks)
         ]
         by_text = reduce(DataFrame.union, passes).groupBy("digest").agg(F.collect_list("match").alias(later))
-        found = attach(found, digest(whole_text()), splittable(by_text, "digest"), "digest")
+        found = attach_by_text(found, splittable(by_text, "digest"))
         found = found.withColumn("matches", F.coalesce(F.concat("matches", later), "matches")).drop(later)
     matches = F.col("matches")
     return found.withColumn("matches", F.sort_array(matches)).withColumns(

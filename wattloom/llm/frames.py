@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wattloom.llm.text import CHUNK_BYTES, chunks
+from wattloom.tuning import keep_freed_memory
 
 Findings = Mapping[str, np.ndarray | pa.Array]
 
@@ -43,6 +44,7 @@ def annotate(
 
     @F.arrow_udf(ddl)
     def findings(texts: pa.Array) -> pa.Array:
+        keep_freed_memory()
         parts = [pa.record_batch(examine(texts[rows]), schema) for rows in chunks(texts, chunk_bytes)]
         return pa.concat_batches(parts).to_struct_array()
 
@@ -66,6 +68,11 @@ def attach(docs: DataFrame, key: Column, findings: DataFrame, on: str) -> DataFr
     return keyed.join(findings, name, "left").drop(name)
 
 
+def attach_by_text(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """``attach`` findings that have one row for the ``digest`` of each distinct text."""
+    return attach(docs, digest(whole_text()), findings, "digest")
+
+
 def keep_where(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], verdict: Column) -> DataFrame:
     """The rows whose findings meet ``verdict``, with all their own columns, even those named like a finding."""
     wrapped = docs.select("text", F.struct("*").alias("document"))
