@@ -61,8 +61,14 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
 
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One position of each distinct key, by ascending key, and for every position the number of its key."""
-    order = np.argsort(keys)
-    first = run_starts(keys[order])
+    position_bits = len(keys).bit_length()
+    if keys.dtype == np.int64 and int(keys.view(np.uint64).max(initial=0)) >> 63 - position_bits == 0:
+        # Sorting keys with their position attached is several times faster than an argsort.
+        tagged = np.sort(keys << position_bits | np.arange(len(keys)))
+        order, first = tagged & 2**position_bits - 1, run_starts(tagged >> position_bits)
+    else:
+        order = np.argsort(keys)
+        first = run_starts(keys[order])
     numbers = np.empty(len(keys), np.int64)
     numbers[order] = np.cumsum(first) - 1
     return order[first], numbers

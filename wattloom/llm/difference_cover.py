@@ -1,4 +1,4 @@
-"""Sort the suffixes of strings that are spread over a cluster, with the difference cover {1, 2} modulo 3.
+"""Sort suffixes with the difference cover {1, 2} modulo 3, within one task or across a cluster.
 
 After Kaerkkaeinen and Sanders, "Simple Linear Work Suffix Array Construction" (2003), and its parallel form by Kulla
 and Sanders (2007):
@@ -9,8 +9,10 @@ and Sanders (2007):
    they compare by those symbols and one rank.
 
 Suffixes are sorted by their first ``depth`` symbols only, and those that are shorter are left out. That ends the
-recursion after log3(depth) levels, and lets neighbours in the order be compared without reading their text. Every
-sort is a sample sort: blocks send their distinct keys to ranges, and a rank is a range and a place in it.
+recursion after log3(depth) levels, and lets neighbours in the order be compared without reading their text.
+
+Across a cluster, every step is a sample sort: blocks send their distinct keys to ranges, and a rank is a range and a
+place in it.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -55,6 +57,10 @@ class Strings:
         """Where those suffixes start."""
         return ranges(offsets(self.lengths)[:-1], self.suffix_counts(depth))
 
+    def tuples(self, starts: np.ndarray, width: int) -> list[np.ndarray]:
+        """The ``width`` symbols from each of ``starts`` on, as columns."""
+        return [self.symbols[step:][starts] for step in range(width)]
+
     def sample(self) -> "Strings":
         """Two strings for each: the positions of its whole triples from the second symbol on, and from the third."""
         starts = (offsets(self.lengths)[:-1, None] + [1, 2]).ravel()
@@ -72,21 +78,15 @@ class Level:
 
 
 def _sort_key(columns: Sequence[np.ndarray]) -> np.ndarray:
-    """One integer for each row, which compares like the row."""
-    key = np.zeros(len(columns[0]), np.int64)
-    if not len(key):
-        return key
-
-    def bits(values: np.ndarray) -> int:
-        return int(values.max()).bit_length()
-
+    """One integer for each row of non-negative numbers, which compares like the row."""
+    key, key_bits = np.zeros(len(columns[0]), np.int64), 0
     for column in columns:
-        column = column - column.min()
-        if bits(key) + bits(column) > 63:
-            key = distinct(key)[1]
-        if bits(key) + bits(column) > 63:
-            column = distinct(column)[1]
-        key = key << bits(column) | column
+        column_bits = int(column.max(initial=0)).bit_length()
+        if key_bits + column_bits > 63:
+            key, key_bits = distinct(key)[1], len(key).bit_length()
+        if key_bits + column_bits > 63:
+            column, column_bits = distinct(column)[1], len(key).bit_length()
+        key, key_bits = key << column_bits | column, key_bits + column_bits
     return key
 
 
@@ -112,6 +112,45 @@ def _merge(record: Sequence[np.ndarray]) -> np.ndarray:
     return places
 
 
+def _rank_rows(columns: Sequence[np.ndarray]) -> np.ndarray:
+    return distinct(_sort_key(columns))[1]
+
+
+def _inner_depth(depth: int) -> int:
+    """The number of triples that fit in a prefix after a shift of two."""
+    return (depth - 2) // 3
+
+
+def _record_fields(strings: Strings, sample: Strings, sample_ranks: np.ndarray, depth: int) -> list[np.ndarray]:
+    """The columns of a record, each to be indexed by the position of a suffix."""
+    symbols, ranks = strings.symbols, np.zeros(len(strings.symbols), np.int64)
+    ranks[sample.symbols[sample.suffixes(_inner_depth(depth))]] = sample_ranks
+    tails = [symbols[step:] for step in range(3 * _inner_depth(depth), depth)]
+    return [symbols, symbols[1:], *(ranks[shift:] for shift in _SHIFTS), *tails]
+
+
+def rank_suffixes(strings: Strings, depth: int) -> np.ndarray:
+    """Rank ``strings.suffixes(depth)`` within one task. Equal prefixes get equal ranks, which start at 1."""
+    suffixes = strings.suffixes(depth)
+    if depth <= _DIRECT_DEPTH:
+        return _rank_rows(strings.tuples(suffixes, depth)) + 1
+    sample = strings.sample()
+    names = Strings(_rank_rows(strings.tuples(sample.symbols, 3)), sample.lengths)
+    fields = _record_fields(strings, sample, rank_suffixes(names, _inner_depth(depth)), depth)
+    return _merge([field[suffixes] for field in fields]) + 1
+
+
+def _smallest_in_group(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    smallest = np.full(groups.max(initial=-1) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(smallest, groups, values)
+    return smallest
+
+
+def is_preceded(labels: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Marks the suffixes that have a neighbour of the same rank with a smaller label."""
+    return labels > _smallest_in_group(labels, ranks)[ranks]
+
+
 def _splitters(level: Level, depth: int) -> np.ndarray:
     """Prefixes of ``depth`` symbols that cut all suffixes into as many even ranges as there are blocks."""
 
@@ -143,7 +182,7 @@ def _ask_tuples(block: pa.Table, splitters: np.ndarray, naming: bool) -> Request
     strings, depth = Strings.of(block), splitters.shape[1]
     sample = strings.sample()
     starts = sample.symbols if naming else strings.suffixes(depth)
-    firsts, entry = distinct(_sort_key([strings.symbols[starts + step] for step in range(depth)]))
+    firsts, entry = distinct(_sort_key(strings.tuples(starts, depth)))
     sent = starts[firsts]
     buckets = _ranges_of(strings.symbols, sent, splitters)
 
@@ -152,13 +191,13 @@ def _ask_tuples(block: pa.Table, splitters: np.ndarray, naming: bool) -> Request
         found = {"symbols": ranks, "lengths": [pack(sample.lengths)]} if naming else {"ranks": ranks}
         return {"block": block["block"], **found}
 
-    return Request(buckets, [strings.symbols[sent + step] for step in range(depth)], conclude)
+    return Request(buckets, strings.tuples(sent, depth), conclude)
 
 
 def _sort_tuples(level: Level, naming: bool) -> DataFrame:
     ask = partial(_ask_tuples, splitters=_splitters(level, 3 if naming else level.depth), naming=naming)
     blocks = Blocks(level.rows.repartition(level.blocks, "block"), level.blocks)
-    return blocks.consult(ask, lambda columns: distinct(_sort_key(columns))[1], _STRINGS if naming else _RANKS)
+    return blocks.consult(ask, _rank_rows, _STRINGS if naming else _RANKS)
 
 
 def _name_byte_triples(level: Level) -> DataFrame:
@@ -175,11 +214,6 @@ def _name_byte_triples(level: Level) -> DataFrame:
     return level.rows.select("block", "symbols", "lengths").mapInArrow(name, _STRINGS)
 
 
-def _inner_depth(depth: int) -> int:
-    """The number of triples that fit in a prefix after a shift of two."""
-    return (depth - 2) // 3
-
-
 def _with_sample_ranks(level: Level, names: DataFrame, scratch: Scratch) -> Blocks:
     """Recurse on the ``names`` of the sampled triples, and give each block the ``ranks`` of its sampled suffixes."""
     with Scratch(names.sparkSession) as deeper:
@@ -196,19 +230,17 @@ def _with_sample_ranks(level: Level, names: DataFrame, scratch: Scratch) -> Bloc
 def _merge_records(block: pa.Table, splitters: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
     """The ranges and records of a block's distinct suffixes, and for each of its suffixes the record that it has."""
     strings, depth = Strings.of(block), splitters.shape[1]
-    symbols, sample, suffixes = strings.symbols, strings.sample(), strings.suffixes(depth)
-    ranks = np.zeros(len(symbols), np.int64)
-    ranks[sample.symbols[sample.suffixes(_inner_depth(depth))]] = unpack(block["ranks"][0].as_py())[0]
-    tails = [symbols[step:] for step in range(3 * _inner_depth(depth), depth)]
-    fields = [symbols, symbols[1:], *(ranks[shift:] for shift in _SHIFTS), *tails]
+    fields = _record_fields(strings, strings.sample(), unpack(block["ranks"][0].as_py())[0], depth)
+    suffixes = strings.suffixes(depth)
+    is_sampled = fields[2][suffixes] > 0
 
     sent, entry = [], np.zeros(len(suffixes), np.int64)
-    for shift, chosen in enumerate([ranks[suffixes] > 0, ranks[suffixes] == 0]):
+    for shift, chosen in enumerate([is_sampled, ~is_sampled]):
         starts = suffixes[chosen]
         firsts, numbers = distinct(_sort_key([field[starts] for field in _key_at(shift, fields)]))
         entry[chosen] = numbers + sum(map(len, sent))
         sent.append(starts[firsts])
-    buckets = np.concatenate([_ranges_of(symbols, ascending, splitters) for ascending in sent])
+    buckets = np.concatenate([_ranges_of(strings.symbols, ascending, splitters) for ascending in sent])
     sent = np.concatenate(sent)
     return buckets, [field[sent] for field in fields], entry
 
@@ -222,16 +254,10 @@ def _ask_ranks(block: pa.Table, splitters: np.ndarray) -> Request:
     return Request(buckets, record, conclude)
 
 
-def _smallest_in_group(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    smallest = np.full(groups.max(initial=-1) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(smallest, groups, values)
-    return smallest
-
-
 def find_preceded_suffixes(
     level: Level, report: Callable[[pa.Table, np.ndarray], Findings], ddl: str, scratch: Scratch
 ) -> DataFrame:
-    """Find the suffixes whose first ``depth`` bytes, five or more, also start in a string with a smaller label.
+    """Across the cluster, find the suffixes whose first ``depth`` bytes also start in a string with a smaller label.
 
     The blocks hold strings of bytes and their packed ``labels``. ``report`` gets each block with the positions of
     these suffixes, and returns rows of the schema ``ddl``.
@@ -249,8 +275,5 @@ def find_preceded_suffixes(
 
         return Request(buckets, [smallest, *record], conclude)
 
-    def compare_neighbours(columns: Sequence[np.ndarray]) -> np.ndarray:
-        labels, runs = columns[0], _merge(columns[1:])
-        return labels > _smallest_in_group(labels, runs)[runs]
-
-    return _with_sample_ranks(level, _name_byte_triples(level), scratch).consult(ask, compare_neighbours, ddl)
+    blocks = _with_sample_ranks(level, _name_byte_triples(level), scratch)
+    return blocks.consult(ask, lambda columns: is_preceded(columns[0], _merge(columns[1:])), ddl)

@@ -1,14 +1,19 @@
 """Remove the passages that an earlier document already has, with a distributed suffix array.
 
-Most of a corpus repeats nowhere, and sorting its suffixes would be wasted. So each window of ``min_bytes`` first gets
-an anchor, the smallest hash among the shorter strings inside it (Schleimer, Wilkerson and Aiken, "Winnowing", 2003).
-Equal windows have equal anchors, so a window whose anchor no other text has cannot repeat. The other windows form
-the passages that are sorted, and only that sort decides what is removed.
+Each window of ``min_bytes`` gets an anchor, the smallest hash among the shorter strings inside it (Schleimer,
+Wilkerson and Aiken, "Winnowing", 2003). Equal windows have equal anchors, so the suffix array falls apart by anchor:
+
+- A window whose anchor no other text has cannot repeat, and is not sorted at all.
+- The windows of a rare anchor go to one task, which sorts them with the difference cover.
+- Those of frequent anchors would overload a task. The same algorithm sorts them across the cluster.
+
+Anchors only decide where a window is sorted. What is removed follows from the sorted bytes, and is exact.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,20 +21,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.llm.arrays import distinct, offsets, ranges, run_starts, scramble
-from wattloom.llm.difference_cover import Level, Strings, find_preceded_suffixes
-from wattloom.llm.exchange import BLOCK_BYTES, Request, block_count, distinct_texts, hash_buckets, total_by_key
-from wattloom.llm.frames import Findings, arrow_schema, attach, digest, whole_text
+from wattloom.llm.arrays import distinct, offsets, owners, ranges, run_starts, scramble
+from wattloom.llm.difference_cover import Level, Strings, find_preceded_suffixes, is_preceded, rank_suffixes
+from wattloom.llm.exchange import BLOCK_BYTES, Blocks, Request, block_count, distinct_texts, hash_buckets
+from wattloom.llm.frames import Findings, arrow_schema, attach_by_text, digest, whole_text
 from wattloom.llm.packing import pack, unpack
 from wattloom.llm.scratch import Scratch, save
 from wattloom.llm.text import Texts, Tokens, chunks, octets
 
 _NO_ID = 2**63 - 1
+_RARE = -1
 # 2**64 over the golden ratio, for multiplicative hashing.
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _ANCHOR_BITS_PER_BUCKET = 30
 _ANCHOR_CHUNK_BYTES = 2**16
 _PASSAGES_PER_BLOCK = 32
+_SORTS_PER_BUCKET = 64
 _PASSAGES = "section long, digest binary, first_id long, start long, content binary"
 _BLOCKS = "block long, symbols binary, lengths binary, labels binary, starts binary, digests array<binary>"
 _SPANS = "digest binary, start long, end long"
@@ -39,19 +46,24 @@ _SPANS = "digest binary, start long, end long"
 class SortSizes:
     """How the work is divided. None of it changes the result.
 
-    A task holds ``block_bytes`` of text, or the suffixes of ``sort_bytes`` of passages. A corpus above
-    ``section_bytes`` is divided by anchor into sections that are sorted one by one, which bounds the disk in use
-    and the number of splitters.
+    A task holds ``block_bytes`` of text, or the suffixes of ``sort_bytes`` of passages. An anchor is frequent if it
+    has over ``frequent_windows``. In a corpus above ``section_bytes``, frequent anchors are divided into sections
+    that are sorted one by one, which bounds the disk in use and the number of splitters.
     """
 
     block_bytes: int = BLOCK_BYTES
-    sort_bytes: int = 2**20
-    section_bytes: int = 2**35
+    sort_bytes: int = 3 * 2**19
+    frequent_windows: int = 2048
+    section_bytes: int = 2**36
+
+
+def _anchor_bytes(window: int) -> int:
+    return 2 * window // 3 - 1
 
 
 def _anchor_runs(column: pa.Array, window: int) -> np.ndarray:
     """Rows text, start, number of windows and anchor, for each run of windows that have the same anchor."""
-    texts, size = Texts.of(column), 2 * window // 3 - 1
+    texts, size = Texts.of(column), _anchor_bytes(window)
     eights = octets(np.pad(texts.data, (0, window))) << np.uint64(8 * max(8 - size, 0))
     hashes = np.zeros(len(texts.data) + window - size, np.uint64)
     for step in [*range(0, size - 8, 8), max(size - 8, 0)]:
@@ -71,22 +83,27 @@ def _anchor_runs(column: pa.Array, window: int) -> np.ndarray:
     return np.array(runs)[:, hashes[starts] > 0]
 
 
-def _ask_anchors(block: pa.Table, window: int, buckets: int, sections: int, longest: int) -> Request:
-    parts = [
-        _anchor_runs(block["text"][rows], window) + [[rows.start], [0], [0], [0]]
-        for rows in chunks(block["text"], _ANCHOR_CHUNK_BYTES)
-    ]
-    runs = np.concatenate(parts, axis=1)
+def _all_anchor_runs(column: pa.ChunkedArray, window: int) -> np.ndarray:
+    parts = chunks(column, _ANCHOR_CHUNK_BYTES)
+    return np.hstack([_anchor_runs(column[rows], window) + [[rows.start], [0], [0], [0]] for rows in parts])
+
+
+def _ask_anchors(block: pa.Table, window: int, buckets: int, sections: int, sizes: SortSizes) -> Request:
+    """Ask which anchors other texts have too, and cut the windows of these out as passages."""
+    runs = _all_anchor_runs(block["text"], window)
     # Short hashes are enough, since a collision only sends a few more windows to the sort.
     spare_bits = np.uint64(64 - _ANCHOR_BITS_PER_BUCKET - buckets.bit_length())
     anchors = scramble(runs[3]) >> spare_bits
-    firsts, anchor = distinct(anchors)
+    firsts, anchor = distinct(anchors.view(np.int64))
     in_several_texts = np.bincount(anchor, runs[0] != runs[0][firsts][anchor]) > 0
     keys = anchors[firsts] << spare_bits
 
-    def cut_passages(texts_with_anchor: np.ndarray) -> Findings:
-        shared = texts_with_anchor[anchor] > 1
-        (text, start, windows, _), section = runs[:, shared], (anchors[shared] % np.uint64(sections)).view(np.int64)
+    def cut_passages(shared_windows: np.ndarray) -> Findings:
+        shared, longest = shared_windows[anchor] > 0, max(window, sizes.sort_bytes // _PASSAGES_PER_BLOCK)
+        text, start, windows, _ = runs[:, shared]
+        is_frequent = shared_windows[anchor[shared]] > sizes.frequent_windows
+        section = np.where(is_frequent, anchors[shared].view(np.int64) % sections, _RARE)
+        # Runs join up while no window lies between them, which keeps the number of skipped windows the same.
         skipped = start - offsets(windows)[:-1]
         heads = np.flatnonzero(run_starts(text, skipped, section, start // longest))
         text, start, texts = text[heads], start[heads], Texts.of(block["text"])
@@ -94,33 +111,106 @@ def _ask_anchors(block: pa.Table, window: int, buckets: int, sections: int, long
         found = {"digest": block["digest"].take(text), "first_id": block["first_id"].take(text)}
         return {"section": section[heads], "start": start, "content": content.strings(), **found}
 
-    return Request(hash_buckets(keys, buckets), [keys, 1 + in_several_texts], cut_passages)
+    columns = [keys, 1 + in_several_texts, np.bincount(anchor, runs[2])]
+    return Request(hash_buckets(keys, buckets), columns, cut_passages)
+
 
+def _shared_windows(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """Answers each anchor with the number of its windows, or with 0 if they all lie in one text."""
+    anchor = distinct(columns[0])[1]
+    texts, windows = (np.bincount(anchor, counts) for counts in columns[1:])
+    return np.where(texts > 1, windows, 0)[anchor]
 
-def _covered_spans(block: pa.Table, positions: np.ndarray, window: int) -> Findings:
-    """The bytes that the windows at ``positions`` cover, as spans of their texts."""
-    bounds = offsets(Strings.of(block).lengths)
+
+def _spans_at(
+    positions: np.ndarray, bounds: np.ndarray, starts: np.ndarray, digests: pa.Array, window: int
+) -> Findings:
+    """The spans of their texts that windows cover, given by their ascending ``positions`` in passages end to end."""
     heads = np.flatnonzero(run_starts(positions - np.arange(len(positions))))
     passage = np.searchsorted(bounds, positions[heads], "right") - 1
-    start = unpack(block["starts"][0].as_py())[0][passage] + positions[heads] - bounds[passage]
+    start = starts[passage] + positions[heads] - bounds[passage]
     end = start + np.diff(heads, append=len(positions)) + window - 1
-    return {"digest": block["digests"][0].values.take(passage), "start": start, "end": end}
+    return {"digest": digests.take(passage), "start": start, "end": end}
+
+
+def _ask_pieces(block: pa.Table, window: int, buckets: int) -> Request:
+    """Send each run of windows to the bucket of its anchor, as a piece of text in columns of eight bytes."""
+    block = block.sort_by([("digest", "ascending"), ("start", "ascending")])
+    texts, most = Texts.of(block["content"]), min(window - _anchor_bytes(window) + 1, 63)
+    passage, start, windows, anchors = _all_anchor_runs(block["content"], window)
+    pieces = -(-windows // most)
+    run, skipped = owners(offsets(pieces)), most * ranges(0, pieces)
+    position, windows = texts.bounds[passage[run]] + start[run] + skipped, np.minimum(windows[run] - skipped, most)
+    eights = octets(np.pad(texts.data, (0, most)))
+    content = [eights[position + step] for step in range(0, most + window - 1, 8)]
+    bucket, sort = np.divmod(hash_buckets(scramble(anchors[run]), buckets * _SORTS_PER_BUCKET), _SORTS_PER_BUCKET)
+    labels = block["first_id"].fill_null(_NO_ID).to_numpy()[passage[run]]
+
+    def conclude(masks: np.ndarray) -> Findings:
+        preceded = np.repeat(masks, windows) >> ranges(0, windows) & 1
+        positions = ranges(position, windows)[preceded > 0]
+        return _spans_at(positions, texts.bounds, block["start"].to_numpy(), block["digest"], window)
+
+    return Request(bucket, [sort, labels, windows, *content], conclude)
+
 
+def _sort_pieces(columns: Sequence[np.ndarray], window: int) -> np.ndarray:
+    """Answers each piece with a bit for every window that a piece with a smaller label has too."""
+    sort, labels, windows, *content = columns
+    masks = np.zeros(len(sort), np.int64)
+    # Many small sorts fit the processor's cache, which one large one does not.
+    for number in np.unique(sort):
+        own = np.flatnonzero(sort == number)
+        padded, lengths = np.column_stack([column[own] for column in content]).view(np.uint8), windows[own] + window - 1
+        strings = Strings(padded[np.arange(padded.shape[1]) < lengths[:, None]], lengths)
+        preceded = is_preceded(np.repeat(labels[own], windows[own]), rank_suffixes(strings, window))
+        masks[own] = np.add.reduceat(preceded << ranges(0, windows[own]), offsets(windows[own])[:-1])
+    return masks
 
-def _repeats_in(passages: DataFrame, window: int, sort_bytes: int, scratch: Scratch) -> DataFrame:
+
+def _deal(passages: DataFrame, size: int, sort_bytes: int) -> Blocks:
+    count = block_count(passages.sparkSession, size, sort_bytes)
+    dealt = passages.withColumn("block", F.pmod(F.xxhash64("digest", "start"), F.lit(count)))
+    return Blocks(dealt.repartition(count, "block"), count)
+
+
+def _sort_by_anchor(passages: Blocks, window: int, scratch: Scratch) -> DataFrame:
     """A saved table of the spans, possibly overlapping, that repeat a passage with a smaller id."""
-    size = passages.agg(F.sum(F.octet_length("content"))).first()[0] or 0
-    count, schema = block_count(passages.sparkSession, size, sort_bytes), arrow_schema(_BLOCKS)
+    ask = partial(_ask_pieces, window=window, buckets=passages.count)
+    return scratch.save(passages.consult(ask, partial(_sort_pieces, window=window), _SPANS))
+
+
+def _sort_across_cluster(passages: Blocks, window: int, scratch: Scratch) -> DataFrame:
+    """Like ``_sort_by_anchor``, however many windows share an anchor."""
+    schema = arrow_schema(_BLOCKS)
 
     def fill_block(rows: pa.Table) -> pa.Table:
         symbols = np.frombuffer(b"".join(rows["content"].to_pylist()), np.uint8)
         columns = symbols, pc.binary_length(rows["content"]), rows["first_id"].fill_null(_NO_ID), rows["start"]
-        return pa.table([rows["block"][:1], *([pack(column)] for column in columns), [rows["digest"].to_pylist()]], schema)
+        packed = ([pack(column)] for column in columns)
+        return pa.table([rows["block"][:1], *packed, [rows["digest"].to_pylist()]], schema)
+
+    def report(block: pa.Table, positions: np.ndarray) -> Findings:
+        lengths, starts = (unpack(block[name][0].as_py())[0] for name in ("lengths", "starts"))
+        return _spans_at(positions, offsets(lengths), starts, block["digests"][0].values, window)
 
-    dealt = passages.withColumn("block", F.pmod(F.xxhash64("digest", "start"), F.lit(count))).repartition(count, "block")
-    with Scratch(passages.sparkSession) as sorting:
-        level = Level(sorting.save(dealt.groupBy("block").applyInArrow(fill_block, _BLOCKS)), count, window)
-        return scratch.save(find_preceded_suffixes(level, partial(_covered_spans, window=window), _SPANS, sorting))
+    with Scratch(passages.rows.sparkSession) as sorting:
+        filled = sorting.save(passages.rows.groupBy("block").applyInArrow(fill_block, _BLOCKS))
+        return scratch.save(find_preceded_suffixes(Level(filled, passages.count, window), report, _SPANS, sorting))
+
+
+def _repeated_spans(docs: DataFrame, window: int, sizes: SortSizes, scratch: Scratch) -> DataFrame:
+    """The spans of each distinct text, by ``digest``, that repeat a text with a smaller first id."""
+    blocks, _, size = distinct_texts(docs, sizes.block_bytes)
+    sections = max(1, math.ceil(size / sizes.section_bytes))
+    ask = partial(_ask_anchors, window=window, buckets=blocks.count, sections=sections, sizes=sizes)
+    passages = scratch.save(blocks.consult(ask, _shared_windows, _PASSAGES))
+    spans = docs.sparkSession.createDataFrame(arrow_schema(_SPANS).empty_table())
+    for section, size in passages.groupBy("section").agg(F.sum(F.octet_length("content"))).collect():
+        sort = _sort_by_anchor if section == _RARE else _sort_across_cluster
+        dealt = _deal(passages.where(F.col("section") == section), size, sizes.sort_bytes)
+        spans = spans.union(sort(dealt, window, scratch))
+    return spans
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
@@ -152,19 +242,10 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, sizes: SortSi
     """
     if min_bytes < 5:
         raise ValueError("min_bytes must be at least 5")
-    blocks, _, size = distinct_texts(docs, sizes.block_bytes)
-    sections = max(1, math.ceil(size / sizes.section_bytes))
-    longest = max(min_bytes, sizes.sort_bytes // _PASSAGES_PER_BLOCK)
-    ask = partial(_ask_anchors, window=min_bytes, buckets=blocks.count, sections=sections, longest=longest)
     text_digest, doc_id = digest(whole_text()), F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
     with Scratch(docs.sparkSession) as scratch:
-        passages = scratch.save(blocks.consult(ask, total_by_key, _PASSAGES))
-        spans = [
-            _repeats_in(passages.where(F.col("section") == section), min_bytes, sizes.sort_bytes, scratch)
-            for section in range(sections)
-        ]
         texts = docs.groupBy(text_digest.alias("digest")).agg(F.min(doc_id).alias("first_id"))
-        texts = texts.join(_merge_spans(reduce(DataFrame.union, spans)), "digest", "left")
+        texts = texts.join(_merge_spans(_repeated_spans(docs, min_bytes, sizes, scratch)), "digest", "left")
         texts = save(texts.select("digest", F.struct("first_id", "spans").alias("removed_spans")))
 
     # Only the first copy of each text was sorted. Every window of a later copy also starts in the first.
@@ -172,5 +253,5 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, sizes: SortSi
     length = F.octet_length(content).cast("long")
     everything = F.array(F.struct(F.lit(0).cast("long").alias("start"), length.alias("end")))
     removed = F.when((doc_id > found["first_id"]) & (length >= min_bytes), everything)
-    cut = attach(docs, text_digest, texts, "digest").withColumn("removed_spans", F.coalesce(removed, found["spans"], F.array()))
+    cut = attach_by_text(docs, texts).withColumn("removed_spans", F.coalesce(removed, found["spans"], F.array()))
     return cut.withColumn("kept_bytes", _without(content, F.col("removed_spans")))
