@@ -10,15 +10,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wattloom.llm.arrays import run_starts, sigmoid, sums
 from wattloom.llm.frames import Findings, annotate
 from wattloom.llm.text import ALPHANUMERIC, STARTS_CHARACTER, Texts
 from wattloom.llm.training import count_by_label, labelled_sample
 
-_GRAM_SIZES = (3, 4, 5)
-_BUCKET_BITS = 21
+_GRAM_SIZES = range(3, 9)
+_BUCKET_BITS = 22
 # 2**64 over the golden ratio, for multiplicative hashing.
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -27,13 +26,13 @@ _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 class ToxicitySettings:
     """The fit holds one bit for each of ``max_rows`` labelled documents and ``max_features`` n-grams.
 
-    An n-gram becomes a feature if its G-statistic against the label reaches ``min_evidence``.
+    An n-gram becomes a feature if its G-statistic against the label reaches ``min_evidence``, by default p = 0.001.
     """
 
     max_rows: int = 100_000
     max_features: int = 4096
-    min_evidence: float = 15.0
-    l2: float = 30.0
+    min_evidence: float = 10.8
+    l2: float = 2.0
     steps: int = 2000
     batch_rows: int = 256
     learning_rate: float = 0.02
@@ -52,17 +51,19 @@ def _present(column: pa.Array, among: np.ndarray | None = None) -> tuple[np.ndar
     """The distinct pairs of a text and the bucket of one of its n-grams; only for buckets marked in ``among``."""
     texts = Texts.of(pc.utf8_lower(column))
     spaced = np.where(ALPHANUMERIC, np.arange(256), ord(" ")).astype(np.uint8).take(texts.data)
-    characters = np.frombuffer(f" {spaced.tobytes().decode()}".encode("utf-32-le"), np.uint32).astype(np.uint64)
-    # The space between two texts ends the first and starts the second.
+    characters = np.frombuffer(f" {spaced.tobytes().decode()}".encode("utf-32-le"), np.uint32)
     owner = np.repeat(np.arange(len(column)), sums(STARTS_CHARACTER.take(texts.data), texts.bounds))
-    pairs, hashes = [], characters * _HASH_FACTOR
-    for size in range(2, max(_GRAM_SIZES) + 1):
-        hashes = (hashes[:-1] + characters[size - 1 :]) * _HASH_FACTOR
-        if size in _GRAM_SIZES:
-            buckets = (hashes >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)
-            starts = np.arange(len(buckets)) if among is None else np.flatnonzero(among.take(buckets))
-            starts = starts[owner[starts] == owner[starts + size - 2]]
-            pairs.append(owner[starts] << _BUCKET_BITS | buckets[starts])
+    # An n-gram may start and end with a space, but stops growing there.
+    starts = np.flatnonzero(characters[1:] != ord(" "))
+    pairs, hashes = [], (characters[starts] * _HASH_FACTOR + characters[1:][starts]) * _HASH_FACTOR
+    for size in _GRAM_SIZES:
+        last = characters[size - 1 :].take(starts)
+        hashes = (hashes + last) * _HASH_FACTOR
+        buckets = (hashes >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)
+        wanted = slice(None) if among is None else np.flatnonzero(among.take(buckets))
+        pairs.append(owner[starts[wanted]] << _BUCKET_BITS | buckets[wanted])
+        growing = np.flatnonzero(last != ord(" "))
+        starts, hashes = starts.take(growing), hashes.take(growing)
     pairs = np.sort(np.concatenate(pairs))
     pairs = pairs[run_starts(pairs)]
     return pairs >> _BUCKET_BITS, pairs & (2**_BUCKET_BITS - 1)
@@ -136,7 +137,7 @@ def _score(column: pa.Array, model: ToxicityModel) -> Findings:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that the text is toxic, and ``predicted``, 1 from 0.5 on. Nothing is shuffled.
 
-    Features are the 3- to 5-grams present anywhere in the lower-cased text, with ASCII punctuation read as spaces.
+    Features are the 3- to 8-grams present in any lower-cased word of the text, with a space on either side of it.
     A null or empty text has none and gets the intercept's score. Each row is scored by its text alone.
     """
     return annotate(docs, partial(_score, model=model), "score double, predicted int")
