@@ -37,7 +37,8 @@ class Request:
 def block_count(spark: SparkSession, total: int, per_block: int) -> int:
     """Enough blocks to hold ``per_block`` each on average, and more if that occupies idle cores."""
     worthwhile = int(total / (per_block * _SMALLEST_BLOCK_SHARE))
-    return max(1, math.ceil(total / per_block), min(worthwhile, _BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism))
+    for_all_cores = _BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism
+    return max(1, math.ceil(total / per_block), min(worthwhile, for_all_cores))
 
 
 def hash_buckets(hashes: np.ndarray, count: int) -> np.ndarray:
@@ -59,12 +60,12 @@ def read_messages(messages: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
     return [np.concatenate([part.pop(0) for part in parts]) for _ in range(len(parts[0]))], bounds
 
 
+@dataclass(frozen=True)
 class Blocks:
     """Rows with a ``block`` column, spread over ``count`` tasks."""
 
-    def __init__(self, rows: DataFrame, count: int) -> None:
-        self.rows = rows
-        self.count = count
+    rows: DataFrame
+    count: int
 
     def send(self, ask: Callable[[pa.Table], Request]) -> GroupedData:
         """The messages of all blocks, grouped by bucket."""
@@ -127,7 +128,8 @@ def _merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             [("row", "min"), ("first_id", "min"), ("copies", "sum")]
         )
         texts = numbered["text"].take(merged["row_min"])
-        yield from pa.table([merged["digest"], texts, merged["first_id_min"], merged["copies_sum"]], batch.schema).to_batches()
+        columns = [merged["digest"], texts, merged["first_id_min"], merged["copies_sum"]]
+        yield from pa.table(columns, batch.schema).to_batches()
 
 
 def distinct_texts(docs: DataFrame, block_bytes: int, counted: Column | None = None) -> tuple[Blocks, int, int]:

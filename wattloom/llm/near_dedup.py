@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from wattloom.llm.arrays import chain, distinct, offsets, owners, ranges, sums
 from wattloom.llm.components import connected_components, smallest_connected
-from wattloom.llm.exchange import BLOCK_BYTES, Request, distinct_texts, hash_buckets, total_by_key
-from wattloom.llm.frames import Findings, attach, digest, spare_name, splittable, whole_text
+from wattloom.llm.exchange import BLOCK_BYTES, Blocks, Request, distinct_texts, hash_buckets, total_by_key
+from wattloom.llm.frames import Findings, attach_by_text, digest, spare_name, splittable, whole_text
 from wattloom.llm.packing import pack, unpack
 from wattloom.llm.scratch import Scratch, save
 from wattloom.llm.text import ALPHANUMERIC, Texts
@@ -150,6 +150,7 @@ def _tiles_for_strays(members: DataFrame, links: DataFrame, tile_texts: int, scr
 def _classes(docs: DataFrame, settings: NearDedupSettings) -> DataFrame:
     """A saved table of each distinct text's ``digest``, its ``class_id``, and whether it ``leads`` the class."""
     blocks, texts, _ = distinct_texts(docs, settings.block_bytes)
+    blocks = Blocks(blocks.rows.withColumn("text", F.make_valid_utf8("text")), blocks.count)
     ask = partial(_ask_frequencies, buckets=blocks.count, texts=texts, settings=settings)
     with Scratch(docs.sparkSession) as scratch:
         sketches = scratch.save(blocks.consult(ask, total_by_key, _SKETCHES))
@@ -160,7 +161,8 @@ def _classes(docs: DataFrame, settings: NearDedupSettings) -> DataFrame:
         if not crowded.isEmpty():
             links = links.union(scratch.save(verify(_tiles_for_strays(crowded, links, settings.tile_texts, scratch))))
 
-        linked = scratch.save(connected_components(links, scratch).join(sketches.select("node", "digest", "first_id"), "node"))
+        components = connected_components(links, scratch)
+        linked = scratch.save(components.join(sketches.select("node", "digest", "first_id"), "node"))
         seniority = F.struct(F.isnull("first_id"), "first_id", "digest")
         leaders = linked.groupBy("component").agg(F.min(seniority).alias("leader"))
         led = linked.join(splittable(leaders, "component"), "component").select("digest", "leader")
@@ -181,7 +183,7 @@ def find_near_duplicates(docs: DataFrame, settings: NearDedupSettings = NearDedu
     Null and empty texts are equal, and any other text without words is linked only to its copies. Rows are classed
     by their text, whatever their id, and ``class_id`` is null only if no document of the class has an id.
     """
-    return attach(docs, digest(whole_text()), _classes(docs, settings).drop("leads"), "digest")
+    return attach_by_text(docs, _classes(docs, settings).drop("leads"))
 
 
 def drop_near_duplicates(docs: DataFrame, settings: NearDedupSettings = NearDedupSettings()) -> DataFrame:

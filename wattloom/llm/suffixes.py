@@ -31,7 +31,7 @@ def _match_lengths(symbols: np.ndarray, left: np.ndarray, right: np.ndarray) ->
     lengths, going, stride = np.zeros(len(left), np.int64), np.arange(len(left)), 1
     while len(going):
         ahead = lengths[going, None] + np.arange(stride)
-        equal = ended.take(left[going, None] + ahead, mode="clip") == ended.take(right[going, None] + ahead, mode="clip")
+        equal = np.equal(*(ended.take(side[going, None] + ahead, mode="clip") for side in (left, right)))
         throughout = equal.all(axis=1)
         lengths[going] += np.where(throughout, stride, equal.argmin(axis=1))
         going, stride = going[throughout], 2 * stride
