@@ -5,12 +5,12 @@ levels 1 to ``1 + floor(log2(c))``, and looked up by probing level after level u
 raise a level. All bits of one probe lie in the same 64-bit word, so a probe costs one memory access.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 
-from wattloom.llm.arrays import chain, offsets, ranges
+from wattloom.llm.arrays import chain, ranges
 from wattloom.llm.exchange import hash_buckets
 
 _BITS_PER_PROBE = 5
@@ -44,18 +44,22 @@ class LogFrequencyFilter:
     """Segments end to end. They share the range of keys evenly, and each is as large as its entries need."""
 
     words: np.ndarray
-    bounds: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
 
     @classmethod
-    def of(cls, segments: Sequence[bytes | None]) -> "LogFrequencyFilter":
-        """Join the words of all segments; None is a segment without keys."""
-        parts = [np.frombuffer(segment or bytes(8), np.uint64) for segment in segments]
-        return cls(np.concatenate(parts), offsets([len(part) for part in parts]))
+    def of(cls, segments: Iterable[tuple[int, bytes]], count: int = 1) -> "LogFrequencyFilter":
+        """Gather numbered segments one by one. Those of the ``count`` that do not come share an empty word."""
+        words, starts, sizes = bytearray(8), np.zeros(count, np.int64), np.ones(count, np.int64)
+        for number, segment in segments:
+            starts[number], sizes[number] = len(words) // 8, len(segment) // 8
+            words += segment
+        return cls(np.frombuffer(words, np.uint64), starts, sizes)
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The number of consecutive levels at which each key is found."""
-        segment = hash_buckets(keys, len(self.bounds) - 1)
-        first, size = self.bounds[segment], np.diff(self.bounds)[segment]
+        segment = hash_buckets(keys, len(self.sizes))
+        first, size = self.starts[segment], self.sizes[segment]
         levels, going = np.zeros(len(keys), np.int64), np.arange(len(keys))
         for level in np.arange(1, _TOP_LEVEL + 1):
             word, mask = _probes(keys[going], level, size[going])

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattloom.llm.decontamination import find_contamination
-from wattloom.llm.frames import whole_text
+from wattloom.llm.frames import attach_by_text, whole_text
 from wattloom.llm.language_id import fit_languages, identify_languages
 from wattloom.llm.language_model import fit_language_model, score_texts, unigram_baseline
 from wattloom.llm.mixing import plan_mix
@@ -83,7 +83,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability under the n-gram model, beside that of exact unigram counts."""
     docs, held_out = read_documents(spark, folder), _in_fold(7, 2)
     model = fit_language_model(docs.where(~held_out))
-    return unigram_baseline(score_texts(docs, model), model, ~held_out).select(
+    return attach_by_text(score_texts(docs, model), unigram_baseline(docs, model, ~held_out)).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

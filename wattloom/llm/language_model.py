@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wattloom.llm.arrays import chain, distinct, offsets, sums
 from wattloom.llm.bloom import LogFrequencyFilter, build_segment, expected_counts
 from wattloom.llm.exchange import BLOCK_BYTES, Request, distinct_texts, hash_buckets, read_messages, total_by_key
-from wattloom.llm.frames import Findings, annotate, attach, digest, whole_text
+from wattloom.llm.frames import Findings, annotate, attach_by_text
 from wattloom.llm.scratch import save
 from wattloom.llm.text import Texts
 
@@ -122,13 +122,12 @@ def _scoring(texts: pa.Array, smoothing: Smoothing) -> tuple[np.ndarray, Callabl
 
 
 def _score_with_broadcast(docs: DataFrame, model: NgramModel) -> DataFrame:
-    segments = dict(model.segments.collect())
-    whole = LogFrequencyFilter.of([segments.pop(bucket, None) for bucket in range(model.segment_count)])
-    shared, smoothing = docs.sparkSession.sparkContext.broadcast((whole.words, whole.bounds)), model.smoothing
+    whole = LogFrequencyFilter.of(model.segments.toLocalIterator(prefetchPartitions=True), model.segment_count)
+    shared, smoothing = docs.sparkSession.sparkContext.broadcast(vars(whole)), model.smoothing
 
     def examine(texts: pa.Array) -> Findings:
         keys, score = _scoring(texts, smoothing)
-        return score(LogFrequencyFilter(*shared.value).levels(keys))
+        return score(LogFrequencyFilter(**shared.value).levels(keys))
 
     return annotate(docs, examine, "score double, perplexity double")
 
@@ -142,11 +141,11 @@ def _score_with_shuffle(docs: DataFrame, model: NgramModel, block_bytes: int) ->
         return Request(buckets, [keys], lambda levels: {"digest": block["digest"], **score(levels)})
 
     def probe(columns: Sequence[np.ndarray], segment: pa.Table) -> np.ndarray:
-        return LogFrequencyFilter.of(segment["words"].to_pylist() or [None]).levels(columns[0])
+        return LogFrequencyFilter.of(enumerate(segment["words"].to_pylist())).levels(columns[0])
 
     blocks, _, _ = distinct_texts(docs, block_bytes // smoothing.order)
     scores = blocks.consult(ask, probe, "digest binary, score double, perplexity double", model.segments)
-    return attach(docs, digest(whole_text()), save(scores), "digest")
+    return attach_by_text(docs, save(scores))
 
 
 def score_texts(
@@ -182,8 +181,9 @@ def _ask_token_counts(block: pa.Table, buckets: int) -> Request:
 def unigram_baseline(
     docs: DataFrame, model: NgramModel, in_training: Column, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Add what exact token counts say about each text, as a yardstick for a model fitted on the rows ``in_training``.
+    """What exact token counts say about each text, as a yardstick for a model fitted on the rows ``in_training``.
 
+    Returns a saved table with a row for the ``digest`` of each distinct text, to be added by ``attach_by_text``.
     ``n_tokens`` counts the text's tokens and ``n_known`` those seen in training. ``base_score`` is its log10
     probability with one added to each count, and to that of one further token that stands for all unknown ones.
     """
@@ -191,5 +191,4 @@ def unigram_baseline(
     schema = "digest binary, n_tokens long, n_known long, base_score double"
     found = blocks.consult(partial(_ask_token_counts, buckets=blocks.count), total_by_key, schema)
     per_token = math.log10(model.smoothing.tokens + model.smoothing.vocabulary + 1)
-    found = found.withColumn("base_score", F.col("base_score") - F.col("n_tokens") * per_token)
-    return attach(docs, digest(whole_text()), save(found), "digest")
+    return save(found.withColumn("base_score", F.col("base_score") - F.col("n_tokens") * per_token))
