@@ -19,6 +19,11 @@ def _trained_grids(inputs):
     return [split for split in splits if split[0]]
 
 
+def _mean_of_known(values):
+    known = [value for value in values if value is not None]
+    return slow.mean(known) if known else None
+
+
 def _tree_columns(run):
     return [name for name in run.table.column_names if name.startswith(KINDS)]
 
@@ -105,6 +110,13 @@ def test_daily_errors_without_weather(run, inputs):
             assert row[f"{kind}_pct_error"] == (100 * error / row[ANCHOR_LABEL] if row[ANCHOR_LABEL] else None)
     for kind in KINDS:
         _assert_beats_the_training_mean(run.rows, f"{kind}_pred", ANCHOR_LABEL, inputs)
+    means = [
+        {"grid_id": grid_id, "model_kind": kind}
+        | {f"mean_{name}": _mean_of_known(row[f"{kind}_{name}"] for row in rows) for name in ("abs_error", "pct_error")}
+        for grid_id, rows in grouped(run.rows, "grid_id").items()
+        for kind in ("baseline", "ridge", *KINDS)
+    ]
+    assert_same(run.store.read("reports/mean_total_errors"), means)
 
 
 @pytest.mark.job("tree_feature_importance")

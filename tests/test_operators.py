@@ -166,6 +166,13 @@ def test_a_tree_makes_the_splits_of_an_exhaustive_search(spark):
     np.testing.assert_allclose([value for _, value in predicted], _exhaustive_tree(design, label, 4, 9), atol=1e-4)
 
 
+def test_a_forest_leaf_holds_two_distinct_rows_however_often_one_was_drawn(spark):
+    rows = regression_rows(spark, [(x, 0, 2**x) for x in range(20)])
+    fitted = trees.fit_trees(rows, GRID, ["x", "other"], "y", {"forest": ForestSettings(trees=64)}).collect()
+    nodes = [node for tree in fitted for node in zip(tree.split_feature, tree.node_value)]
+    assert 2**18 < max(64 * value for feature, value in nodes if feature < 0) < 2**19
+
+
 def test_trees_repeat_survive_storage_and_find_the_informative_feature(spark, store):
     rows = regression_rows(spark, [(x % 20, 5, 100 * (x % 20 > 9) + x % 3) for x in range(200)])
     single_row = rows.where("obs_date = '1970-01-01'").withColumn("grid_id", F.lit(2))
