@@ -28,8 +28,6 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
         "spark.driver.memory": "6g",
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session("local[*]", config)
     session.sparkContext.setLogLevel("OFF")

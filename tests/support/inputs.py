@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from wattloom.plans import sql
+from wattloom.settings import DEFAULTS
 from wattloom.sources.tables import SCHEMAS
 
 
@@ -37,8 +38,8 @@ def write_tables(folder, tables, sample=None):
 class Inputs:
     """An input folder as seen by DuckDB, optionally with some tables replaced by other rows."""
 
-    def __init__(self, folder, **replaced):
-        self.folder = folder
+    def __init__(self, folder, run_time=DEFAULTS.run_time, **replaced):
+        self.folder, self._run_time, self._replaced = folder, run_time, replaced
         self._database = duckdb.connect(config={"memory_limit": "6GB", "temp_directory": ""})
         self._results = {}
         for name in SCHEMAS:
@@ -46,10 +47,15 @@ class Inputs:
             self._database.register(name, table)
             self._results[name] = table
 
+    def replacing(self, **changes):
+        """The same inputs with further tables, or the ``run_time``, replaced."""
+        return Inputs(self.folder, **{"run_time": self._run_time} | self._replaced | changes)
+
     def table(self, name):
         """An input table, or the result of the SQL definition of that name."""
         if name not in self._results:
-            self._results[name] = pa.table(self._database.sql(sql.statement(name)))
+            statement = sql.statement(name).replace(*(f"{at:%F %T}" for at in (DEFAULTS.run_time, self._run_time)))
+            self._results[name] = pa.table(self._database.sql(statement))
         return self._results[name]
 
     def rows(self, name):

@@ -141,6 +141,15 @@ def _add_short_and_empty_grids(tables):
     revised.complete(range(-90, -50))
     revised.fix("A", -61, "load_shed")
     revised.reading("A", day(-60), None, 333.0, landed_at=LATE)
+    # The days that these forecasts look back on are interpolated from readings more than half a year earlier.
+    resumed = GridBuilder(tables, 90_107, {"Paused": "ridge", "Withheld": "ridge", "Fading": "baseline"})
+    resumed.complete(range(-600, -250))
+    resumed.weather(range(-250, 1))
+    resumed.history("Paused", range(-4, 1))
+    resumed.history("Withheld", range(-250, 1))
+    resumed.history("Fading", range(-250, 1), level=9.0)
+    for offset in range(-230, -3):
+        resumed.reading("Withheld", day(offset), None)
 
 
 def _add_awkward_series(tables):
@@ -235,6 +244,8 @@ def _add_broken_documents(tables):
     whole = weather_answer([day(-30)])
     for text in (None, "", "null", "[]", f"[{whole}]", whole[:-1], whole + "}", whole + " x", whole.replace('"', "'")):
         grid.payload("archive", text)
+    for tail in (',"x":1', f",{whole}", '],"x":[1'):
+        grid.payload("archive", whole + tail)
     for daily in (None, "none", [], {}, {"time": []}, {"time": "2026-08-25"}, {"rain_sum": [1]}):
         grid.payload("archive", json.dumps({"daily": daily}))
 

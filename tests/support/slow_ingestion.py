@@ -10,7 +10,6 @@ from html.parser import HTMLParser
 from operator import itemgetter
 
 from tests.support.compare import grouped, keyed, pick
-from tests.support.inputs import Inputs
 from wattloom.columns import GRID_DAY, MEASURES, PUBLISHED_TITLES, SERIES, SERIES_DAY, WEATHER
 from wattloom.sources.weather_payloads import FEED_ARRAYS
 
@@ -106,7 +105,7 @@ def genuine_readings(inputs):
 @cache
 def collected_demand(inputs):
     usable = [row for row in inputs.rows("demand_readings") if number(row["demand_mw"]) is not None]
-    stored = Inputs(inputs.folder, demand_readings=usable).rows("current_readings")
+    stored = inputs.replacing(demand_readings=usable).rows("current_readings")
     collected = [pick(row, *SERIES_DAY, *MEASURES) | {"is_new": False} for row in stored]
     offered, zones = grouped(genuine_readings(inputs), *GRID_DAY), grouped(inputs.rows("grid_zones"), "grid_id")
     for probe in inputs.rows("dates_to_probe"):
@@ -185,5 +184,5 @@ def collected_weather(inputs):
 def refreshed(inputs):
     """The inputs as they are once demand and weather have been collected."""
     readings = [row | {"reading_id": index} for index, row in enumerate(collected_demand(inputs))]
-    weather = collected_weather(Inputs(inputs.folder, demand_readings=readings))
-    return Inputs(inputs.folder, demand_readings=readings, weather_days=[row | {"weather_id": 1} for row in weather])
+    weather = collected_weather(inputs.replacing(demand_readings=readings))
+    return inputs.replacing(demand_readings=readings, weather_days=[row | {"weather_id": 1} for row in weather])

@@ -5,9 +5,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support.compare import assert_same, csv_rows, grouped, keyed, pick
+from tests.support.compare import assert_same, csv_rows, grouped, keyed, pick, tuples
 from tests.support.inputs import Inputs, land, write_tables
-from tests.support.odd_rows import day, small_grid
+from tests.support.odd_rows import LATE, day, small_grid
 from wattloom.columns import MEASURES, PANEL_FLAGS, SERIES, SERIES_DAY
 from wattloom.errors import MissingColumnsError, ValidationError
 from wattloom.plans.preparation import incremental_panel_repair, prepare_all_datasets, preprocess_demand, total_series
@@ -50,13 +50,25 @@ def test_late_readings_update_the_panel_to_a_full_rebuild(run, inputs):
             expected.append(pick(row, *SERIES_DAY) | change | {name: new.get(key, {}).get(name) for name in values})
     assert {row["change_kind"] for row in expected} == {"added", "removed", "changed"}
     assert_same(run.table, expected)
-    assert_same(run.store.read("panel"), inputs.table("preprocess_demand"), ignore=["trend_days"])
+    assert_same(run.store.read("updated_panel"), inputs.table("preprocess_demand"), ignore=["trend_days"])
 
 
 @pytest.mark.job("incremental_panel_repair")
 def test_the_same_update_twice_changes_nothing(spark, run, inputs):
     assert incremental_panel_repair(spark, inputs.folder, run.store.root).isEmpty()
-    assert_same(run.store.read("panel"), inputs.table("preprocess_demand"), ignore=["trend_days"])
+    assert_same(run.store.read("updated_panel"), inputs.table("preprocess_demand"), ignore=["trend_days"])
+
+
+def test_an_update_ignores_other_panels_and_starts_over_when_the_fixes_change(spark, small_input, store):
+    revision = {"reading_id": 2**62, "grid_id": 1, "zone_name": "North", "obs_date": day(0), "landed_at": LATE}
+    land(small_input, "demand_readings", [revision | {"demand_mw": 1.0}])
+    store.write("panel", spark.range(1))
+    assert tuples(incremental_panel_repair(spark, small_input, store.root), "demand_mw") == [(1.0,)]
+    assert store.manifest("updated_panel")["notes"]["watermark"] == str(DEFAULTS.run_time)
+
+    land(small_input, "known_fixes", [revision | {"obs_date": day(-300), "fix_kind": "demand", "demand_mw": 2.0}])
+    assert tuples(incremental_panel_repair(spark, small_input, store.root), "demand_mw") == [(1.0,)]
+    assert_same(store.read("updated_panel"), Inputs(small_input).table("preprocess_demand"), ignore=["trend_days"])
 
 
 @pytest.mark.job("check_panel")

@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from tests.support import slow_ingestion
 from tests.support.compare import assert_same, grouped, keyed, pick
 from tests.support.marks import for_jobs
 from wattloom.columns import SERIES
@@ -43,12 +44,32 @@ def test_each_document_holds_its_series_forecast_in_order(run, inputs):
         assert json.loads(row["document"]) == json.loads(json.dumps(expected, default=str))
 
 
+@pytest.mark.job("serve_published_forecasts")
+def test_live_and_extended_answers_come_from_the_refreshed_tables(run, inputs):
+    refreshed = slow_ingestion.refreshed(inputs)
+    texts = {
+        "anchor": ("Anchored Forecast", "Direct next-day forecast based on the latest real observation."),
+        "bridge": ("Extended Bridge Forecast", "Recursive estimate beyond the latest published observation."),
+    }
+    answers = [
+        row | {"prediction_type": "live_inference", "horizon_day": 1, "origin_date": row["obs_date"]}
+        for row in refreshed.rows("serve_latest_forecast")
+    ] + [
+        row
+        | {"prediction_type": "extended_forecast", "current_demand_mw": row["origin_demand_mw"]}
+        | dict(zip(("display_label", "confidence_note"), texts[row["forecast_mode"]]))
+        for row in refreshed.rows("extended_forecasts")
+    ]
+    assert_same(run.table, [{name: row.get(name) for name in run.table.column_names} for row in answers])
+
+
 @for_jobs(
     "table",
     {
         "serve_latest_forecast": "latest_forecast_json",
         "serve_forecast_on_date": "request_answers_json",
         "serve_history": "forecast_history_json",
+        "serve_published_forecasts": "published_answers_json",
         "forecast_zones_extended": "zone_forecast_csv",
     },
 )

@@ -7,11 +7,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support.compare import assert_same, tuples
+from tests.support.compare import assert_same, csv_rows, tuples
 from wattloom.errors import ValidationError
 from wattloom.operators.checks import violations
 from wattloom.session import concurrently, shared_folder
+from wattloom.sources.files import Files
 from wattloom.sources.gap_ledger import ledger_entries
+from wattloom.sources.parts import Layout, Part
 from wattloom.sources.store import Store
 from wattloom.sources.tables import InputFolder
 
@@ -47,6 +49,36 @@ def test_csv_reads_back_unchanged_and_a_second_export_replaces_the_first(spark,
     assert [folder.name for folder in Path(store.path("export")).glob("part=*")] == ["part=1"]
 
 
+@pytest.mark.parametrize("depth", [0, 1])
+def test_file_names_sort_in_row_order_beyond_five_digits(spark, tmp_path, depth):
+    folder = tmp_path.joinpath("a [b]", *["grid_id=1"] * depth)
+    folder.mkdir(parents=True)
+    numbers = [7, 20_000, 99_999, 100_000, 1_000_000]
+    for number in numbers:
+        (folder / f"part-{number:05}-made-up-c000.csv").write_text(f"number\n{number}\n")
+    Files(spark, str(tmp_path)).pad_part_numbers(str(tmp_path / "a [b]"), depth)
+    assert [int(row["number"]) for row in csv_rows(folder)] == numbers
+
+
+def test_steps_publish_in_order_and_not_after_a_failure(spark, store):
+    def write(name):
+        return lambda step: step.write(name, spark.range(1))
+
+    with pytest.raises(ZeroDivisionError):
+        store.in_step_order(write("first"), lambda step: (write("second")(step), 1 / 0), write("third"))
+    assert [name for name in ("first", "second", "third") if store.manifest(name)] == ["first"]
+
+
+def test_parts_widen_by_whole_periods():
+    def widened(start, days):
+        return sorted(str(part.start) for part in Layout(4, 2026).widened([Part.named(f"3_{start}")], days))
+
+    assert widened("2025-01-01", 30) == ["2025-01-01", "2026-01-01"]
+    assert widened("2026-01-01", 30) == ["2026-01-01", "2026-02-01", "2026-03-01"]
+    assert widened("2026-03-01", -30) == ["2026-01-01", "2026-02-01", "2026-03-01"]
+    assert widened("2026-01-01", -30) == ["2025-01-01", "2026-01-01"]
+
+
 def test_inputs_may_be_csv_and_lack_optional_columns(spark, tmp_path):
     (tmp_path / "gap_ledger.csv").write_text("gap_date,grid_id,entry_id\n05-01-2024,1,1\nsoon,1,2\n")
     entries = ledger_entries(InputFolder(spark, tmp_path)["gap_ledger"])

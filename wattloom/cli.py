@@ -47,6 +47,7 @@ _MODULES = (
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(module, name) for module in _MODULES for name in module.__all__
 }
+_JOB_OPTIONS = ("csv_dir", "files_per_batch", "days", "skip_refresh")
 
 
 def _parse_like(current: Any, text: str) -> Any:
@@ -88,6 +89,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="change a setting")
     parser.add_argument("--csv-dir", metavar="DIR", help="read demand exports from this folder of CSV files")
     parser.add_argument("--files-per-batch", type=int, metavar="N", help="batch size of a streaming job")
+    parser.add_argument("--days", type=int, metavar="N", help="number of daily refreshes that end at the run time")
+    parser.add_argument("--skip-refresh", action="store_true", help="serve what the last refresh published")
     parser.add_argument("--skip-result", action="store_true", help="publish only the job's own tables")
     parser.add_argument("--show", type=int, default=10, metavar="N", help="rows of the result to print")
     parser.add_argument("--master", help="Spark master, if not given by spark-submit")
@@ -104,7 +107,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         settings = parse_settings(arguments.set, arguments.run_time or datetime.now(timezone.utc))
     except ValueError as error:
         parser.error(str(error))
-    specific = {name: value for name in ("csv_dir", "files_per_batch") if (value := getattr(arguments, name))}
+    specific = {name: value for name in _JOB_OPTIONS if (value := getattr(arguments, name))}
     for name in specific.keys() - accepted.keys():
         parser.error(f"{arguments.job} does not take --{name.replace('_', '-')}")
     options = {"output_dir": arguments.output, "settings": settings, **specific}
@@ -114,7 +117,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(arguments.master)
     try:
         result = job(spark, arguments.input, **{name: value for name, value in options.items() if name in accepted})
-    except (MissingColumnsError, ValidationError) as error:
+    except (FileNotFoundError, MissingColumnsError, ValidationError) as error:
         print(f"{arguments.job} failed: {error}", file=sys.stderr)
         return 1
     if not arguments.skip_result:

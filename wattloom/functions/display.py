@@ -48,6 +48,12 @@ def display_label(mode: Column) -> Column:
     return F.when(mode == "anchor", "Anchored Forecast").otherwise("Extended Bridge Forecast")
 
 
+def confidence_note(mode: Column) -> Column:
+    """The sentence that tells a reader what a forecast of this mode rests on."""
+    anchored = "Direct next-day forecast based on the latest real observation."
+    return F.when(mode == "anchor", anchored).otherwise("Recursive estimate beyond the latest published observation.")
+
+
 def evaluation_scope(forecast_date: Column, development_end: date) -> Column:
     """Tell honest holdout predictions from those for days that the model was trained on."""
     return F.when(forecast_date > development_end, "holdout").otherwise("retrospective_training_period")

@@ -11,6 +11,7 @@ from wattloom.functions.text import strip
 from wattloom.operators.coverage import coverage, date_runs, day_masks, merge_masks, missing_days
 from wattloom.operators.features import HAS_HISTORY, HAS_WEATHER, with_next_day
 from wattloom.operators.readings import with_stripped_names, zone_counts, zone_spans
+from wattloom.operators.salting import GridSalts
 
 
 def audit_raw_demand(raw: DataFrame, zones: DataFrame) -> DataFrame:
@@ -55,10 +56,10 @@ def absent_dates(raw: DataFrame, grids: DataFrame, start: date, end: date) -> Da
     )
 
 
-def zone_outages(reports: DataFrame, zones: DataFrame) -> DataFrame:
+def zone_outages(reports: DataFrame, zones: DataFrame, salts: GridSalts) -> DataFrame:
     """Each zone's runs of days without a report within its grid's span, and where in the span they lie."""
     masks = coverage(day_masks(reports, SERIES), SERIES).select(*SERIES, "masks")
-    missing = missing_days(zone_spans(reports, zones).join(masks, SERIES, "left"), "first_date", "last_date")
+    missing = missing_days(zone_spans(reports, zones, salts).join(masks, SERIES, "left"), "first_date", "last_date")
     leads, trails = F.expr("start_date = first_date"), F.expr("end_date = last_date")
     kind = F.when(leads & trails, "whole").when(leads, "leading").when(trails, "trailing").otherwise("inner")
     runs = date_runs(missing, [*SERIES, "first_date", "last_date"])

@@ -51,10 +51,10 @@ def violations(
 
 
 def demand_table(rows: DataFrame, zones: DataFrame) -> DataFrame:
-    """Collected demand has one row per zone and day, each with a demand, and only configured zones."""
+    """Collected demand has one row per zone and day, and only configured zones."""
     counts = _key_counts(rows, SERIES_DAY).join(zones, SERIES, "left")
     of_keys = _totals(counts, repeated_key=_REPEATS, unknown_zone="sum(row_count) FILTER (WHERE strategy IS NULL)")
-    return of_keys.union(_bad_values(rows, [*SERIES_DAY, "demand_mw"], {}))
+    return of_keys.union(_bad_values(rows, [*SERIES_DAY, "reading_id"], {}))
 
 
 def readings_table(rows: DataFrame) -> DataFrame:

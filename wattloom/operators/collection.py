@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from wattloom.columns import GRID, GRID_DAY, MEASURES, SERIES, SERIES_DAY
 from wattloom.functions.dates import format_day_first
-from wattloom.operators.coverage import day_masks, each_day, merge_masks, missing_days
+from wattloom.operators.coverage import date_extent, day_masks, each_day, merge_masks, missing_days, with_presence
 from wattloom.operators.keyed import latest, stack
 from wattloom.operators.readings import of_known_zones, zone_counts
+from wattloom.operators.salting import GridSalts
 
 LEDGER_KEY = ["grid_id", "gap_date"]
 
@@ -67,9 +68,16 @@ def complete_days(readings: DataFrame, zones: DataFrame) -> DataFrame:
     return zones_per_day(readings, zones).where("zones_found = zones_expected")
 
 
-def on_complete_days(readings: DataFrame, zones: DataFrame) -> DataFrame:
+def on_complete_days(readings: DataFrame, zones: DataFrame, salts: GridSalts) -> DataFrame:
     """The readings of the ``complete_days``."""
-    return readings.join(complete_days(readings, zones), GRID_DAY).select(*SERIES_DAY, *MEASURES)
+    return salts.join(readings, complete_days(readings, zones), GRID_DAY).select(*SERIES_DAY, *MEASURES)
+
+
+def on_recovered_days(recovered: DataFrame, zones: DataFrame, salts: GridSalts, floor_mw: float) -> DataFrame:
+    """The rows of retried pages on those days for which they have every zone's demand, and not just placeholders."""
+    usable = of_known_zones(recovered.where("demand_mw IS NOT NULL"), zones)
+    days = day_completeness(usable, zones, floor_mw).where("verdict = 'complete'").select(*GRID_DAY)
+    return salts.join(usable, days, GRID_DAY).select(*SERIES_DAY, *MEASURES)
 
 
 def screen_days(pages: DataFrame, page_rows: DataFrame, zones: DataFrame, floor_mw: float) -> DataFrame:
@@ -114,6 +122,10 @@ def day_completeness(readings: DataFrame, zones: DataFrame, floor_mw: float) ->
     )
 
 
+def _gap_status(day: str) -> str:
+    return f"if({day} < last_date, 'historical_missing', 'not_yet_available')"
+
+
 def gap_ledger(observed: DataFrame, grids: DataFrame, tracked: DataFrame | None = None) -> DataFrame:
     """The unobserved days of each grid, from its first observed day through ``today`` or its last if later.
 
@@ -126,8 +138,32 @@ def gap_ledger(observed: DataFrame, grids: DataFrame, tracked: DataFrame | None
     if tracked is not None:
         outside = tracked.join(ranges.drop("masks"), GRID).where("gap_date NOT BETWEEN first_date AND end_date")
         gaps = gaps.union(outside.select(*columns))
-    return gaps.selectExpr(
-        *LEDGER_KEY, "if(gap_date < last_date, 'historical_missing', 'not_yet_available') AS gap_status"
+    return gaps.selectExpr(*LEDGER_KEY, f"{_gap_status('gap_date')} AS gap_status")
+
+
+def day_inventory(demand: DataFrame, observed_before: DataFrame, tracked: DataFrame) -> DataFrame:
+    """Each grid's days from its first observed one to its last, and its other ``tracked`` days, with their sums.
+
+    ``gap_status`` is null for an observed day, and ``was_closed`` says that the day masks ``observed_before`` lack it.
+    """
+    sums = demand.groupBy(*GRID_DAY).agg(
+        F.expr("count(demand_mw) AS zone_rows"),
+        F.expr("count_if(taken_from = 'retry') AS recovered_rows"),
+        *(F.sum(name).alias(name) for name in MEASURES),
+    )
+    spans = date_extent(demand.where("demand_mw IS NOT NULL"), GRID).drop("row_count")
+    outside = tracked.selectExpr(*GRID, "gap_date AS obs_date").join(spans, GRID)
+    outside = outside.where("obs_date NOT BETWEEN first_date AND last_date")
+    days = stack(each_day(spans, "first_date", "last_date"), outside)
+    return (
+        with_presence(days, merge_masks(observed_before, GRID), GRID, "was_observed")
+        .join(sums, GRID_DAY, "left")
+        .fillna(0, ["zone_rows", "recovered_rows"])
+        .selectExpr(
+            *(*GRID_DAY, "zone_rows", "recovered_rows", *MEASURES),
+            f"if(zone_rows > 0, NULL, {_gap_status('obs_date')}) AS gap_status",
+            "zone_rows > 0 AND NOT was_observed AS was_closed",
+        )
     )
 
 

@@ -10,11 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+BLOCK_DAYS = 64
+DAY_BLOCK = "shiftright(unix_date(obs_date), 6)"
+DAY_BIT = "shiftleft(1L, unix_date(obs_date) & 63)"
+
 
 def day_masks(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
     """Per key and block: the ``mask`` of days in ``obs_date``, their range, the row count and ``aggregates``."""
-    return rows.groupBy(*key, F.expr("shiftright(unix_date(obs_date), 6)").alias("block")).agg(
-        F.expr("bit_or(shiftleft(1L, unix_date(obs_date) & 63)) AS mask"),
+    return rows.groupBy(*key, F.expr(DAY_BLOCK).alias("block")).agg(
+        F.expr(f"bit_or({DAY_BIT}) AS mask"),
         F.expr("min(obs_date) AS first_date"),
         F.expr("max(obs_date) AS last_date"),
         F.expr("count(*) AS row_count"),
@@ -35,6 +39,13 @@ def merge_masks(masks: DataFrame, key: Sequence[str]) -> DataFrame:
     return masks.groupBy(*key, "block").agg(F.expr("bit_or(mask) AS mask"), *_extent())
 
 
+def with_presence(days: DataFrame, masks: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    """Add the column ``name``: whether the merged ``masks`` of a row's key have its ``obs_date``."""
+    by_block = [*key, "block"]
+    paired = days.withColumn("block", F.expr(DAY_BLOCK)).join(masks.select(*by_block, "mask"), by_block, "left")
+    return paired.selectExpr("* EXCEPT (block, mask)", f"(coalesce(mask, 0L) & {DAY_BIT}) != 0 AS {name}")
+
+
 def coverage(masks: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key: ``first_date``, ``last_date``, ``row_count``, ``day_count`` and a map of its ``masks``."""
     return (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wattloom.columns import ANCHOR_FEATURES, ANCHOR_LABEL, GRID, OVER_SERIES, SERIES
 from wattloom.functions.accuracy import METRICS, absolute_error, array_metrics, metrics, percentage_error
 from wattloom.operators.ridge import fit_ridge, out_of_sample, score
+from wattloom.operators.salting import GridSalts
 from wattloom.operators.trees import predict_trees
 
 TREE_KINDS = ["forest", "boosted"]
@@ -34,10 +35,10 @@ def with_holdout_metrics(models: DataFrame) -> DataFrame:
     ).drop("scored", "period", "next_period")
 
 
-def with_grid_means(zone_metrics: DataFrame) -> DataFrame:
+def with_grid_means(zone_metrics: DataFrame, salts: GridSalts) -> DataFrame:
     """Add each metric's unweighted mean over the grid's zones."""
     means = zone_metrics.groupBy(*GRID).agg(*(F.avg(name).alias(f"grid_mean_{name}") for name in METRICS))
-    return zone_metrics.join(means, GRID)
+    return salts.join(zone_metrics, means, GRID)
 
 
 def _fold_name(year: Column, fold_years: Sequence[int]) -> Column:

@@ -49,39 +49,42 @@ def _describe(days: DataFrame, target_day: Column, lags: Mapping[str, int], cale
     ).withColumns(calendar_features(target_day, calendars.weekend))
 
 
-def anchor_features(days: DataFrame, calendars: Calendars) -> DataFrame:
-    """Add the next-day model's features to days that carry weather; ``is_complete`` says none is null.
+def next_day_inputs(days: DataFrame, calendars: Calendars) -> DataFrame:
+    """Add the next-day model's features other than weather.
 
-    Measures, lags and weather describe the observed day, the calendar describes ``forecast_date``.
+    Measures and lags describe the observed day, the calendar describes ``forecast_date``.
     """
     return _describe(days, F.date_add("obs_date", 1), ANCHOR_LAGS, calendars).selectExpr(
-        "*",
-        "date_add(obs_date, 1) AS forecast_date",
-        f"lag(load_shed_mw) {OVER_SERIES} AS load_shed_lag_1_day",
-        f"{HAS_HISTORY} AND {HAS_WEATHER} AS is_complete",
+        "*", "date_add(obs_date, 1) AS forecast_date", f"lag(load_shed_mw) {OVER_SERIES} AS load_shed_lag_1_day"
     )
 
 
-def latest_anchor_rows(days: DataFrame, is_wanted: Column, count: int, calendars: Calendars) -> DataFrame:
-    """``anchor_features`` of each series' last ``count`` complete and wanted rows, however many days they span.
+def anchor_features(days: DataFrame, calendars: Calendars) -> DataFrame:
+    """``next_day_inputs`` of days that carry their weather; ``is_complete`` says that no feature is null."""
+    return next_day_inputs(days, calendars).selectExpr("*", f"{HAS_HISTORY} AND {HAS_WEATHER} AS is_complete")
 
-    The rows are picked first, so only the days that they look back on go through the feature windows.
-    """
+
+def mark_latest(days: DataFrame, is_wanted: Column, count: int) -> DataFrame:
+    """Mark each series' last ``count`` complete and wanted rows ``is_picked``, and their look-back ``is_needed``."""
 
     def wanted_after(days_ahead: int) -> str:
         frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {days_ahead} FOLLOWING"
         whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
         return f"count(wanted) OVER ({SERIES_ORDER} {whole}) - count(wanted) OVER ({SERIES_ORDER} {frame})"
 
-    tail = (
-        days.withColumn("wanted", F.when(is_wanted & F.expr(f"{HAS_HISTORY} AND {HAS_WEATHER}"), True))
-        .selectExpr(
-            "* EXCEPT (wanted)",
-            f"wanted AND {wanted_after(0)} < {count} AS is_picked",
-            f"{wanted_after(LOOKBACK_DAYS)} < {count} AS is_needed",
-        )
-        .where("is_needed")
+    return days.withColumn("wanted", F.when(is_wanted & F.expr(f"{HAS_HISTORY} AND {HAS_WEATHER}"), True)).selectExpr(
+        "* EXCEPT (wanted)",
+        f"wanted AND {wanted_after(0)} < {count} AS is_picked",
+        f"{wanted_after(LOOKBACK_DAYS)} < {count} AS is_needed",
     )
+
+
+def latest_anchor_rows(days: DataFrame, is_wanted: Column, count: int, calendars: Calendars) -> DataFrame:
+    """``anchor_features`` of each series' last ``count`` complete and wanted rows, however many days they span.
+
+    The rows are picked first, so only the days that they look back on go through the feature windows.
+    """
+    tail = mark_latest(days, is_wanted, count).where("is_needed")
     return anchor_features(tail, calendars).where("is_picked").drop("is_picked", "is_needed")
 
 

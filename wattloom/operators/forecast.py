@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 
 from wattloom.columns import (
     ANCHOR_FEATURES,
-    ANCHOR_LAGS,
     BRIDGE_FEATURES,
     BRIDGE_LAGS,
     GRID,
     LOOKBACK_DAYS,
     ROLLING_MEANS,
     SERIES,
+    SERIES_ORDER,
     TOTAL,
-    WEATHER,
 )
+from wattloom.functions.accuracy import absolute_error, percentage_error
 from wattloom.functions.dates import calendar_features, holiday_flag
 from wattloom.functions.display import forecast_mode, forecast_status
 from wattloom.functions.linear import checked_prediction
@@ -31,40 +31,33 @@ from wattloom.tuning import computed_once
 PERSISTENCE_MODEL_NAME = "persistence_baseline"
 
 
-def _plausible_day(floor_mw: float) -> Column:
-    return F.expr(f"if(is_real AND demand_mw >= {floor_mw}, obs_date, NULL)")
+def is_plausible(zone_floor_mw: float, total_floor_mw: float) -> Column:
+    """Whether a day is real and at or above the floor for its kind of series."""
+    return F.expr(f"is_real AND demand_mw >= if(zone_name = '{TOTAL}', {total_floor_mw}D, {zone_floor_mw}D)")
 
 
-def latest_origins(days: DataFrame, floor_mw: float) -> DataFrame:
-    """Per series, its last real day at or above the floor, and how far that is behind its end; null if none."""
-    origin = F.max(_plausible_day(floor_mw))
+def latest_origins(days: DataFrame, can_be_origin: Column) -> DataFrame:
+    """Per series, its last day that ``can_be_origin``, and how far that is behind its end; null if there is none."""
+    candidate = F.when(can_be_origin, F.col("obs_date"))
     return days.groupBy(*SERIES).agg(
-        origin.alias("origin_date"),
-        F.max_by("demand_mw", _plausible_day(floor_mw)).alias("origin_demand_mw"),
-        F.datediff(F.max("obs_date"), origin).alias("days_behind"),
+        F.max(candidate).alias("origin_date"),
+        F.max_by("demand_mw", candidate).alias("origin_demand_mw"),
+        F.datediff(F.max("obs_date"), F.max(candidate)).alias("days_behind"),
     )
 
 
-def origin_states(days: DataFrame, floor_mw: float) -> DataFrame:
-    """The state of each series at its latest origin: the ``history`` through that day, and its load shed."""
-    return (
-        days.withColumn("origin_date", F.max(_plausible_day(floor_mw)).over(Window.partitionBy(*SERIES)))
-        .where(f"datediff(origin_date, obs_date) BETWEEN 0 AND {LOOKBACK_DAYS}")
-        .groupBy(*SERIES, "origin_date")
-        .agg(
-            F.expr("max(trend_days) AS trend_days"),
-            F.expr("sort_array(collect_list(struct(obs_date, demand_mw, load_shed_mw)), false) AS recent"),
-        )
-        .selectExpr(
-            *SERIES,
-            "origin_date",
-            "trend_days",
-            "recent.demand_mw AS history",
-            "recent[0].demand_mw AS demand_mw",
-            "recent[0].load_shed_mw AS load_shed_mw",
-            "get(recent, 1).load_shed_mw AS load_shed_lag_1_day",
-        )
-    )
+def mark_look_back(days: DataFrame, can_be_origin: Column) -> DataFrame:
+    """Add each series' ``origin_date``, and ``is_needed`` for that day and those that a forecast looks back on."""
+    origin = F.max(F.when(can_be_origin, F.col("obs_date"))).over(Window.partitionBy(*SERIES))
+    is_needed = F.datediff("origin_date", "obs_date").between(0, LOOKBACK_DAYS)
+    return days.withColumn("origin_date", origin).withColumn("is_needed", is_needed)
+
+
+def origin_states(look_back: DataFrame) -> DataFrame:
+    """Of the days that ``mark_look_back`` needs, each series' origin with the ``history`` through that day."""
+    whole = f"{SERIES_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    states = look_back.selectExpr("*", f"reverse(collect_list(demand_mw) OVER ({whole})) AS history")
+    return states.where("obs_date = origin_date").drop("obs_date", "forecast_date", "is_needed")
 
 
 def _bridge_weight(feature: str) -> str:
@@ -133,10 +126,8 @@ def plan_bridge_forecasts(series: DataFrame, states: DataFrame, aliases: DataFra
     )
 
 
-def plan_forecasts(
-    series: DataFrame, states: DataFrame, weather: DataFrame, aliases: DataFrame, horizon_days: int
-) -> DataFrame:
-    """Like ``plan_bridge_forecasts``, with what the direct first day needs. Totals stop at their grid's tomorrow."""
+def plan_forecasts(series: DataFrame, states: DataFrame, aliases: DataFrame, horizon_days: int) -> DataFrame:
+    """Like ``plan_bridge_forecasts``, for states with the anchor's features. Totals stop at their grid's tomorrow."""
     obstacles = {
         "no_origin": "origin_date IS NULL",
         "no_anchor_model": "strategy = 'ridge' AND anchor IS NULL",
@@ -149,7 +140,6 @@ def plan_forecasts(
     return (
         plan_bridge_forecasts(series, states, aliases, horizon_days)
         .join(role_models(aliases, "anchor"), SERIES, "left")
-        .join(weather.selectExpr(*GRID, "obs_date AS origin_date", *WEATHER), [*GRID, "origin_date"], "left")
         .withColumns(
             {
                 "horizon_days": F.expr(f"if(zone_name = '{TOTAL}', {until_tomorrow}, horizon_days)"),
@@ -175,25 +165,13 @@ def outdated_totals(plans: DataFrame) -> DataFrame:
 
 def issue_forecasts(plans: DataFrame, weekend: Sequence[int]) -> DataFrame:
     """Carry out ``plan_forecasts``: day 1 by the anchor champion or persistence, later days by the bridge."""
-    tomorrow = F.date_add("origin_date", 1)
-    described = plans.where("obstacle IS NULL").withColumns(
-        {
-            **{name: F.get("history", back) for name, back in ANCHOR_LAGS.items()},
-            **{
-                name: F.expr(f"aggregate(slice(history, 2, {width}), 0D, (total, mw) -> total + mw) / {width}")
-                for name, width in ROLLING_MEANS.items()
-            },
-            **calendar_features(tomorrow, weekend),
-            "is_holiday": holiday_flag(tomorrow, "holidays"),
-        }
-    )
     first_day = F.when(F.expr("strategy = 'ridge'"), checked_prediction("anchor", ANCHOR_FEATURES))
     mode = forecast_mode(F.col("horizon_day"))
 
     def of_model_used(field: str) -> Column:
         return F.expr(f"CASE WHEN horizon_day > 1 THEN bridge.{field} WHEN strategy = 'ridge' THEN anchor.{field} END")
 
-    return roll_forward(described, weekend, first_day.otherwise(F.col("demand_mw"))).select(
+    return roll_forward(plans.where("obstacle IS NULL"), weekend, first_day.otherwise(F.col("demand_mw"))).select(
         *SERIES,
         "horizon_day",
         "origin_date",
@@ -210,3 +188,20 @@ def issue_forecasts(plans: DataFrame, weekend: Sequence[int]) -> DataFrame:
         F.expr("true AS validated_horizon"),
         of_model_used("model_version").alias("model_version"),
     )
+
+
+def score_forecasts(issued: DataFrame, actual_days: DataFrame) -> DataFrame:
+    """Set issued forecasts beside the ``actual_days``: their errors and those of persistence, null without one."""
+    actuals = actual_days.selectExpr(*SERIES, "obs_date AS forecast_date", "demand_mw AS actual_demand_mw")
+    errors = [
+        error(predicted, "actual_demand_mw").alias(prefix + name)
+        for prefix, predicted in (("", "predicted_demand_mw"), ("baseline_", "origin_demand_mw"))
+        for name, error in (("absolute_error_mw", absolute_error), ("percentage_error", percentage_error))
+    ]
+    paired = issued.drop("actual_demand_mw").join(actuals, [*SERIES, "forecast_date"], "left")
+    return paired.select(
+        *(*SERIES, "horizon_day", "origin_date", "forecast_date", "forecast_mode", "predicted_demand_mw"),
+        F.isnotnull("actual_demand_mw").alias("actual_available"),
+        "actual_demand_mw",
+        *errors,
+    )

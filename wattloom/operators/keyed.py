@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# New ids are handed out in this many interleaved sequences, so that no task has to see all rows.
+_ID_LANES = 4096
+
 
 def latest(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
     """Keep the whole row with the highest ``order`` per key, null values included.
@@ -57,6 +60,14 @@ def number_rows(rows: DataFrame, key: Sequence[str], block: str, order: Sequence
     )
 
 
+def with_new_ids(rows: DataFrame, key: Sequence[str], name: str, taken: DataFrame | None = None) -> DataFrame:
+    """Give rows that are unique on ``key`` distinct ids in the column ``name``, above all those of ``taken``."""
+    last_id = F.lit(0) if taken is None else taken.selectExpr(f"coalesce(max({name}), 0)").scalar()
+    place_in_lane = F.row_number().over(Window.partitionBy("lane").orderBy(*key)).cast("bigint") - 1
+    laned = rows.withColumn("lane", F.pmod(F.hash(*key), _ID_LANES))
+    return laned.withColumn(name, last_id + 1 + F.col("lane") + place_in_lane * _ID_LANES).drop("lane")
+
+
 def stack(*tables: DataFrame) -> DataFrame:
     """The rows of all ``tables``, matched by column name. A column that a table lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

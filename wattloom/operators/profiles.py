@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.columns import GRID, GRID_DAY, MEASURES, SERIES_DAY
-from wattloom.operators.coverage import each_day
+from wattloom.operators.coverage import date_extent, each_day
 from wattloom.operators.keyed import top_rows
+from wattloom.operators.salting import GridSalts
 
 _QUARTILES = {"p25_mw": 0.25, "p50_mw": 0.5, "p75_mw": 0.75}
 
@@ -76,13 +77,14 @@ def peaks(totals: DataFrame, count: int) -> DataFrame:
     return ranked.selectExpr(*GRID, "measure", "place AS peak_rank", "obs_date", *MEASURES)
 
 
-def drill_down(panel: DataFrame, peak_days: DataFrame, spans: DataFrame, final_days: int) -> DataFrame:
-    """The zone rows of the given days, and of the ``final_days`` up to each grid's ``last_date``."""
-    closing = each_day(spans, F.date_sub("last_date", final_days - 1), "last_date")
+def drill_down(panel: DataFrame, peak_days: DataFrame, final_days: int, salts: GridSalts) -> DataFrame:
+    """The zone rows of the given days, and of each grid's ``final_days``."""
+    closing = each_day(date_extent(panel, GRID), F.date_sub("last_date", final_days - 1), "last_date")
     chosen = (
         peak_days.selectExpr(*GRID_DAY, "true AS is_peak")
         .union(closing.selectExpr(*GRID_DAY, "false AS is_peak"))
         .groupBy(*GRID_DAY)
         .agg(F.expr("bool_or(is_peak) AS is_peak_day"), F.expr("bool_or(NOT is_peak) AS is_final_week"))
     )
-    return panel.join(chosen, GRID_DAY).select(*SERIES_DAY, *MEASURES, "is_imputed", "is_peak_day", "is_final_week")
+    rows = salts.join(panel, chosen, GRID_DAY)
+    return rows.select(*SERIES_DAY, *MEASURES, "is_imputed", "is_peak_day", "is_final_week")

@@ -7,6 +7,7 @@ from wattloom.columns import GRID, GRID_DAY, MEASURES, SERIES, SERIES_DAY, WEATH
 from wattloom.functions.text import finite, strip
 from wattloom.operators.coverage import date_extent
 from wattloom.operators.keyed import latest
+from wattloom.operators.salting import GridSalts
 
 
 def with_stripped_names(rows: DataFrame) -> DataFrame:
@@ -15,10 +16,10 @@ def with_stripped_names(rows: DataFrame) -> DataFrame:
     return rows.where("zone_name IS NOT NULL").withColumn("zone_name", F.coalesce(strip(F.col("zone_name")), F.lit("")))
 
 
-def normalize_reports(raw: DataFrame) -> DataFrame:
+def normalize_reports(raw: DataFrame, *carried: str) -> DataFrame:
     """Strip zone names, drop rows without a name or date, and make non-finite measures null. Repeats stay."""
     return with_stripped_names(raw.where("obs_date IS NOT NULL")).select(
-        *SERIES_DAY, "reading_id", *(finite(F.col(name)).alias(name) for name in MEASURES)
+        *SERIES_DAY, "reading_id", *carried, *(finite(F.col(name)).alias(name) for name in MEASURES)
     )
 
 
@@ -54,6 +55,6 @@ def grid_spans(reports: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def zone_spans(reports: DataFrame, zones: DataFrame) -> DataFrame:
+def zone_spans(reports: DataFrame, zones: DataFrame, salts: GridSalts) -> DataFrame:
     """``grid_spans`` repeated for every zone, so that daily rows can join it by series and not by a hot grid."""
-    return zones.select(*SERIES).join(grid_spans(reports, zones), GRID)
+    return salts.join(zones.select(*SERIES), grid_spans(reports, zones), GRID)

@@ -2,22 +2,19 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.columns import ROLE_FEATURES, SERIES, TOTAL
 from wattloom.functions.accuracy import METRICS
 from wattloom.functions.text import slug
-from wattloom.operators.keyed import stack, top_rows
+from wattloom.operators.keyed import stack, top_rows, with_new_ids
 
 MODEL = [*SERIES, "model_role"]
 CHAMPION = "champion"
 
 _NAME_ENDINGS = {"anchor": "ridge", "bridge": "bridge"}
 
-# New version ids are handed out in this many interleaved sequences, so that no task has to see all models.
-_ID_LANES = 4096
-
 
 def model_name(role: str) -> Column:
     """Names such as ``north_grid-old_town-ridge`` from ``grid_name`` and ``zone_name``; totals omit the zone."""
@@ -70,19 +67,11 @@ def register(registry: DataFrame, entries: DataFrame, registered_at: datetime) -
     if "release_id" not in registry.columns:
         registry = registry.selectExpr("*", "string(NULL) AS release_id")
     newest = champions(registry).selectExpr(*MODEL, "model_version AS last_version", "release_id AS last_release")
-    last_id = registry.selectExpr("coalesce(max(version_id), 0)").scalar()
-    place_in_lane = F.row_number().over(Window.partitionBy("lane").orderBy(*MODEL)).cast("bigint") - 1
     added = (
         entries.join(newest, MODEL, "left")
         .where("release_id IS DISTINCT FROM last_release")
-        .withColumn("lane", F.pmod(F.hash(*MODEL), _ID_LANES))
-        .withColumns(
-            {
-                "version_id": last_id + 1 + F.col("lane") + place_in_lane * _ID_LANES,
-                "version_text": F.expr("string(coalesce(last_version, 0) + 1)"),
-                "registered_at": F.lit(registered_at),
-            }
-        )
-        .drop("lane", "last_version", "last_release")
+        .withColumn("version_text", F.expr("string(coalesce(last_version, 0) + 1)"))
+        .withColumn("registered_at", F.lit(registered_at))
+        .drop("last_version", "last_release")
     )
-    return stack(registry, added)
+    return stack(registry, with_new_ids(added, MODEL, "version_id", registry))

@@ -1,10 +1,17 @@
 """From readings with errors and gaps to a complete daily panel."""
 
-from pyspark.sql import Column, DataFrame
+import math
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.columns import GRID_DAY, MEASURES, OVER_SERIES, PANEL_FLAGS, SERIES, SERIES_DAY
+from wattloom.columns import GRID, GRID_DAY, LOOKBACK_DAYS, MEASURES, OVER_SERIES, PANEL_FLAGS, SERIES, SERIES_DAY
 from wattloom.functions.text import finite
+from wattloom.operators.coverage import BLOCK_DAYS, DAY_BIT, DAY_BLOCK
+from wattloom.operators.keyed import latest, stack
+from wattloom.operators.readings import of_known_zones
+from wattloom.operators.salting import GridSalts
 
 # Measures that differ by no more than this many MW count as unchanged.
 CHANGE_TOLERANCE_MW = 1e-6
@@ -47,36 +54,39 @@ def _with_neighbours(corrected: DataFrame) -> DataFrame:
 
 
 def build_panel(
-    readings: DataFrame, spans: DataFrame, fixes: DataFrame, covariates: DataFrame | None = None
+    readings: DataFrame,
+    spans: DataFrame | None,
+    fixes: DataFrame,
+    covariates: DataFrame | None = None,
+    salts: GridSalts = GridSalts(),
 ) -> DataFrame:
     """One row per zone and day of its span, with fixes applied and no null measure.
 
     Absent or null demand is interpolated linearly and takes the nearest known value at either end
     (``is_interpolated``); absent load shed is 0. ``is_imputed`` marks days without a reading, ``is_anomaly``
     corrected demand, and ``trend_days`` counts from the start of the span. Zones without any known demand are
-    left out.
+    left out. A span is a series' ``first_date`` and ``last_date``, and optionally a ``from_date`` before which no day
+    is wanted. Without ``spans``, the readings have these columns.
 
     No calendar is joined: each reading generates the missing days up to the next one, so the panel takes one
     window pass and stays partitioned by series. ``covariates``, a table by grid and day, is attached to the
     real days before that pass, which spares later steps a second shuffle by series.
     """
-    corrected = _correct_demand(readings.select(*SERIES_DAY, *MEASURES), fixes)
+    corrected = _correct_demand(readings if spans is None else readings.select(*SERIES_DAY, *MEASURES), fixes)
     attached = []
     if covariates is not None:
         attached = [name for name in covariates.columns if name not in GRID_DAY]
-        corrected = corrected.join(covariates, GRID_DAY, "left")
-    # Every series has a span. The join is outer only so that a poor size estimate cannot broadcast the readings.
-    days = (
-        _with_neighbours(corrected)
-        .where("left_mw IS NOT NULL OR right_mw IS NOT NULL")
-        .join(spans, SERIES, "left")
-        .selectExpr(
-            "*",
-            """explode(sequence(unix_date(if(is_first, first_date, obs_date)),
-                                coalesce(unix_date(next_date) - 1, unix_date(last_date)))) AS day""",
-        )
-        .selectExpr("*", "day = unix_date(obs_date) AS is_real")
-    )
+        corrected = salts.join(corrected, covariates, GRID_DAY, "left")
+    linked = _with_neighbours(corrected).where("left_mw IS NOT NULL OR right_mw IS NOT NULL")
+    if spans is not None:
+        # Every series has a span. The join is outer only so that a poor size estimate cannot broadcast the readings.
+        linked = linked.join(spans, SERIES, "left")
+    start = "unix_date(if(is_first, first_date, obs_date))"
+    end = "coalesce(unix_date(next_date) - 1, unix_date(last_date))"
+    if "from_date" in linked.columns:
+        start = f"greatest({start}, unix_date(from_date))"
+    days = linked.selectExpr("*", f"explode(if({start} <= {end}, sequence({start}, {end}), NULL)) AS day")
+    days = days.selectExpr("*", "day = unix_date(obs_date) AS is_real")
     return days.selectExpr(
         *SERIES,
         "date_from_unix_date(day) AS obs_date",
@@ -92,6 +102,84 @@ def build_panel(
     )
 
 
+def _sure_days(reports: DataFrame, fixes: DataFrame, floor_mw: float) -> DataFrame:
+    """Per series its ``blocks``, with masks of the days that are ``known`` or ``plausible`` whichever report wins."""
+
+    def surely(condition: str) -> str:
+        return f"bit_or(if({condition}, {DAY_BIT}, 0L)) & ~bit_or(if({condition}, 0L, {DAY_BIT}))"
+
+    # A fix counts as a report without a demand, so nothing is taken for sure about its day.
+    fixed_days = fixes.where("fix_kind = 'demand'").select(*SERIES_DAY)
+    return (
+        stack(reports.selectExpr(*SERIES_DAY, "demand_mw", "obs_date AS reported"), fixed_days)
+        .groupBy(*SERIES, F.expr(DAY_BLOCK).alias("block"))
+        .agg(
+            F.expr(f"{surely('demand_mw IS NOT NULL')} AS known"),
+            F.expr(f"{surely(f'demand_mw >= {floor_mw}')} AS plausible"),
+            F.expr("floor(min(demand_mw)) + 0D AS lowest_mw"),
+            F.expr("min(reported) AS first_date"),
+            F.expr("max(reported) AS last_date"),
+        )
+        .groupBy(*SERIES)
+        .agg(F.expr("collect_list(struct(block, known, plausible, lowest_mw, first_date, last_date)) AS blocks"))
+    )
+
+
+def _sure_totals(by_zone: DataFrame, floor_mw: float) -> DataFrame:
+    """Per grid of ``_sure_days``: its span, and the last block in which its total is surely plausible on some day."""
+    is_sure = f"bit_and(own.known) != 0 AND sum(own.lowest_mw) >= {floor_mw}"
+    return (
+        by_zone.selectExpr(*GRID, "posexplode_outer(blocks) AS (place, own)")
+        .groupBy(*GRID, "own.block")
+        .agg(
+            F.expr(f"if({is_sure}, count(*), 0) AS sure_zones"),
+            F.expr("count_if(place = 0) AS zones"),
+            F.expr("min(own.first_date) AS first_date"),
+            F.expr("max(own.last_date) AS last_date"),
+        )
+        .groupBy(*GRID)
+        .agg(
+            F.expr("if(max(sure_zones) = sum(zones), max(struct(sure_zones, block)).block, NULL) AS total_block"),
+            F.expr("min(first_date) AS first_date"),
+            F.expr("max(last_date) AS last_date"),
+        )
+    )
+
+
+def look_back_spans(
+    reports: DataFrame, zones: DataFrame, fixes: DataFrame, salts: GridSalts, zone_floor: float, total_floor: float
+) -> DataFrame:
+    """Each zone's span, with a ``from_date`` that suffices to repair the days which its forecast and its total's need.
+
+    The bound follows from masks over the raw reports. An origin is never before the last surely plausible day, and
+    interpolation never reaches back past a surely known one. Where there are no such days, ``from_date`` is null
+    and all history is repaired.
+    """
+    by_zone = of_known_zones(_sure_days(reports, fixes, zone_floor), zones)
+    zone_block = "array_max(filter(blocks, own -> own.plausible != 0).block) AS zone_block"
+    bounded = salts.join(by_zone, _sure_totals(by_zone, total_floor), GRID).selectExpr("*", zone_block)
+    margin = math.ceil(LOOKBACK_DAYS / BLOCK_DAYS)
+    is_start = f"own.known != 0 AND own.block < zone_block - {margin} AND own.block < total_block - {margin}"
+    from_date = f"date_from_unix_date({BLOCK_DAYS} * array_max(filter(blocks, own -> {is_start}).block)) AS from_date"
+    return bounded.selectExpr(*SERIES, "first_date", "last_date", from_date)
+
+
+def repair_since(demand: DataFrame, spans: DataFrame, fixes: DataFrame, since: date) -> DataFrame:
+    """The panel rows that can change when rows from ``since`` on are added to ``demand`` or revised in it.
+
+    ``demand`` has one row per zone and day, each with a demand. Of the earlier rows only each series' last is needed,
+    and an aggregate finds it without shuffling the others.
+    """
+    # A load shed fix on the day before depends on the first new day.
+    is_recent = F.col("obs_date") >= F.date_sub(F.lit(since), 1)
+    rows = demand.select(*SERIES_DAY, *MEASURES)
+    readings = stack(latest(rows.where(~is_recent), SERIES, "obs_date"), rows.where(is_recent)).join(spans, SERIES)
+    series = Window.partitionBy(*SERIES)
+    after_settled = F.date_add(F.max(F.when(~is_recent, F.col("obs_date"))).over(series), 1)
+    from_date = F.when(F.bool_or(is_recent).over(series), after_settled).otherwise(F.lit(since))
+    return build_panel(readings.withColumn("from_date", from_date), None, fixes)
+
+
 def _near_fixes(readings: DataFrame, fixes: DataFrame) -> DataFrame:
     """The readings that a fix needs: those of its day and of the two adjacent ones."""
     days = fixes.selectExpr(*SERIES, "explode(array(date_sub(obs_date, 1), obs_date, date_add(obs_date, 1))) obs_date")
@@ -150,14 +238,8 @@ def rebuild_unsettled(readings: DataFrame, plan: DataFrame, fixes: DataFrame) ->
     """The panel rows after each planned series' settled days, from the readings since the last of these."""
     starts = plan.selectExpr("grid_id AS planned_grid", "zone_name AS planned_zone", "settled_through")
     is_needed = "grid_id = planned_grid AND zone_name = planned_zone AND (obs_date >= settled_through) IS NOT FALSE"
-    spans = plan.selectExpr(*SERIES, "coalesce(settled_through, first_date) AS first_date", "last_date")
-    rebuilt = build_panel(readings.join(starts, F.expr(is_needed), "left_semi"), spans, fixes)
-    return (
-        rebuilt.join(plan, SERIES)
-        .where("obs_date IS DISTINCT FROM settled_through")
-        .withColumn("trend_days", F.datediff("obs_date", "first_date"))
-        .select(*rebuilt.columns)
-    )
+    spans = plan.selectExpr(*SERIES, "first_date", "last_date", "date_add(settled_through, 1) AS from_date")
+    return build_panel(readings.join(starts, F.expr(is_needed), "left_semi"), spans, fixes)
 
 
 def panel_changes(old: DataFrame, new: DataFrame) -> DataFrame:

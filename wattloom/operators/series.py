@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.columns import GRID, GRID_DAY, MEASURES, SERIES, TOTAL
+from wattloom.columns import GRID, GRID_DAY, MEASURES, SERIES, SERIES_DAY, TOTAL, WEATHER
 from wattloom.tuning import broadcast_if_small
 
 
@@ -19,17 +19,32 @@ def zone_days(panel: DataFrame) -> DataFrame:
     return panel.selectExpr("*", "is_imputed = 0 AS is_real")
 
 
-def total_days(panel: DataFrame) -> DataFrame:
-    """Each grid's sum over its zones as days. A day is real only if all its zones are."""
-    totals = panel.groupBy(*GRID_DAY).agg(
+def _sums() -> list[Column]:
+    return [
         *(F.expr(f"sum({name}) AS {name}") for name in MEASURES),
         F.expr("count(*) AS zone_count"),
         F.expr("sum(is_imputed) AS imputed_rows"),
         F.expr("max(trend_days) AS trend_days"),
-    )
+    ]
+
+
+def total_days(panel: DataFrame) -> DataFrame:
+    """Each grid's sum over its zones as days. A day is real only if all its zones are."""
+    totals = panel.groupBy(*GRID_DAY).agg(*_sums())
     return totals.selectExpr("*", f"'{TOTAL}' AS zone_name", "imputed_rows = 0 AS is_real")
 
 
+def totals_beside_zones(panel: DataFrame, keeps_zone_day: Column) -> DataFrame:
+    """``total_days`` and, in the same shape, the zone days that meet ``keeps_zone_day``, from one pass over the panel.
+
+    If the panel has weather, a total has it on the days on which any of its zones is real.
+    """
+    names = F.when(keeps_zone_day, F.array("zone_name", F.lit(TOTAL))).otherwise(F.array(F.lit(TOTAL)))
+    weather = (F.expr(f"max({name}) AS {name}") for name in WEATHER if name in panel.columns)
+    days = panel.withColumn("zone_name", F.explode(names)).groupBy(*SERIES_DAY).agg(*_sums(), *weather)
+    return days.selectExpr("*", "imputed_rows = 0 AS is_real")
+
+
 def configured_series(zones: DataFrame, grids: DataFrame) -> DataFrame:
     """One row per zone and per grid total, with its strategy and its grid's columns. Totals always use ridge."""
     totals = grids.selectExpr("grid_id", f"'{TOTAL}' AS zone_name", "'ridge' AS strategy")

@@ -9,6 +9,7 @@ from wattloom.columns import ANCHOR_FEATURES, ANCHOR_LABEL, SERIES
 from wattloom.functions import display
 from wattloom.functions.accuracy import absolute_error, percent_of
 from wattloom.operators.coverage import date_extent
+from wattloom.operators.keyed import stack
 from wattloom.operators.registry import role_models
 from wattloom.operators.ridge import score
 
@@ -60,6 +61,25 @@ def live_forecasts(latest_rows: DataFrame, deployed: DataFrame) -> DataFrame:
     )
 
 
+def live_and_extended(live: DataFrame, extended: DataFrame) -> DataFrame:
+    """``live_forecasts`` and issued multi-day forecasts as one table of answers, told apart by ``prediction_type``."""
+    next_day = live.selectExpr(
+        *SERIES,
+        "'live_inference' AS prediction_type",
+        "1 AS horizon_day",
+        "obs_date AS origin_date",
+        *("forecast_date", "current_demand_mw", "predicted_demand_mw", "change_mw", "change_percent", "model_name"),
+    )
+    later_days = extended.select(
+        *(*SERIES, "horizon_day", "origin_date", "forecast_date", "predicted_demand_mw", "model_name"),
+        F.expr("'extended_forecast' AS prediction_type"),
+        F.expr("origin_demand_mw AS current_demand_mw"),
+        display.display_label(F.col("forecast_mode")).alias("display_label"),
+        display.confidence_note(F.col("forecast_mode")).alias("confidence_note"),
+    )
+    return stack(next_day, later_days)
+
+
 def past_forecasts(labelled: DataFrame, deployed: DataFrame, development_end: date) -> DataFrame:
     """What the deployed strategy predicts for labelled rows, beside what happened."""
     return predict_deployed(labelled, deployed).select(
@@ -94,12 +114,16 @@ def answer_requests(
     """Look each distinct request up in ``possible_answers``; ``outcome`` is ``ok`` or says why there is no answer.
 
     Most requests ask the same few questions. So the requests of a question are spread over ``salts`` tickets,
-    each distinct ticket is answered once, and the answers are joined back by ticket.
+    each distinct ticket is answered once, and the answers are joined back by ticket. The salt also stays in the
+    join by series, so the tickets of a much-asked series do not meet there.
     """
     ticket = F.struct(*_QUESTION, F.pmod(F.hash("request_id"), salts).alias("salt"))
     asked = requests.select("request_id", *_QUESTION).distinct().select("request_id", ticket.alias("ticket"))
-    known = series.selectExpr(*SERIES, "true AS is_known").join(
-        date_extent(answers, SERIES, "forecast_date"), SERIES, "left"
+    known = (
+        asked.select(*(f"ticket.{name}" for name in (*SERIES, "salt")))
+        .distinct()
+        .join(series.selectExpr(*SERIES, "true AS is_known"), SERIES)
+        .join(date_extent(answers, SERIES, "forecast_date"), SERIES, "left")
     )
     outcome = (
         F.when(F.isnull("is_known"), "unknown_zone")
@@ -112,7 +136,7 @@ def answer_requests(
         .distinct()
         .select("ticket", "ticket.*")
         .join(answers, _QUESTION, "left")
-        .join(known, SERIES, "left")
+        .join(known, [*SERIES, "salt"], "left")
         .withColumn("outcome", outcome)
         .withColumns(
             {name: F.expr(f"if(outcome = 'ok', {name}, NULL)") for name in ("demand_mw", ANCHOR_LABEL)}

@@ -1,23 +1,28 @@
 """The tables that several jobs derive from an input folder, wired together as lazy plans."""
 
-from collections.abc import Iterator
+import copy
+import math
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import cached_property
+from functools import cached_property, partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.columns import GRID, GRID_DAY, TOTAL, WEATHER
+from wattloom.columns import GRID, GRID_DAY, SERIES, TOTAL, WEATHER
 from wattloom.functions.dates import local_day
 from wattloom.operators import features, readings, registry, repair
+from wattloom.operators.salting import GridSalts
 from wattloom.operators.series import Calendars, configured_series, total_days, zone_days
-from wattloom.session import apply_defaults, cached
+from wattloom.session import cached
 from wattloom.settings import DEFAULTS, Settings
 from wattloom.sources.files import digest
 from wattloom.sources.gap_ledger import ledger_entries
+from wattloom.sources.parts import Layout, PartedTable
 from wattloom.sources.store import Store
 from wattloom.sources.tables import InputFolder
-from wattloom.tuning import task_count
+from wattloom.tuning import estimated_bytes, task_count
 
 PANEL_INPUTS = ("demand_readings", "grid_zones", "known_fixes")
 BRIDGE_INPUTS = (*PANEL_INPUTS, "grids", "holiday_dates")
@@ -25,6 +30,10 @@ ANCHOR_INPUTS = (*BRIDGE_INPUTS, "weather_days")
 
 REGISTRY_TABLE = "model_versions"
 ALIAS_TABLE = "model_aliases"
+STRATEGY_TABLE = "deployed_strategies"
+
+_BUCKET_BYTES = 2**32
+_MAX_BUCKETS = 1024
 
 
 class Datasets:
@@ -33,11 +42,11 @@ class Datasets:
     def __init__(
         self, spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
     ) -> None:
-        apply_defaults(spark)
         self.spark = spark
         self.settings = settings
         self.inputs = InputFolder(spark, input_dir)
         self._output_dir = output_dir
+        self._store: Store | None = None
         self._stored_panel: DataFrame | None = None
         self._stored_weather: DataFrame | None = None
 
@@ -48,24 +57,54 @@ class Datasets:
     @contextmanager
     def cached_panel(self, with_weather: bool = False) -> Iterator[None]:
         """Repair the panel once for a block that reads it several times."""
-        self.inputs.open(*(ANCHOR_INPUTS if with_weather else BRIDGE_INPUTS))
+        self.inputs.open(*(ANCHOR_INPUTS if with_weather else PANEL_INPUTS))
         with cached(self.panel(with_weather)) as panel:
             self.continue_from(panel)
             yield
 
-    @cached_property
+    @property
     def store(self) -> Store:
         """Where the job publishes its outputs."""
-        return Store(self.spark, self._output_dir)
+        self._store = self._store or Store(self.spark, self._output_dir)
+        return self._store
+
+    def in_step_order(self, *steps: Callable[["Datasets"], Any]) -> list[Any]:
+        """Run steps as ``Store.in_step_order`` does, each with its own copy of this view."""
+
+        def run(step: Callable[[Datasets], Any], store: Store) -> Any:
+            view = copy.copy(self)
+            view._store = store
+            return step(view)
+
+        return self.store.in_step_order(*(partial(run, step) for step in steps))
+
+    def notes(self, name: str) -> dict[str, Any] | None:
+        """The notes of a published table, or None. Without an output folder, no store is opened just to look."""
+        manifest = self.store.manifest(name) if self._output_dir or self._store else None
+        return manifest and manifest["notes"]
+
+    def published(self, name: str) -> DataFrame | None:
+        """The published table of that name, if there is one."""
+        return None if self.notes(name) is None else self.store.read(name)
 
-    def _published(self, name: str) -> DataFrame | None:
-        return self.store.read(name) if self.store.manifest(name) else None
+    def parted(self, name: str, key: Sequence[str], sized_by: str = "demand_readings") -> PartedTable:
+        """A table kept in parts. A new one is laid out like the collected tables, or else for ``sized_by``."""
+        if notes := self.notes(name) or self.notes("demand") or self.notes("weather"):
+            return PartedTable(self.store, name, key, Layout(*notes["layout"]))
+        by_size = min(max(1, math.ceil(estimated_bytes(self.inputs[sized_by]) / _BUCKET_BYTES)), _MAX_BUCKETS)
+        layout = Layout(self.settings.grid_buckets or by_size, self.settings.run_time.year)
+        return PartedTable(self.store, name, key, layout)
 
     @property
     def zones(self) -> DataFrame:
         """The configured zones with their strategy."""
         return self.inputs["grid_zones"]
 
+    @cached_property
+    def salts(self) -> GridSalts:
+        """How joins by grid spread the zones of large grids."""
+        return GridSalts.measure(self.zones)
+
     @cached_property
     def grids(self) -> DataFrame:
         """The configured grids, each with its local ``today``."""
@@ -73,8 +112,12 @@ class Datasets:
 
     @cached_property
     def series(self) -> DataFrame:
-        """Every configured zone and total."""
-        return configured_series(self.zones, self.grids)
+        """Every configured zone and total, with the strategy of the last release where that chose one."""
+        zones = self.zones
+        if deployed := self.published(STRATEGY_TABLE):
+            zones = zones.join(deployed.withColumnRenamed("strategy", "released"), SERIES, "left")
+            zones = zones.withColumn("strategy", F.coalesce("released", "strategy"))
+        return configured_series(zones, self.grids)
 
     @cached_property
     def calendars(self) -> Calendars:
@@ -99,10 +142,15 @@ class Datasets:
         return dated.groupBy(*GRID).agg(F.max("obs_date").alias("target_end"))
 
     @property
-    def ledger(self) -> DataFrame:
-        """The days that earlier runs noted as missing."""
+    def landed_ledger(self) -> DataFrame:
+        """The days that the input's ledger notes as missing."""
         return ledger_entries(self.inputs["gap_ledger"])
 
+    @property
+    def ledger(self) -> DataFrame:
+        """The days that earlier runs noted as missing: as last published, or else as in the input."""
+        return self.published("gap_ledger") or self.landed_ledger
+
     @cached_property
     def _raw_weather(self) -> DataFrame:
         return readings.last_weather(self.inputs["weather_days"])
@@ -114,7 +162,7 @@ class Datasets:
 
     @cached_property
     def _spans(self) -> DataFrame:
-        return readings.zone_spans(self.reports, self.zones)
+        return readings.zone_spans(self.reports, self.zones, self.salts)
 
     @cached_property
     def panel_fingerprint(self) -> str:
@@ -136,7 +184,7 @@ class Datasets:
     def repaired_panel(self, weather: DataFrame | None = None) -> DataFrame:
         """The daily panel of all zones, built from the raw readings."""
         self.inputs.open(*PANEL_INPUTS)
-        return repair.build_panel(self.readings, self._spans, self.inputs["known_fixes"], weather)
+        return repair.build_panel(self.readings, self._spans, self.inputs["known_fixes"], weather, self.salts)
 
     def panel(self, with_weather: bool = False) -> DataFrame:
         """The panel, from a current copy if there is one, and if wanted with the weather of its real days."""
@@ -144,7 +192,19 @@ class Datasets:
         stored = self._stored_panel or self._prepared("panel")
         if stored is None:
             return self.repaired_panel(weather)
-        return stored if weather is None or WEATHER[0] in stored.columns else stored.join(weather, GRID_DAY, "left")
+        if weather is None or WEATHER[0] in stored.columns:
+            return stored
+        return self.salts.join(stored, weather, GRID_DAY, "left")
+
+    def panel_near_origins(self) -> DataFrame:
+        """A panel that is right from the look-back of each zone's and total's origin on. Earlier days may be absent."""
+        if stored := self._stored_panel or self._prepared("panel"):
+            return stored
+        self.inputs.open(*PANEL_INPUTS)
+        fixes, floors = self.inputs["known_fixes"], (self.settings.zone_floor_mw, self.settings.total_floor_mw)
+        spans = repair.look_back_spans(self.reports, self.zones, fixes, self.salts, *floors)
+        recent = self.readings.join(spans, SERIES, "left").where("(obs_date >= from_date) IS NOT FALSE")
+        return repair.build_panel(recent, None, fixes)
 
     def zone_days(self, with_weather: bool = False) -> DataFrame:
         """Every day of every zone."""
@@ -189,9 +249,9 @@ class Datasets:
     @property
     def registry(self) -> DataFrame:
         """All model versions: the store's copy once a training job has written one, else the input table."""
-        return self._published(REGISTRY_TABLE) or self.inputs["model_versions"]
+        return self.published(REGISTRY_TABLE) or self.inputs["model_versions"]
 
     @cached_property
     def aliases(self) -> DataFrame:
         """The deployed models: those last promoted in the store, else the newest versions in the input table."""
-        return self._published(ALIAS_TABLE) or registry.champions(self.inputs["model_versions"])
+        return self.published(ALIAS_TABLE) or registry.champions(self.inputs["model_versions"])

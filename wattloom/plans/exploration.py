@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from wattloom.columns import ANCHOR_LABEL, GRID, MEASURES
 from wattloom.functions.dates import split_name
 from wattloom.operators import profiles
-from wattloom.operators.readings import grid_spans
 from wattloom.plans.datasets import Datasets
 from wattloom.plans.preparation import total_target
 from wattloom.settings import DEFAULTS, Settings
@@ -53,7 +52,9 @@ def peak_days(
 def peak_day_drill_down(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Show the zone rows behind each grid's peak days and its final week, where source errors tend to hide."""
+    """Publish ``peak_day_zones``: the rows behind each grid's peaks and final week, where source errors hide."""
     data = Datasets(spark, input_dir, output_dir, settings)
-    peaks = profiles.peaks(total_target(data), settings.ranked_days)
-    return profiles.drill_down(data.panel(), peaks, grid_spans(data.reports, data.zones), settings.final_days)
+    with data.cached_panel():
+        peaks = profiles.peaks(total_target(data), settings.ranked_days)
+        rows = profiles.drill_down(data.panel(), peaks, settings.final_days, data.salts)
+        return data.store.write("peak_day_zones", rows)

@@ -2,14 +2,15 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.columns import ANCHOR_FEATURES, GRID, SERIES, TOTAL
+from wattloom.columns import ANCHOR_FEATURES, GRID, SERIES, TOTAL, WEATHER
 from wattloom.operators import checks, forecast
-from wattloom.operators.features import latest_anchor_rows
+from wattloom.operators.features import latest_anchor_rows, next_day_inputs
 from wattloom.operators.keyed import stack
 from wattloom.operators.ridge import score
+from wattloom.operators.series import totals_beside_zones, zone_days
 from wattloom.operators.serving import deployments, rounded
 from wattloom.plans.datasets import ANCHOR_INPUTS, Datasets
 from wattloom.session import cached, concurrently
@@ -27,14 +28,18 @@ __all__ = [
 LEVELS = {"zone": f"zone_name != '{TOTAL}'", "total": f"zone_name = '{TOTAL}'"}
 
 
-def _days_and_floor(data: Datasets, level: str) -> tuple[DataFrame, float]:
-    if level == "total":
-        return data.total_days(), data.settings.total_floor_mw
-    return data.zone_days(), data.settings.zone_floor_mw
+def can_be_origin(settings: Settings) -> Column:
+    """Whether a day is real and no placeholder."""
+    return forecast.is_plausible(settings.zone_floor_mw, settings.total_floor_mw)
 
 
-def _states(data: Datasets, *levels: str) -> DataFrame:
-    return stack(*(forecast.origin_states(*_days_and_floor(data, level)) for level in levels))
+def _look_back(data: Datasets, *levels: str) -> DataFrame:
+    """Each series' origin and the days before it that a forecast needs, from one repair for all ``levels``."""
+    mark = partial(forecast.mark_look_back, can_be_origin=can_be_origin(data.settings))
+    days = mark(zone_days(data.panel_near_origins().drop(*WEATHER)))
+    if "total" in levels:
+        days = mark(totals_beside_zones(days, F.col("is_needed") & F.lit("zone" in levels)))
+    return days.where("is_needed")
 
 
 def forecast_origins(
@@ -42,7 +47,8 @@ def forecast_origins(
 ) -> DataFrame:
     """Find the last real, plausible day of every zone and total, from which its forecast starts."""
     data = Datasets(spark, input_dir, output_dir, settings)
-    found = stack(*(forecast.latest_origins(*_days_and_floor(data, level)) for level in LEVELS))
+    levels = (data.zone_days(), data.total_days())
+    found = stack(*(forecast.latest_origins(days, can_be_origin(settings)) for days in levels))
     origins = data.store.write("forecast_origins", found.where("origin_date IS NOT NULL"))
     configured = data.zones.selectExpr(*GRID, f"explode(array(zone_name, '{TOTAL}')) AS zone_name").distinct()
     data.store.report("series_without_origin", configured.join(origins, SERIES, "left_anti"))
@@ -69,14 +75,19 @@ def predict_next_day(
         )[0]
 
 
-def forecast_plans(
-    data: Datasets, *levels: str, series: DataFrame | None = None, aliases: DataFrame | None = None
-) -> DataFrame:
-    """Plan the forecasts of the given ``LEVELS``, by default with the configured strategies and deployed models."""
+def plan_from_states(data: Datasets, states: DataFrame, *levels: str, aliases: DataFrame | None = None) -> DataFrame:
+    """Plan the forecasts of the given ``LEVELS`` with the deployed strategies, and by default the deployed models."""
+    series = data.calendars.list_holidays(data.series).where(" OR ".join(LEVELS[level] for level in levels))
+    return forecast.plan_forecasts(series, states, aliases or data.aliases, data.settings.horizon_days)
+
+
+def forecast_plans(data: Datasets, *levels: str, aliases: DataFrame | None = None) -> DataFrame:
+    """``plan_from_states`` at the origins of the input tables."""
     data.inputs.open(*ANCHOR_INPUTS, "model_versions")
-    chosen = data.calendars.list_holidays(series or data.series).where(" OR ".join(LEVELS[level] for level in levels))
-    states = _states(data, *levels)
-    return forecast.plan_forecasts(chosen, states, data.weather, aliases or data.aliases, data.settings.horizon_days)
+    states = forecast.origin_states(next_day_inputs(_look_back(data, *levels), data.calendars))
+    weather = data.weather.withColumnRenamed("obs_date", "origin_date")
+    states = data.salts.join(states, weather, [*GRID, "origin_date"], "left")
+    return plan_from_states(data, states, *levels, aliases=aliases)
 
 
 def forecast_readiness(
@@ -93,21 +104,22 @@ def forecast_readiness(
     )
 
 
-def publish_forecasts(data: Datasets, plans: DataFrame, level: str) -> DataFrame:
-    """Issue, check and publish ``<level>_forecast``, with a rounded CSV copy and the series that were left out."""
+def publish_forecasts(data: Datasets, plans: DataFrame, level: str, prefix: str = "") -> DataFrame:
+    """Issue, check and publish ``<prefix><level>_forecast``, with a rounded CSV copy and the series left out."""
     store = data.store
 
     def publish() -> DataFrame:
         issued = forecast.issue_forecasts(plans, data.settings.weekend)
-        written = store.write(f"{level}_forecast", issued, checks.forecast_table)
-        store.write_csv(f"{level}_forecast_csv", rounded(written), [*SERIES, "horizon_day"])
+        written = store.write(f"{prefix}{level}_forecast", issued, checks.forecast_table)
+        store.write_csv(f"{prefix}{level}_forecast_csv", rounded(written), [*SERIES, "horizon_day"])
         return written
 
+    findings = {f"{prefix}{level}s_without_forecast": forecast.unforecast_series}
+    if level == "total":
+        findings[f"{prefix}totals_ending_before_tomorrow"] = forecast.outdated_totals
     with cached(plans):
-        steps = [publish, partial(store.report, f"{level}s_without_forecast", forecast.unforecast_series(plans))]
-        if level == "total":
-            steps.append(partial(store.report, "totals_ending_before_tomorrow", forecast.outdated_totals(plans)))
-        return concurrently(data.spark, *steps)[0]
+        reports = (partial(store.report, name, find(plans)) for name, find in findings.items())
+        return concurrently(data.spark, publish, *reports)[0]
 
 
 def forecast_zones_extended(
@@ -131,7 +143,7 @@ def recursive_bridge_forecast(
 ) -> DataFrame:
     """Publish ``bridge_forecast``: every series from its own past alone, needing neither weather nor an anchor."""
     data = Datasets(spark, input_dir, output_dir, settings)
-    series, states = data.calendars.list_holidays(data.series), _states(data, *LEVELS)
+    series, states = data.calendars.list_holidays(data.series), forecast.origin_states(_look_back(data, *LEVELS))
     with cached(forecast.plan_bridge_forecasts(series, states, data.aliases, settings.horizon_days)) as plans:
         rolled = forecast.roll_forward(plans.where("obstacle IS NULL"), settings.weekend)
         days = rolled.select(*SERIES, "horizon_day", "origin_date", "forecast_date", "predicted_demand_mw")

@@ -1,6 +1,7 @@
 """Jobs that repair the readings into a daily panel and derive the training and inference tables from it."""
 
 import logging
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -26,7 +27,8 @@ from wattloom.operators.series import total_days
 from wattloom.plans.datasets import Datasets
 from wattloom.session import cached, concurrently
 from wattloom.settings import DEFAULTS, Settings
-from wattloom.sources.store import Check
+from wattloom.sources.files import digest
+from wattloom.sources.store import Check, Store
 
 __all__ = [
     "preprocess_demand",
@@ -66,28 +68,34 @@ def preprocess_demand(spark: SparkSession, input_dir: str, output_dir: str | Non
 def incremental_panel_repair(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Update the published ``panel`` from the readings that landed since ``panel_built_at``, and list the changes.
+    """Bring ``updated_panel`` up to date with the readings that landed since it was built, and list the changes.
 
-    If no panel has been published, it is first built from the earlier readings. Only the days that late
-    readings can affect are repaired again. As long as zones and fixes are unchanged, the result equals a full
+    If there is no such panel for these zones and fixes, it is first built from the readings before
+    ``panel_built_at``. Only the days that late readings can affect are repaired again, and the result equals a full
     rebuild. The changed rows are published as ``panel_changes``; a second run finds none.
     """
     data = Datasets(spark, input_dir, output_dir, settings)
-    store, zones, fixes = data.store, data.zones, data.inputs["known_fixes"]
-    raw, is_late = data.inputs["demand_readings"], F.col("landed_at") >= settings.panel_built_at
-    if not store.manifest("panel"):
-        early = normalize_reports(raw.where(~is_late))
-        built = repair.build_panel(last_reports(early, zones), zone_spans(early, zones), fixes)
-        store.write("panel", built, checks.panel_table)
-    old = store.read("panel")
-
-    late = normalize_reports(raw.where(is_late))
-    plan = store.write("panel_update_plan", repair.plan_update(old, zone_spans(data.reports, zones), late))
+    store, zones, fixes, raw = data.store, data.zones, data.inputs["known_fixes"], data.inputs["demand_readings"]
+    source = digest(data.inputs.fingerprint("grid_zones", "known_fixes"), settings.panel_built_at)
+
+    def as_first_built() -> DataFrame:
+        early = normalize_reports(raw.where(F.col("landed_at") < settings.panel_built_at))
+        return repair.build_panel(last_reports(early, zones), zone_spans(early, zones, data.salts), fixes)
+
+    old = store.write_if_stale("updated_panel", source, as_first_built, checks.panel_table)
+    watermark = datetime.fromisoformat(data.notes("updated_panel").get("watermark", str(settings.panel_built_at)))
+    late = normalize_reports(raw.where(F.col("landed_at") >= watermark))
+    plan = store.write("panel_update_plan", repair.plan_update(old, zone_spans(data.reports, zones, data.salts), late))
     rebuilt = store.write("panel_update", repair.rebuild_unsettled(data.readings, plan, fixes))
     kept, replaced = repair.split_settled(old, plan)
-    changes = store.write("panel_changes", repair.panel_changes(replaced, rebuilt))
-    store.write("panel", kept.unionByName(rebuilt), checks.panel_table)
-    return changes
+
+    def update(step: Store) -> DataFrame:
+        changes = step.write("panel_changes", repair.panel_changes(replaced, rebuilt))
+        notes = {"inputs": source, "watermark": max(watermark, settings.run_time)}
+        step.write("updated_panel", kept.unionByName(rebuilt), checks.panel_table, notes)
+        return changes
+
+    return store.in_step_order(update)[0]
 
 
 def export_panel_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -163,22 +171,10 @@ def build_zone_features(
     return _publish_features(data, "zone_features", data.labelled_zones(), checks.zone_feature_table)
 
 
-def publish_inference_tables(data: Datasets) -> DataFrame:
-    """Check and publish the inference rows of totals and of zones, and report how far each series reaches."""
-
-    def publish(name: str, described: DataFrame) -> DataFrame:
-        return data.store.write(name, features.inference_rows(described), checks.inference_table)
-
-    written = stack(
-        *concurrently(
-            data.spark,
-            lambda: publish("zone_inference", data.described_zones()),
-            lambda: publish("total_inference", data.described_totals()),
-        )
-    )
-    reach = written.groupBy(*SERIES).agg(*(F.max(name).alias(name) for name in ("obs_date", "forecast_date")))
+def report_inference_reach(data: Datasets, inference: DataFrame) -> None:
+    """Report how far the inference rows of each series reach."""
+    reach = inference.groupBy(*SERIES).agg(*(F.max(name).alias(name) for name in ("obs_date", "forecast_date")))
     data.store.report("latest_inference_rows", reach, logging.INFO)
-    return written
 
 
 def build_inference_features(
@@ -187,7 +183,14 @@ def build_inference_features(
     """Publish ``zone_inference`` and ``total_inference``: unlabelled feature rows, so the last day can be scored."""
     data = Datasets(spark, input_dir, output_dir, settings)
     with data.cached_panel(with_weather=True):
-        return publish_inference_tables(data)
+        tables = {"zone_inference": data.described_zones(), "total_inference": data.described_totals()}
+        writes = (
+            partial(data.store.write, name, features.inference_rows(described), checks.inference_table)
+            for name, described in tables.items()
+        )
+        written = stack(*concurrently(spark, *writes))
+    report_inference_reach(data, written)
+    return written
 
 
 def bridge_training_set(

@@ -9,7 +9,7 @@ from wattloom.plans.datasets import Datasets
 from wattloom.session import cached
 from wattloom.settings import DEFAULTS, Settings
 from wattloom.sources.demand_files import audit_files
-from wattloom.sources.weather_payloads import audit_payloads
+from wattloom.sources.weather_payloads import audit_payloads, decode_payloads
 
 __all__ = [
     "check_raw_demand",
@@ -58,7 +58,7 @@ def check_missing_dates(
 def demand_gap_runs(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find every outage of every zone: the runs of days without a reading while its grid was reporting."""
     data = Datasets(spark, input_dir)
-    return audits.zone_outages(data.reports, data.zones)
+    return audits.zone_outages(data.reports, data.zones, data.salts)
 
 
 def approx_landing_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def audit_demand_files(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def audit_weather_payloads(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show for each fetched weather answer which days it holds, or why it is unusable."""
-    return audit_payloads(Datasets(spark, input_dir).inputs["weather_payloads"])
+    return audit_payloads(decode_payloads(Datasets(spark, input_dir).inputs["weather_payloads"]))
 
 
 def audit_known_fixes(spark: SparkSession, input_dir: str) -> DataFrame:

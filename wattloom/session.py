@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
@@ -22,29 +22,31 @@ RUNTIME_DEFAULTS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Most aggregates have a key per day, far too many for the small extra hash map that Spark tries first.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
-    # Rows sent to Python are narrow and their batches are limited by count. Weighing each row would be wasted work.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+    # The steps of a job share much of their plans, and so can share their generated code.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Apply ``RUNTIME_DEFAULTS``, leaving alone whatever the user or the cluster has set."""
-    for key, value in RUNTIME_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-
-
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. Without ``master``, ``spark-submit`` decides where it runs."""
+    """Start a session with ``RUNTIME_DEFAULTS`` for whatever neither ``config`` nor the cluster sets.
+
+    Without ``master``, ``spark-submit`` decides where it runs. Jobs never change the options of a session.
+    """
     builder = SparkSession.builder.appName("wattloom").config(
         map={
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
             **(config or {}),
         }
     )
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in RUNTIME_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,11 +61,15 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent actions side by side and return their results. If any fails, raise once all have ended."""
+def run_side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Future]:
+    """Run independent actions at the same time, and return their outcomes once all have ended."""
     with ThreadPoolExecutor(len(actions) or 1) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [action.result() for action in running]
+        return [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """The results of ``run_side_by_side``. If any action fails, this raises once all have ended."""
+    return [action.result() for action in run_side_by_side(spark, *actions)]
 
 
 @contextmanager

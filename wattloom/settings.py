@@ -46,6 +46,10 @@ class Settings:
     archive_delay_days: int = 5
     panel_built_at: datetime = datetime(2026, 9, 1, tzinfo=timezone.utc)
 
+    # Daily tables are kept in parts, by period and in this many buckets of grids; 0 takes the number from the size of
+    # the input. It is fixed when an output folder's first such table is written.
+    grid_buckets: int = 0
+
     # Demand below these floors is a placeholder that the source shows until real figures are in.
     zone_floor_mw: float = 50.0
     total_floor_mw: float = 450.0

@@ -1,11 +1,17 @@
 """Small metadata operations on any file system that Spark can reach."""
 
 import hashlib
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches exactly this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Files:
     """Lists folders and keeps small text files through the session's Hadoop configuration."""
 
@@ -23,6 +29,24 @@ class Files:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
 
+    def pad_part_numbers(self, folder: str, depth: int = 0) -> None:
+        """Make the names of freshly written files, ``depth`` folders down, sort by their part number.
+
+        Spark pads part numbers to five digits, so only a folder that has a longer one needs renaming.
+        """
+        pattern = literal_pattern(folder) + "/*" * depth + "/part-" + "[0-9]" * 6 + "*"
+        longer = self._system.globStatus(self._path(pattern))
+        for parent in {entry.getPath().getParent().toString() for entry in longer}:
+            names = [name.split("-", 2) for name in self.names_in(parent) if name.startswith("part-")]
+            width = max(len(number) for _, number, _ in names)
+            for _, number, rest in names:
+                if len(number) < width:
+                    self._rename(f"{parent}/part-{number}-{rest}", f"{parent}/part-{number.zfill(width)}-{rest}")
+
+    def _rename(self, source: str, target: str) -> None:
+        if not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not create {target}")
+
     def read_text(self, path: str) -> str:
         """The whole of a small UTF-8 file."""
         stream = self._system.open(self._path(path))
@@ -33,14 +57,12 @@ class Files:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a file that appears whole or not at all."""
-        draft = self._path(f"{path}.draft")
-        stream = self._system.create(draft, False)
+        stream = self._system.create(self._path(f"{path}.draft"), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._system.rename(draft, self._path(path)):
-            raise OSError(f"could not create {path}")
+        self._rename(f"{path}.draft", path)
 
 
 def digest(*parts: object) -> str:

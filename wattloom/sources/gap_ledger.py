@@ -14,6 +14,6 @@ def ledger_entries(ledger: DataFrame) -> DataFrame:
         "grid_id",
         F.coalesce(parse_iso_day(text), parse_day_first(text)).alias("gap_date"),
         F.coalesce("gap_status", F.lit("missing")).alias("gap_status"),
-        "entry_id",
+        F.coalesce("entry_id", F.lit(0)).alias("entry_id"),
     )
     return latest(entries.where("gap_date IS NOT NULL"), ["grid_id", "gap_date"], "entry_id").drop("entry_id")

@@ -6,11 +6,13 @@ becomes the table only once its checks have passed and its manifest is written,
 version that has a manifest. Nothing is ever deleted.
 """
 
+import copy
 import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattloom.errors import ValidationError
-from wattloom.session import shared_folder
+from wattloom.session import run_side_by_side, shared_folder
 from wattloom.sources.files import Files
 from wattloom.sources.tables import CSV_OPTIONS
 
@@ -44,29 +46,49 @@ class Store:
         self.spark = spark
         self.root = str(root or f"{shared_folder(spark)}/wattloom/{uuid.uuid4().hex}").rstrip("/")
         self._files = Files(spark, self.root)
+        self._held_back: list[tuple[str, Mapping[str, Any]]] | None = None
 
-    def manifest(self, name: str) -> dict[str, Any] | None:
-        """Format, schema, data folders and notes of the published table; None if there is none."""
-        for version in reversed(self._versions(name)):
+    def in_step_order(self, *steps: Callable[["Store"], Any]) -> list[Any]:
+        """Let independent steps write side by side, but publish their tables in order and only up to a failure.
+
+        Each step gets a view of this store in which what it writes is checked but stays unpublished.
+        """
+        views, results = [copy.copy(self) for _ in steps], []
+        for view in views:
+            view._held_back = []
+        for step, view in zip(run_side_by_side(self.spark, *map(partial, steps, views)), views):
+            results.append(step.result())
+            for name, manifest in view._held_back:
+                self._publish(name, manifest)
+        return results
+
+    def manifest(self, name: str, version: str | None = None) -> dict[str, Any] | None:
+        """Format, schema, data folders and notes of the published table, or of that ``version``; else None."""
+        for version in [version] if version else reversed(self._versions(name)):
             path = f"{self.root}/{name}/{version}/{_MANIFEST}"
             if self._files.exists(path):
                 return json.loads(self._files.read_text(path))
         return None
 
     def built_from(self, name: str) -> str | None:
-        """The fingerprint of the inputs that ``write_if_stale`` noted for the published table, if any."""
+        """The fingerprint of the inputs that was noted for the published table, if any."""
         manifest = self.manifest(name)
         return manifest["notes"].get("inputs") if manifest else None
 
+    def last_table(self, folder: str) -> str | None:
+        """The greatest name among the published tables ``<folder>/<name>``, if there are any."""
+        names = sorted(self._files.names_in(f"{self.root}/{folder}"), reverse=True)
+        return next((name for name in names if self.manifest(f"{folder}/{name}")), None)
+
     def path(self, name: str) -> str:
         """The folder of the published version."""
         return f"{self.root}/{name}/{self._required_manifest(name)['version']}"
 
-    def read(self, name: str, years: Sequence[int] | None = None) -> DataFrame:
-        """Scan the published table with its declared schema; ``years`` picks from a table kept by year."""
+    def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
+        """Scan the published table with its declared schema; ``parts`` picks from a table kept in parts."""
         manifest = self._required_manifest(name)
-        if years is not None:
-            manifest["folders"] = {year: folder for year, folder in manifest["folders"].items() if int(year) in years}
+        if parts is not None:
+            manifest["folders"] = {part: folder for part, folder in manifest["folders"].items() if part in parts}
         return self._scan(name, manifest)
 
     def write(
@@ -89,15 +111,18 @@ class Store:
             return self.read(name)
         return self.write(name, build(), check, {"inputs": inputs})
 
-    def write_years(self, name: str, rows: DataFrame) -> None:
-        """Replace the years of ``obs_date`` that occur in ``rows``. Other years keep their files."""
-        earlier = self.manifest(name)
-        manifest = self._stage(name, rows.withColumn("obs_year", F.year("obs_date")), "parquet", ["obs_year"])
-        folders = earlier["folders"] if earlier else {}
+    def write_parts(
+        self, name: str, rows: DataFrame, replaced: Collection[str] | None, check: Check | None, notes: dict
+    ) -> DataFrame:
+        """Like ``write``, with a folder per value of ``part``. If ``replaced`` names parts, the others stay."""
+        earlier = {"folders": {}, "notes": {}} if replaced is None else self._required_manifest(name)
+        folders = {part: folder for part, folder in earlier["folders"].items() if part not in replaced}
+        manifest = self._stage(name, rows, "parquet", ["part"])
         for entry in self._files.names_in(f"{self.root}/{name}/{manifest['version']}"):
-            if entry.startswith("obs_year="):
-                folders[entry.removeprefix("obs_year=")] = f"{manifest['version']}/{entry}"
-        self._publish(name, {**manifest, "schema": rows.schema.jsonValue(), "folders": folders})
+            if entry.startswith("part="):
+                folders[entry.removeprefix("part=")] = f"{manifest['version']}/{entry}"
+        manifest.update(schema=rows.drop("part").schema.jsonValue(), folders=folders, notes=earlier["notes"] | notes)
+        return self._release(name, manifest, check)
 
     def write_csv(
         self,
@@ -106,9 +131,12 @@ class Store:
         order_by: Sequence[Column | str],
         folder_per: Sequence[str] = (),
         check: Check | None = None,
+        notes: dict | None = None,
     ) -> DataFrame:
         """Replace a CSV table. Each file has a header and a range of the rows; file names sort in row order."""
-        return self._release(name, self._stage(name, rows.orderBy(*folder_per, *order_by), "csv", folder_per), check)
+        manifest = self._stage(name, rows.orderBy(*folder_per, *order_by), "csv", folder_per)
+        self._files.pad_part_numbers(f"{self.root}/{name}/{manifest['version']}", len(folder_per))
+        return self._release(name, {**manifest, "notes": notes or {}}, check)
 
     def write_json(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table of JSON objects, one per line."""
@@ -144,6 +172,9 @@ class Store:
         return {"version": version, "format": file_format, "schema": schema, "folders": {"all": version}, "notes": {}}
 
     def _publish(self, name: str, manifest: Mapping[str, Any]) -> None:
+        if self._held_back is not None:
+            self._held_back.append((name, manifest))
+            return
         folder = f"{self.root}/{name}/{manifest['version']}"
         self._files.create_text(f"{folder}/{_MANIFEST}", json.dumps(manifest, default=str))
         logger.info("published %s", folder)

@@ -1,7 +1,6 @@
 """The input tables: their declared schemas, and typed batch and streaming scans."""
 
 import logging
-import re
 from collections.abc import Collection, Mapping
 from functools import partial
 
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattloom.columns import MEASURES, WEATHER
 from wattloom.errors import require_columns
 from wattloom.session import concurrently
-from wattloom.sources.files import Files, fingerprint
+from wattloom.sources.files import Files, fingerprint, literal_pattern
 
 logger = logging.getLogger(__name__)
 
@@ -33,6 +32,7 @@ SCHEMAS = {
         "requested_date": "string",
         "http_status": "int",
         "html": "string",
+        "fetched_at": "timestamp",
     },
     "weather_days": {
         "weather_id": "bigint",
@@ -40,7 +40,13 @@ SCHEMAS = {
         "obs_date": "date",
         **dict.fromkeys(WEATHER, "double"),
     },
-    "weather_payloads": {"payload_id": "bigint", "grid_id": "bigint", "feed": "string", "payload": "string"},
+    "weather_payloads": {
+        "payload_id": "bigint",
+        "grid_id": "bigint",
+        "feed": "string",
+        "payload": "string",
+        "fetched_at": "timestamp",
+    },
     "gap_ledger": {"entry_id": "bigint", "grid_id": "bigint", "gap_date": "string", "gap_status": "string"},
     "known_fixes": {
         "grid_id": "bigint",
@@ -66,8 +72,8 @@ SCHEMAS = {
     "forecast_requests": {"request_id": "bigint", "grid_id": "bigint", "zone_name": "string", "forecast_date": "date"},
 }
 
-# Columns that older tables lack. They are read as null.
-OPTIONAL_COLUMNS = {"gap_status", "recorded"}
+# Columns that older tables or a published ledger lack. They are read as null.
+OPTIONAL_COLUMNS = {"entry_id", "fetched_at", "gap_status", "recorded"}
 
 # Tables that a new installation does not have yet. They are read as empty.
 OPTIONAL_TABLES = {"gap_ledger", "known_fixes", "model_versions"}
@@ -139,5 +145,4 @@ class InputFolder:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses a path that names a single file, but accepts a pattern that matches one.
-        literal_root = re.sub(r"([\\*?\[\]{}])", r"\\\1", self._root)
-        return reader.parquet(f"{literal_root}/{{{name}.parquet}}")
+        return reader.parquet(f"{literal_pattern(self._root)}/{{{name}.parquet}}")
