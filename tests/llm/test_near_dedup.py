@@ -23,13 +23,13 @@ def slow_classes(rows):
     """For each row, the set of texts in its class."""
     vectors = {text or "": _shingles(text or "") for _, text, *_ in rows}
     frequencies = Counter(shingle for vector in vectors.values() for shingle in vector)
-
-    def weight(vector):
-        return sum(uses * (1 + math.log((1 + len(vectors)) / (1 + frequencies[of]))) for of, uses in vector.items())
+    idf = {shingle: 1 + math.log((1 + len(vectors)) / (1 + count)) for shingle, count in frequencies.items()}
+    weights = {text: sum(uses * idf[shingle] for shingle, uses in vector.items()) for text, vector in vectors.items()}
 
     classes = {text: frozenset([text]) for text in vectors}
-    for (one, first), (other, second) in combinations(vectors.items(), 2):
-        if first.keys() & second.keys() and weight(first & second) >= 0.8 * weight(first | second):
+    for (one, first), (other, second) in combinations(((text, set(vector)) for text, vector in vectors.items()), 2):
+        shared = sum(min(vectors[one][shingle], vectors[other][shingle]) * idf[shingle] for shingle in first & second)
+        if shared and shared >= 0.8 * (weights[one] + weights[other] - shared):
             classes |= dict.fromkeys(united := classes[one] | classes[other], united)
     return [classes[text or ""] for _, text, *_ in rows]
 
