@@ -94,7 +94,7 @@ def test_panel_check_counts_each_fault(spark):
 
 
 def test_an_empty_table_can_be_a_fault(spark):
-    found = checks.violations(spark.range(0), ["id"], may_be_empty=False).where("violations > 0")
+    found = checks.keyed_table(["id"], may_be_empty=False)(spark.range(0)).where("violations > 0")
     assert dict(found.collect()) == {"empty_table": 1}
 
 

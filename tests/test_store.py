@@ -1,7 +1,6 @@
 """Typed scans, and publishing that never leaves a reader without a whole table."""
 
 from datetime import date
-from functools import partial
 from pathlib import Path
 
 import pytest
@@ -9,11 +8,11 @@ from pyspark.errors import PySparkException
 
 from tests.support.compare import assert_same, csv_rows, tuples
 from wattloom.errors import ValidationError
-from wattloom.operators.checks import violations
+from wattloom.operators.checks import keyed_table
 from wattloom.session import concurrently, shared_folder
 from wattloom.sources.files import Files
 from wattloom.sources.gap_ledger import ledger_entries
-from wattloom.sources.parts import Layout, Part
+from wattloom.sources.parts import Layout, Part, PartedTable
 from wattloom.sources.store import Store
 from wattloom.sources.tables import InputFolder
 
@@ -30,11 +29,26 @@ def test_a_failed_write_or_check_leaves_the_earlier_table(spark, store):
     with pytest.raises(PySparkException):
         store.write("numbers", spark.range(100).selectExpr("if(id < 99, id, raise_error('stopped')) AS id"))
     with pytest.raises(ValidationError, match=r"repeated_key \(3\)"):
-        store.write("numbers", spark.range(4).selectExpr("0 AS id"), partial(violations, key=["id"]))
+        store.write("numbers", spark.range(4).selectExpr("0 AS id"), keyed_table(["id"]))
     assert store.read("numbers").count() == 2
     assert store.write("numbers", spark.range(3)).count() == 3
 
 
+def test_bad_values_are_counted_during_the_write(spark, store):
+    rules = keyed_table(["grid_id", "obs_date"], ["value"], {"negative": "value < 0"})
+    rows = spark.range(6).selectExpr("id AS grid_id", "date'2026-01-01' AS obs_date", "nullif(id - 2, 3) AS value")
+    parted = PartedTable(store, "days", ["grid_id", "obs_date"], Layout(2, 2026))
+    with pytest.raises(ValidationError, match=r": negative \(2\), null_value \(1\)$"):
+        store.write("days", rows, rules)
+    with pytest.raises(ValidationError, match=r": negative \(2\), null_value \(1\)$"):
+        parted.replace(rows, rules=rules)
+    assert store.manifest("days") is None
+    assert parted.replace(rows.where("value > 9"), rules=rules).isEmpty()
+
+    watched, check = rules.watch(rows)
+    assert_same(check(store.write("unchecked", watched).drop("value")), rules(rows))
+
+
 def test_an_unpublished_table_cannot_be_read(store):
     with pytest.raises(FileNotFoundError, match="numbers"):
         store.read("numbers")

@@ -1,4 +1,4 @@
-"""The rules that a table must meet to be published. Each check returns rows of ``rule`` and ``violations``."""
+"""The rules that each table must meet to be published. Applied to a table, they give ``rule`` and ``violations``."""
 
 from collections.abc import Mapping, Sequence
 
@@ -16,18 +16,13 @@ from wattloom.columns import (
     SERIES_DAY,
 )
 from wattloom.operators.coverage import day_masks
+from wattloom.sources.rules import Rules, totals
 
 _REPEATS = "sum(row_count - key_count)"
 
 
-def _totals(rows: DataFrame, **rules: str) -> DataFrame:
-    pairs = ", ".join(f"'{rule}', coalesce({total}, 0L)" for rule, total in rules.items())
-    return rows.selectExpr(f"map({pairs}) AS rules").selectExpr("explode(rules) AS (rule, violations)")
-
-
-def _bad_values(rows: DataFrame, not_null: Sequence[str], forbidden: Mapping[str, str]) -> DataFrame:
-    conditions = {**{f"null_{name}": f"{name} IS NULL" for name in not_null}, **forbidden}
-    return _totals(rows, **{rule: f"count_if({condition})" for rule, condition in conditions.items()})
+def _nulls(names: Sequence[str]) -> dict[str, str]:
+    return {f"null_{name}": f"{name} IS NULL" for name in names}
 
 
 def _key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -37,43 +32,32 @@ def _key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return day_masks(rows, [name for name in key if name != "obs_date"]).selectExpr("*", "bit_count(mask) AS key_count")
 
 
-def violations(
-    rows: DataFrame,
+def keyed_table(
     key: Sequence[str],
     not_null: Sequence[str] = (),
     forbidden: Mapping[str, str] | None = None,
     may_be_empty: bool = True,
-) -> DataFrame:
-    """Count repeated keys, nulls in the key or in ``not_null``, and rows that meet a ``forbidden`` condition."""
+) -> Rules:
+    """No repeated keys, no nulls in the key or in ``not_null``, and no row that meets a ``forbidden`` condition."""
     emptiness = {} if may_be_empty else {"empty_table": "bigint(count(*) = 0)"}
-    of_keys = _totals(_key_counts(rows, key), repeated_key=_REPEATS, **emptiness)
-    return of_keys.union(_bad_values(rows, [*key, *not_null], forbidden or {}))
-
-
-def demand_table(rows: DataFrame, zones: DataFrame) -> DataFrame:
-    """Collected demand has one row per zone and day, and only configured zones."""
-    counts = _key_counts(rows, SERIES_DAY).join(zones, SERIES, "left")
-    of_keys = _totals(counts, repeated_key=_REPEATS, unknown_zone="sum(row_count) FILTER (WHERE strategy IS NULL)")
-    return of_keys.union(_bad_values(rows, [*SERIES_DAY, "reading_id"], {}))
 
+    def of_keys(rows: DataFrame) -> DataFrame:
+        return totals(_key_counts(rows, key), repeated_key=_REPEATS, **emptiness)
 
-def readings_table(rows: DataFrame) -> DataFrame:
-    """Merged readings have one row per zone and day."""
-    return violations(rows, SERIES_DAY)
+    return Rules(of_keys, {**_nulls([*key, *not_null]), **(forbidden or {})})
 
 
-def ledger_table(rows: DataFrame) -> DataFrame:
-    """The gap ledger has one status per grid and day."""
-    return violations(rows, [*GRID, "gap_date"], ["gap_status"])
+def demand_table(zones: DataFrame) -> Rules:
+    """Collected demand has one row per zone and day, and only the configured ``zones``."""
 
+    def of_keys(rows: DataFrame) -> DataFrame:
+        counts = _key_counts(rows, SERIES_DAY).join(zones, SERIES, "left")
+        return totals(counts, repeated_key=_REPEATS, unknown_zone="sum(row_count) FILTER (WHERE strategy IS NULL)")
 
-def weather_table(rows: DataFrame) -> DataFrame:
-    """Weather has one row per grid and day."""
-    return violations(rows, GRID_DAY)
+    return Rules(of_keys, _nulls([*SERIES_DAY, "reading_id"]))
 
 
-def panel_table(rows: DataFrame) -> DataFrame:
-    """A panel has every day for each kept zone of a grid, once, with both measures and flags of 0 or 1."""
+def _complete_grids(rows: DataFrame) -> DataFrame:
     grids = (
         _key_counts(rows, SERIES_DAY)
         .groupBy(*GRID)
@@ -83,38 +67,34 @@ def panel_table(rows: DataFrame) -> DataFrame:
             F.expr("count(DISTINCT zone_name) * (datediff(max(last_date), min(first_date)) + 1) AS cells"),
         )
     )
-    of_keys = _totals(grids, repeated_key="sum(repeats)", incomplete_grid="count_if(row_count != cells)")
-    bad_flags = {f"bad_{flag}": f"{flag} NOT BETWEEN 0 AND 1" for flag in PANEL_FLAGS}
-    return of_keys.union(_bad_values(rows, PANEL_COLUMNS, bad_flags))
-
-
-def total_target_table(rows: DataFrame) -> DataFrame:
-    """Total targets exist and are all labelled."""
-    return violations(rows, GRID_DAY, [ANCHOR_LABEL], may_be_empty=False)
-
+    return totals(grids, repeated_key="sum(repeats)", incomplete_grid="count_if(row_count != cells)")
 
-def zone_target_table(rows: DataFrame) -> DataFrame:
-    """Zone targets exist, and neither their observation nor their label is made up."""
-    made_up = {"imputed_observation": "is_imputed != 0", "imputed_label": "next_day_is_imputed != 0"}
-    return violations(rows, SERIES_DAY, [ANCHOR_LABEL], made_up, may_be_empty=False)
 
+# A panel has every day for each kept zone of a grid, once, with both measures and flags of 0 or 1.
+panel_table = Rules(
+    _complete_grids, _nulls(PANEL_COLUMNS) | {f"bad_{flag}": f"{flag} NOT BETWEEN 0 AND 1" for flag in PANEL_FLAGS}
+)
 
-def total_feature_table(rows: DataFrame) -> DataFrame:
-    """Total training rows exist and have every feature and the label."""
-    return violations(rows, GRID_DAY, [*ANCHOR_FEATURES, ANCHOR_LABEL], may_be_empty=False)
-
-
-def zone_feature_table(rows: DataFrame) -> DataFrame:
-    """Zone training rows have every feature and the label."""
-    return violations(rows, SERIES_DAY, [*ANCHOR_FEATURES, ANCHOR_LABEL])
-
+readings_table = keyed_table(SERIES_DAY)
+ledger_table = keyed_table([*GRID, "gap_date"], ["gap_status"])
+weather_table = keyed_table(GRID_DAY)
 
-def inference_table(rows: DataFrame) -> DataFrame:
-    """Inference rows have every feature."""
-    return violations(rows, SERIES_DAY, ANCHOR_FEATURES)
+total_target_table = keyed_table(GRID_DAY, [ANCHOR_LABEL], may_be_empty=False)
+# Neither the observation nor the label of a zone target is made up.
+zone_target_table = keyed_table(
+    SERIES_DAY,
+    [ANCHOR_LABEL],
+    {"imputed_observation": "is_imputed != 0", "imputed_label": "next_day_is_imputed != 0"},
+    may_be_empty=False,
+)
 
+total_feature_table = keyed_table(GRID_DAY, [*ANCHOR_FEATURES, ANCHOR_LABEL], may_be_empty=False)
+zone_feature_table = keyed_table(SERIES_DAY, [*ANCHOR_FEATURES, ANCHOR_LABEL])
+inference_table = keyed_table(SERIES_DAY, ANCHOR_FEATURES)
 
-def forecast_table(rows: DataFrame) -> DataFrame:
-    """A forecast has one number per series and horizon, dated that many days after its origin."""
-    misdated = {"misdated_forecast": "datediff(forecast_date, origin_date) != horizon_day"}
-    return violations(rows, [*SERIES, "horizon_day"], ["predicted_demand_mw", "model_name"], misdated)
+# A forecast has one number per series and horizon, dated that many days after its origin.
+forecast_table = keyed_table(
+    [*SERIES, "horizon_day"],
+    ["predicted_demand_mw", "model_name"],
+    {"misdated_forecast": "datediff(forecast_date, origin_date) != horizon_day"},
+)

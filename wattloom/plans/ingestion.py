@@ -208,14 +208,14 @@ def publish_demand(data: Datasets, page_readings: DataFrame | None = None) -> Da
 
     Only the parts that gain rows are written, unless the input's readings or zones have changed.
     """
-    table, check = data.parted("demand", SERIES_DAY), partial(checks.demand_table, zones=data.zones)
+    table, rules = data.parted("demand", SERIES_DAY), checks.demand_table(data.zones)
     inputs = data.inputs.fingerprint(*_DEMAND_INPUTS)
     with accepted_readings(data, page_readings) as accepted:
         if data.store.built_from("demand") == inputs:
             new = _taken_from(table.unseen(accepted), "page", data)
-            written = table.upsert(with_new_ids(new, SERIES_DAY, "reading_id", table.read()), check)
+            written = table.upsert(with_new_ids(new, SERIES_DAY, "reading_id", table.read()), rules)
         else:
-            written = table.replace(merged_demand(data, accepted), check=check, notes={"inputs": inputs})
+            written = table.replace(merged_demand(data, accepted), rules=rules, notes={"inputs": inputs})
     return written.where("demand_mw IS NOT NULL")
 
 
@@ -323,7 +323,7 @@ def close_demand_gaps(
     with cached(_retried_readings(data, to_retry)) as retried, cached(_backfill_rows(data, landed, retried)) as added:
         merged = data.parted("demand", SERIES_DAY).replace(
             _with_added(data, landed, added),
-            check=partial(checks.demand_table, zones=data.zones),
+            rules=checks.demand_table(data.zones),
             notes={"inputs": data.inputs.fingerprint(*_DEMAND_INPUTS)},
         )
     observed_before = collection.observed_masks(data.readings, data.zones)
@@ -394,7 +394,7 @@ def publish_weather(data: Datasets, ends: DataFrame, payloads: DataFrame | None
 
     if data.store.built_from("weather") != inputs:
         rows = _whole_weather(data, ends, offered, settled)
-        return table.replace(rows, check=checks.weather_table, notes={"inputs": inputs, "first_run": now})
+        return table.replace(rows, rules=checks.weather_table, notes={"inputs": inputs, "first_run": now})
     with cached(_further_weather(data, ends, offered, settled)) as chosen:
         new = with_new_ids(table.unseen(chosen), GRID_DAY, "weather_id", published)
         return table.upsert(new, checks.weather_table, removed=reopened.join(chosen, GRID_DAY, "left_anti"))

@@ -28,7 +28,8 @@ from wattloom.plans.datasets import Datasets
 from wattloom.session import cached, concurrently
 from wattloom.settings import DEFAULTS, Settings
 from wattloom.sources.files import digest
-from wattloom.sources.store import Check, Store
+from wattloom.sources.rules import Rules
+from wattloom.sources.store import Store
 
 __all__ = [
     "preprocess_demand",
@@ -142,7 +143,7 @@ def build_zone_target(spark: SparkSession, input_dir: str, output_dir: str | Non
     return written
 
 
-def _publish_features(data: Datasets, name: str, labelled: DataFrame, check: Check, *dropped: str) -> DataFrame:
+def _publish_features(data: Datasets, name: str, labelled: DataFrame, rules: Rules, *dropped: str) -> DataFrame:
     """Publish the complete rows, counting in the same pass those that lack weather or history."""
     losses = Observation()
     observed = labelled.observe(
@@ -150,7 +151,7 @@ def _publish_features(data: Datasets, name: str, labelled: DataFrame, check: Che
         F.expr("count_if(NOT is_complete) AS dropped_rows"),
         *(F.expr(f"count_if({column} IS NULL) AS missing_{column}") for column in WEATHER),
     )
-    written = data.store.write(name, features.training_rows(observed).drop(*dropped), check, losses)
+    written = data.store.write(name, features.training_rows(observed).drop(*dropped), rules, losses)
     logger.log(logging.WARNING if losses.get["dropped_rows"] else logging.INFO, "%s: %s", name, losses.get)
     return written
 
@@ -237,9 +238,9 @@ def prepare_all_datasets(
     panel = data.store.write_if_stale("panel", of_panel, data.repaired_panel, checks.panel_table)
     data.continue_from(panel)
     stages = {
-        name: partial(data.store.write_if_stale, name, inputs, partial(build, data), check)
+        name: partial(data.store.write_if_stale, name, inputs, partial(build, data), rules)
         for inputs, group in ((of_features, _FEATURE_TABLES), (of_panel, _TARGET_TABLES))
-        for name, (build, check) in group.items()
+        for name, (build, rules) in group.items()
     }
     tables = {"panel": panel, **dict(zip(stages, concurrently(spark, *stages.values())))}
     rows = stack(

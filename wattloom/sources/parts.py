@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.session import cached
-from wattloom.sources.store import Check, Store
+from wattloom.sources.rules import Rules
+from wattloom.sources.store import Store
 
 
 class Part(NamedTuple):
@@ -89,18 +90,19 @@ class PartedTable:
         self,
         rows: DataFrame,
         parts: Collection[Part] | None = None,
-        check: Check | None = None,
+        rules: Rules | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> DataFrame:
         """Let ``rows`` take the place of ``parts``, or of everything, and return the whole table.
 
-        ``check`` sees the table from the earliest of these parts on.
+        The ``rules`` for keys see the table from the earliest of these parts on.
         """
 
         def check_changed_days(table: DataFrame) -> DataFrame:
             return check(table.where(F.col("obs_date") >= min(part.start for part in parts)))
 
         placed = rows.withColumn("part", self.layout.part_name()).hint("rebalance", "part")
+        placed, check = rules.watch(placed) if rules else (placed, None)
         return self.store.write_parts(
             self.name,
             placed.sortWithinPartitions("part", *self.key),
@@ -116,7 +118,7 @@ class PartedTable:
     def upsert(
         self,
         rows: DataFrame,
-        check: Check | None = None,
+        rules: Rules | None = None,
         notes: Mapping[str, Any] | None = None,
         removed: DataFrame | None = None,
     ) -> DataFrame:
@@ -127,4 +129,4 @@ class PartedTable:
             parts = self.parts_of(keys)
             stored = self.read(parts)
             merged = stored.join(keys, list(self.key), "left_anti").unionByName(rows).select(*stored.columns)
-            return self.replace(merged, parts, check, notes)
+            return self.replace(merged, parts, rules, notes)

@@ -22,13 +22,11 @@ from pyspark.sql.types import StructType
 from wattloom.errors import ValidationError
 from wattloom.session import run_side_by_side, shared_folder
 from wattloom.sources.files import Files
+from wattloom.sources.rules import Check, Rules
 from wattloom.sources.tables import CSV_OPTIONS
 
 logger = logging.getLogger(__name__)
 
-# A check maps a table to one row per rule, with the columns ``rule`` and ``violations``.
-Check = Callable[[DataFrame], DataFrame]
-
 _MANIFEST = "_manifest.json"
 _VERSION = re.compile(r"v[0-9]{8}")
 _OPTIONS = {
@@ -92,24 +90,25 @@ class Store:
         return self._scan(name, manifest)
 
     def write(
-        self, name: str, rows: DataFrame, check: Check | None = None, notes: dict | Observation | None = None
+        self, name: str, rows: DataFrame, rules: Rules | None = None, notes: dict | Observation | None = None
     ) -> DataFrame:
-        """Replace a Parquet table and return the written copy. If ``check`` fails, the earlier table stays.
+        """Replace a Parquet table and return the written copy. If it breaks ``rules``, the earlier table stays.
 
         ``notes``, which may be metrics observed on ``rows``, are kept in the manifest.
         """
+        rows, check = rules.watch(rows) if rules else (rows, None)
         manifest = self._stage(name, rows, "parquet")
         manifest["notes"] = notes.get if isinstance(notes, Observation) else notes or {}
         return self._release(name, manifest, check)
 
     def write_if_stale(
-        self, name: str, inputs: str, build: Callable[[], DataFrame], check: Check | None = None
+        self, name: str, inputs: str, build: Callable[[], DataFrame], rules: Rules | None = None
     ) -> DataFrame:
         """Like ``write``, but keep the published table if it was built from the same ``inputs`` fingerprint."""
         if self.built_from(name) == inputs:
             logger.info("%s is up to date", name)
             return self.read(name)
-        return self.write(name, build(), check, {"inputs": inputs})
+        return self.write(name, build(), rules, {"inputs": inputs})
 
     def write_parts(
         self, name: str, rows: DataFrame, replaced: Collection[str] | None, check: Check | None, notes: dict
