@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, documents, edited, in_order, prose
+from wattloom.llm import near_dedup
 from wattloom.llm.components import connected_components
 from wattloom.llm.near_dedup import NearDedupSettings, drop_near_duplicates, find_near_duplicates
 from wattloom.llm.scratch import Scratch
@@ -23,7 +24,8 @@ def slow_classes(rows):
     """For each row, the set of texts in its class."""
     vectors = {text or "": _shingles(text or "") for _, text, *_ in rows}
     frequencies = Counter(shingle for vector in vectors.values() for shingle in vector)
-    idf = {shingle: 1 + math.log((1 + len(vectors)) / (1 + count)) for shingle, count in frequencies.items()}
+    size = 1 + len(vectors)
+    idf = {shingle: 1 + math.log(size / (1 + count), size) for shingle, count in frequencies.items()}
     weights = {text: sum(uses * idf[shingle] for shingle, uses in vector.items()) for text, vector in vectors.items()}
 
     classes = {text: frozenset([text]) for text in vectors}
@@ -71,6 +73,28 @@ def test_exactly_one_row_of_each_class_stays(spark):
     assert all(row["doc_id"] == ids[row["row"]] and list(row) == docs.columns for row in kept)
 
 
+@pytest.mark.parametrize("copies", [2, 600])
+def test_near_copies_form_one_class_however_many_there_are(spark, copies):
+    group = [f"{prose(1, 100)} {' '.join(f'word{place}of{copy}' for place in range(5))}" for copy in range(copies)]
+    others = [prose(seed, 100) for seed in range(2, 1202)]
+    found = in_order(find_near_duplicates(documents(spark, list(enumerate(group + others)))))
+    assert [row["class_id"] for row in found] == [0] * copies + list(range(copies, copies + len(others)))
+
+
+def test_pages_of_one_template_that_cannot_match_are_not_compared(spark, monkeypatch):
+    compared, verify = [], near_dedup._verify
+
+    def count_rows(tiles, **options):
+        if options["texts"] == len(rows):
+            compared.append(tiles.count())
+        return verify(tiles, **options)
+
+    monkeypatch.setattr(near_dedup, "_verify", count_rows)
+    rows = [(page, f"{prose(1, 100)} {' '.join(f'word{place}of{page}' for place in range(10))}") for page in range(700)]
+    assert [row["class_id"] for row in in_order(find_near_duplicates(documents(spark, rows)))] == list(range(700))
+    assert compared == [0]
+
+
 def test_an_empty_table(spark):
     assert in_order(find_near_duplicates(documents(spark, []))) == []
 

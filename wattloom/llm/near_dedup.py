@@ -8,7 +8,6 @@
 5. The classes are the connected components of these links.
 """
 
-import struct
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -29,6 +28,7 @@ from wattloom.llm.weighted_minhash import ConsistentSampler, overlaps
 
 _SKETCHES = "digest binary, first_id long, node binary, weight double, vector binary, bands array<long>"
 _ROUNDING = 1e-9
+_RATIO_UNITS = 2**24
 
 
 @dataclass(frozen=True)
@@ -55,7 +55,18 @@ def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _tf_idf(uses: np.ndarray, frequencies: np.ndarray, texts: int) -> np.ndarray:
-    return uses * (1 + np.log((1 + texts) / (1 + frequencies)))
+    """The IDF is scaled to lie between 1 and 2. Unscaled, a large group would devalue all that its members share."""
+    return uses * (2 - np.log1p(frequencies) / np.log1p(texts))
+
+
+def _node(own_weight: float, shared_weight: float, text_digest: bytes) -> bytes:
+    """A text's name in the graph. Nodes sort by the ratio of these weights, so the smallest is the most typical."""
+    return min(int(own_weight / shared_weight * _RATIO_UNITS), 2**32 - 1).to_bytes(4) + text_digest
+
+
+def _own_ratio(node: str) -> Column:
+    """The ratio that a ``_node`` was named by, rounded down."""
+    return F.conv(F.hex(F.substring(node, 1, 4)), 16, 10).cast("long") / _RATIO_UNITS
 
 
 def _ask_frequencies(block: pa.Table, buckets: int, texts: int, settings: NearDedupSettings) -> Request:
@@ -81,8 +92,7 @@ def _ask_frequencies(block: pa.Table, buckets: int, texts: int, settings: NearDe
             bands[text] = reduce(chain, samples.reshape(-1, settings.bands), np.arange(settings.bands, dtype=np.uint64))
             bands[text] = bands[text].view(np.int64)
             vectors[text] = pack(features[:-1], uses[shared], frequencies[shared])
-            # Nodes sort by the share of weight that is their own, so the smallest is the most typical.
-            nodes[text] = struct.pack(">f", own[text] / totals[text]) + text_digest
+            nodes[text] = _node(own[text], totals[text] - own[text], text_digest)
         found = {"node": nodes, "weight": totals, "vector": vectors, "bands": bands}
         return {"digest": block["digest"], "first_id": block["first_id"], **found}
 
@@ -107,11 +117,16 @@ def _verify(tiles: DataFrame, sketches: DataFrame, texts: int, threshold: float)
     return loaded.groupBy("tile").applyInArrow(link, "node binary, other binary").where("node != other")
 
 
-def _neighbourhoods(sketches: DataFrame) -> DataFrame:
-    """Pairs of a ``hub`` and a ``node`` in one of its buckets, with the number of the hub's ``members``."""
+def _neighbourhoods(sketches: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of a ``hub`` and a ``node`` in one of its buckets, with the number of the hub's ``members``.
+
+    The similarity of two texts is at most one over one plus both their ``_own_ratio``. The hub's is the smallest,
+    so a node that this bound parts from the hub matches nothing in the bucket, and is left out.
+    """
     listed = sketches.select("node", F.explode("bands").alias("band"))
     hubs = listed.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("size")).where("size > 1")
     members = listed.join(splittable(hubs, "band"), "band").where("node != hub").select("hub", "node").distinct()
+    members = members.where((1 + _own_ratio("hub") + _own_ratio("node")) * (threshold - _ROUNDING) <= 1)
     return members.join(splittable(members.groupBy("hub").agg(F.count("*").alias("members")), "hub"), "hub")
 
 
@@ -155,7 +170,7 @@ def _classes(docs: DataFrame, settings: NearDedupSettings) -> DataFrame:
     with Scratch(docs.sparkSession) as scratch:
         sketches = scratch.save(blocks.consult(ask, total_by_key, _SKETCHES))
         verify = partial(_verify, sketches=sketches, texts=texts, threshold=settings.threshold)
-        members = scratch.save(_neighbourhoods(sketches))
+        members = scratch.save(_neighbourhoods(sketches, settings.threshold))
         links = scratch.save(verify(_tiles_with_hub(members, settings.tile_texts)))
         crowded = members.where(F.col("members") > settings.tile_texts)
         if not crowded.isEmpty():
@@ -178,7 +193,9 @@ def find_near_duplicates(docs: DataFrame, settings: NearDedupSettings = NearDedu
 
     Two texts are linked if they are equal, or if the weighted Jaccard similarity of their shingles reaches the
     threshold. Words are lower-cased runs of digits, letters and characters outside ASCII. A shingle weighs its uses
-    in the text times ``1 + ln((1 + n) / (1 + df))``, counted over the ``n`` distinct texts of the whole corpus.
+    in the text times ``1 + ln((1 + n) / (1 + df)) / ln(1 + n)``, counted over the ``n`` distinct texts of the whole
+    corpus. A rare shingle thus weighs up to twice as much as boilerplate, and texts whose unweighted similarity is
+    8/9 or more reach 0.8 however many near copies they have.
 
     Null and empty texts are equal, and any other text without words is linked only to its copies. Rows are classed
     by their text, whatever their id, and ``class_id`` is null only if no document of the class has an id.
