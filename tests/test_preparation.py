@@ -1,5 +1,6 @@
 """Publishing, exporting and updating the panel and the tables that stem from it."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -71,6 +72,16 @@ def test_an_update_ignores_other_panels_and_starts_over_when_the_fixes_change(sp
     assert_same(store.read("updated_panel"), Inputs(small_input).table("preprocess_demand"), ignore=["trend_days"])
 
 
+def test_a_revision_rewrites_only_its_own_part_of_the_panel(spark, small_input, store):
+    settings = replace(DEFAULTS, panel_built_at=DEFAULTS.run_time)
+    revision = {"reading_id": 2**62, "grid_id": 1, "zone_name": "North", "obs_date": day(-100), "demand_mw": 1.0}
+    land(small_input, "demand_readings", [revision | {"landed_at": settings.panel_built_at}])
+    assert tuples(incremental_panel_repair(spark, small_input, store.root, settings), "demand_mw") == [(1.0,)]
+    first, updated = (store.manifest("updated_panel", version)["folders"] for version in ("v00000001", None))
+    assert {part for part, _ in first.items() ^ updated.items()} == {"0_2026-06-01"}
+    assert_same(store.read("updated_panel"), Inputs(small_input).table("preprocess_demand"), ignore=["trend_days"])
+
+
 @pytest.mark.job("check_panel")
 def test_a_repaired_panel_breaks_no_rule(run):
     assert {row["rule"] for row in run.rows} >= {"repeated_key", "incomplete_grid", "null_demand_mw", "bad_is_imputed"}

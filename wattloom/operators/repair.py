@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wattloom.columns import GRID, GRID_DAY, LOOKBACK_DAYS, MEASURES, OVER_SERIES, PANEL_FLAGS, SERIES, SERIES_DAY
 from wattloom.functions.text import finite
-from wattloom.operators.coverage import BLOCK_DAYS, DAY_BIT, DAY_BLOCK
+from wattloom.operators.coverage import BLOCK_DAYS, DAY_BIT, DAY_BLOCK, day_masks, last_day_before
 from wattloom.operators.keyed import latest, stack
 from wattloom.operators.readings import of_known_zones
 from wattloom.operators.salting import GridSalts
@@ -210,14 +210,15 @@ def plan_update(panel: DataFrame, spans: DataFrame, late_reports: DataFrame) ->
     previous known demand, and one day through a load shed fix. If the span starts earlier, nothing is settled.
     """
     earliest_late = late_reports.groupBy(*SERIES).agg(F.min("obs_date").alias("late_date"))
-    is_settled = "is_interpolated = 0 AND (obs_date < date_sub(late_date, 1)) IS NOT FALSE"
+    known = F.expr(f"bit_or(if(is_interpolated = 0, {DAY_BIT}, 0L)) AS known")
     stored = (
-        panel.join(earliest_late, SERIES, "left")
+        day_masks(panel, SERIES, known)
+        .join(earliest_late, SERIES, "left")
         .groupBy(*SERIES, "late_date")
         .agg(
-            F.expr("min(obs_date) AS first_date"),
-            F.expr("max(obs_date) AS stored_through"),
-            F.expr(f"max(obs_date) FILTER (WHERE {is_settled}) AS settled_through"),
+            F.expr("min(first_date) AS first_date"),
+            F.expr("max(last_date) AS stored_through"),
+            F.max(last_day_before("known", "date_sub(late_date, 1)")).alias("settled_through"),
         )
     )
     return (
@@ -227,11 +228,15 @@ def plan_update(panel: DataFrame, spans: DataFrame, late_reports: DataFrame) ->
     )
 
 
-def split_settled(panel: DataFrame, plan: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of a panel that ``plan_update`` keeps, and those that it replaces."""
-    is_settled = F.expr("last_date IS NULL OR (obs_date <= settled_through) IS TRUE")
-    planned = panel.join(plan, SERIES, "left")
-    return planned.where(is_settled).select(*panel.columns), planned.where(~is_settled).select(*panel.columns)
+def unsettled_months(plan: DataFrame) -> DataFrame:
+    """For each series of ``plan_update``, its grid and, as ``obs_date``, the first of each month to repair again."""
+    start = "trunc(coalesce(settled_through, first_date), 'month')"
+    return plan.selectExpr(*GRID, f"explode(sequence({start}, trunc(last_date, 'month'), INTERVAL 1 MONTH)) obs_date")
+
+
+def unsettled_rows(panel: DataFrame, plan: DataFrame) -> DataFrame:
+    """The rows of a panel that ``plan_update`` replaces."""
+    return panel.join(plan, SERIES).where("(obs_date > settled_through) IS NOT FALSE").select(*panel.columns)
 
 
 def rebuild_unsettled(readings: DataFrame, plan: DataFrame, fixes: DataFrame) -> DataFrame:

@@ -161,7 +161,8 @@ class Datasets:
         return (self._stored_weather or self._raw_weather).select(*GRID_DAY, *WEATHER)
 
     @cached_property
-    def _spans(self) -> DataFrame:
+    def spans(self) -> DataFrame:
+        """Each zone with the first and the last date of its grid's readings."""
         return readings.zone_spans(self.reports, self.zones, self.salts)
 
     @cached_property
@@ -184,7 +185,7 @@ class Datasets:
     def repaired_panel(self, weather: DataFrame | None = None) -> DataFrame:
         """The daily panel of all zones, built from the raw readings."""
         self.inputs.open(*PANEL_INPUTS)
-        return repair.build_panel(self.readings, self._spans, self.inputs["known_fixes"], weather, self.salts)
+        return repair.build_panel(self.readings, self.spans, self.inputs["known_fixes"], weather, self.salts)
 
     def panel(self, with_weather: bool = False) -> DataFrame:
         """The panel, from a current copy if there is one, and if wanted with the weather of its real days."""

@@ -29,7 +29,6 @@ from wattloom.session import cached, concurrently
 from wattloom.settings import DEFAULTS, Settings
 from wattloom.sources.files import digest
 from wattloom.sources.rules import Rules
-from wattloom.sources.store import Store
 
 __all__ = [
     "preprocess_demand",
@@ -72,31 +71,36 @@ def incremental_panel_repair(
     """Bring ``updated_panel`` up to date with the readings that landed since it was built, and list the changes.
 
     If there is no such panel for these zones and fixes, it is first built from the readings before
-    ``panel_built_at``. Only the days that late readings can affect are repaired again, and the result equals a full
-    rebuild. The changed rows are published as ``panel_changes``; a second run finds none.
+    ``panel_built_at``. Only the days that late readings can affect are repaired again, only the parts in which a row
+    differs are written, and the result equals a full rebuild. The changed rows are published as ``panel_changes``;
+    a second run finds none.
     """
     data = Datasets(spark, input_dir, output_dir, settings)
     store, zones, fixes, raw = data.store, data.zones, data.inputs["known_fixes"], data.inputs["demand_readings"]
     source = digest(data.inputs.fingerprint("grid_zones", "known_fixes"), settings.panel_built_at)
-
-    def as_first_built() -> DataFrame:
+    panel = data.parted("updated_panel", SERIES_DAY)
+    if store.built_from(panel.name) != source:
         early = normalize_reports(raw.where(F.col("landed_at") < settings.panel_built_at))
-        return repair.build_panel(last_reports(early, zones), zone_spans(early, zones, data.salts), fixes)
+        first_built = repair.build_panel(last_reports(early, zones), zone_spans(early, zones, data.salts), fixes)
+        panel.replace(first_built, rules=checks.panel_table, notes={"inputs": source})
 
-    old = store.write_if_stale("updated_panel", source, as_first_built, checks.panel_table)
-    watermark = datetime.fromisoformat(data.notes("updated_panel").get("watermark", str(settings.panel_built_at)))
+    watermark = datetime.fromisoformat(data.notes(panel.name).get("watermark", str(settings.panel_built_at)))
     late = normalize_reports(raw.where(F.col("landed_at") >= watermark))
-    plan = store.write("panel_update_plan", repair.plan_update(old, zone_spans(data.reports, zones, data.salts), late))
+    plan = store.write("panel_update_plan", repair.plan_update(panel.read(), data.spans, late))
     rebuilt = store.write("panel_update", repair.rebuild_unsettled(data.readings, plan, fixes))
-    kept, replaced = repair.split_settled(old, plan)
-
-    def update(step: Store) -> DataFrame:
-        changes = step.write("panel_changes", repair.panel_changes(replaced, rebuilt))
-        notes = {"inputs": source, "watermark": max(watermark, settings.run_time)}
-        step.write("updated_panel", kept.unionByName(rebuilt), checks.panel_table, notes)
+    replaced = repair.unsettled_rows(panel.read(panel.parts_of(repair.unsettled_months(plan))), plan)
+
+    def update(step: Datasets) -> DataFrame:
+        changes = step.store.write("panel_changes", repair.panel_changes(replaced, rebuilt))
+        step.parted(panel.name, SERIES_DAY).upsert(
+            rebuilt.subtract(replaced),
+            checks.panel_table,
+            notes={"watermark": max(watermark, settings.run_time)},
+            removed=changes.where("change_kind = 'removed'"),
+        )
         return changes
 
-    return store.in_step_order(update)[0]
+    return data.in_step_order(update)[0]
 
 
 def export_panel_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
