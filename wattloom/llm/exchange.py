@@ -3,11 +3,15 @@
 Documents are dealt into blocks of bounded size. A block sends each of its distinct keys once, to the bucket that
 owns the key, in one packed row per bucket. So however frequent a key is, its bucket sees it once per block. The
 answers come back the same way and meet their block in a cogroup.
+
+With very many blocks, each row would hold only a few keys. The keys then travel by way of relays, which pool what
+many blocks have for one range of buckets. A relay is itself a block, whose rows are the messages that it received.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -22,6 +26,8 @@ from wattloom.llm.packing import pack, unpack
 BLOCK_BYTES = 6 * 2**20
 _SMALLEST_BLOCK_SHARE = 1 / 16
 _BLOCKS_PER_CORE = 8
+# Beyond this many messages from one block, packing them costs more than a further shuffle.
+_FAN_OUT = 8192
 _MESSAGES = "block long, bucket long, entries binary"
 
 
@@ -60,15 +66,55 @@ def read_messages(messages: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
     return [np.concatenate([part.pop(0) for part in parts]) for _ in range(len(parts[0]))], bounds
 
 
+def _pack_answers(answers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.array([pack(answers[start:end]) for start, end in pairwise(bounds)], pa.binary())
+
+
+def buckets_per_relay(buckets: int) -> int:
+    """How many of ``buckets`` each relay serves, so that all hops fan out alike. 1 means that none is needed."""
+    hops = 1
+    while _FAN_OUT**hops < buckets:
+        hops += 1
+    return min(math.ceil(buckets ** (1 / hops)), _FAN_OUT) ** (hops - 1)
+
+
+def _address_relays(block: pa.Table, ask: Callable[[pa.Table], Request], reach: int) -> Request:
+    """Each range of ``reach`` buckets has as many relays, and a block always takes the one at the same place."""
+    request = ask(block)
+    within = request.buckets % reach
+    relays = request.buckets - within + block["block"][0].as_py() % reach
+    return Request(relays, [within, *request.columns], request.conclude)
+
+
+def _forward(messages: pa.Table, reach: int, summed: bool) -> Request:
+    """A relay asks all that it was asked, and concludes with a reply to each sender."""
+    messages = messages.sort_by("sender")
+    (within, *columns), bounds = read_messages(messages)
+    entry = slice(None)
+    if summed:
+        keys, *counts = columns
+        firsts, entry = distinct(keys)
+        within, columns = within[firsts], [keys[firsts], *(np.bincount(entry, column) for column in counts)]
+
+    def reply(answers: np.ndarray) -> Findings:
+        entries = _pack_answers(answers[entry], bounds)
+        return {"block": messages["sender"], "bucket": messages["block"], "entries": entries}
+
+    return Request(messages["block"][0].as_py() // reach * reach + within, columns, reply)
+
+
 @dataclass(frozen=True)
 class Blocks:
-    """Rows with a ``block`` column, spread over ``count`` tasks."""
+    """Rows with a ``block`` column, spread over ``count`` tasks.
+
+    A block may address any of ``count`` buckets, and a relay only ``reach`` of them.
+    """
 
     rows: DataFrame
     count: int
+    reach: int | None = None
 
-    def send(self, ask: Callable[[pa.Table], Request]) -> GroupedData:
-        """The messages of all blocks, grouped by bucket."""
+    def _messages(self, ask: Callable[[pa.Table], Request]) -> DataFrame:
         schema = arrow_schema(_MESSAGES)
 
         def write_messages(block: pa.Table) -> pa.Table:
@@ -80,7 +126,20 @@ class Blocks:
             return pa.table([pa.repeat(block["block"][0], len(cuts)), request.buckets[order[cuts]], entries], schema)
 
         messages = self.rows.groupBy("block").applyInArrow(write_messages, _MESSAGES)
-        return messages.repartition(self.count, "bucket").groupBy("bucket")
+        return messages.repartition(self.count, "bucket")
+
+    def _relays(self, address: Callable[[pa.Table], Request], reach: int) -> "Blocks":
+        return Blocks(self._messages(address).toDF("sender", "block", "entries"), self.count, reach)
+
+    def send(self, ask: Callable[[pa.Table], Request], summed: bool = False) -> GroupedData:
+        """The messages of all blocks, grouped by bucket.
+
+        If ``summed``, an entry is a key followed by counts, and relays add up the entries of each key.
+        """
+        if (reach := buckets_per_relay(self.reach or self.count)) > 1:
+            relays = self._relays(partial(_address_relays, ask=ask, reach=reach), reach)
+            return relays.send(partial(_forward, reach=reach, summed=summed), summed)
+        return self._messages(ask).groupBy("bucket")
 
     def consult(
         self,
@@ -88,21 +147,23 @@ class Blocks:
         answer: Callable[..., np.ndarray],
         ddl: str,
         known: DataFrame | None = None,
+        summed: bool = False,
     ) -> DataFrame:
         """Have each bucket ``answer`` the columns sent to it, and each block conclude with rows of schema ``ddl``.
 
         ``ask`` runs once to send and once to conclude, which is cheaper than storing its working arrays. Its
         entries must not depend on the order of the block's rows. If there is a ``known`` table with a ``bucket``
-        column, ``answer`` also gets the bucket's rows of it.
+        column, ``answer`` also gets the bucket's rows of it. For ``summed``, see ``send``.
         """
-        schema = arrow_schema(ddl)
+        schema, reach = arrow_schema(ddl), buckets_per_relay(self.reach or self.count)
+        if reach > 1:
+            ask = partial(_address_relays, ask=ask, reach=reach)
 
         def reply(messages: pa.Table, *known_rows: pa.Table) -> pa.Table:
             if not len(messages):
                 return messages
             columns, bounds = read_messages(messages)
-            answers = answer(columns, *known_rows)
-            entries = pa.array([pack(answers[start:end]) for start, end in pairwise(bounds)], pa.binary())
+            entries = _pack_answers(answer(columns, *known_rows), bounds)
             return messages.drop_columns("entries").append_column("entries", entries)
 
         def conclude(block: pa.Table, replies: pa.Table) -> pa.Table:
@@ -112,11 +173,14 @@ class Blocks:
                 answers[np.argsort(request.buckets, kind="stable")] = read_messages(replies.sort_by("bucket"))[0][0]
             return pa.table(request.conclude(answers), schema)
 
-        sent = self.send(ask)
-        if known is None:
-            replies = sent.applyInArrow(lambda messages: reply(messages), _MESSAGES)
+        if reach > 1:
+            forward = partial(_forward, reach=reach, summed=summed)
+            replies = self._relays(ask, reach).consult(forward, answer, _MESSAGES, known, summed)
+        elif known is None:
+            replies = self.send(ask).applyInArrow(lambda messages: reply(messages), _MESSAGES)
         else:
-            replies = sent.cogroup(known.groupBy("bucket")).applyInArrow(lambda new, old: reply(new, old), _MESSAGES)
+            with_known = self.send(ask).cogroup(known.groupBy("bucket"))
+            replies = with_known.applyInArrow(lambda new, old: reply(new, old), _MESSAGES)
         replies = replies.repartition(self.count, "block")
         return self.rows.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(conclude, ddl)
 

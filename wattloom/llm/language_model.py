@@ -87,13 +87,13 @@ def fit_language_model(
     segment_count = max(1, math.ceil(size * order / (2 * block_bytes)))
 
     def fill_segment(messages: pa.Table) -> pa.Table:
-        (keys, counts, is_unigram), _ = read_messages(messages)
-        firsts, numbers = distinct(keys)
+        (keys, counts, unigram_marks), _ = read_messages(messages)
+        (firsts, numbers), is_unigram = distinct(keys), unigram_marks > 0
         words = build_segment(keys[firsts], np.bincount(numbers, counts), bits_per_entry).tobytes()
         totals = {"size": len(words), "tokens": counts @ is_unigram, "vocabulary": is_unigram[firsts].sum()}
         return pa.Table.from_pylist([{"bucket": messages["bucket"][0].as_py(), "words": words, **totals}])
 
-    counted = blocks.send(partial(_count_ngrams, order=order, segments=segment_count))
+    counted = blocks.send(partial(_count_ngrams, order=order, segments=segment_count), summed=True)
     segments = save(counted.applyInArrow(fill_segment, _SEGMENTS))
     size, tokens, vocabulary = (total or 0 for total in segments.groupBy().sum("size", "tokens", "vocabulary").first())
     smoothing = Smoothing(order, prior_weight, tokens, vocabulary)
@@ -144,7 +144,7 @@ def _score_with_shuffle(docs: DataFrame, model: NgramModel, block_bytes: int) ->
         return LogFrequencyFilter.of(enumerate(segment["words"].to_pylist())).levels(columns[0])
 
     blocks, _, _ = distinct_texts(docs, block_bytes // smoothing.order)
-    scores = blocks.consult(ask, probe, "digest binary, score double, perplexity double", model.segments)
+    scores = blocks.consult(ask, probe, "digest binary, score double, perplexity double", model.segments, summed=True)
     return attach_by_text(docs, save(scores))
 
 
@@ -189,6 +189,6 @@ def unigram_baseline(
     """
     blocks, _, _ = distinct_texts(docs, block_bytes, in_training)
     schema = "digest binary, n_tokens long, n_known long, base_score double"
-    found = blocks.consult(partial(_ask_token_counts, buckets=blocks.count), total_by_key, schema)
+    found = blocks.consult(partial(_ask_token_counts, buckets=blocks.count), total_by_key, schema, summed=True)
     per_token = math.log10(model.smoothing.tokens + model.smoothing.vocabulary + 1)
     return save(found.withColumn("base_score", F.col("base_score") - F.col("n_tokens") * per_token))

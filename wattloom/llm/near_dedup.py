@@ -168,7 +168,7 @@ def _classes(docs: DataFrame, settings: NearDedupSettings) -> DataFrame:
     blocks = Blocks(blocks.rows.withColumn("text", F.make_valid_utf8("text")), blocks.count)
     ask = partial(_ask_frequencies, buckets=blocks.count, texts=texts, settings=settings)
     with Scratch(docs.sparkSession) as scratch:
-        sketches = scratch.save(blocks.consult(ask, total_by_key, _SKETCHES))
+        sketches = scratch.save(blocks.consult(ask, total_by_key, _SKETCHES, summed=True))
         verify = partial(_verify, sketches=sketches, texts=texts, threshold=settings.threshold)
         members = scratch.save(_neighbourhoods(sketches, settings.threshold))
         links = scratch.save(verify(_tiles_with_hub(members, settings.tile_texts)))

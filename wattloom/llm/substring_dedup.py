@@ -204,7 +204,7 @@ def _repeated_spans(docs: DataFrame, window: int, sizes: SortSizes, scratch: Scr
     blocks, _, size = distinct_texts(docs, sizes.block_bytes)
     sections = max(1, math.ceil(size / sizes.section_bytes))
     ask = partial(_ask_anchors, window=window, buckets=blocks.count, sections=sections, sizes=sizes)
-    passages = scratch.save(blocks.consult(ask, _shared_windows, _PASSAGES))
+    passages = scratch.save(blocks.consult(ask, _shared_windows, _PASSAGES, summed=True))
     spans = docs.sparkSession.createDataFrame(arrow_schema(_SPANS).empty_table())
     for section, size in passages.groupBy("section").agg(F.sum(F.octet_length("content"))).collect():
         sort = _sort_by_anchor if section == _RARE else _sort_across_cluster
