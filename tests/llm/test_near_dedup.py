@@ -95,6 +95,22 @@ def test_pages_of_one_template_that_cannot_match_are_not_compared(spark, monkeyp
     assert compared == [0]
 
 
+def test_long_near_copies_do_not_all_meet_in_one_tile(spark, monkeypatch):
+    fullest, verify = [], near_dedup._verify
+
+    def measure_tiles(tiles, **options):
+        if options["texts"] == len(rows):
+            fullest.append(max((tile["count"] for tile in tiles.groupBy("tile").count().collect()), default=0))
+        return verify(tiles, **options)
+
+    monkeypatch.setattr(near_dedup, "_verify", measure_tiles)
+    book = prose(1, 60_000)
+    rows = [(copy, edited(book, copy, 5)) for copy in range(17)]
+    found = in_order(find_near_duplicates(documents(spark, rows), NearDedupSettings(tile_texts=20)))
+    assert [row["class_id"] for row in found] == [0] * len(rows)
+    assert max(fullest) <= len(rows) / 2
+
+
 def test_an_empty_table(spark):
     assert in_order(find_near_duplicates(documents(spark, []))) == []
 

@@ -29,11 +29,16 @@ from wattloom.llm.weighted_minhash import ConsistentSampler, overlaps
 _SKETCHES = "digest binary, first_id long, node binary, weight double, vector binary, bands array<long>"
 _ROUNDING = 1e-9
 _RATIO_UNITS = 2**24
+# A shingle weighs at least 1, so this also bounds the shingles behind each place of a tile.
+_WEIGHT_PER_PLACE = 8192
 
 
 @dataclass(frozen=True)
 class NearDedupSettings:
-    """With 25 bands of 5 samples, a pair of similarity 0.8 fails to share a bucket once in 20,000 times."""
+    """With 25 bands of 5 samples, a pair of similarity 0.8 fails to share a bucket once in 20,000 times.
+
+    A tile has places for about ``tile_texts`` ordinary texts on each side. A long text takes several.
+    """
 
     shingle_words: int = 5
     threshold: float = 0.8
@@ -117,21 +122,23 @@ def _verify(tiles: DataFrame, sketches: DataFrame, texts: int, threshold: float)
     return loaded.groupBy("tile").applyInArrow(link, "node binary, other binary").where("node != other")
 
 
-def _neighbourhoods(sketches: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of a ``hub`` and a ``node`` in one of its buckets, with the number of the hub's ``members``.
+def _neighbourhoods(sketches: DataFrame, threshold: float, tile_texts: int) -> DataFrame:
+    """Pairs of a ``hub`` and a ``node`` in one of its buckets, with the ``places`` of the node and of all ``members``.
 
     The similarity of two texts is at most one over one plus both their ``_own_ratio``. The hub's is the smallest,
     so a node that this bound parts from the hub matches nothing in the bucket, and is left out.
     """
-    listed = sketches.select("node", F.explode("bands").alias("band"))
+    places = F.least(F.ceil(F.col("weight") / _WEIGHT_PER_PLACE), F.lit(tile_texts))
+    listed = sketches.select("node", places.alias("places"), F.explode("bands").alias("band"))
     hubs = listed.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("size")).where("size > 1")
-    members = listed.join(splittable(hubs, "band"), "band").where("node != hub").select("hub", "node").distinct()
+    paired = listed.join(splittable(hubs, "band"), "band").where("node != hub")
+    members = paired.select("hub", "node", "places").distinct()
     members = members.where((1 + _own_ratio("hub") + _own_ratio("node")) * (threshold - _ROUNDING) <= 1)
-    return members.join(splittable(members.groupBy("hub").agg(F.count("*").alias("members")), "hub"), "hub")
+    return members.join(splittable(members.groupBy("hub").agg(F.sum("places").alias("members")), "hub"), "hub")
 
 
-def _slices(rows: str, tile_texts: int) -> Column:
-    return F.ceil(F.col(rows) / tile_texts)
+def _slices(places: str, tile_texts: int) -> Column:
+    return F.ceil(F.col(places) / tile_texts)
 
 
 def _tile(row: Column, column: Column, left: bool, right: bool) -> list[Column]:
@@ -151,8 +158,8 @@ def _tiles_for_strays(members: DataFrame, links: DataFrame, tile_texts: int, scr
     anchors = splittable(links.groupBy("node").agg(F.min("other").alias("anchor")), "node")
     anchored = members.join(anchors, "node", "left").join(anchors.toDF("hub", "hub_anchor"), "hub", "left")
     is_stray = F.coalesce("anchor", "node") != F.coalesce("hub_anchor", "hub")
-    marked = scratch.save(anchored.select("hub", "node", "members", is_stray.alias("stray")))
-    strays = marked.where("stray").groupBy("hub").agg(F.count("*").alias("strays"))
+    marked = scratch.save(anchored.select("hub", "node", "places", "members", is_stray.alias("stray")))
+    strays = marked.where("stray").groupBy("hub").agg(F.sum("places").alias("strays"))
     marked = marked.join(splittable(strays, "hub"), "hub")
 
     rows, columns, draw = _slices("strays", tile_texts), _slices("members", tile_texts), F.xxhash64("node")
@@ -170,7 +177,7 @@ def _classes(docs: DataFrame, settings: NearDedupSettings) -> DataFrame:
     with Scratch(docs.sparkSession) as scratch:
         sketches = scratch.save(blocks.consult(ask, total_by_key, _SKETCHES, summed=True))
         verify = partial(_verify, sketches=sketches, texts=texts, threshold=settings.threshold)
-        members = scratch.save(_neighbourhoods(sketches, settings.threshold))
+        members = scratch.save(_neighbourhoods(sketches, settings.threshold, settings.tile_texts))
         links = scratch.save(verify(_tiles_with_hub(members, settings.tile_texts)))
         crowded = members.where(F.col("members") > settings.tile_texts)
         if not crowded.isEmpty():
