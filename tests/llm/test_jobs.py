@@ -13,11 +13,13 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpus import words_of
 from tests.llm.test_decontamination import slow_search
+from tests.llm.test_embedding_dedup import slow_components
 from tests.llm.test_language_model import slow_baseline
 from tests.llm.test_near_dedup import slow_class_ids
 from tests.llm.test_repetition import BASE, slow_base
 from tests.llm.test_sharding import by_shard
 from tests.llm.test_substring_dedup import slow_removal
+from tests.llm.test_token_alignment import slow_alignment
 from wattloom.llm import jobs
 
 
@@ -51,6 +53,7 @@ def result(spark, folder):
         jobs.quality_scores,
         jobs.near_duplicate_classes,
         jobs.repetition_verdicts,
+        jobs.token_alignment_report,
     ]
     pool = ThreadPoolExecutor(4)
     runs = {job: pool.submit(lambda job=job: job(spark, str(folder)).toArrow()) for job in everything}
@@ -131,6 +134,19 @@ def test_repetition_verdicts(result, docs):
     assert [[row[name] for name in BASE] for row in rows] == [slow_base(doc[1]) for doc in docs]
 
 
+def test_token_alignment_report(result, docs):
+    _, expected = slow_alignment([doc[1] for doc in docs])
+    for doc, row in zip(docs, expected):
+        notation = row.pop("notation")
+        row.update(doc_id=doc[0], groups_sha256=notation and sha256(notation.encode()).hexdigest())
+    assert result(jobs.token_alignment_report) == expected
+
+
+def test_embedding_components(spark, folder):
+    vectors = _read(folder, "embeddings", "vec_id", "embedding", "label")
+    assert [row[1:] for row in sorted(jobs.embedding_components(spark, str(folder)).collect())] == slow_components(vectors)
+
+
 def test_the_pipeline_shards_a_mix_of_the_clean_documents(result, docs, folder):
     lettered = [doc for doc in docs if any(map(str.isalpha, doc[1]))]
     unique = [doc for doc, class_id in zip(lettered, slow_class_ids(lettered)) if doc[0] == class_id]

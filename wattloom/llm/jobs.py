@@ -1,14 +1,19 @@
 """The corpus operators with production settings, applied to a folder of tables.
 
-The folder holds ``documents`` (doc_id, text, lang, source), ``benchmark`` (item_id, text) and ``labels`` (doc_id,
-quality, toxic), each as ``<name>.parquet``. Reports return one row per document. Jobs that learn hold out a fixed
-part of the ids, so that their results can be judged on unseen documents. A null id is never held out.
+The folder holds ``documents`` (doc_id, text, lang, source), ``benchmark`` (item_id, text), ``labels`` (doc_id,
+quality, toxic) and ``embeddings`` (vec_id, embedding, label), each as ``<name>.parquet``. Reports return one row per
+document or vector. Jobs that learn hold out a fixed part of the ids, so that their results can be judged on unseen
+documents. A null id is never held out.
 """
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattloom.llm.decontamination import find_contamination
+from wattloom.llm.embedding_dedup import find_similar_embeddings
 from wattloom.llm.frames import attach_by_text, whole_text
 from wattloom.llm.language_id import fit_languages, identify_languages
 from wattloom.llm.language_model import fit_language_model, score_texts, unigram_baseline
@@ -16,14 +21,18 @@ from wattloom.llm.mixing import plan_mix
 from wattloom.llm.near_dedup import find_near_duplicates
 from wattloom.llm.quality import fit_quality, score_quality
 from wattloom.llm.repetition import judge_repetition
+from wattloom.llm.scratch import save
 from wattloom.llm.sharding import assign_shards
 from wattloom.llm.substring_dedup import remove_repeated_passages
+from wattloom.llm.token_alignment import align_tokens, group_notation, index_links, score_links
+from wattloom.llm.tokenization import load_tokenizer
 from wattloom.llm.toxicity import fit_toxicity, score_toxicity
 from wattloom.tuning import spread
 
 MIX_BUDGET = 1.5
 SHARDS = 40
 SOURCE_WEIGHTS = (5, 2, 1)
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -149,3 +158,27 @@ def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "covered_fraction",
         "longest_repeat",
     )
+
+
+def token_alignment_report(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the ``ALIGNED_TOKENIZERS`` cut each document, how usual its links are, and a digest of its groups.
+
+    Their files are in ``tokenizer_dir``, by default the folder that the variable TOKENIZER_DIR names.
+    """
+    a, b = (load_tokenizer(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)) for name in ALIGNED_TOKENIZERS)
+    aligned = save(align_tokens(read_documents(spark, folder).select("doc_id", "text"), a, b).drop("text"))
+    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_group_sizes"}
+    summary = aligned.select(
+        "doc_id",
+        "text_key",
+        *(F.size(column).cast("long").alias(name) for name, column in sizes.items()),
+        F.when(F.size("a_ids") > 0, F.sha2(group_notation(), 256)).otherwise("").alias("groups_sha256"),
+    )
+    scored = score_links(summary, index_links(aligned, a, b))
+    return scored.select("doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+    """For each vector, how many of its label have a cosine of 0.98 or more with it, and the component they form."""
+    found = find_similar_embeddings(read_table(spark, folder, "embeddings"))
+    return found.select("vec_id", "n_links", F.col("component_id").cast("long"), "kept")
