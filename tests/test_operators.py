@@ -153,10 +153,12 @@ def _exhaustive_tree(design, label, depth, least):
     return fitted
 
 
-def test_a_tree_makes_the_splits_of_an_exhaustive_search(spark):
+@pytest.mark.parametrize(("days", "days_in_one_bin"), [(300, 0), (20_000, 33_000)])
+def test_a_tree_makes_the_splits_of_an_exhaustive_search(spark, days, days_in_one_bin):
     random = np.random.default_rng(3)
-    design = random.integers(8, size=(300, 2))
-    label = design[:, 0] * (design[:, 1] - 3) + random.normal(size=300)
+    design = random.integers(8, size=(days, 2))
+    design = np.pad(design, [(0, days_in_one_bin), (0, 0)], constant_values=7)
+    label = design[:, 0] * (design[:, 1] - 3) + random.normal(size=len(design))
     rows = regression_rows(spark, np.column_stack([design, label]))
     one_tree = BoostingSettings(
         trees=1, learning_rate=1, max_depth=4, min_leaf_rows=9, row_fraction=1, feature_fraction=1, l1=0, l2=0
