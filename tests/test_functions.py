@@ -59,6 +59,21 @@ def test_rows_and_cells_end_where_the_next_one_opens(spark):
     assert applied(spark, markup.cell_texts, [*rows, ""]) == [["a", "1 < 2"], ["<b>"], []]
 
 
+def test_an_outer_row_keeps_its_cells_after_an_inner_table(spark):
+    figure = "<TABLE class='x'><tr><td><table><tr><td>600</td></tr></table></td><td>MW</td></tr></TABLE>"
+    outer = f"<table><tr><td>North</td><td>{figure}</td><td>7</td></tr><tr><td>South<td>500<td>8</table>"
+    page = f"</table><table><tr><td>Banner</td></tr></table>{outer}<table><tr><td>cut<table><tr><td>off"
+    assert applied(spark, markup.cell_texts, applied(spark, markup.page_rows, [page])[0]) == [
+        ["Banner"],
+        ["North", "600 MW", "7"],
+        ["South", "500", "8"],
+        ["600", "MW"],
+        ["600"],
+    ]
+    tables, none = applied(spark, markup.tables, [page, None])
+    assert list(map(len, applied(spark, markup.table_rows, tables))) == [1, 2, 1, 1, 0, 0] and none is None
+
+
 def test_very_long_markup_is_read_whole(spark):
     page = "<tr><td " + 'a="b" ' * 50_000 + ">" + "<i></i>" * 50_000 + "end</td></tr>"
     assert applied(spark, lambda value: markup.cell_texts(markup.table_rows(value)[0]), [page]) == [["end"]]

@@ -1,10 +1,13 @@
 """Tables, rows and cells of an HTML page as array columns.
 
 The repeats in the patterns are possessive, so long or broken pages cause neither backtracking nor deep
-recursion. As in a browser, a row or cell also ends where the next one opens.
+recursion. As in a browser, a row or cell also ends where the next one opens. A table inside a cell is a table of its
+own; to the outer table it is only part of that cell's text.
 """
 
 import html
+from collections.abc import Callable
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,6 +19,10 @@ from wattloom.functions.text import strip
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _ANY_TAG = rf"</?[A-Za-z!?]{_ATTRIBUTES}>"
 _HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)[\s>].*?(?:</\1\s*+>|\z))"
+_OPENS_TABLE = r"(?i)\A<table[\s/>]"
+_CLOSES_TABLE = r"(?i)\A</table[\s/>]"
+_BEFORE_TABLE_TAG = r"(?i)(?=</?table[\s/>])"
+_TABLE_PART = r"(?i)</?(?:table|tr|td|th)(?=[\s/>])"
 
 
 def _content_of(names: str, ended_by: str) -> str:
@@ -28,9 +35,55 @@ def without_comments(page: Column | str) -> Column:
     return F.regexp_replace(page, _HIDDEN, "")
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once. Spark would repeat it for each element in an array lambda."""
+    return F.transform(F.array(value), lambda once: use(once))[0]
+
+
+def _has_inner_table(page: Column) -> Column:
+    return page.rlike(_content_of("table", "table") + r"<table[\s/>]")
+
+
+def _depths(pieces: Column) -> Column:
+    """For pieces that each start at a table tag, how many tables are open after it."""
+
+    def after(depths: Column, piece: Column) -> Column:
+        step = piece.rlike(_OPENS_TABLE).cast("int") - piece.rlike(_CLOSES_TABLE).cast("int")
+        return F.array_append(depths, F.greatest(F.element_at(depths, -1) + step, F.lit(0)))
+
+    return F.slice(F.aggregate(pieces, F.lit([0]).cast("array<int>"), after), 2, F.size(pieces))
+
+
+def _nested_tables(page: Column) -> Column:
+    """Each table runs until the depth falls below its own. The tags of deeper ones become plain inner markup."""
+
+    def table_at(pieces: Column, depths: Column, start: Column) -> Column:
+        def own_markup(piece: Column, at: Column) -> Column:
+            is_own = depths[start + at] == depths[start]
+            kept = F.when(at == 0, piece).when(is_own, F.overlay(piece, F.lit("</span"), 1, len("</table")))
+            return kept.otherwise(F.regexp_replace(piece, _TABLE_PART, "<span"))
+
+        def up_to(end: Column) -> Column:
+            inside = F.slice(pieces, start + 1, F.when(end > 0, end - 1).otherwise(F.size(pieces)))
+            return F.concat_ws("", F.transform(inside, own_markup), F.when(end > 0, "</table>"))
+
+        return _with(F.array_position(F.slice(depths, start + 1, F.size(depths)), depths[start] - 1).cast("int"), up_to)
+
+    def all_tables(pieces: Column, depths: Column) -> Column:
+        starts = F.array_compact(F.transform(pieces, lambda piece, at: F.when(piece.rlike(_OPENS_TABLE), at)))
+        return F.transform(starts, lambda start: table_at(pieces, depths, start))
+
+    return _with(F.split(page, _BEFORE_TABLE_TAG), lambda pieces: _with(_depths(pieces), partial(all_tables, pieces)))
+
+
 def tables(page: Column) -> Column:
-    """The markup of each table, closed or not."""
-    return F.regexp_extract_all(page, F.lit(_content_of("table", "table") + r"(?:</table\s*+>)?"), 0)
+    """The markup of each table, closed or not, in the order in which they open."""
+
+    def found_in(text: Column) -> Column:
+        side_by_side = F.regexp_extract_all(text, F.lit(_content_of("table", "table") + r"(?:</table\s*+>)?"), 0)
+        return F.when(_has_inner_table(text), _nested_tables(text)).otherwise(side_by_side)
+
+    return _with(page, found_in)
 
 
 def table_rows(markup: Column) -> Column:
@@ -38,6 +91,16 @@ def table_rows(markup: Column) -> Column:
     return F.regexp_extract_all(markup, F.lit(_content_of("tr", "tr|table") + "(?=<)"), 1)
 
 
+def page_rows(page: Column) -> Column:
+    """The ``table_rows`` of a whole page. Those of an inner table follow all rows of the table around it."""
+
+    def found_in(text: Column) -> Column:
+        table_by_table = F.flatten(F.transform(_nested_tables(text), table_rows))
+        return F.when(_has_inner_table(text), table_by_table).otherwise(table_rows(text))
+
+    return _with(page, found_in)
+
+
 def _decode_entities(cells: pa.Array) -> pa.Array:
     """Decode the pieces of each row's cells. Spark has no entity table; only pieces with ``&`` are touched."""
     pieces = cells.values.values

@@ -29,7 +29,7 @@ def page_readings(pages: DataFrame, zones: DataFrame) -> DataFrame:
     Every table is searched, and only rows that name one of the grid's zones count. A bad demand drops the row
     and a bad load shed is 0. If a page lists a zone twice, the later row wins.
     """
-    all_rows = markup.table_rows(markup.without_comments("html"))
+    all_rows = markup.page_rows(markup.without_comments("html"))
     rows = pages.where(_ANSWERED).select(*_PAGE, F.posexplode(all_rows).alias("row_index", "row"))
     start = ((F.size("cells") >= 4) & F.get("cells", 0).rlike(r"\A\p{Nd}++\z")).cast("int")
     readings = (
