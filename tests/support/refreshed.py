@@ -1,8 +1,17 @@
 """The tables of a refresh, compared with a full rebuild by the slow versions."""
 
+from contextlib import contextmanager
+from datetime import timedelta
+from functools import cache
+from pathlib import Path
+from unittest import mock
+
 from tests.support import slow_ingestion
-from tests.support.compare import assert_same
-from wattloom.columns import GRID_DAY, MEASURES, SERIES_DAY, WEATHER
+from tests.support.compare import assert_same, grouped, keyed
+from wattloom.columns import GRID_DAY, MEASURES, SERIES, SERIES_DAY, TOTAL, WEATHER
+from wattloom.errors import ValidationError
+from wattloom.settings import DEFAULTS
+from wattloom.sources.store import Store
 
 
 def assert_refreshed(store, inputs):
@@ -22,3 +31,58 @@ def assert_refreshed(store, inputs):
     for name, definition in {"inference": "build_inference_features", "forecast": "extended_forecasts"}.items():
         both = store.read(f"live_zone_{name}").union(store.read(f"live_total_{name}")).drop("model_version")
         assert_same(both, rebuilt.table(definition))
+
+
+@cache
+def daily_states(inputs):
+    """The time of each of three daily runs, and the tables that it leaves."""
+    states, fetched_since, today = [], DEFAULTS.run_time - timedelta(36_500), inputs
+    for now in (DEFAULTS.run_time - timedelta(back) for back in (2, 1, 0)):
+        fetched = {
+            name: [row for row in inputs.rows(name) if fetched_since < row["fetched_at"] <= now]
+            for name in ("demand_pages", "weather_payloads")
+        }
+        today, fetched_since = today.replacing(run_time=now, **fetched), now
+        gaps = [gap | {"entry_id": 1, "gap_date": str(gap["gap_date"])} for gap in slow_ingestion.rebuilt_ledger(today)]
+        today = slow_ingestion.refreshed(today).replacing(gap_ledger=gaps)
+        states.append((now, today))
+    return states
+
+
+def series_status(inputs, delivery):
+    """The rows of the delivery log for a refresh over ``inputs``."""
+    rebuilt, status = slow_ingestion.refreshed(inputs), []
+    days = [row | {"is_real": not row["is_imputed"]} for row in rebuilt.rows("preprocess_demand")]
+    days += [row | {"zone_name": TOTAL} for row in rebuilt.rows("total_series")]
+    inference = grouped(rebuilt.table("build_inference_features").select(SERIES).to_pylist(), *SERIES)
+    forecasts = grouped(rebuilt.rows("extended_forecasts"), *SERIES)
+    answers = keyed(rebuilt.rows("serve_latest_forecast"), *SERIES)
+    for series, rows in grouped(days, *SERIES).items():
+        last, live = max(forecasts[series], key=lambda row: row["horizon_day"], default={}), answers.get(series, {})
+        status.append(
+            dict(zip(SERIES, series), delivery=delivery, panel_days=len(rows))
+            | {"real_days": sum(row["is_real"] for row in rows), "demand_sum_mw": sum(row["demand_mw"] for row in rows)}
+            | {"inference_rows": len(inference[series]), "forecast_days": len(forecasts[series])}
+            | {"origin_date": last.get("origin_date"), "last_day_mw": last.get("predicted_demand_mw")}
+            | {"live_obs_date": live.get("obs_date"), "live_prediction_mw": live.get("predicted_demand_mw")}
+        )
+    return status
+
+
+def manifests(store):
+    """Everything that has been published."""
+    return sorted(Path(store.root).rglob("_manifest.json"))
+
+
+@contextmanager
+def refusing(store, table):
+    """Let jobs stop where they would publish this table of the store."""
+    release = Store._release
+
+    def refuse(self, name, *more):
+        if (self.root, name) == (store.root, table):
+            raise ValidationError(f"{name} was not published")
+        return release(self, name, *more)
+
+    with mock.patch.object(Store, "_release", refuse):
+        yield

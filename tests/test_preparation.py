@@ -65,7 +65,7 @@ def test_an_update_ignores_other_panels_and_starts_over_when_the_fixes_change(sp
     land(small_input, "demand_readings", [revision | {"demand_mw": 1.0}])
     store.write("panel", spark.range(1))
     assert tuples(incremental_panel_repair(spark, small_input, store.root), "demand_mw") == [(1.0,)]
-    assert store.manifest("updated_panel")["notes"]["watermark"] == str(DEFAULTS.run_time)
+    assert store.read("consumed_files/panel_readings/demand_readings").count() == 2
 
     land(small_input, "known_fixes", [revision | {"obs_date": day(-300), "fix_kind": "demand", "demand_mw": 2.0}])
     assert tuples(incremental_panel_repair(spark, small_input, store.root), "demand_mw") == [(1.0,)]

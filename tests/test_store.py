@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from tests.support.compare import assert_same, csv_rows, tuples
 from wattloom.errors import ValidationError
 from wattloom.operators.checks import keyed_table
+from wattloom.plans.ingestion import current_readings
 from wattloom.session import concurrently, shared_folder
 from wattloom.sources.files import Files
 from wattloom.sources.gap_ledger import ledger_entries
@@ -83,6 +84,18 @@ def test_steps_publish_in_order_and_not_after_a_failure(spark, store):
     assert [name for name in ("first", "second", "third") if store.manifest(name)] == ["first"]
 
 
+def test_the_folders_of_a_parted_table_can_be_an_input_table(spark, small_input, store):
+    readings = InputFolder(spark, small_input)["demand_readings"]
+    table = PartedTable(store, "demand", ["grid_id", "zone_name", "obs_date"], Layout(1, 2026))
+    table.replace(readings.where("obs_date < '2026-09-20'"))
+    table.upsert(readings.where("obs_date >= '2026-09-20'"))
+    with pytest.raises(ValueError, match="several versions"):
+        store.path("demand")
+    fed_back = InputFolder(spark, small_input, {"demand_readings": store.folders("demand")})
+    assert all(store.root in file for file in fed_back["demand_readings"].inputFiles())
+    assert_same(current_readings(spark, fed_back), current_readings(spark, small_input))
+
+
 def test_parts_widen_by_whole_periods():
     def widened(start, days):
         return sorted(str(part.start) for part in Layout(4, 2026).widened([Part.named(f"3_{start}")], days))

@@ -47,7 +47,7 @@ _MODULES = (
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(module, name) for module in _MODULES for name in module.__all__
 }
-_JOB_OPTIONS = ("csv_dir", "files_per_batch", "days", "skip_refresh")
+_JOB_OPTIONS = ("csv_dir", "landing_dir", "handover_dir", "files_per_batch", "days", "skip_refresh", "candidates")
 
 
 def _parse_like(current: Any, text: str) -> Any:
@@ -88,9 +88,12 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--run-time", type=datetime.fromisoformat, help="instant with time zone (default: now)")
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="change a setting")
     parser.add_argument("--csv-dir", metavar="DIR", help="read demand exports from this folder of CSV files")
+    parser.add_argument("--landing-dir", metavar="DIR", help="folder in which readings and weather land")
+    parser.add_argument("--handover-dir", metavar="DIR", help="keep CSV copies of the collected tables in this folder")
+    parser.add_argument("--candidates", nargs="+", metavar="NAME", help="built-in models to compare or choose from")
     parser.add_argument("--files-per-batch", type=int, metavar="N", help="batch size of a streaming job")
     parser.add_argument("--days", type=int, metavar="N", help="number of daily refreshes that end at the run time")
-    parser.add_argument("--skip-refresh", action="store_true", help="serve what the last refresh published")
+    parser.add_argument("--skip-refresh", action="store_true", help="work from what the last refresh published")
     parser.add_argument("--skip-result", action="store_true", help="publish only the job's own tables")
     parser.add_argument("--show", type=int, default=10, metavar="N", help="rows of the result to print")
     parser.add_argument("--master", help="Spark master, if not given by spark-submit")

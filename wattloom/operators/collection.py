@@ -80,6 +80,26 @@ def on_recovered_days(recovered: DataFrame, zones: DataFrame, salts: GridSalts,
     return salts.join(usable, days, GRID_DAY).select(*SERIES_DAY, *MEASURES)
 
 
+def superseding(offers: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``offers`` that are new to ``stored`` or replace its row, by where each of the two was ``taken_from``.
+
+    Among landed reports, which are ``stored``, the highest id wins. A report always replaces a row from a daily page,
+    but a backfilled one only if it landed after that. An export replaces no row from a page. An offer that would change
+    nothing is left out.
+    """
+    compared = [*MEASURES, "taken_from"]
+    differs = "(" + " OR ".join(f"{name} IS DISTINCT FROM held.{name}" for name in compared) + ")"
+    if "reading_id" in offers.columns:
+        wins = f"""CASE held.taken_from
+            WHEN 'stored' THEN reading_id > held.reading_id OR reading_id = held.reading_id AND {differs}
+            WHEN 'page' THEN true
+            ELSE landed_at > held.landed_at END"""
+    else:
+        wins = f"{differs} AND (taken_from != 'export' OR held.taken_from IN ('stored', 'export'))"
+    held = stored.select(*SERIES_DAY, F.struct("reading_id", "landed_at", *compared).alias("held"))
+    return offers.join(held, SERIES_DAY, "left").where(f"held IS NULL OR {wins}").drop("held")
+
+
 def screen_days(pages: DataFrame, page_rows: DataFrame, zones: DataFrame, floor_mw: float) -> DataFrame:
     """Per fetched day, the ``verdict`` on its pages: accepted, incomplete, placeholder or no_table."""
     fetched = pages.groupBy(*GRID_DAY).agg(F.count_distinct("page_id").alias("page_count"))
@@ -144,11 +164,13 @@ def gap_ledger(observed: DataFrame, grids: DataFrame, tracked: DataFrame | None
 def day_inventory(demand: DataFrame, observed_before: DataFrame, tracked: DataFrame) -> DataFrame:
     """Each grid's days from its first observed one to its last, and its other ``tracked`` days, with their sums.
 
-    ``gap_status`` is null for an observed day, and ``was_closed`` says that the day masks ``observed_before`` lack it.
+    ``gap_status`` is null for an observed day. It ``was_closed`` if it has no landed reading, and the day masks
+    ``observed_before`` lack it.
     """
     sums = demand.groupBy(*GRID_DAY).agg(
         F.expr("count(demand_mw) AS zone_rows"),
         F.expr("count_if(taken_from = 'retry') AS recovered_rows"),
+        F.expr("count_if(taken_from = 'stored' AND demand_mw IS NOT NULL) AS landed_rows"),
         *(F.sum(name).alias(name) for name in MEASURES),
     )
     spans = date_extent(demand.where("demand_mw IS NOT NULL"), GRID).drop("row_count")
@@ -162,7 +184,7 @@ def day_inventory(demand: DataFrame, observed_before: DataFrame, tracked: DataFr
         .selectExpr(
             *(*GRID_DAY, "zone_rows", "recovered_rows", *MEASURES),
             f"if(zone_rows > 0, NULL, {_gap_status('obs_date')}) AS gap_status",
-            "zone_rows > 0 AND NOT was_observed AS was_closed",
+            "zone_rows > 0 AND landed_rows = 0 AND NOT was_observed AS was_closed",
         )
     )
 

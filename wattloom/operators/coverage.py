@@ -26,13 +26,6 @@ def day_masks(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataF
     )
 
 
-def last_day_before(mask: str, limit: str) -> Column:
-    """The last day in a block's ``mask`` that is before the date ``limit``, if any. A null limit excludes no day."""
-    allowed = f"(unix_date({limit}) - {BLOCK_DAYS} * block)"
-    days = f"if({allowed} < {BLOCK_DAYS}, {mask} & ~shiftleft(-1L, greatest({allowed}, 0)), {mask})"
-    return F.expr(f"date_from_unix_date({BLOCK_DAYS} * block + length(bin(nullif({days}, 0L))) - 1)")
-
-
 def _extent() -> list[Column]:
     return [
         F.expr("min(first_date) AS first_date"),

@@ -8,12 +8,8 @@ from pyspark.sql import functions as F
 
 from wattloom.columns import ANCHOR_FEATURES, ANCHOR_LABEL, GRID, OVER_SERIES, SERIES
 from wattloom.functions.accuracy import METRICS, absolute_error, array_metrics, metrics, percentage_error
-from wattloom.operators.ridge import fit_ridge, out_of_sample, score
+from wattloom.operators.ridge import fit_ridge, out_of_sample
 from wattloom.operators.salting import GridSalts
-from wattloom.operators.trees import predict_trees
-
-TREE_KINDS = ["forest", "boosted"]
-MODEL_KINDS = ["baseline", "ridge", *TREE_KINDS]
 
 # The zone name of a summary row that covers all zones of a grid.
 ALL_ZONES = "*"
@@ -35,6 +31,11 @@ def with_holdout_metrics(models: DataFrame) -> DataFrame:
     ).drop("scored", "period", "next_period")
 
 
+def holdout_metrics(predicted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per key of rows that have a ``prediction``, their number as ``holdout_rows`` and their metrics."""
+    return predicted.groupBy(*key).agg(F.count("*").alias("holdout_rows"), *metrics("prediction", ANCHOR_LABEL))
+
+
 def with_grid_means(zone_metrics: DataFrame, salts: GridSalts) -> DataFrame:
     """Add each metric's unweighted mean over the grid's zones."""
     means = zone_metrics.groupBy(*GRID).agg(*(F.avg(name).alias(f"grid_mean_{name}") for name in METRICS))
@@ -133,20 +134,23 @@ def recommend_strategies(validated: DataFrame, zones: DataFrame) -> DataFrame:
     return compared.selectExpr("*", "recommended_strategy != configured_strategy AS differs")
 
 
-def predict_all_kinds(
-    rows: DataFrame, ridges: DataFrame, trees: DataFrame, key: Sequence[str], features: Sequence[str]
-) -> DataFrame:
-    """Add ``<kind>_pred`` for all ``MODEL_KINDS`` to the rows of the keys that have models."""
-    with_trees = predict_trees(rows, trees, key, features, TREE_KINDS)
-    with_ridge = with_trees.join(ridges.selectExpr(*key, "training_rows", "struct(weights, intercept) AS ridge"), key)
-    scored = score(with_ridge, "ridge", features, "ridge_pred")
-    return scored.selectExpr("* EXCEPT (ridge)", "demand_mw AS baseline_pred")
+def compare_kinds(predictions: DataFrame, key: Sequence[str], kinds: Sequence[str], count_name: str) -> DataFrame:
+    """Per key, the number of rows and the metrics of each ``<kind>_pred`` side by side."""
+    all_metrics = [metric for kind in kinds for metric in metrics(f"{kind}_pred", ANCHOR_LABEL, f"{kind}_")]
+    return predictions.groupBy(*key).agg(F.count("*").alias(count_name), *all_metrics)
 
 
-def compare_kinds(predictions: DataFrame, key: Sequence[str], count_name: str) -> DataFrame:
-    """Per key, the number of rows and every model kind's metrics side by side."""
-    all_metrics = [metric for kind in MODEL_KINDS for metric in metrics(f"{kind}_pred", ANCHOR_LABEL, f"{kind}_")]
-    return predictions.groupBy(*key).agg(F.count("*").alias(count_name), *all_metrics)
+def rank_kinds(folds: DataFrame, key: Sequence[str], kinds: Sequence[str]) -> DataFrame:
+    """Per key and ``model_kind`` of ``compare_kinds`` by fold: its mean metrics and its ``model_rank`` by ``mape``.
+
+    A kind without a ``mape`` ranks last, and ties go to the earlier of ``kinds``.
+    """
+    # All kinds are averaged side by side, in one order of the folds, so equal results stay exactly equal.
+    means = (F.avg(f"{kind}_{name}").alias(f"{kind}_{name}") for kind in kinds for name in METRICS)
+    averaged = by_model_kind(folds.groupBy(*key).agg(F.expr("int(count(*)) AS fold_count"), *means), kinds)
+    listed_at = F.array_position(F.lit(list(kinds)), F.col("model_kind"))
+    ranking = Window.partitionBy(*key).orderBy(F.asc_nulls_last("mape"), listed_at)
+    return averaged.withColumn("model_rank", F.row_number().over(ranking))
 
 
 def error_columns(kind: str) -> list[Column]:

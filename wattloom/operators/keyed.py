@@ -68,6 +68,12 @@ def with_new_ids(rows: DataFrame, key: Sequence[str], name: str, taken: DataFram
     return laned.withColumn(name, last_id + 1 + F.col("lane") + place_in_lane * _ID_LANES).drop("lane")
 
 
+def with_negative_ids(rows: DataFrame, key: Sequence[str], name: str, taken: DataFrame) -> DataFrame:
+    """Like ``with_new_ids``, but counting down from below zero and below the one column of ``taken``."""
+    mirrored = taken.toDF(name).where(f"{name} < 0").selectExpr(f"-{name} AS {name}")
+    return with_new_ids(rows, key, name, mirrored).withColumn(name, -F.col(name))
+
+
 def stack(*tables: DataFrame) -> DataFrame:
     """The rows of all ``tables``, matched by column name. A column that a table lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

@@ -1,5 +1,10 @@
-"""The model registry as a table: one row per version of a series' ``anchor`` or ``bridge`` model."""
+"""The model registry as a table that only grows: one row per version of a series' model.
 
+An ``anchor`` or a ``bridge`` is linear, and its row holds its weights. The ``selected`` model of a total may be of any
+``model_kind``, such as a tree ensemble, so its row names the table and version in which the model lies.
+"""
+
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +17,9 @@ from wattloom.operators.keyed import stack, top_rows, with_new_ids
 
 MODEL = [*SERIES, "model_role"]
 CHAMPION = "champion"
+SELECTED = "selected"
 
-_NAME_ENDINGS = {"anchor": "ridge", "bridge": "bridge"}
+_NAME_ENDINGS = {"anchor": "ridge", "bridge": "bridge", SELECTED: "selected"}
 
 
 def model_name(role: str) -> Column:
@@ -42,7 +48,7 @@ def role_models(aliases: DataFrame, role: str) -> DataFrame:
 
 
 def registry_entries(models: DataFrame, grids: DataFrame, role: str, validated_horizon_days: int) -> DataFrame:
-    """Describe fitted ridge models for ``register``. Their holdout size and metrics are kept if they have any."""
+    """Describe fitted ridge models for ``next_versions``. Holdout size and metrics are kept if they have any."""
     if "holdout_rows" not in models.columns:
         models = models.selectExpr("*", "0L AS holdout_rows", *(f"double(NULL) AS {name}" for name in METRICS))
     named = models.join(grids.select("grid_id", "grid_name"), "grid_id").withColumns(
@@ -59,8 +65,22 @@ def registry_entries(models: DataFrame, grids: DataFrame, role: str, validated_h
     )
 
 
-def register(registry: DataFrame, entries: DataFrame, registered_at: datetime) -> DataFrame:
-    """The registry with each entry added as its model's next version.
+def selection_entries(winners: DataFrame, grids: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Describe each grid's selected model for ``next_versions``. It comes with ``cv_mape`` and holdout metrics."""
+    totals = winners.join(grids.select("grid_id", "grid_name"), "grid_id").withColumn("zone_name", F.lit(TOTAL))
+    named = totals.withColumns({"model_name": model_name(SELECTED), "features": F.lit(list(features))})
+    return named.selectExpr(
+        *SERIES,
+        f"'{SELECTED}' AS model_role",
+        *("model_name", "model_kind", "parameters", "alpha", "features", "model_table", "model_table_version"),
+        *("training_rows", "training_start", "training_end", "holdout_rows"),
+        *(f"{name} AS holdout_{name}" for name in METRICS),
+        "struct(cv_mape, mape AS holdout_mape, double(NULL) AS backtest_mape) AS recorded",
+    )
+
+
+def next_versions(registry: DataFrame, entries: DataFrame, registered_at: datetime) -> DataFrame:
+    """The rows to append to the registry, with all its columns: each entry as its model's next version.
 
     An entry is passed over if the model's newest version already has the entry's ``release_id``.
     """
@@ -74,4 +94,4 @@ def register(registry: DataFrame, entries: DataFrame, registered_at: datetime) -
         .withColumn("registered_at", F.lit(registered_at))
         .drop("last_version", "last_release")
     )
-    return stack(registry, with_new_ids(added, MODEL, "version_id", registry))
+    return stack(registry.limit(0), with_new_ids(added, MODEL, "version_id", registry))

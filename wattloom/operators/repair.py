@@ -1,15 +1,14 @@
 """From readings with errors and gaps to a complete daily panel."""
 
 import math
-from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.columns import GRID, GRID_DAY, LOOKBACK_DAYS, MEASURES, OVER_SERIES, PANEL_FLAGS, SERIES, SERIES_DAY
 from wattloom.functions.text import finite
-from wattloom.operators.coverage import BLOCK_DAYS, DAY_BIT, DAY_BLOCK, day_masks, last_day_before
-from wattloom.operators.keyed import latest, stack
+from wattloom.operators.coverage import BLOCK_DAYS, DAY_BIT, DAY_BLOCK
+from wattloom.operators.keyed import stack
 from wattloom.operators.readings import of_known_zones
 from wattloom.operators.salting import GridSalts
 
@@ -103,7 +102,7 @@ def build_panel(
 
 
 def _sure_days(reports: DataFrame, fixes: DataFrame, floor_mw: float) -> DataFrame:
-    """Per series its ``blocks``, with masks of the days that are ``known`` or ``plausible`` whichever report wins."""
+    """Per series and block, masks of the days that are ``known`` or ``plausible`` whichever report wins."""
 
     def surely(condition: str) -> str:
         return f"bit_or(if({condition}, {DAY_BIT}, 0L)) & ~bit_or(if({condition}, 0L, {DAY_BIT}))"
@@ -120,14 +119,12 @@ def _sure_days(reports: DataFrame, fixes: DataFrame, floor_mw: float) -> DataFra
             F.expr("min(reported) AS first_date"),
             F.expr("max(reported) AS last_date"),
         )
-        .groupBy(*SERIES)
-        .agg(F.expr("collect_list(struct(block, known, plausible, lowest_mw, first_date, last_date)) AS blocks"))
     )
 
 
 def _sure_totals(by_zone: DataFrame, floor_mw: float) -> DataFrame:
-    """Per grid of ``_sure_days``: its span, and the last block in which its total is surely plausible on some day."""
-    is_sure = f"bit_and(own.known) != 0 AND sum(own.lowest_mw) >= {floor_mw}"
+    """Per grid of zones' ``blocks``: its span, and the last block in which its total is surely plausible on some day."""
+    is_sure = f"bit_and(own.known & own.eligible) != 0 AND sum(own.lowest_mw) >= {floor_mw}"
     return (
         by_zone.selectExpr(*GRID, "posexplode_outer(blocks) AS (place, own)")
         .groupBy(*GRID, "own.block")
@@ -147,16 +144,27 @@ def _sure_totals(by_zone: DataFrame, floor_mw: float) -> DataFrame:
 
 
 def look_back_spans(
-    reports: DataFrame, zones: DataFrame, fixes: DataFrame, salts: GridSalts, zone_floor: float, total_floor: float
+    reports: DataFrame,
+    zones: DataFrame,
+    fixes: DataFrame,
+    salts: GridSalts,
+    zone_floor: float,
+    total_floor: float,
+    eligible_masks: DataFrame | None = None,
 ) -> DataFrame:
     """Each zone's span, with a ``from_date`` that suffices to repair the days which its forecast and its total's need.
 
     The bound follows from masks over the raw reports. An origin is never before the last surely plausible day, and
     interpolation never reaches back past a surely known one. Where there are no such days, ``from_date`` is null
-    and all history is repaired.
+    and all history is repaired. If the grids' ``eligible_masks`` are given, only their days can be origins.
     """
-    by_zone = of_known_zones(_sure_days(reports, fixes, zone_floor), zones)
-    zone_block = "array_max(filter(blocks, own -> own.plausible != 0).block) AS zone_block"
+    sure = _sure_days(reports, fixes, zone_floor).selectExpr("*", "-1L AS eligible")
+    if eligible_masks is not None:
+        sure = salts.join(sure, eligible_masks.select(*GRID, "block", "mask"), [*GRID, "block"], "left")
+        sure = sure.withColumn("eligible", F.expr("coalesce(mask, 0L)"))
+    blocks = "collect_list(struct(block, known, plausible, eligible, lowest_mw, first_date, last_date)) AS blocks"
+    by_zone = of_known_zones(sure.groupBy(*SERIES).agg(F.expr(blocks)), zones)
+    zone_block = "array_max(filter(blocks, own -> (own.plausible & own.eligible) != 0).block) AS zone_block"
     bounded = salts.join(by_zone, _sure_totals(by_zone, total_floor), GRID).selectExpr("*", zone_block)
     margin = math.ceil(LOOKBACK_DAYS / BLOCK_DAYS)
     is_start = f"own.known != 0 AND own.block < zone_block - {margin} AND own.block < total_block - {margin}"
@@ -164,22 +172,6 @@ def look_back_spans(
     return bounded.selectExpr(*SERIES, "first_date", "last_date", from_date)
 
 
-def repair_since(demand: DataFrame, spans: DataFrame, fixes: DataFrame, since: date) -> DataFrame:
-    """The panel rows that can change when rows from ``since`` on are added to ``demand`` or revised in it.
-
-    ``demand`` has one row per zone and day, each with a demand. Of the earlier rows only each series' last is needed,
-    and an aggregate finds it without shuffling the others.
-    """
-    # A load shed fix on the day before depends on the first new day.
-    is_recent = F.col("obs_date") >= F.date_sub(F.lit(since), 1)
-    rows = demand.select(*SERIES_DAY, *MEASURES)
-    readings = stack(latest(rows.where(~is_recent), SERIES, "obs_date"), rows.where(is_recent)).join(spans, SERIES)
-    series = Window.partitionBy(*SERIES)
-    after_settled = F.date_add(F.max(F.when(~is_recent, F.col("obs_date"))).over(series), 1)
-    from_date = F.when(F.bool_or(is_recent).over(series), after_settled).otherwise(F.lit(since))
-    return build_panel(readings.withColumn("from_date", from_date), None, fixes)
-
-
 def _near_fixes(readings: DataFrame, fixes: DataFrame) -> DataFrame:
     """The readings that a fix needs: those of its day and of the two adjacent ones."""
     days = fixes.selectExpr(*SERIES, "explode(array(date_sub(obs_date, 1), obs_date, date_add(obs_date, 1))) obs_date")
@@ -203,50 +195,6 @@ def fix_outcomes(readings: DataFrame, fixes: DataFrame) -> DataFrame:
     )
 
 
-def plan_update(panel: DataFrame, spans: DataFrame, late_reports: DataFrame) -> DataFrame:
-    """The new ``spans`` of the series that must be repaired again, each with the day it is ``settled_through``.
-
-    A series is affected if it has late reports or its span has moved. A late report reaches back to the
-    previous known demand, and one day through a load shed fix. If the span starts earlier, nothing is settled.
-    """
-    earliest_late = late_reports.groupBy(*SERIES).agg(F.min("obs_date").alias("late_date"))
-    known = F.expr(f"bit_or(if(is_interpolated = 0, {DAY_BIT}, 0L)) AS known")
-    stored = (
-        day_masks(panel, SERIES, known)
-        .join(earliest_late, SERIES, "left")
-        .groupBy(*SERIES, "late_date")
-        .agg(
-            F.expr("min(first_date) AS first_date"),
-            F.expr("max(last_date) AS stored_through"),
-            F.max(last_day_before("known", "date_sub(late_date, 1)")).alias("settled_through"),
-        )
-    )
-    return (
-        spans.join(stored, [*SERIES, "first_date"], "left")
-        .where("late_date IS NOT NULL OR stored_through IS DISTINCT FROM last_date")
-        .drop("late_date", "stored_through")
-    )
-
-
-def unsettled_months(plan: DataFrame) -> DataFrame:
-    """For each series of ``plan_update``, its grid and, as ``obs_date``, the first of each month to repair again."""
-    start = "trunc(coalesce(settled_through, first_date), 'month')"
-    return plan.selectExpr(*GRID, f"explode(sequence({start}, trunc(last_date, 'month'), INTERVAL 1 MONTH)) obs_date")
-
-
-def unsettled_rows(panel: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows of a panel that ``plan_update`` replaces."""
-    return panel.join(plan, SERIES).where("(obs_date > settled_through) IS NOT FALSE").select(*panel.columns)
-
-
-def rebuild_unsettled(readings: DataFrame, plan: DataFrame, fixes: DataFrame) -> DataFrame:
-    """The panel rows after each planned series' settled days, from the readings since the last of these."""
-    starts = plan.selectExpr("grid_id AS planned_grid", "zone_name AS planned_zone", "settled_through")
-    is_needed = "grid_id = planned_grid AND zone_name = planned_zone AND (obs_date >= settled_through) IS NOT FALSE"
-    spans = plan.selectExpr(*SERIES, "first_date", "last_date", "date_add(settled_through, 1) AS from_date")
-    return build_panel(readings.join(starts, F.expr(is_needed), "left_semi"), spans, fixes)
-
-
 def panel_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows that were ``added``, ``removed`` or ``changed`` between two panels, with their new values."""
     values = [*MEASURES, *PANEL_FLAGS]

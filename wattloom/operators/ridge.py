@@ -21,9 +21,9 @@ from wattloom.operators.grouped import by_date, ddl, list_column, matrix, with_k
 # A feature whose deviation is at most this share of its mean varies by floating-point noise only.
 _NOISE = 1e-12
 
-_MODEL_SCHEMA = """period int, next_period int, alpha double, training_rows bigint, training_start date,
-    training_end date, training_rmse double, means array<double>, scales array<double>, weights array<double>,
-    intercept double"""
+_EXTENT_SCHEMA = "training_rows bigint, training_start date, training_end date"
+_MODEL_SCHEMA = f"""alpha double, {_EXTENT_SCHEMA}, training_rmse double, means array<double>, scales array<double>,
+    weights array<double>, intercept double"""
 
 
 def _running_moments(values: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -114,7 +114,7 @@ def fit_ridge(
     """
     needed = list(dict.fromkeys([*key, "obs_date", *features, label, *carry]))
     require_columns(rows, needed, "the training table")
-    schema = f"{ddl(rows, key)}, {_MODEL_SCHEMA}"
+    schema = f"{ddl(rows, key)}, period int, next_period int, {_MODEL_SCHEMA}"
     if carry:
         schema += f", scored array<struct<{ddl(rows, carry)}, ridge_pred double>>"
     fit = partial(_fit_series, features=list(features), label=label, alphas=list(alphas), carry=list(carry))
@@ -127,6 +127,62 @@ def fit_ridge(
     )
 
 
+def sums_of_products(
+    rows: DataFrame, key: Sequence[str], features: Sequence[str], label: str, period: Column
+) -> DataFrame:
+    """All that ridge needs to know of the rows, which have no nulls, per ``key`` and date ``period``.
+
+    That is their number and range, the ``means`` of features and label, and the upper triangle of the ``products`` of
+    the deviations from these means. ``period`` never falls as ``obs_date`` rises.
+    """
+    upper = np.triu_indices(len(features) + 1)
+
+    def summarize(group: pa.Table) -> pa.Table:
+        group = by_date(group)
+        _, starts, counts = np.unique(group["period"].to_numpy(), return_index=True, return_counts=True)
+        periods = np.split(matrix(group, [*features, label]), starts[1:])
+        _, means, scatters = map(np.concatenate, zip(*(_running_moments(values, starts[:1]) for values in periods)))
+        sums = {
+            "period": group["period"].take(starts),
+            "training_rows": counts,
+            "training_start": group["obs_date"].take(starts),
+            "training_end": group["obs_date"].take(starts + counts - 1),
+            "means": list_column(means),
+            "products": list_column([scatter[upper] for scatter in scatters]),
+        }
+        return with_key(group, key, pa.table(sums))
+
+    schema = f"{ddl(rows, key)}, period date, {_EXTENT_SCHEMA}, means array<double>, products array<double>"
+    grouped = rows.select(*key, "obs_date", *features, label, period.alias("period")).groupBy(*key)
+    return grouped.applyInArrow(summarize, schema)
+
+
+def fit_from_sums(sums: DataFrame, key: Sequence[str], alpha: float) -> DataFrame:
+    """The models that ``fit_ridge`` would fit on all the rows behind each key's ``sums_of_products``."""
+
+    def fit(group: pa.Table) -> pa.Table:
+        group = group.sort_by("training_start")
+        counts = group["training_rows"].to_numpy()
+        means, products = (np.stack(group[name].to_numpy()) for name in ("means", "products"))
+        # Measured from the first period, a feature that never varies has no deviation at all.
+        shifts = means - means[0]
+        mean = counts @ shifts / counts.sum()
+        within = np.zeros((len(mean), len(mean)))
+        within[np.triu_indices(len(mean))] = products.sum(axis=0)
+        scatter = within + np.triu(within, 1).T + (shifts - mean).T * counts @ (shifts - mean)
+        model = _solve(counts.sum(keepdims=True), (means[0] + mean)[None], scatter[None], alpha)
+        columns = {
+            "alpha": [float(alpha)],
+            "training_rows": counts.sum(keepdims=True),
+            "training_start": group["training_start"][:1],
+            "training_end": group["training_end"][-1:],
+            **{name: list_column(part) if part.ndim == 2 else part for name, part in model.items()},
+        }
+        return with_key(group, key, pa.table(columns))
+
+    return sums.groupBy(*key).applyInArrow(fit, f"{ddl(sums, key)}, {_MODEL_SCHEMA}")
+
+
 def out_of_sample(models: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The rows that models predicted without having seen them: ``keep``, the carried columns, ``ridge_pred``."""
     return models.select(*keep, F.inline("scored"))

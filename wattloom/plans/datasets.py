@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from wattloom.columns import GRID, GRID_DAY, SERIES, TOTAL, WEATHER
 from wattloom.functions.dates import local_day
 from wattloom.operators import features, readings, registry, repair
+from wattloom.operators.coverage import day_masks
 from wattloom.operators.salting import GridSalts
 from wattloom.operators.series import Calendars, configured_series, total_days, zone_days
 from wattloom.session import cached
 from wattloom.settings import DEFAULTS, Settings
 from wattloom.sources.files import digest
 from wattloom.sources.gap_ledger import ledger_entries
+from wattloom.sources.landing import Landing
 from wattloom.sources.parts import Layout, PartedTable
 from wattloom.sources.store import Store
 from wattloom.sources.tables import InputFolder
@@ -31,6 +33,7 @@ ANCHOR_INPUTS = (*BRIDGE_INPUTS, "weather_days")
 REGISTRY_TABLE = "model_versions"
 ALIAS_TABLE = "model_aliases"
 STRATEGY_TABLE = "deployed_strategies"
+RELEASE_TABLE = "release"
 
 _BUCKET_BYTES = 2**32
 _MAX_BUCKETS = 1024
@@ -44,7 +47,7 @@ class Datasets:
     ) -> None:
         self.spark = spark
         self.settings = settings
-        self.inputs = InputFolder(spark, input_dir)
+        self.inputs = input_dir if isinstance(input_dir, InputFolder) else InputFolder(spark, input_dir)
         self._output_dir = output_dir
         self._store: Store | None = None
         self._stored_panel: DataFrame | None = None
@@ -95,6 +98,18 @@ class Datasets:
         layout = Layout(self.settings.grid_buckets or by_size, self.settings.run_time.year)
         return PartedTable(self.store, name, key, layout)
 
+    def landing(self, source: str, target: str) -> Landing:
+        """The files of the input table ``source``, as far as the stored table ``target`` has taken them in."""
+        return Landing(self.store, self.inputs, source, target)
+
+    @cached_property
+    def release(self) -> dict[str, Any]:
+        """The record of the release in service. It is read once, so all steps of a job see the same one."""
+        return self.notes(RELEASE_TABLE) or {}
+
+    def _released(self, name: str) -> DataFrame | None:
+        return self.store.read(name, version=self.release[name]) if self.release.get(name) else None
+
     @property
     def zones(self) -> DataFrame:
         """The configured zones with their strategy."""
@@ -114,7 +129,7 @@ class Datasets:
     def series(self) -> DataFrame:
         """Every configured zone and total, with the strategy of the last release where that chose one."""
         zones = self.zones
-        if deployed := self.published(STRATEGY_TABLE):
+        if deployed := self._released(STRATEGY_TABLE):
             zones = zones.join(deployed.withColumnRenamed("strategy", "released"), SERIES, "left")
             zones = zones.withColumn("strategy", F.coalesce("released", "strategy"))
         return configured_series(zones, self.grids)
@@ -197,15 +212,22 @@ class Datasets:
             return stored
         return self.salts.join(stored, weather, GRID_DAY, "left")
 
-    def panel_near_origins(self) -> DataFrame:
-        """A panel that is right from the look-back of each zone's and total's origin on. Earlier days may be absent."""
-        if stored := self._stored_panel or self._prepared("panel"):
-            return stored
-        self.inputs.open(*PANEL_INPUTS)
-        fixes, floors = self.inputs["known_fixes"], (self.settings.zone_floor_mw, self.settings.total_floor_mw)
-        spans = repair.look_back_spans(self.reports, self.zones, fixes, self.salts, *floors)
+    def panel_near_origins(self, for_serving: bool = False) -> DataFrame:
+        """A panel that is right from the look-back of each zone's and total's origin on. Earlier days may be absent.
+
+        ``for_serving``, it has the weather, which an origin then needs, and totals have the floor of zones.
+        """
+        if self._stored_panel or self._prepared("panel"):
+            return self.panel(with_weather=for_serving)
+        self.inputs.open(*(ANCHOR_INPUTS if for_serving else PANEL_INPUTS))
+        fixes, floor, total_floor = self.inputs["known_fixes"], self.settings.zone_floor_mw, self.settings.total_floor_mw
+        weather = eligible = None
+        if for_serving:
+            weather, total_floor = self.weather, floor
+            eligible = day_masks(weather.where(features.HAS_WEATHER), GRID)
+        spans = repair.look_back_spans(self.reports, self.zones, fixes, self.salts, floor, total_floor, eligible)
         recent = self.readings.join(spans, SERIES, "left").where("(obs_date >= from_date) IS NOT FALSE")
-        return repair.build_panel(recent, None, fixes)
+        return repair.build_panel(recent, None, fixes, weather, self.salts)
 
     def zone_days(self, with_weather: bool = False) -> DataFrame:
         """Every day of every zone."""
@@ -219,14 +241,18 @@ class Datasets:
         # Beside the larger zones in one stage, size-based coalescing would leave all totals to a single task.
         return totals.repartition(task_count(self.spark), *GRID)
 
+    def _open_feature_inputs(self) -> None:
+        if self._stored_weather is None:
+            self.inputs.open(*ANCHOR_INPUTS)
+
     def described_zones(self) -> DataFrame:
         """All zone days with the next-day features, complete or not."""
-        self.inputs.open(*ANCHOR_INPUTS)
+        self._open_feature_inputs()
         return features.anchor_features(self.zone_days(with_weather=True), self.calendars)
 
     def described_totals(self) -> DataFrame:
         """All total days with the next-day features, complete or not."""
-        self.inputs.open(*ANCHOR_INPUTS)
+        self._open_feature_inputs()
         return features.anchor_features(self.total_days(with_weather=True), self.calendars)
 
     def labelled_zones(self) -> DataFrame:
@@ -254,5 +280,5 @@ class Datasets:
 
     @cached_property
     def aliases(self) -> DataFrame:
-        """The deployed models: those last promoted in the store, else the newest versions in the input table."""
-        return self.published(ALIAS_TABLE) or registry.champions(self.inputs["model_versions"])
+        """The deployed models: those of the release in service, else the newest versions in the input table."""
+        return self._released(ALIAS_TABLE) or registry.champions(self.inputs["model_versions"])

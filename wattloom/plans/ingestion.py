@@ -1,10 +1,5 @@
-"""Jobs that turn landed readings, files, pages and weather answers into stored tables.
+"""Jobs that turn landed readings, files, pages and weather answers into stored tables (see ``collected``)."""
 
-The collected tables ``demand``, ``weather`` and ``gap_ledger`` carry over from run to run in the same output folder.
-They have the columns of the input tables that they continue, so they can also take the place of these.
-"""
-
-import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
@@ -13,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.columns import GRID, GRID_DAY, MEASURES, SERIES_DAY, WEATHER
-from wattloom.operators import checks, collection, weather
-from wattloom.operators.coverage import coverage, date_extent, date_runs, day_masks
+from wattloom.operators import checks, collection, summaries
+from wattloom.operators.coverage import coverage, date_runs, day_masks
 from wattloom.operators.keyed import latest, stack, upsert, with_new_ids
-from wattloom.operators.readings import grid_spans, last_reports, last_weather, normalize_reports, of_known_zones
+from wattloom.operators.readings import grid_spans, last_weather
+from wattloom.plans import collected
 from wattloom.plans.datasets import Datasets
+from wattloom.plans.increments import readings_summary
 from wattloom.session import cached, concurrently
 from wattloom.settings import DEFAULTS, Settings
 from wattloom.sources import demand_files, demand_pages, weather_payloads
-from wattloom.sources.files import digest
 from wattloom.tuning import spread
 
 __all__ = [
@@ -44,7 +40,6 @@ __all__ = [
 ]
 
 _BY_DAY_AND_ZONE = [*GRID_DAY, "zone_name"]
-_DEMAND_INPUTS = ("demand_readings", "grid_zones")
 
 
 def current_readings(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -122,19 +117,8 @@ def load_gap_ledger(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _stored_reports(data: Datasets) -> DataFrame:
     """The landed and the collected reports. For collection, one without a demand does not count as stored."""
-    collected = data.published("demand")
-    reports = data.reports if collected is None else stack(data.reports, collected.where("taken_from != 'stored'"))
-    return reports.where("demand_mw IS NOT NULL")
-
-
-def days_open_to_pages(data: Datasets, reports: DataFrame) -> DataFrame:
-    """Each grid's days after its last one with a demand among ``reports``, through its local today."""
-    return collection.open_days(grid_spans(reports.where("demand_mw IS NOT NULL"), data.zones), data.grids)
-
-
-def _report_empty_grids(data: Datasets, stored: DataFrame) -> None:
-    empty = data.grids.select(*GRID, "grid_name").join(stored.select(*GRID).distinct(), GRID, "left_anti")
-    data.store.report("grids_without_stored_demand", empty)
+    published = data.published("demand")
+    return (data.reports if published is None else stack(data.reports, published)).where(collected.HAS_DEMAND)
 
 
 def dates_to_probe(
@@ -145,91 +129,7 @@ def dates_to_probe(
     with cached(grid_spans(_stored_reports(data), data.zones)) as spans:
         plan = collection.probe_plan(collection.open_days(spans, data.grids), data.ledger)
         publish = partial(data.store.write, "dates_to_probe", plan)
-        return concurrently(spark, publish, partial(_report_empty_grids, data, spans))[0]
-
-
-def readings_on_pages(data: Datasets, pages: DataFrame, days: DataFrame | None = None) -> DataFrame:
-    """The latest genuine page row per zone and day. If ``days`` are given, only their pages are parsed."""
-    wanted = demand_pages.dated_pages(pages)
-    if days is not None:
-        wanted = wanted.join(days, GRID_DAY, "left_semi")
-    page_rows = demand_pages.page_readings(spread(wanted), data.zones)
-    return collection.published_readings(page_rows, data.settings.zone_floor_mw)
-
-
-def _taken_from(rows: DataFrame, source: str, data: Datasets) -> DataFrame:
-    return rows.withColumns({"landed_at": F.lit(data.settings.run_time), "taken_from": F.lit(source)})
-
-
-def _landed_demand(data: Datasets, condition: str = "true") -> DataFrame:
-    """Of the input's reports that meet ``condition``, the last per zone and day, as rows of ``demand``."""
-    reports = normalize_reports(data.inputs["demand_readings"], "landed_at").where(condition)
-    return last_reports(reports, data.zones).selectExpr("*", "'stored' AS taken_from")
-
-
-def _added_earlier(data: Datasets, landed: DataFrame) -> list[DataFrame]:
-    """The rows that earlier runs added to ``demand``, if any, except those that a reading has revised since."""
-    if (published := data.published("demand")) is None:
-        return []
-    added = of_known_zones(published.where("taken_from != 'stored'"), data.zones).drop("reading_id")
-    paired = added.join(landed.selectExpr(*SERIES_DAY, "landed_at AS revised_at"), SERIES_DAY, "left")
-    return [paired.where("(revised_at > landed_at) IS NOT TRUE").drop("revised_at")]
-
-
-def _with_added(data: Datasets, landed: DataFrame, added: DataFrame, may_overlap: bool = True) -> DataFrame:
-    """The ``landed`` rows and, under new ids, the ``added`` ones, which replace those of the same zone and day."""
-    kept = landed.join(added, SERIES_DAY, "left_anti") if may_overlap else landed
-    return kept.unionByName(with_new_ids(added, SERIES_DAY, "reading_id", data.inputs["demand_readings"]))
-
-
-@contextmanager
-def accepted_readings(data: Datasets, page_readings: DataFrame | None = None) -> Iterator[DataFrame]:
-    """The complete days among ``page_readings``, by default those of the input's pages for the open days."""
-    if page_readings is None:
-        page_readings = readings_on_open_pages(data, data.inputs["demand_pages"])
-    with cached(page_readings):
-        yield collection.on_complete_days(page_readings, data.zones, data.salts)
-
-
-def readings_on_open_pages(data: Datasets, pages: DataFrame) -> DataFrame:
-    """``readings_on_pages`` for the days after all that has landed or been collected."""
-    return readings_on_pages(data, pages, days_open_to_pages(data, _stored_reports(data)))
-
-
-def merged_demand(data: Datasets, accepted: DataFrame) -> DataFrame:
-    """The whole ``demand`` table anew: the input's readings, what earlier runs added, and the ``accepted`` rows."""
-    landed, new = _landed_demand(data, "demand_mw IS NOT NULL"), _taken_from(accepted, "page", data)
-    earlier = [rows.join(new, SERIES_DAY, "left_anti") for rows in _added_earlier(data, landed)]
-    return _with_added(data, landed, stack(new, *earlier), may_overlap=bool(earlier))
-
-
-def publish_demand(data: Datasets, page_readings: DataFrame | None = None) -> DataFrame:
-    """Add the ``accepted_readings`` to ``demand``, check it, and return its rows that have a demand.
-
-    Only the parts that gain rows are written, unless the input's readings or zones have changed.
-    """
-    table, rules = data.parted("demand", SERIES_DAY), checks.demand_table(data.zones)
-    inputs = data.inputs.fingerprint(*_DEMAND_INPUTS)
-    with accepted_readings(data, page_readings) as accepted:
-        if data.store.built_from("demand") == inputs:
-            new = _taken_from(table.unseen(accepted), "page", data)
-            written = table.upsert(with_new_ids(new, SERIES_DAY, "reading_id", table.read()), rules)
-        else:
-            written = table.replace(merged_demand(data, accepted), rules=rules, notes={"inputs": inputs})
-    return written.where("demand_mw IS NOT NULL")
-
-
-def publish_ledger(data: Datasets, collected: DataFrame) -> None:
-    """Publish the ``gap_ledger`` of the collected demand, and report its incomplete days and its empty grids."""
-    incomplete = collection.zones_per_day(collected, data.zones).where("zones_found < zones_expected")
-    with cached(coverage(day_masks(collected, GRID), GRID)) as observed:
-        ledger = collection.gap_ledger(observed, data.grids, data.ledger)
-        concurrently(
-            data.spark,
-            partial(data.store.write_csv, "gap_ledger", ledger, collection.LEDGER_KEY, check=checks.ledger_table),
-            partial(_report_empty_grids, data, observed),
-            partial(data.store.report, "incomplete_stored_days", incomplete),
-        )
+        return concurrently(spark, publish, partial(collected.report_empty_grids, data, spans))[0]
 
 
 def collect_demand(
@@ -241,20 +141,20 @@ def collect_demand(
     ``gap_ledger``, and reports incomplete stored days and grids without stored rows.
     """
     data = Datasets(spark, input_dir, output_dir, settings)
-    collected = publish_demand(data)
-    exported = collected.select(*_BY_DAY_AND_ZONE, *MEASURES)
-    export = partial(data.store.write_csv, "demand_csv", exported, _BY_DAY_AND_ZONE)
-    concurrently(spark, export, partial(publish_ledger, data, collected))
+    summary, demand = collected.publish_demand(data), data.store.read("demand").where(collected.HAS_DEMAND)
+    export = partial(data.store.write_csv, "demand_csv", demand.select(*_BY_DAY_AND_ZONE, *MEASURES), _BY_DAY_AND_ZONE)
+    concurrently(spark, export, partial(collected.publish_ledger, data, summary))
     is_new = (F.col("taken_from") == "page") & (F.col("landed_at") == settings.run_time)
-    return collected.select(*SERIES_DAY, *MEASURES, is_new.alias("is_new"))
+    return demand.select(*SERIES_DAY, *MEASURES, is_new.alias("is_new"))
 
 
 @contextmanager
 def _collection_days(data: Datasets) -> Iterator[collection.CollectionDays]:
     """Work out a collection day by day, which needs no readings to be merged."""
     with cached(collection.observed_masks(_stored_reports(data), data.zones)) as stored:
-        probed = collection.open_days(stored.groupBy(*GRID).agg(F.max("last_date").alias("last_date")), data.grids)
-        page_readings = readings_on_pages(data, data.inputs["demand_pages"], probed)
+        ends = stored.groupBy(*GRID).agg(F.max("last_date").alias("last_date"))
+        probed = collection.open_days(ends, data.grids)
+        page_readings = collected.readings_on_pages(data, data.inputs["demand_pages"], ends)
         found = data.store.write("accepted_days", collection.complete_days(page_readings, data.zones))
         observed = coverage(stored.unionByName(day_masks(found, GRID)), GRID)
         yield collection.CollectionDays(stored, probed, found, collection.gap_ledger(observed, data.grids, data.ledger))
@@ -298,14 +198,13 @@ def retry_missing_dates(
     return collection.retry_outcomes(ledger, recovered)
 
 
-def _backfill_rows(data: Datasets, landed: DataFrame, retried: DataFrame) -> DataFrame:
-    """The best row for each zone and day that exports, sound retried days or earlier runs offer."""
+def _backfill_rows(data: Datasets, retried: DataFrame) -> DataFrame:
+    """The best row for each zone and day that exports or sound retried days offer."""
     lines = demand_files.file_readings(data.inputs["demand_files"], data.zones)
     exported = latest(lines, SERIES_DAY, "file_id", "line_no").select(*SERIES_DAY, *MEASURES)
     recovered = collection.on_recovered_days(retried, data.zones, data.salts, data.settings.zone_floor_mw)
-    new = stack(_taken_from(exported, "export", data), _taken_from(recovered, "retry", data))
-    offers = stack(new.selectExpr("*", "true AS is_new"), *_added_earlier(data, landed))
-    return latest(offers, SERIES_DAY, "taken_from != 'export'", "is_new IS TRUE").drop("is_new")
+    offers = stack(collected.taken_from(exported, "export", data), collected.taken_from(recovered, "retry", data))
+    return latest(offers, SERIES_DAY, "taken_from != 'export'")
 
 
 def close_demand_gaps(
@@ -314,18 +213,16 @@ def close_demand_gaps(
     """Backfill ``demand`` from CSV exports and retried pages, and take the days thus closed off ``gap_ledger``.
 
     Exports replace stored readings, and pages replace both. A retried day counts only if it has every zone and is
-    no placeholder. Returns each grid's days with their sums, and whether they are a gap or were just closed.
+    no placeholder. Only the parts in which a row changes are written, so the next refresh redoes only those. Returns
+    each grid's days with their sums, and whether they are a gap or were just closed.
     """
     data = Datasets(spark, input_dir, output_dir, settings)
-    landed, tracked = _landed_demand(data), data.ledger
+    tracked = data.ledger
     # Gaps that only this job has noted are retried after the next collection, so running twice changes nothing.
     to_retry = data.landed_ledger if (data.notes("gap_ledger") or {}).get("after_backfill") else tracked
-    with cached(_retried_readings(data, to_retry)) as retried, cached(_backfill_rows(data, landed, retried)) as added:
-        merged = data.parted("demand", SERIES_DAY).replace(
-            _with_added(data, landed, added),
-            rules=checks.demand_table(data.zones),
-            notes={"inputs": data.inputs.fingerprint(*_DEMAND_INPUTS)},
-        )
+    with cached(_retried_readings(data, to_retry)) as retried:
+        collected.update_demand(data, lambda _: cached(_backfill_rows(data, retried)), is_backfill=True)
+    merged = data.store.read("demand")
     observed_before = collection.observed_masks(data.readings, data.zones)
     days = data.store.write("demand_days", collection.day_inventory(merged, observed_before, tracked))
     gaps = days.where("gap_status IS NOT NULL").selectExpr(*GRID, "obs_date AS gap_date", "gap_status")
@@ -334,90 +231,14 @@ def close_demand_gaps(
     return days
 
 
-def _weather_to_fetch(data: Datasets, stored: DataFrame, ends: DataFrame) -> DataFrame:
-    dated_ends, settings = ends.join(data.grids.select(*GRID, "today"), GRID), data.settings
-    return weather.days_to_fetch(stored, dated_ends, settings.history_start, settings.archive_delay_days)
-
-
 def plan_weather_backfill(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Group each grid's missing weather days into date ranges, each to be fetched from one feed."""
     data = Datasets(spark, input_dir, settings=settings)
-    runs = date_runs(_weather_to_fetch(data, data.inputs["weather_days"], data.demand_ends), [*GRID, "feed"])
+    missing = collected.weather_to_fetch(data, day_masks(data.inputs["weather_days"], GRID), data.demand_ends)
+    runs = date_runs(missing, [*GRID, "feed"])
     return runs.select(*GRID, "start_date", "end_date", "day_count", "feed")
 
 
-def _filled_weather(data: Datasets, ends: DataFrame, offered: DataFrame, *stored: DataFrame) -> DataFrame:
-    """The ``offered`` weather for the days up to ``ends`` that none of the ``stored`` tables has."""
-    wanted = _weather_to_fetch(data, stack(*(rows.select(*GRID_DAY) for rows in stored)), ends)
-    return weather.fill_from_feeds(wanted, offered).withColumn("filled_at", F.lit(data.settings.run_time))
-
-
-def _landed_weather(data: Datasets, ends: DataFrame) -> DataFrame:
-    return weather.within_range(last_weather(data.inputs["weather_days"]), ends, data.settings.history_start)
-
-
-def _whole_weather(data: Datasets, ends: DataFrame, offered: DataFrame, settled: DataFrame | None) -> DataFrame:
-    """The table anew: the input's days, those that earlier runs filled in, and those that this run does."""
-    source, landed, earlier = data.inputs["weather_days"], _landed_weather(data, ends), []
-    if settled is not None:
-        earlier.append(settled.where("taken_from != 'stored'").join(landed, GRID_DAY, "left_anti").drop("weather_id"))
-    added = stack(_filled_weather(data, ends, offered, source, *earlier), *earlier)
-    return stack(landed, with_new_ids(added, GRID_DAY, "weather_id", source))
-
-
-def _further_weather(data: Datasets, ends: DataFrame, offered: DataFrame, settled: DataFrame) -> DataFrame:
-    """What this run adds to the ``settled`` days. A repeat of the first run also takes the input's later days."""
-    later = []
-    if data.notes("weather")["first_run"] == str(data.settings.run_time):
-        reach = date_extent(settled.where("taken_from = 'stored'"), GRID).select(*GRID, "last_date")
-        paired = _landed_weather(data, ends).join(reach, GRID, "left")
-        later.append(paired.where("(obs_date > last_date) IS NOT FALSE").drop("last_date", "weather_id"))
-    return stack(_filled_weather(data, ends, offered, settled, *later), *later)
-
-
-def publish_weather(data: Datasets, ends: DataFrame, payloads: DataFrame | None = None) -> DataFrame:
-    """Fill ``weather`` up to ``ends`` from ``payloads``, by default the input's, then check and publish it.
-
-    The first run starts from the input's weather, and later runs from what is published. Days filled at this same
-    run time are chosen again, because which feed serves a run of days depends on how much of it is missing. So a
-    repeated run gives the same table. Unless the input's weather has changed, only changed parts are written.
-    """
-    table, published, now = data.parted("weather", GRID_DAY), data.published("weather"), data.settings.run_time
-    inputs = digest(data.inputs.fingerprint("weather_days"), data.settings.history_start)
-    decoded = weather_payloads.decode_payloads(payloads or data.inputs["weather_payloads"])
-    offered, settled = weather_payloads.payload_days(decoded), None
-    if published is not None:
-        is_from_this_run = F.col("filled_at").eqNullSafe(now)
-        settled, reopened = published.where(~is_from_this_run), published.where(is_from_this_run)
-        # These days stay on offer even if their payloads have left the input.
-        offered = stack(offered, weather.as_last_resort(reopened))
-
-    if data.store.built_from("weather") != inputs:
-        rows = _whole_weather(data, ends, offered, settled)
-        return table.replace(rows, rules=checks.weather_table, notes={"inputs": inputs, "first_run": now})
-    with cached(_further_weather(data, ends, offered, settled)) as chosen:
-        new = with_new_ids(table.unseen(chosen), GRID_DAY, "weather_id", published)
-        return table.upsert(new, checks.weather_table, removed=reopened.join(chosen, GRID_DAY, "left_anti"))
-
-
-def report_weather(data: Datasets, synced: DataFrame, ends: DataFrame) -> None:
-    """Report on the ``weather`` table: remaining gaps and stale ends, null values, and each grid's extent."""
-    extents = synced.groupBy(*GRID).agg(
-        F.min("obs_date").alias("first_date"),
-        F.max("obs_date").alias("last_date"),
-        F.count("*").alias("row_count"),
-        F.count_if(F.col("filled_at") == data.settings.run_time).alias("new_rows"),
-    )
-    with cached(weather.audit_weather(synced, synced, ends, data.settings.history_start)) as audit:
-        with_nulls = audit.where(F.greatest(*weather.NULL_COUNTS) > 0).select(*GRID, *weather.NULL_COUNTS)
-        concurrently(
-            data.spark,
-            partial(data.store.report, "incomplete_weather", audit.where("NOT passed").drop(*weather.NULL_COUNTS)),
-            partial(data.store.report, "null_weather_values", with_nulls),
-            partial(data.store.report, "weather_extents", extents, logging.INFO),
-        )
-
-
 def collect_weather(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -427,10 +248,9 @@ def collect_weather(
     """
     data = Datasets(spark, input_dir, output_dir, settings)
     ends = data.demand_ends
-    if collected := data.published("demand"):
-        ends = stack(ends, collected.selectExpr(*GRID, "obs_date AS target_end"))
+    if data.notes("demand"):
+        ends = stack(ends, summaries.spans_of(readings_summary(data)).selectExpr(*GRID, "last_date AS target_end"))
         ends = ends.groupBy(*GRID).agg(F.max("target_end").alias("target_end"))
     with cached(ends):
-        synced = publish_weather(data, ends)
-        report_weather(data, synced, ends)
-    return synced.select(*GRID_DAY, *WEATHER, "taken_from")
+        collected.report_weather(data, collected.publish_weather(data, ends), ends)
+    return data.store.read("weather").select(*GRID_DAY, *WEATHER, "taken_from")

@@ -1,7 +1,6 @@
 """Jobs that repair the readings into a daily panel and derive the training and inference tables from it."""
 
 import logging
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,12 +18,13 @@ from wattloom.columns import (
     TOTAL,
     WEATHER,
 )
-from wattloom.operators import checks, features, repair
+from wattloom.operators import checks, features
 from wattloom.operators.coverage import date_extent
 from wattloom.operators.keyed import number_rows, stack
-from wattloom.operators.readings import last_reports, normalize_reports, zone_spans
 from wattloom.operators.series import total_days
+from wattloom.plans.collected import absorb, landed_readings
 from wattloom.plans.datasets import Datasets
+from wattloom.plans.increments import sync_panel
 from wattloom.session import cached, concurrently
 from wattloom.settings import DEFAULTS, Settings
 from wattloom.sources.files import digest
@@ -71,36 +71,26 @@ def incremental_panel_repair(
     """Bring ``updated_panel`` up to date with the readings that landed since it was built, and list the changes.
 
     If there is no such panel for these zones and fixes, it is first built from the readings before
-    ``panel_built_at``. Only the days that late readings can affect are repaired again, only the parts in which a row
-    differs are written, and the result equals a full rebuild. The changed rows are published as ``panel_changes``;
-    a second run finds none.
+    ``panel_built_at``. After that, every file that has not been applied yet is, whatever its timestamps, and no other
+    is read. Only the days that its readings can affect are repaired again, only the parts in which a row differs are
+    written, and the result equals a full rebuild. The changed rows are published as ``panel_changes``; a second run
+    finds none.
     """
     data = Datasets(spark, input_dir, output_dir, settings)
-    store, zones, fixes, raw = data.store, data.zones, data.inputs["known_fixes"], data.inputs["demand_readings"]
     source = digest(data.inputs.fingerprint("grid_zones", "known_fixes"), settings.panel_built_at)
-    panel = data.parted("updated_panel", SERIES_DAY)
-    if store.built_from(panel.name) != source:
-        early = normalize_reports(raw.where(F.col("landed_at") < settings.panel_built_at))
-        first_built = repair.build_panel(last_reports(early, zones), zone_spans(early, zones, data.salts), fixes)
-        panel.replace(first_built, rules=checks.panel_table, notes={"inputs": source})
-
-    watermark = datetime.fromisoformat(data.notes(panel.name).get("watermark", str(settings.panel_built_at)))
-    late = normalize_reports(raw.where(F.col("landed_at") >= watermark))
-    plan = store.write("panel_update_plan", repair.plan_update(panel.read(), data.spans, late))
-    rebuilt = store.write("panel_update", repair.rebuild_unsettled(data.readings, plan, fixes))
-    replaced = repair.unsettled_rows(panel.read(panel.parts_of(repair.unsettled_months(plan))), plan)
-
-    def update(step: Datasets) -> DataFrame:
-        changes = step.store.write("panel_changes", repair.panel_changes(replaced, rebuilt))
-        step.parted(panel.name, SERIES_DAY).upsert(
-            rebuilt.subtract(replaced),
-            checks.panel_table,
-            notes={"watermark": max(watermark, settings.run_time)},
-            removed=changes.where("change_kind = 'removed'"),
-        )
-        return changes
-
-    return data.in_step_order(update)[0]
+    readings = data.parted("panel_readings", SERIES_DAY)
+    sync = partial(sync_panel, name="updated_panel", source=readings.name, configuration=source, needs_demand=False)
+    starts_over = any(data.store.built_from(name) != source for name in (readings.name, "updated_panel"))
+    late, consumed = data.landing("demand_readings", readings.name).take(afresh=starts_over)
+    if starts_over:
+        is_early = (F.col("landed_at") < settings.panel_built_at).eqNullSafe(True)
+        readings.replace(landed_readings(data, late.where(is_early)), notes={"inputs": source})
+        sync(data)
+        late = late.where(~is_early)
+    if consumed:
+        absorb(readings, landed_readings(data, late), checks.readings_table, consumed)
+    data.in_step_order(partial(sync, changes="panel_changes"))
+    return data.store.read("panel_changes")
 
 
 def export_panel_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

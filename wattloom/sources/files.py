@@ -2,9 +2,11 @@
 
 import hashlib
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def literal_pattern(path: str) -> str:
@@ -16,6 +18,7 @@ class Files:
     """Lists folders and keeps small text files through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        self._gateway = spark.sparkContext._gateway
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -47,6 +50,27 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not create {target}")
 
+    @contextmanager
+    def staging(self, parent: str) -> Iterator[str]:
+        """A new folder in ``parent``, hidden from readers, that is removed again with whatever is left in it."""
+        folder = f"{parent}/_staging-{uuid.uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
+
+    def put(self, staged: str, path: str) -> None:
+        """Make a ``staged`` file the content of ``path`` in one step, whether or not that exists already."""
+        # Hadoop keeps a checksum beside a local file, which would go stale if another tool edited the file.
+        system = self._system.getRawFileSystem() if self._system.getUri().getScheme() == "file" else self._system
+        source, target = self._path(staged), self._path(path)
+        system.mkdirs(target.getParent())
+        if not system.rename(source, target):
+            hadoop = self._gateway.jvm.org.apache.hadoop.fs
+            options = self._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(source, target, options)
+
     def read_text(self, path: str) -> str:
         """The whole of a small UTF-8 file."""
         stream = self._system.open(self._path(path))
@@ -70,7 +94,11 @@ def digest(*parts: object) -> str:
     return hashlib.sha256(repr(parts).encode()).hexdigest()[:24]
 
 
-def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
-    """A digest that changes when a file under ``paths`` is added, removed or rewritten. No content is read."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    return digest(*listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first())
+def listing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of the files now under ``paths``. No content is read."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths)).drop("content")
+
+
+def fingerprint(files: DataFrame) -> str:
+    """A digest of a ``listing``, which changes when a file is added, removed or rewritten."""
+    return digest(*files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first())

@@ -35,16 +35,24 @@ class Layout(NamedTuple):
     buckets: int
     first_monthly_year: int
 
+    def bucket(self) -> Column:
+        """The bucket of a row's ``grid_id``."""
+        return F.expr(f"pmod(hash(grid_id), {self.buckets})")
+
+    def period(self, day: str = "obs_date") -> Column:
+        """The first day of the period that holds a row's ``day``."""
+        return F.expr(f"if(year({day}) < {self.first_monthly_year}, trunc({day}, 'year'), trunc({day}, 'month'))")
+
     def part_name(self, day: str = "obs_date") -> Column:
         """The name of the part that holds a row's ``grid_id`` and ``day``."""
-        period = f"if(year({day}) < {self.first_monthly_year}, trunc({day}, 'year'), trunc({day}, 'month'))"
-        return F.expr(f"concat(pmod(hash(grid_id), {self.buckets}), '_', {period})")
+        return F.concat(self.bucket(), F.lit("_"), self.period(day))
 
     def is_in(self, parts: Collection[Part] | None, day: str = "obs_date") -> Column:
         """Whether a row belongs in one of ``parts``; None stands for all."""
         return F.lit(True) if parts is None else self.part_name(day).isin(*map(str, parts))
 
-    def _start_of(self, day: date) -> date:
+    def start_of(self, day: date) -> date:
+        """The first day of the period that holds ``day``."""
         return day.replace(month=day.month if day.year >= self.first_monthly_year else 1, day=1)
 
     def widened(self, parts: Collection[Part], days: int) -> set[Part]:
@@ -52,8 +60,8 @@ class Layout(NamedTuple):
 
         def reached(start: date) -> set[date]:
             inside_next = start + timedelta(31 if start.year >= self.first_monthly_year else 366)
-            edge = start if days < 0 else self._start_of(inside_next) - timedelta(1)
-            return {self._start_of(edge + timedelta(step)) for step in range(min(days, 0), max(days, 0) + 1)}
+            edge = start if days < 0 else self.start_of(inside_next) - timedelta(1)
+            return {self.start_of(edge + timedelta(step)) for step in range(min(days, 0), max(days, 0) + 1)}
 
         return {Part(part.bucket, start) for part in parts for start in reached(part.start)}
 
@@ -93,27 +101,20 @@ class PartedTable:
         rules: Rules | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> DataFrame:
-        """Let ``rows`` take the place of ``parts``, or of everything, and return the whole table.
+        """Let ``rows`` take the place of ``parts``, or of everything.
 
-        The ``rules`` for keys see the table from the earliest of these parts on.
+        The ``rules`` for keys see, in each bucket, the table from the first of these parts to the last. That much of it
+        is returned.
         """
-
-        def check_changed_days(table: DataFrame) -> DataFrame:
-            return check(table.where(F.col("obs_date") >= min(part.start for part in parts)))
-
         placed = rows.withColumn("part", self.layout.part_name()).hint("rebalance", "part")
-        placed, check = rules.watch(placed) if rules else (placed, None)
-        return self.store.write_parts(
-            self.name,
-            placed.sortWithinPartitions("part", *self.key),
-            None if parts is None else set(map(str, parts)),
-            check if parts is None else check_changed_days if check and parts else None,
-            {**(notes or {}), "layout": self.layout},
-        )
-
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """The ``rows`` that the table does not hold with the same values. They are read twice, so cache them."""
-        return rows.subtract(self.read(self.parts_of(rows)).select(*rows.columns))
+        placed, check = rules.watch(placed) if rules and (parts or parts is None) else (placed, None)
+        placed, notes = placed.sortWithinPartitions("part", *self.key), {**(notes or {}), "layout": self.layout}
+        if parts is None:
+            return self.store.write_parts(self.name, placed, None, check, notes)
+        first, last = dict(sorted(parts, reverse=True)), dict(sorted(parts))
+        of_buckets = (part for part in self.parts().union(parts) if part.bucket in first)
+        checked = {str(part) for part in of_buckets if first[part.bucket] <= part.start <= last[part.bucket]}
+        return self.store.write_parts(self.name, placed, set(map(str, parts)), check, notes, checked)
 
     def upsert(
         self,
@@ -121,12 +122,13 @@ class PartedTable:
         rules: Rules | None = None,
         notes: Mapping[str, Any] | None = None,
         removed: DataFrame | None = None,
-    ) -> DataFrame:
-        """Put in ``rows`` in place of any with their keys, take out the keys ``removed``, and return the table."""
+    ) -> None:
+        """Put in ``rows`` in place of any with their keys, and take out the keys ``removed``."""
         with cached(rows):
             keys = rows.select(*self.key)
             keys = keys if removed is None else keys.union(removed.select(*self.key))
             parts = self.parts_of(keys)
             stored = self.read(parts)
             merged = stored.join(keys, list(self.key), "left_anti").unionByName(rows).select(*stored.columns)
-            return self.replace(merged, parts, rules, notes)
+            if parts or notes:
+                self.replace(merged if parts else stored, parts, rules, notes)

@@ -49,19 +49,22 @@ class Store:
     def in_step_order(self, *steps: Callable[["Store"], Any]) -> list[Any]:
         """Let independent steps write side by side, but publish their tables in order and only up to a failure.
 
-        Each step gets a view of this store in which what it writes is checked but stays unpublished.
+        Each step gets a view of this store in which what it writes is checked, but is seen by no one else.
         """
-        views, results = [copy.copy(self) for _ in steps], []
+        views, inherited, results = [copy.copy(self) for _ in steps], list(self._held_back or []), []
         for view in views:
-            view._held_back = []
+            view._held_back = list(inherited)
         for step, view in zip(run_side_by_side(self.spark, *map(partial, steps, views)), views):
             results.append(step.result())
-            for name, manifest in view._held_back:
+            for name, manifest in view._held_back[len(inherited) :]:
                 self._publish(name, manifest)
         return results
 
     def manifest(self, name: str, version: str | None = None) -> dict[str, Any] | None:
         """Format, schema, data folders and notes of the published table, or of that ``version``; else None."""
+        for table, manifest in reversed(self._held_back or []):
+            if table == name and version in (None, manifest["version"]):
+                return manifest
         for version in [version] if version else reversed(self._versions(name)):
             path = f"{self.root}/{name}/{version}/{_MANIFEST}"
             if self._files.exists(path):
@@ -78,16 +81,24 @@ class Store:
         names = sorted(self._files.names_in(f"{self.root}/{folder}"), reverse=True)
         return next((name for name in names if self.manifest(f"{folder}/{name}")), None)
 
+    def version(self, name: str) -> str:
+        """The name of the published version, by which another table can refer to it."""
+        return self._required_manifest(name)["version"]
+
+    def folders(self, name: str) -> list[str]:
+        """The folders whose files together are the published table. Any Parquet or CSV reader can take them."""
+        return [f"{self.root}/{name}/{folder}" for folder in self._required_manifest(name)["folders"].values()]
+
     def path(self, name: str) -> str:
-        """The folder of the published version."""
-        return f"{self.root}/{name}/{self._required_manifest(name)['version']}"
+        """The one folder that holds the published table. A table whose parts lie in several versions has none."""
+        path = f"{self.root}/{name}/{self.version(name)}"
+        if not all(folder.startswith(path) for folder in self.folders(name)):
+            raise ValueError(f"the parts of {name} lie in several versions; ask for its folders")
+        return path
 
-    def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
-        """Scan the published table with its declared schema; ``parts`` picks from a table kept in parts."""
-        manifest = self._required_manifest(name)
-        if parts is not None:
-            manifest["folders"] = {part: folder for part, folder in manifest["folders"].items() if part in parts}
-        return self._scan(name, manifest)
+    def read(self, name: str, parts: Collection[str] | None = None, version: str | None = None) -> DataFrame:
+        """Scan the published table, or that ``version``; ``parts`` picks from a table kept in parts."""
+        return self._scan(name, self._required_manifest(name, version), parts)
 
     def write(
         self, name: str, rows: DataFrame, rules: Rules | None = None, notes: dict | Observation | None = None
@@ -111,9 +122,18 @@ class Store:
         return self.write(name, build(), rules, {"inputs": inputs})
 
     def write_parts(
-        self, name: str, rows: DataFrame, replaced: Collection[str] | None, check: Check | None, notes: dict
+        self,
+        name: str,
+        rows: DataFrame,
+        replaced: Collection[str] | None,
+        check: Check | None,
+        notes: dict,
+        checked: Collection[str] | None = None,
     ) -> DataFrame:
-        """Like ``write``, with a folder per value of ``part``. If ``replaced`` names parts, the others stay."""
+        """Like ``write``, with a folder per value of ``part``. If ``replaced`` names parts, the others stay.
+
+        The parts ``checked``, by default all, are what the check sees and what is returned.
+        """
         earlier = {"folders": {}, "notes": {}} if replaced is None else self._required_manifest(name)
         folders = {part: folder for part, folder in earlier["folders"].items() if part not in replaced}
         manifest = self._stage(name, rows, "parquet", ["part"])
@@ -121,7 +141,13 @@ class Store:
             if entry.startswith("part="):
                 folders[entry.removeprefix("part=")] = f"{manifest['version']}/{entry}"
         manifest.update(schema=rows.drop("part").schema.jsonValue(), folders=folders, notes=earlier["notes"] | notes)
-        return self._release(name, manifest, check)
+        return self._release(name, manifest, check, checked)
+
+    def append(self, name: str, rows: DataFrame, notes: dict | None = None) -> DataFrame:
+        """Add ``rows`` as a new part and return the whole table. Older rows are null in columns that are new."""
+        earlier = self.manifest(name)
+        part = F.lit(f"after_{earlier['version']}" if earlier else "first")
+        return self.write_parts(name, rows.withColumn("part", part), () if earlier else None, None, notes or {})
 
     def write_csv(
         self,
@@ -156,8 +182,8 @@ class Store:
     def _versions(self, name: str) -> list[str]:
         return sorted(filter(_VERSION.fullmatch, self._files.names_in(f"{self.root}/{name}")))
 
-    def _required_manifest(self, name: str) -> dict[str, Any]:
-        manifest = self.manifest(name)
+    def _required_manifest(self, name: str, version: str | None = None) -> dict[str, Any]:
+        manifest = self.manifest(name, version)
         if manifest is None:
             raise FileNotFoundError(f"no table {name} has been published in {self.root}")
         return manifest
@@ -178,18 +204,21 @@ class Store:
         self._files.create_text(f"{folder}/{_MANIFEST}", json.dumps(manifest, default=str))
         logger.info("published %s", folder)
 
-    def _release(self, name: str, manifest: Mapping[str, Any], check: Check | None = None) -> DataFrame:
-        staged = self._scan(name, manifest)
+    def _release(
+        self, name: str, manifest: Mapping[str, Any], check: Check | None = None, parts: Collection[str] | None = None
+    ) -> DataFrame:
+        staged = self._scan(name, manifest, parts)
         if check and (broken := check(staged).where("violations > 0").collect()):
             details = ", ".join(sorted(f"{row.rule} ({row.violations})" for row in broken))
             raise ValidationError(f"{name} was not published: {details}")
         self._publish(name, manifest)
         return staged
 
-    def _scan(self, name: str, manifest: Mapping[str, Any]) -> DataFrame:
+    def _scan(self, name: str, manifest: Mapping[str, Any], parts: Collection[str] | None = None) -> DataFrame:
         reader = self.spark.read.format(manifest["format"]).options(**_OPTIONS[manifest["format"]])
         if manifest["format"] == "csv":
             # Empty fields still read as null, but a quoted empty string no longer matches the null marker.
             reader = reader.option("nullValue", "\0")
-        folders = [f"{self.root}/{name}/{folder}" for folder in manifest["folders"].values()]
+        picked = (folder for part, folder in manifest["folders"].items() if parts is None or part in parts)
+        folders = [f"{self.root}/{name}/{folder}" for folder in picked]
         return reader.schema(StructType.fromJson(manifest["schema"])).load(folders)

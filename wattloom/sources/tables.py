@@ -1,7 +1,7 @@
 """The input tables: their declared schemas, and typed batch and streaming scans."""
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattloom.columns import MEASURES, WEATHER
 from wattloom.errors import require_columns
 from wattloom.session import concurrently
-from wattloom.sources.files import Files, fingerprint, literal_pattern
+from wattloom.sources.files import Files, fingerprint, listing, literal_pattern
 
 logger = logging.getLogger(__name__)
 
@@ -86,13 +86,19 @@ def _declared(name: str) -> str:
     return ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[name].items())
 
 
-def read_table(spark: SparkSession, path: str, schema: Mapping[str, str], optional: Collection[str] = ()) -> DataFrame:
+def read_table(
+    spark: SparkSession, path: str, schema: Mapping[str, str], optional: Collection[str] = (), files: Sequence[str] = ()
+) -> DataFrame:
     """Scan Parquet, or headered CSV if ``path`` ends in ``.csv``, picking and typing columns by name.
 
     A value that does not fit its type becomes null. Absent columns raise an error that names them, unless
-    they are ``optional``.
+    they are ``optional``. If ``files`` are given, only these files or folders are opened.
     """
-    rows = spark.read.options(**CSV_OPTIONS).csv(path) if path.endswith(".csv") else spark.read.parquet(path)
+    reader = spark.read.format("csv").options(**CSV_OPTIONS) if path.endswith(".csv") else spark.read.format("parquet")
+    # Columns that are kept in the names of subfolders are found only if Spark knows where the table starts.
+    if files and all(f"/{path.rpartition('/')[2]}/" in file for file in files):
+        reader = reader.option("basePath", path)
+    rows = reader.load(list(map(literal_pattern, files)) or path)
     require_columns(rows, [name for name in schema if name not in optional], path)
     found = dict(rows.dtypes)
     return rows.selectExpr(
@@ -104,38 +110,61 @@ def read_table(spark: SparkSession, path: str, schema: Mapping[str, str], option
 
 
 class InputFolder:
-    """A folder that holds each table as ``<name>.parquet`` or ``<name>.csv``, a file or a folder of files."""
+    """A folder that holds each table as ``<name>.parquet`` or ``<name>.csv``, a file or a folder of files.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    Jobs take one in place of the name of their input folder. Tables that lie ``elsewhere`` are then given by their
+    paths, such as the ``Store.folders`` of a published table. A table with no paths is empty.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, elsewhere: Mapping[str, Sequence[str]] | None = None) -> None:
         self._spark = spark
         self._root = str(root).rstrip("/")
+        self._elsewhere = {**getattr(root, "_elsewhere", {}), **(elsewhere or {})}
         self._files = Files(spark, self._root)
         self._opened: dict[str, DataFrame] = {}
 
+    def __str__(self) -> str:
+        return self._root
+
     def __getitem__(self, name: str) -> DataFrame:
         """The named table. Its files are listed once, so all steps of a job see the same rows."""
         if name not in self._opened:
-            self._opened.setdefault(name, self._read(name))
+            self._opened.setdefault(name, self.read(name))
         return self._opened[name]
 
     def open(self, *names: str) -> None:
         """Open several tables side by side, since listing files and reading footers is mostly waiting."""
         concurrently(self._spark, *(partial(self.__getitem__, name) for name in names if name not in self._opened))
 
-    def _read(self, name: str) -> DataFrame:
-        path = self._path(name)
-        if name in OPTIONAL_TABLES and not self._files.exists(path):
-            logger.warning("%s does not exist and is taken as empty", path)
-            return self._spark.createDataFrame([], _declared(name))
-        return read_table(self._spark, path, SCHEMAS[name], OPTIONAL_COLUMNS)
-
-    def _path(self, name: str) -> str:
+    def read(self, name: str, files: Sequence[str] | None = None) -> DataFrame:
+        """Open the named table anew, or only the given ``files`` of it."""
+        paths = self.paths(name)
+        if files is None and name in OPTIONAL_TABLES and paths and not self.has(name):
+            logger.warning("%s does not exist and is taken as empty", paths[0])
+            files = []
+        if not paths or files == []:
+            return self._spark.createDataFrame([], _declared(name)).limit(0)
+        files = files or (paths if name in self._elsewhere else ())
+        return read_table(self._spark, paths[0], SCHEMAS[name], OPTIONAL_COLUMNS, files)
+
+    def paths(self, name: str) -> list[str]:
+        """Where the named table is looked for."""
+        if name in self._elsewhere:
+            return list(self._elsewhere[name])
         parquet, csv = f"{self._root}/{name}.parquet", f"{self._root}/{name}.csv"
-        return csv if not self._files.exists(parquet) and self._files.exists(csv) else parquet
+        return [csv if not self._files.exists(parquet) and self._files.exists(csv) else parquet]
+
+    def has(self, name: str) -> bool:
+        """Whether the named table exists."""
+        return any(Files(self._spark, path).exists(path) for path in self.paths(name))
+
+    def listing(self, *names: str) -> DataFrame:
+        """The files that the named tables have now."""
+        return listing(self._spark, [path for name in names if self.has(name) for path in self.paths(name)])
 
     def fingerprint(self, *names: str) -> str:
         """A digest of the files of the named tables."""
-        return fingerprint(self._spark, [path for path in map(self._path, names) if self._files.exists(path)])
+        return fingerprint(self.listing(*names))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The named Parquet table as a stream of the files that land in it, with its declared schema."""
