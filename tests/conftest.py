@@ -88,3 +88,33 @@ def started_runs(request, spark, inputs, tmp_path_factory):
 def run(request, started_runs):
     """The finished run of the job that the test is marked with."""
     return started_runs[request.node.get_closest_marker("job").args[0]].result()
+
+
+@pytest.fixture(scope="session")
+def outcome_of(spark, tmp_path_factory):
+    """The outcome of a scenario. Asking for one starts all those of its folder, since each mostly waits on planning."""
+    pool, started = ThreadPoolExecutor(4), {}
+
+    def play(item, home):
+        given = {"spark": spark, "tmp_path": home, "store": Store(spark, str(home / "output"))}
+        if "small_input" in item.fixturenames:
+            given["small_input"] = write_tables(home / "input", small_grid())
+        given |= item.callspec.params if hasattr(item, "callspec") else {}
+        item.obj(**{name: given[name] for name in inspect.signature(item.obj).parameters})
+
+    def outcome(asked):
+        for item in asked.session.items:
+            if item.get_closest_marker("scenario") and item.path.parent == asked.path.parent and item not in started:
+                started[item] = pool.submit(play, item, tmp_path_factory.mktemp("scenario"))
+        return started[asked].result()
+
+    yield outcome
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    if not pyfuncitem.get_closest_marker("scenario"):
+        return None
+    pyfuncitem._request.getfixturevalue("outcome_of")(pyfuncitem)
+    return True

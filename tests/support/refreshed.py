@@ -1,17 +1,13 @@
 """The tables of a refresh, compared with a full rebuild by the slow versions."""
 
-from contextlib import contextmanager
 from datetime import timedelta
 from functools import cache
 from pathlib import Path
-from unittest import mock
 
 from tests.support import slow_ingestion
 from tests.support.compare import assert_same, grouped, keyed
 from wattloom.columns import GRID_DAY, MEASURES, SERIES, SERIES_DAY, TOTAL, WEATHER
-from wattloom.errors import ValidationError
 from wattloom.settings import DEFAULTS
-from wattloom.sources.store import Store
 
 
 def assert_refreshed(store, inputs):
@@ -72,17 +68,3 @@ def series_status(inputs, delivery):
 def manifests(store):
     """Everything that has been published."""
     return sorted(Path(store.root).rglob("_manifest.json"))
-
-
-@contextmanager
-def refusing(store, table):
-    """Let jobs stop where they would publish this table of the store."""
-    release = Store._release
-
-    def refuse(self, name, *more):
-        if (self.root, name) == (store.root, table):
-            raise ValidationError(f"{name} was not published")
-        return release(self, name, *more)
-
-    with mock.patch.object(Store, "_release", refuse):
-        yield

@@ -10,7 +10,8 @@ import pytest
 from tests.support.compare import assert_same, tuples
 from tests.support.inputs import Inputs, land, write_tables
 from tests.support.odd_rows import EARLY, day, odd_rows
-from tests.support.refreshed import assert_refreshed, manifests, refusing, series_status
+from tests.support.probes import refusing
+from tests.support.refreshed import assert_refreshed, manifests, series_status
 from wattloom.errors import ValidationError
 from wattloom.plans.operations import refresh_from_landed_readings
 from wattloom.plans.preparation import incremental_panel_repair
@@ -34,6 +35,7 @@ def test_one_delivery_gives_a_refresh_without_pages(run, inputs):
     assert_same(run.table, series_status(inputs.replacing(**UNUSED), delivery=1))
 
 
+@pytest.mark.scenario
 def test_scattered_late_and_repeated_deliveries_end_in_the_same_tables(spark, store, tmp_path):
     tables, draw, landing = odd_rows(), random.Random(3), tmp_path / "landing"
     folder = write_tables(tmp_path / "input", tables)
@@ -76,13 +78,14 @@ def test_scattered_late_and_repeated_deliveries_end_in_the_same_tables(spark, st
     assert manifests(store) == published
 
 
+@pytest.mark.scenario
 def test_a_panel_takes_in_files_stamped_before_and_after_its_last_run(spark, small_input, store):
     incremental_panel_repair(spark, small_input, store.root)
     delivered = Inputs(small_input).rows("demand_readings")
     stamps = [EARLY - timedelta(400), EARLY + timedelta(hours=1), DEFAULTS.run_time + timedelta(9)]
     late = [
-        {"reading_id": 2**62 + at, "grid_id": 1, "zone_name": "North", "obs_date": day(-300 * at), "demand_mw": 1.0 + at}
-        | {"landed_at": stamp}
+        {"reading_id": 2**62 + at, "grid_id": 1, "zone_name": "North", "obs_date": day(-300 * at)}
+        | {"demand_mw": 1.0 + at, "landed_at": stamp}
         for at, stamp in enumerate(stamps)
     ]
     expected = Inputs(small_input, demand_readings=delivered + late).table("preprocess_demand")

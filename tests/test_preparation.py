@@ -60,6 +60,7 @@ def test_the_same_update_twice_changes_nothing(spark, run, inputs):
     assert_same(run.store.read("updated_panel"), inputs.table("preprocess_demand"), ignore=["trend_days"])
 
 
+@pytest.mark.scenario
 def test_an_update_ignores_other_panels_and_starts_over_when_the_fixes_change(spark, small_input, store):
     revision = {"reading_id": 2**62, "grid_id": 1, "zone_name": "North", "obs_date": day(0), "landed_at": LATE}
     land(small_input, "demand_readings", [revision | {"demand_mw": 1.0}])
@@ -72,6 +73,7 @@ def test_an_update_ignores_other_panels_and_starts_over_when_the_fixes_change(sp
     assert_same(store.read("updated_panel"), Inputs(small_input).table("preprocess_demand"), ignore=["trend_days"])
 
 
+@pytest.mark.scenario
 def test_a_revision_rewrites_only_its_own_part_of_the_panel(spark, small_input, store):
     settings = replace(DEFAULTS, panel_built_at=DEFAULTS.run_time)
     revision = {"reading_id": 2**62, "grid_id": 1, "zone_name": "North", "obs_date": day(-100), "demand_mw": 1.0}

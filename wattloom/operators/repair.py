@@ -123,7 +123,7 @@ def _sure_days(reports: DataFrame, fixes: DataFrame, floor_mw: float) -> DataFra
 
 
 def _sure_totals(by_zone: DataFrame, floor_mw: float) -> DataFrame:
-    """Per grid of zones' ``blocks``: its span, and the last block in which its total is surely plausible on some day."""
+    """Per grid of zones' ``blocks``: its span, and the last block in which its total surely has a plausible day."""
     is_sure = f"bit_and(own.known & own.eligible) != 0 AND sum(own.lowest_mw) >= {floor_mw}"
     return (
         by_zone.selectExpr(*GRID, "posexplode_outer(blocks) AS (place, own)")

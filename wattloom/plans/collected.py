@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.columns import GRID, GRID_DAY, SERIES_DAY, WEATHER
+from wattloom.columns import GRID, GRID_DAY, SERIES_DAY
 from wattloom.operators import checks, collection, summaries, weather
 from wattloom.operators.coverage import coverage, day_masks, merge_masks
 from wattloom.operators.keyed import stack, with_negative_ids
@@ -153,20 +153,20 @@ def _weather_intake(data: Datasets, payloads: DataFrame | None, afresh: bool) ->
         partial(reports_landing.take, afresh),
         lambda: feed_landing.take(afresh) if payloads is None else Delivery(payloads, {feed_landing.record: None}),
     )
-    reports = landed.rows.where(F.col("obs_date") >= data.settings.history_start)
-    feed_days = weather_payloads.payload_days(weather_payloads.decode_payloads(fetched.rows))
+    reports, feed_days = landed.rows, weather_payloads.payload_days(weather_payloads.decode_payloads(fetched.rows))
     earlier = data.notes("weather") or {}
     if _WAITING in earlier and (payloads is None or earlier["run_time"] == str(data.settings.run_time)):
         waiting = data.store.read(_WAITING, version=earlier[_WAITING])
         reports = reports.union(waiting.where("feed IS NULL").select(*reports.columns))
         feed_days = feed_days.union(waiting.where("feed IS NOT NULL").select(*feed_days.columns))
-    return reports, feed_days, landed.notes | fetched.notes
+    is_wanted = F.col("obs_date") >= data.settings.history_start
+    return reports.where(is_wanted), feed_days.where(is_wanted), landed.notes | fetched.notes
 
 
 def _merge_weather(data: Datasets, cells: DataFrame, due: DataFrame, filled: DataFrame, notes: dict) -> None:
     """Put reports and filled days into ``weather``, and take out what this run time has filled but no longer would."""
     table, start = data.parted("weather", GRID_DAY), data.settings.history_start
-    to_revisit = cells.where((F.col("filled") != 0) | (F.col("first_date") < start)).selectExpr(*GRID, "period obs_date")
+    to_revisit = cells.where(f"filled != 0 OR first_date < date'{start}'").selectExpr(*GRID, "period AS obs_date")
     with cached(due), cached(filled):
         stored = table.read(table.parts_of(stack(to_revisit, due, filled)))
         reopened = stored.where((F.col("filled_at") == data.settings.run_time) | (F.col("obs_date") < start))

@@ -220,8 +220,8 @@ class Datasets:
         if self._stored_panel or self._prepared("panel"):
             return self.panel(with_weather=for_serving)
         self.inputs.open(*(ANCHOR_INPUTS if for_serving else PANEL_INPUTS))
-        fixes, floor, total_floor = self.inputs["known_fixes"], self.settings.zone_floor_mw, self.settings.total_floor_mw
-        weather = eligible = None
+        fixes, floor = self.inputs["known_fixes"], self.settings.zone_floor_mw
+        weather, total_floor, eligible = None, self.settings.total_floor_mw, None
         if for_serving:
             weather, total_floor = self.weather, floor
             eligible = day_masks(weather.where(features.HAS_WEATHER), GRID)

@@ -7,11 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.columns import GRID, GRID_DAY, MEASURES, SERIES_DAY, WEATHER
+from wattloom.columns import GRID, GRID_DAY, MEASURES, SERIES, SERIES_DAY, WEATHER
 from wattloom.operators import checks, collection, summaries
-from wattloom.operators.coverage import coverage, date_runs, day_masks
+from wattloom.operators.coverage import coverage, date_runs, day_masks, merge_masks
 from wattloom.operators.keyed import latest, stack, upsert, with_new_ids
-from wattloom.operators.readings import grid_spans, last_weather
+from wattloom.operators.readings import last_weather, normalize_reports, of_known_zones
 from wattloom.plans import collected
 from wattloom.plans.datasets import Datasets
 from wattloom.plans.increments import readings_summary
@@ -115,10 +115,19 @@ def load_gap_ledger(spark: SparkSession, input_dir: str) -> DataFrame:
     return Datasets(spark, input_dir).ledger
 
 
-def _stored_reports(data: Datasets) -> DataFrame:
-    """The landed and the collected reports. For collection, one without a demand does not count as stored."""
-    published = data.published("demand")
-    return (data.reports if published is None else stack(data.reports, published)).where(collected.HAS_DEMAND)
+def _stored_masks(data: Datasets) -> DataFrame:
+    """The ``observed_masks`` of what was collected, from its summary, and of the files that have landed since."""
+    if not data.notes("demand"):
+        return collection.observed_masks(data.reports, data.zones)
+    afresh = data.store.built_from("demand") != data.inputs.fingerprint("grid_zones")
+    landed = data.inputs.read("demand_readings", data.landing("demand_readings", "demand").new_files(afresh))
+    masks = day_masks(normalize_reports(landed).where(collected.HAS_DEMAND), SERIES)
+    masks = merge_masks(stack(masks, summaries.known_masks(readings_summary(data))), SERIES)
+    return of_known_zones(masks, data.zones).drop("zone_name")
+
+
+def _last_dates(masks: DataFrame) -> DataFrame:
+    return masks.groupBy(*GRID).agg(F.max("last_date").alias("last_date"))
 
 
 def dates_to_probe(
@@ -126,7 +135,7 @@ def dates_to_probe(
 ) -> DataFrame:
     """Plan the next fetch and publish it as ``dates_to_probe``. Grids with nothing stored are reported instead."""
     data = Datasets(spark, input_dir, output_dir, settings)
-    with cached(grid_spans(_stored_reports(data), data.zones)) as spans:
+    with cached(_last_dates(_stored_masks(data))) as spans:
         plan = collection.probe_plan(collection.open_days(spans, data.grids), data.ledger)
         publish = partial(data.store.write, "dates_to_probe", plan)
         return concurrently(spark, publish, partial(collected.report_empty_grids, data, spans))[0]
@@ -151,8 +160,8 @@ def collect_demand(
 @contextmanager
 def _collection_days(data: Datasets) -> Iterator[collection.CollectionDays]:
     """Work out a collection day by day, which needs no readings to be merged."""
-    with cached(collection.observed_masks(_stored_reports(data), data.zones)) as stored:
-        ends = stored.groupBy(*GRID).agg(F.max("last_date").alias("last_date"))
+    with cached(_stored_masks(data)) as stored:
+        ends = _last_dates(stored)
         probed = collection.open_days(ends, data.grids)
         page_readings = collected.readings_on_pages(data, data.inputs["demand_pages"], ends)
         found = data.store.write("accepted_days", collection.complete_days(page_readings, data.zones))

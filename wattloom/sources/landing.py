@@ -42,21 +42,23 @@ class Landing:
         manifest = self.store.manifest(self.target)
         return manifest and manifest["notes"].get(self.record)
 
-    def _new_files(self, listing: DataFrame, afresh: bool = False) -> DataFrame:
+    def _new_files(self, listing: DataFrame, afresh: bool) -> list[str]:
         version = None if afresh else self.consumed()
         if version and self.store.manifest(self.record, version):
-            return listing.join(self.store.read(self.record, version=version), listing.columns, "left_anti")
-        return listing
+            listing = listing.join(self.store.read(self.record, version=version), listing.columns, "left_anti")
+        # Spark keeps the paths of any scan on the driver, so collecting those of the next one adds nothing to that.
+        return [row.path for row in listing.select("path").collect()]
 
-    def has_new_files(self) -> bool:
-        """Whether ``take`` would find anything."""
-        return not self._new_files(self.inputs.listing(self.source)).isEmpty()
+    def new_files(self, afresh: bool = False) -> list[str]:
+        """The files that the target has not taken in, or ``afresh`` all that are there."""
+        return self._new_files(self.inputs.listing(self.source), afresh)
 
     def take(self, afresh: bool = False) -> Delivery:
-        """Open the files that the target has not taken in, or ``afresh`` all that are there, and no others."""
+        """Open the ``new_files`` and no others. The source must exist, unless the target has been started before."""
+        if self.inputs.paths(self.source) and not (self.inputs.has(self.source) or self.store.manifest(self.target)):
+            raise FileNotFoundError(f"{self.inputs} has no table {self.source}")
         listing = self.inputs.listing(self.source)
-        # Spark keeps the paths of any scan on the driver, so collecting those of this one adds nothing to that.
-        files = [row.path for row in self._new_files(listing, afresh).select("path").collect()]
+        files = self._new_files(listing, afresh)
         rows = self.inputs.read(self.source, files)
         if not files:
             return Delivery(rows, {})
