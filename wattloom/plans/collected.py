@@ -176,8 +176,8 @@ def _merge_weather(data: Datasets, cells: DataFrame, due: DataFrame, filled: Dat
         table.upsert(stack(weather.superseding(due, stored), new), checks.weather_table, notes, removed)
 
 
-def publish_weather(data: Datasets, ends: DataFrame, payloads: DataFrame | None = None) -> DataFrame:
-    """Bring ``weather`` up to ``ends`` from newly landed reports and payloads, and return its summary.
+def publish_weather(data: Datasets, ends: DataFrame, payloads: DataFrame | None = None) -> None:
+    """Bring ``weather`` up to ``ends`` from newly landed reports and payloads.
 
     Reports that lie beyond their grid's end, and feed days that are not settled yet, stay in ``waiting_weather``. So no
     file is read and no payload parsed twice. A run that is given its own ``payloads`` takes none of what earlier run
@@ -206,11 +206,11 @@ def publish_weather(data: Datasets, ends: DataFrame, payloads: DataFrame | None
         else:
             rows = stack(due, with_negative_ids(filled, GRID_DAY, "weather_id", reports.select("weather_id")))
             table.replace(rows, rules=checks.weather_table, notes=notes)
-    return weather_summary(data)
 
 
-def report_weather(data: Datasets, summary: DataFrame, ends: DataFrame) -> None:
+def report_weather(data: Datasets, ends: DataFrame) -> None:
     """Report from the summary of ``weather``: remaining gaps and stale ends, null values, and each grid's extent."""
+    summary = weather_summary(data)
     cells = summaries.weather_cells_at(summary, data.settings.run_time)
     extents = cells.groupBy(*GRID).agg(
         F.expr("min(first_date) AS first_date"),

@@ -261,5 +261,6 @@ def collect_weather(
         ends = stack(ends, summaries.spans_of(readings_summary(data)).selectExpr(*GRID, "last_date AS target_end"))
         ends = ends.groupBy(*GRID).agg(F.max("target_end").alias("target_end"))
     with cached(ends):
-        collected.report_weather(data, collected.publish_weather(data, ends), ends)
+        collected.publish_weather(data, ends)
+        collected.report_weather(data, ends)
     return data.store.read("weather").select(*GRID_DAY, *WEATHER, "taken_from")

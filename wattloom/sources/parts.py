@@ -1,6 +1,7 @@
 """Daily tables kept in parts, by a bucket of grids and a period, so that a change rewrites only what it touches."""
 
 from collections.abc import Collection, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import Any, NamedTuple
@@ -124,9 +125,9 @@ class PartedTable:
         removed: DataFrame | None = None,
     ) -> None:
         """Put in ``rows`` in place of any with their keys, and take out the keys ``removed``."""
-        with cached(rows):
+        with cached(rows), nullcontext() if removed is None else cached(removed.select(*self.key)) as taken_out:
             keys = rows.select(*self.key)
-            keys = keys if removed is None else keys.union(removed.select(*self.key))
+            keys = keys if removed is None else keys.union(taken_out)
             parts = self.parts_of(keys)
             stored = self.read(parts)
             merged = stored.join(keys, list(self.key), "left_anti").unionByName(rows).select(*stored.columns)
