@@ -8,6 +8,7 @@ from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
@@ -15,9 +16,8 @@ import tokenizers
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
 from wattloom.llm.bitmaps import Bitmaps
 from wattloom.llm.jobs import ALIGNED_TOKENIZERS
-from wattloom.llm.scratch import save
-from wattloom.llm.token_alignment import align_tokens, group_notation, index_links, score_links
-from wattloom.llm.tokenization import load_tokenizer
+from wattloom.llm.token_alignment import align_tokens, index_links
+from wattloom.llm.tokenization import SplitTexts, load_tokenizer
 
 REPORTED = ["n_links", "n_best", "count_sum", "notation"]
 
@@ -85,7 +85,7 @@ def test_encoding_word_by_word_equals_encoding_whole_texts():
     texts = ["".join(draw.choices(parts, k=draw.randint(1, 9))) for _ in range(5000)]
     for side in _sides():
         assert side.keeps_words_apart
-        assert side.encode_all(texts).to_pylist() == list(map(side.encode, texts))
+        assert side.encode_all(SplitTexts.of(pa.array(texts))).to_pylist() == list(map(side.encode, texts))
 
 
 def test_only_known_kinds_of_tokenizer_files_are_loaded(tmp_path):
@@ -104,18 +104,21 @@ def test_merged_bitmaps_count_like_a_dictionary():
     assert (merged.document_sums(merged.keys[None], 2**16) == np.bincount(docs, keys, 2**16)).all()
 
 
+@pytest.mark.scenario
 def test_scores_and_postings_equal_plain_loops_on_odd_rows(spark):
     odd = ["<|endoftext|> <s> </s> <unk> <0x0A>", "a▁b", " lead", "trail ", " ", "日本語のテキスト 🙂🙂", "the " * 300]
     texts = [*odd, *(prose(seed, 30, lang) for seed in range(40) for lang in ("north", "east")), prose(1, 60_000)]
-    rows = [*ODD_ROWS, *enumerate(texts)]
-    docs = documents(spark, rows).repartition(2).selectExpr("*", "'mine' AS n_links", "1 AS a_ids", "2 AS segment")
-    aligned = save(align_tokens(docs, *_sides()))
-    index = index_links(aligned, *_sides(), segment_tokens=1)
-    found = in_order(score_links(aligned.withColumn("notation", group_notation()), index))
+    # The blank rows fill more than one batch, so bitmaps of several chunks are merged in one segment.
+    rows = [*ODD_ROWS, *[(0, "")] * 9950, *enumerate(texts)]
+    docs = documents(spark, rows).coalesce(1).selectExpr("*", "'mine' AS n_links", "1 AS a_ids", "2 AS segment")
     links, expected = slow_alignment([text for _, text in rows])
-    assert [[row[name] for name in REPORTED] for row in found] == [[row[name] for name in REPORTED] for row in expected]
-    assert {row["segment"] for row in found} == {2}
-    assert {row["text"] for row in found if not row["a_ids"]} == {None, "", "a▁b"}
+    aligned = in_order(align_tokens(docs, *_sides()))
+    assert [(row["notation"], row["segment"]) for row in aligned] == [(row["notation"], 2) for row in expected]
+    assert {row["text"] for row in aligned if not row["a_ids"]} == {None, "", "a▁b"}
+    scores = Counter((doc_id, *map(row.get, REPORTED)) for (doc_id, _), row in zip(rows, expected))
+    for segment_bytes in (2**24, 1):
+        index = index_links(docs, *_sides(), ["notation"], segment_bytes)
+        assert Counter(map(tuple, index.scores().select("doc_id", *REPORTED).collect())) == scores
 
     pairs = {(row.a_id, row.b_id): row for row in index.pairs.collect()}
     assert {pair: row.n_links for pair, row in pairs.items()} == sum(links, Counter())
@@ -125,8 +128,8 @@ def test_scores_and_postings_equal_plain_loops_on_odd_rows(spark):
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]], ids=["empty", "no_tokens"])
+@pytest.mark.scenario
 def test_a_table_without_tokens_has_an_empty_index(spark, rows):
-    aligned = save(align_tokens(documents(spark, rows).coalesce(1), *_sides()))
-    index = index_links(aligned, *_sides())
+    index = index_links(documents(spark, rows).coalesce(1), *_sides())
     assert index.pairs.isEmpty()
-    assert [row["count_sum"] for row in in_order(score_links(aligned, index))] == [0] * len(rows)
+    assert [row.count_sum for row in index.scores().collect()] == [0] * len(rows)

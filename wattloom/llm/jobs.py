@@ -21,10 +21,9 @@ from wattloom.llm.mixing import plan_mix
 from wattloom.llm.near_dedup import find_near_duplicates
 from wattloom.llm.quality import fit_quality, score_quality
 from wattloom.llm.repetition import judge_repetition
-from wattloom.llm.scratch import save
 from wattloom.llm.sharding import assign_shards
 from wattloom.llm.substring_dedup import remove_repeated_passages
-from wattloom.llm.token_alignment import align_tokens, group_notation, index_links, score_links
+from wattloom.llm.token_alignment import index_links
 from wattloom.llm.tokenization import load_tokenizer
 from wattloom.llm.toxicity import fit_toxicity, score_toxicity
 from wattloom.tuning import spread
@@ -166,15 +165,12 @@ def token_alignment_report(spark: SparkSession, folder: str, tokenizer_dir: str
     Their files are in ``tokenizer_dir``, by default the folder that the variable TOKENIZER_DIR names.
     """
     a, b = (load_tokenizer(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)) for name in ALIGNED_TOKENIZERS)
-    aligned = save(align_tokens(read_documents(spark, folder).select("doc_id", "text"), a, b).drop("text"))
     sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_group_sizes"}
-    summary = aligned.select(
-        "doc_id",
-        "text_key",
-        *(F.size(column).cast("long").alias(name) for name, column in sizes.items()),
-        F.when(F.size("a_ids") > 0, F.sha2(group_notation(), 256)).otherwise("").alias("groups_sha256"),
-    )
-    scored = score_links(summary, index_links(aligned, a, b))
+    keep = [
+        *(F.array_size(column).cast("long").alias(name) for name, column in sizes.items()),
+        F.when(F.col("notation") != "", F.sha2("notation", 256)).otherwise("").alias("groups_sha256"),
+    ]
+    scored = index_links(read_documents(spark, folder), a, b, keep).scores()
     return scored.select("doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256")
 
 

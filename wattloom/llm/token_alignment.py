@@ -1,16 +1,16 @@
 """Align the tokens that two tokenizers give the same texts, and learn from the corpus which ids belong together.
 
-1. ``align_tokens`` encodes each text twice and cuts it into groups wherever tokens of both sides end.
-2. ``index_links`` inverts the *links*, the pairs of an A token and a B token whose bytes overlap. Each task numbers its
-   documents in *segments* of bounded size and ORs their bitmaps together, so a pair that all documents hold still takes
-   one short row per segment. Set bits are counted there, and only the counts meet by pair.
-3. ``score_links`` sends the corpus-wide counts back to the segments, whose postings add them up per document.
+1. Each text is encoded twice and cut into groups wherever tokens of both sides end. Its *links* are the pairs of an A
+   token and a B token whose bytes overlap.
+2. The same pass inverts the links. A task numbers its documents in *segments* of bounded size and ORs their bitmaps
+   together, so a pair that all documents hold still takes one short row per segment. Set bits are counted there, and
+   only the counts meet by pair.
+3. The corpus-wide counts go back to the segments, whose postings add them up per document.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import count, pairwise
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,101 +19,103 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.llm.arrays import offsets, owners, run_starts
+from wattloom.llm.arrays import offsets, owners
 from wattloom.llm.bitmaps import DOCUMENT_BITS, PLANE_BITS, WORD_BITS, Bitmaps
-from wattloom.llm.frames import Findings, annotate, arrow_schema, digest, whole_text
+from wattloom.llm.frames import Findings, annotate, arrow_schema, whole_text
 from wattloom.llm.hot_keys import join_salted
 from wattloom.llm.scratch import save
-from wattloom.llm.tokenization import Tokenizer
-from wattloom.tuning import keep_freed_memory
+from wattloom.llm.text import chunks
+from wattloom.llm.tokenization import SplitTexts, Tokenizer
 
-SEGMENT_TOKENS = 2**22
+SEGMENT_BYTES = 2**24
 
-_ALIGNMENT = "a_ids array<int>, b_ids array<int>, a_group_sizes array<int>, b_group_sizes array<int>"
-_INDEX = """segment long, a_id int, b_id int, n_docs long, n_links long, cells array<long>,
-    members array<struct<doc_id: long, text_key: binary>>"""
-_SCORES = "text_key binary, n_links long, n_best long, count_sum long"
+_ALIGNMENT = "a_ids array<int>, b_ids array<int>, a_group_sizes array<int>, b_group_sizes array<int>, notation string"
+_POSTINGS = "a_id int, b_id int, n_docs long, n_links long, cells array<long>"
+_INVERTED = f"segment long, {_POSTINGS}, place long, doc_id long, {_ALIGNMENT}"
+_SCORES = ["n_links", "n_best", "count_sum"]
 _ID_BITS = 23
-_CHUNK_TOKENS = 2**17
+_CHUNK_BYTES = 2**20
 _A_ENDS, _B_ENDS = 1, 2
 
 
 def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The values of a column of lists, and where each list starts. Null counts as empty."""
-    return pc.list_flatten(lists).to_numpy(), offsets(pc.list_value_length(lists).fill_null(0).to_numpy())
+    """The values of a column of lists, and where each list starts."""
+    return pc.list_flatten(lists).to_numpy(), offsets(pc.list_value_length(lists).to_numpy())
 
 
-def _token_lengths(tokenizer: Tokenizer) -> np.ndarray:
-    return pc.binary_length(tokenizer.spellings).to_numpy().astype(np.int32)
-
-
-def _overlaps(a_lengths: np.ndarray, b_lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of two ways to cut the same bytes, the A and the B token of each overlap, and whether both end with it."""
-    ends = np.zeros(a_lengths.sum() + 1, np.uint8)
-    ends[np.cumsum(a_lengths)] = _A_ENDS
-    ends[np.cumsum(b_lengths)] += _B_ENDS
-    ends = ends[ends > 0]
-    a_ends, b_ends = ends != _B_ENDS, ends != _A_ENDS
-    return np.cumsum(a_ends) - a_ends, np.cumsum(b_ends) - b_ends, a_ends & b_ends
-
-
-def _align(texts: pa.Array, sides: tuple[Tokenizer, Tokenizer]) -> Findings:
-    strings, spaced = texts.to_pylist(), pc.binary_replace_slice(texts.cast(pa.large_binary()), 0, 0, b" ")
-    encoded = [side.encode_all(strings) for side in sides]
-    is_exact = pc.and_(*(pc.equal(side.spell(ids), spaced) for side, ids in zip(sides, encoded)))
-    a_ids, b_ids = (pc.if_else(is_exact, ids, pa.scalar([], ids.type)) for ids in encoded)
-    (a_flat, a_bounds), (b_flat, _) = _flat(a_ids), _flat(b_ids)
-    a_token, b_token, closes = _overlaps(_token_lengths(sides[0])[a_flat], _token_lengths(sides[1])[b_flat])
-    a_sizes, b_sizes = (np.diff(token[closes], prepend=-1).astype(np.int32) for token in (a_token, b_token))
-    lists = partial(pa.ListArray.from_arrays, np.searchsorted(a_token[closes], a_bounds))
-    return {"a_ids": a_ids, "b_ids": b_ids, "a_group_sizes": lists(a_sizes), "b_group_sizes": lists(b_sizes)}
+@dataclass(frozen=True)
+class _Alignment:
+    """The tokens of some texts. Per link, the number of its A and its B token, and whether it ``closes`` a group."""
+
+    a_ids: pa.ListArray
+    b_ids: pa.ListArray
+    a_token: np.ndarray
+    b_token: np.ndarray
+    closes: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, sides: Sequence[Tokenizer]) -> "_Alignment":
+        split, spaced = SplitTexts.of(texts), pc.binary_replace_slice(texts.cast(pa.large_binary()), 0, 0, b" ")
+        encoded = [side.encode_all(split) for side in sides]
+        is_exact = pc.and_(*(pc.equal(side.spell(ids), spaced) for side, ids in zip(sides, encoded)))
+        encoded = [pc.if_else(is_exact, ids, pa.scalar([], ids.type)) for ids in encoded]
+        a_ends, b_ends = (np.cumsum(side.token_lengths[_flat(ids)[0]]) for side, ids in zip(sides, encoded))
+        ends = np.zeros(a_ends.max(initial=0) + 1, np.uint8)
+        ends[a_ends] = _A_ENDS
+        ends[b_ends] += _B_ENDS
+        ends = ends[ends > 0]
+        tokens = (np.cumsum(is_end, dtype=np.int32) - is_end for is_end in (ends != _B_ENDS, ends != _A_ENDS))
+        return cls(*encoded, *tokens, ends == _A_ENDS + _B_ENDS)
+
+    @cached_property
+    def _group_sizes(self) -> list[np.ndarray]:
+        return [np.int32(np.diff(token[self.closes], prepend=-1)) for token in (self.a_token, self.b_token)]
+
+    def _notation(self) -> pa.Array:
+        (a_ids, a_bounds), (b_ids, b_bounds) = _flat(self.a_ids), _flat(self.b_ids)
+        runs, bounds = np.column_stack(self._group_sizes).ravel(), a_bounds + b_bounds
+        is_b = np.repeat(np.arange(len(runs)) % 2 == 1, runs)
+        ids, mark = np.empty(len(is_b), np.int32), np.zeros(len(is_b), np.int32)
+        ids[~is_b], ids[is_b] = a_ids, b_ids
+        marks, run_ends = [",", "|", ";", ""], np.cumsum(runs) - 1
+        mark[run_ends[::2]], mark[run_ends[1::2]], mark[bounds[bounds > 0] - 1] = map(marks.index, ("|", ";", ""))
+        entries = pa.array(ids * len(marks) + mark).dictionary_encode()
+        number, mark = np.divmod(entries.dictionary.to_numpy(), len(marks))
+        written = pc.binary_join_element_wise(pa.array(number).cast(pa.string()), pa.array(marks).take(mark), "")
+        return pc.binary_join(pa.ListArray.from_arrays(bounds, written.take(entries.indices)), "")
+
+    def findings(self) -> Findings:
+        lists = partial(pa.ListArray.from_arrays, np.searchsorted(self.a_token[self.closes], _flat(self.a_ids)[1]))
+        sizes = dict(zip(["a_group_sizes", "b_group_sizes"], map(lists, self._group_sizes)))
+        return {"a_ids": self.a_ids, "b_ids": self.b_ids, **sizes, "notation": self._notation()}
+
+    def bitmaps(self, first_document: int) -> Bitmaps:
+        (a_ids, a_bounds), (b_ids, _) = _flat(self.a_ids), _flat(self.b_ids)
+        pairs = a_ids[self.a_token].astype(np.int64) << _ID_BITS | b_ids[self.b_token]
+        return Bitmaps.of(pairs, first_document + owners(np.searchsorted(self.a_token, a_bounds)))
 
 
 def align_tokens(docs: DataFrame, a: Tokenizer, b: Tokenizer) -> DataFrame:
-    """Encode a space followed by each text with both tokenizers, and cut it where tokens of both end.
+    """Encode a space followed by each text with both tokenizers, and cut it where tokens of both end. Adds:
 
-    Adds ``a_ids`` and ``b_ids``; ``a_group_sizes`` and ``b_group_sizes``, the number of tokens that each side has in
-    each group; and ``text_key``, a digest by which ``score_links`` knows the row without its text.
+    - ``a_ids`` and ``b_ids``;
+    - ``a_group_sizes`` and ``b_group_sizes``: the number of tokens that each side has in each group;
+    - ``notation``: the same as text, such as ``5,6|7;8|9,10`` for two groups.
 
     A text has no tokens if it is null or empty, or if the tokens of either side do not spell exactly its bytes.
     Invalid UTF-8 counts as U+FFFD. Each row is aligned alone, however long or often repeated, and nothing is shuffled.
     """
-    # A broadcast value lives as long as the worker, so what the tokenizers remember carries over from task to task.
     sides = docs.sparkSession.sparkContext.broadcast((a, b))
-    aligned = annotate(docs, lambda texts: _align(texts, sides.value), _ALIGNMENT)
-    return aligned.withColumn("text_key", digest(whole_text()))
-
-
-def _chunks(a_ids: pa.Array) -> Iterator[slice]:
-    """Runs of rows with about ``_CHUNK_TOKENS`` tokens. A row counts as 64 more, so that runs also have few rows."""
-    starts = _flat(a_ids)[1][:-1] + 64 * np.arange(len(a_ids))
-    return (slice(*pair) for pair in pairwise([*np.flatnonzero(run_starts(starts // _CHUNK_TOKENS)), len(a_ids)]))
+    return annotate(docs, lambda texts: _Alignment.of(texts, sides.value).findings(), _ALIGNMENT, _CHUNK_BYTES)
 
 
-def _write_groups(*columns: pa.Array) -> pa.Array:
-    (a_ids, a_bounds), (b_ids, b_bounds), (a_sizes, _), (b_sizes, _) = map(_flat, columns)
-    runs, bounds = np.column_stack([a_sizes, b_sizes]).ravel(), a_bounds + b_bounds
-    is_b = np.repeat(np.tile([False, True], len(a_sizes)), runs)
-    ids, mark = np.empty(len(is_b), np.int32), np.zeros(len(is_b), np.int32)
-    ids[~is_b], ids[is_b] = a_ids, b_ids
-    marks, run_ends = [",", "|", ";", ""], np.cumsum(runs) - 1
-    mark[run_ends[::2]], mark[run_ends[1::2]], mark[bounds[bounds > 0] - 1] = map(marks.index, ("|", ";", ""))
-    entries = pa.array(ids * len(marks) + mark).dictionary_encode()
-    number, mark = np.divmod(entries.dictionary.to_numpy(), len(marks))
-    written = pc.binary_join_element_wise(pa.array(number).cast(pa.string()), pa.array(marks).take(mark), "")
-    return pc.binary_join(pa.ListArray.from_arrays(bounds, written.take(entries.indices)), "")
-
-
-def group_notation() -> Column:
-    """The groups of ``align_tokens`` as text, such as ``5,6|7;8|9,10`` for two groups. Without tokens it is empty."""
-
-    @F.arrow_udf("string")
-    def notation(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
-        keep_freed_memory()
-        columns = (a_ids, b_ids, a_sizes, b_sizes)
-        return pa.concat_arrays([_write_groups(*(column[rows] for column in columns)) for rows in _chunks(a_ids)])
-
-    return notation("a_ids", "b_ids", "a_group_sizes", "b_group_sizes")
+def _score_segment(postings: pa.Table, counts: pa.Table) -> pa.Table:
+    postings, counts = postings.sort_by("pair"), counts.sort_by("pair")
+    weights = np.array([np.ones(len(counts), np.int64), counts["is_best"], counts["n_docs"]], np.int64)
+    totals = Bitmaps(postings["pair"].to_numpy(), *_flat(postings["cells"])).document_sums(weights, 2**DOCUMENT_BITS)
+    places = np.flatnonzero(totals[0])
+    segments = pa.repeat(postings["segment"][0], len(places))
+    return pa.table([segments, places, *totals[:, places]], ["segment", "place", *_SCORES])
 
 
 @dataclass(frozen=True)
@@ -123,12 +125,12 @@ class LinkIndex:
     - ``pairs``: per ``a_id`` and ``b_id`` the corpus-wide ``n_docs`` and ``n_links``. A pair ``is_best`` if no other of
       its A id has more documents; these pairs are a dictionary from A to B.
     - ``postings``: per pair and ``segment``, the ``cells`` of its bitmaps (see ``bitmaps``).
-    - ``segments``: each segment's ``members`` in the order of their bits.
+    - ``documents``: each indexed row's ``segment`` and ``place`` in it, its ``doc_id``, and what was kept of it.
     """
 
     pairs: DataFrame
     postings: DataFrame
-    segments: DataFrame
+    documents: DataFrame
 
     def documents_with(self, a_id: int, b_id: int) -> DataFrame:
         """The ``doc_id`` of each document that holds the pair linked, and how often, as ``n_links``."""
@@ -139,83 +141,73 @@ class LinkIndex:
         )
         place = F.expr(f"shiftright(cell, {WORD_BITS + PLANE_BITS}) * {WORD_BITS} + bit AS place")
         links = F.expr(f"sum(shiftleft(1L, int(shiftright(cell, {WORD_BITS}) % {2**PLANE_BITS}))) AS n_links")
-        members = self.segments.selectExpr("segment", "posexplode(members.doc_id) AS (place, doc_id)")
-        return bits.groupBy("segment", place).agg(links).join(members, ["segment", "place"]).select("doc_id", "n_links")
-
-
-def _segments(batches: Iterator[pa.RecordBatch], segment_tokens: int) -> Iterator[list[pa.RecordBatch]]:
-    """Runs of chunks that are closed once they have ``segment_tokens``, or before the document numbers run out."""
-    chunks, rows, tokens = [], 0, 0
-    for chunk in (batch[run] for batch in batches for run in _chunks(batch["a_ids"])):
-        if chunks and (tokens >= segment_tokens or rows + len(chunk) > 2**DOCUMENT_BITS):
-            yield chunks
-            chunks, rows, tokens = [], 0, 0
-        chunks.append(chunk)
-        rows, tokens = rows + len(chunk), tokens + len(chunk["a_ids"].flatten())
-    if chunks:
-        yield chunks
-
-
-def index_links(aligned: DataFrame, a: Tokenizer, b: Tokenizer, segment_tokens: int = SEGMENT_TOKENS) -> LinkIndex:
-    """Index the links of all rows of ``align_tokens``, which should be a saved table if it is used again.
-
-    Every row is a document, also if it is repeated or has no id. Rows without tokens hold no pair, and an empty table
-    gives an empty index. ``segment_tokens`` bounds the memory of a task and does not change any count.
+        held = bits.groupBy("segment", place).agg(links)
+        return held.join(self.documents, ["segment", "place"]).select("doc_id", "n_links")
+
+    def scores(self) -> DataFrame:
+        """The ``documents`` with how usual their links are.
+
+        Adds ``n_links``; ``n_best``, the links whose pair ``is_best``, ties included; and ``count_sum``, the sum of
+        ``n_docs`` over the links. All are 0 for a text without tokens.
+        """
+        pair = F.expr(f"shiftleft(bigint(a_id), {_ID_BITS}) | b_id AS pair")
+        asked = self.postings.select(F.col("segment").alias("asker"), pair)
+        counts = join_salted(asked, self.pairs.select(pair, "n_docs", "is_best"), "pair", "asker")
+        paired = self.postings.select("segment", pair, "cells").groupBy("segment").cogroup(counts.groupBy("asker"))
+        sums = paired.applyInArrow(_score_segment, ", ".join(f"{name} long" for name in ["segment", "place", *_SCORES]))
+        return self.documents.join(sums, ["segment", "place"], "left").fillna(0, _SCORES).drop("segment", "place")
+
+
+def _invert(batches: Iterator[pa.RecordBatch], sides: Sequence[Tokenizer], segment_bytes: int) -> Iterator[Findings]:
+    """The documents of a task chunk by chunk, and after each segment its postings."""
+    segment, parts, rows, size = TaskContext.get().partitionId() << 32, [], 0, 0
+
+    def postings() -> Findings:
+        merged = Bitmaps.union(parts)
+        a_id, b_id = np.int32(np.divmod(merged.keys, 2**_ID_BITS))
+        counts = {"n_docs": merged.document_counts(), "n_links": merged.occurrence_counts()}
+        cells = pa.ListArray.from_arrays(merged.bounds, merged.cells)
+        return {"segment": np.full(len(a_id), segment), "a_id": a_id, "b_id": b_id, **counts, "cells": cells}
+
+    most_rows = 2**DOCUMENT_BITS
+    sliced = (batch.slice(start, most_rows) for batch in batches for start in range(0, len(batch), most_rows))
+    for chunk in (batch[run] for batch in sliced for run in chunks(batch["text"], _CHUNK_BYTES)):
+        if parts and (size >= segment_bytes or rows + len(chunk) > most_rows):
+            yield postings()
+            segment, parts, rows, size = segment + 1, [], 0, 0
+        alignment, places = _Alignment.of(chunk["text"], sides), rows + np.arange(len(chunk))
+        parts.append(alignment.bitmaps(rows))
+        rows, size = rows + len(chunk), size + chunk.nbytes
+        numbered = {"segment": np.full(len(chunk), segment), "place": places, "doc_id": chunk["doc_id"]}
+        yield {**numbered, **alignment.findings()}
+    if parts:
+        yield postings()
+
+
+def index_links(
+    docs: DataFrame, a: Tokenizer, b: Tokenizer, keep: Sequence[Column | str] = (), segment_bytes: int = SEGMENT_BYTES
+) -> LinkIndex:
+    """Align all texts as ``align_tokens`` does and index their links, in one pass.
+
+    The alignment is several times the size of the text, so the index holds only the columns ``keep`` of it, which may
+    be expressions. Every row is a document, also if it is repeated or has no id; other columns are ignored. Rows
+    without tokens hold no pair, and an empty table gives an empty index. ``segment_bytes`` bounds the memory of a task
+    and does not change any count.
     """
-    schema, a_lengths, b_lengths = arrow_schema(_INDEX), _token_lengths(a), _token_lengths(b)
-
-    def bitmaps_of(chunk: pa.RecordBatch, first_document: int) -> Bitmaps:
-        (a_ids, a_bounds), (b_ids, _) = _flat(chunk["a_ids"]), _flat(chunk["b_ids"])
-        a_token, b_token, _ = _overlaps(a_lengths[a_ids], b_lengths[b_ids])
-        pairs = a_ids[a_token].astype(np.int64) << _ID_BITS | b_ids[b_token]
-        return Bitmaps.of(pairs, first_document + owners(np.searchsorted(a_token, a_bounds)))
-
-    def index_rows(segment: int, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
-        size = len(next(iter(columns.values())))
-        columns["segment"] = np.full(size, segment)
-        return pa.record_batch([columns.get(field.name, pa.nulls(size, field.type)) for field in schema], schema)
+    # A broadcast value lives as long as the worker, which therefore loads the tokenizers only once.
+    sides, schema = docs.sparkSession.sparkContext.broadcast((a, b)), arrow_schema(_INVERTED)
 
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keep_freed_memory()
-        for segment, chunks in zip(count(TaskContext.get().partitionId() << 32), _segments(batches, segment_tokens)):
-            firsts = offsets(list(map(len, chunks)))
-            merged = Bitmaps.union(list(map(bitmaps_of, chunks, firsts)))
-            a_id, b_id = np.int32(np.divmod(merged.keys, 2**_ID_BITS))
-            counts = {"n_docs": merged.document_counts(), "n_links": merged.occurrence_counts()}
-            cells = pa.ListArray.from_arrays(merged.bounds, merged.cells)
-            yield index_rows(segment, a_id=a_id, b_id=b_id, cells=cells, **counts)
-            members = pa.concat_arrays([chunk["member"] for chunk in chunks])
-            yield index_rows(segment, members=pa.ListArray.from_arrays([0, len(members)], members))
-
-    member = F.struct(F.col("doc_id").cast("long").alias("doc_id"), "text_key").alias("member")
-    # Members and postings are written by the same task, so their numbering agrees even if the task is repeated.
-    written = save(aligned.select(member, "a_ids", "b_ids").mapInArrow(invert, _INDEX))
-    postings = written.where("a_id IS NOT NULL").drop("members")
+        for found in _invert(batches, sides.value, segment_bytes):
+            columns = [found.get(field.name, pa.nulls(len(found["segment"]), field.type)) for field in schema]
+            yield pa.record_batch(columns, schema)
+
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
+    listed, kept = ["segment", *arrow_schema(_POSTINGS).names], F.struct("place", "doc_id", *keep).alias("kept")
+    # Documents and postings are written by the same task, so their numbering agrees even if the task is repeated.
+    written = save(texts.mapInArrow(invert, _INVERTED).select(*listed, kept))
+    postings = written.where("a_id IS NOT NULL").select(*listed)
     pairs = postings.groupBy("a_id", "b_id").agg(*(F.sum(name).alias(name) for name in ("n_docs", "n_links")))
     # The vocabulary of B bounds this window.
     pairs = pairs.withColumn("is_best", F.col("n_docs") == F.max("n_docs").over(Window.partitionBy("a_id")))
-    return LinkIndex(save(pairs), postings, written.where("a_id IS NULL").select("segment", "members"))
-
-
-def _score_segment(stored: pa.Table, counts: pa.Table) -> pa.Table:
-    members = pc.list_flatten(stored["text_keys"])
-    postings, counts = stored.filter(stored["pair"].is_valid()).sort_by("pair"), counts.sort_by("pair")
-    weights = np.array([np.ones(len(counts), np.int64), counts["is_best"], counts["n_docs"]], np.int64)
-    totals = Bitmaps(postings["pair"].to_numpy(), *_flat(postings["cells"])).document_sums(weights, len(members))
-    return pa.table([members, *totals], ["text_key", "n_links", "n_best", "count_sum"])
-
-
-def score_links(aligned: DataFrame, index: LinkIndex) -> DataFrame:
-    """Say how usual the links of each indexed row are. The rows need only their ``doc_id`` and ``text_key``.
-
-    Adds ``n_links``; ``n_best``, the links whose pair ``is_best``, ties included; and ``count_sum``, the sum of
-    ``n_docs`` over the links. All are 0 for a text without tokens, and null for a text that is not in the index.
-    """
-    pair = F.expr(f"shiftleft(bigint(a_id), {_ID_BITS}) | b_id AS pair")
-    totals = index.pairs.select(pair, "n_docs", "is_best")
-    counts = join_salted(index.postings.select(F.col("segment").alias("asker"), pair), totals, "pair", "asker")
-    members = index.segments.selectExpr("segment", "members.text_key AS text_keys")
-    stored = index.postings.select("segment", pair, "cells").unionByName(members, allowMissingColumns=True)
-    scores = stored.groupBy("segment").cogroup(counts.groupBy("asker")).applyInArrow(_score_segment, _SCORES)
-    scores = save(scores.distinct())
-    return join_salted(aligned.drop(*scores.columns[1:]), scores, "text_key", "doc_id", "left")
+    return LinkIndex(save(pairs), postings, written.where("a_id IS NULL").select("segment", "kept.*"))

@@ -2,10 +2,10 @@
 
 import re
 from abc import ABC, abstractmethod
-from array import array
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 from os import PathLike
 from pathlib import Path
 
@@ -16,13 +16,13 @@ import sentencepiece
 import tokenizers
 
 from wattloom.llm.arrays import offsets
+from wattloom.llm.text import chunks
 
 # A model file goes to every executor, so its size is bounded.
 MAX_MODEL_BYTES = 2**26
 
 _WORD_BREAK = re.compile(r" (?<=\S )(?=.)", re.DOTALL)
-_REMEMBERED_WORDS = 2**19
-_REMEMBERED_LENGTH = 32
+_BYTES_PER_CALL = 2**10
 
 # Byte-level vocabularies write these bytes as the Latin-1 characters that they are, and the others from U+0100 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -30,19 +30,27 @@ _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _SPACE_MARK = "▁"
 
 
-class _WordMemory(dict):
-    """The packed token ids of short words, computed on first use. When it is full, it starts afresh."""
+@dataclass(frozen=True)
+class SplitTexts:
+    """Texts cut at each space that follows a word: their distinct ``words``, and their ``ends`` after the last cut.
+
+    ``pieces`` are positions in these two lists, one after the other. Those of text ``i`` start at ``bounds[i]``.
+    """
 
-    def __init__(self, encode: Callable[[str], list[int]]) -> None:
-        self._encode = encode
+    whole: pa.Array
+    words: pa.Array
+    ends: Sequence[str]
+    pieces: np.ndarray
+    bounds: np.ndarray
 
-    def __missing__(self, word: str) -> bytes:
-        ids = array("i", self._encode(word)).tobytes() if word else b""
-        if len(self) == _REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _REMEMBERED_LENGTH:
-            self[word] = ids
-        return ids
+    @classmethod
+    def of(cls, texts: pa.Array) -> "SplitTexts":
+        """Cut a column of strings without nulls."""
+        split = list(map(_WORD_BREAK.split, texts.to_pylist()))
+        ends = [words.pop() for words in split]
+        words, starts = pa.array(chain(*split), pa.string()).dictionary_encode(), offsets(list(map(len, split)))
+        pieces = np.insert(words.indices.to_numpy(), starts[1:], len(words.dictionary) + np.arange(len(texts)))
+        return cls(texts, words.dictionary, ends, pieces, starts + np.arange(len(starts)))
 
 
 @dataclass(frozen=True)
@@ -73,15 +81,31 @@ class Tokenizer(ABC):
         return not any(re.search(r"\S ", token.decode(errors="replace")) for token in self.spellings.to_pylist())
 
     @cached_property
-    def _memory(self) -> _WordMemory:
-        return _WordMemory(self.encode)
-
-    def encode_all(self, texts: Sequence[str]) -> pa.ListArray:
+    def token_lengths(self) -> np.ndarray:
+        """The number of bytes that each id stands for."""
+        return pc.binary_length(self.spellings).to_numpy().astype(np.int32)
+
+    def _encode_each(self, texts: Sequence[str]) -> pa.ListArray:
+        return pa.array([np.int32(self.encode(text) if text else []) for text in texts], pa.list_(pa.int32()))
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Encode runs of words in one call each, and cut the tokens apart again by their bytes."""
+        ids = self._encode_each([" ".join(words[run].to_pylist()) for run in chunks(words, _BYTES_PER_CALL)]).values
+        token_starts = offsets(self.token_lengths[ids.to_numpy()])
+        word_starts = offsets(pc.binary_length(words).to_numpy() + 1)
+        if token_starts[-1] == word_starts[-1]:
+            return pa.ListArray.from_arrays(np.searchsorted(token_starts, word_starts), ids)
+        # The tokens of some word do not spell it, which must not shift those of the others.
+        if len(words) == 1:
+            return pa.ListArray.from_arrays([0, len(ids)], ids)
+        return pa.concat_arrays(map(self._encode_words, (words[: len(words) // 2], words[len(words) // 2 :])))
+
+    def encode_all(self, texts: SplitTexts) -> pa.ListArray:
         """``encode`` for many texts, with no tokens for an empty one. A word that recurs is encoded once."""
-        pieces = (_WORD_BREAK.split(text) if self.keeps_words_apart else [text] for text in texts)
-        packed = [b"".join(map(self._memory.__getitem__, words)) for words in pieces]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return pa.ListArray.from_arrays(offsets(list(map(len, packed))) // ids.itemsize, ids)
+        if not self.keeps_words_apart:
+            return self._encode_each(texts.whole.to_pylist())
+        ids = pa.concat_arrays([self._encode_words(texts.words), self._encode_each(texts.ends)]).take(texts.pieces)
+        return pa.ListArray.from_arrays(ids.offsets.take(texts.bounds), ids.values)
 
     def spell(self, ids: pa.ListArray) -> pa.Array:
         """The joined bytes of each row of ``encode_all``."""
