@@ -1,12 +1,15 @@
 """Benchmark search against a comparison of every window."""
 
+import random
 import re
+from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, in_order, prose
-from wattloom.llm.decontamination import drop_contaminated, find_contamination
+from wattloom.llm.decontamination import _Benchmark, _search_shard, drop_contaminated, find_contamination
 
 COUNTING = " ".join(f"n{number}" for number in range(30))
 ITEMS = [
@@ -65,7 +68,37 @@ def test_hits_items_and_locations(spark, sizes):
     assert [(row["n_words"], row["n_hit"], row["item_ids"]) for row in found] == list(slow_search(ROWS, ITEMS))
     assert all(row["contaminated"] == (row["n_hit"] > 0) and row["digest"] == "own" for row in found)
     assert [row["longest_match"] for row in found[:6]] == [30, 0, 10, 2, 40, 60]
-    assert [tuple(match.values()) for match in found[0]["matches"]] == [(1, 30, "2", 0), (6, 10, "10", 0)]
+    assert tuple(found[0]["matches"][0].values()) == (1, 30, "2", 0)
+    assert [tuple(match.values()) for match in found[2]["matches"]] == [(0, 10, "2", 9), (11, 10, "2", 20)]
+
+
+def _search(texts, items, window=10):
+    benchmark = _Benchmark.of(pa.table({"item_id": list(map(str, range(len(items)))), "text": items}), window)
+    return pa.table(_search_shard(pa.array(texts), benchmark, lists_items=True))
+
+
+def test_the_matches_are_all_quotations_that_lie_in_no_longer_one():
+    draw = random.Random(4)
+    for _ in range(60):
+        texts, items = ([draw.choices("abc", k=draw.randrange(size)) for _ in range(6)] for size in (30, 12))
+        found = _search(list(map(" ".join, texts)), list(map(" ".join, items)), window=4)
+        for words, matches in zip(map("".join, texts), found["matches"].to_pylist()):
+            spans = {
+                (start, end)
+                for start, end in combinations(range(len(words) + 1), 2)
+                for item in map("".join, items)
+                if words[start:end] in item and end - start >= min(4, len(item))
+            }
+            maximal = [(a, b) for a, b in sorted(spans) if sum(start <= a and b <= end for start, end in spans) == 1]
+            assert [(match["start"], match["start"] + match["length"]) for match in matches] == maximal
+            for (start, end), match in zip(maximal, matches):
+                assert "".join(items[int(match["item_id"])]).startswith(words[start:end], match["item_start"])
+
+
+def test_a_preamble_that_all_items_share_is_one_match():
+    found = _search([f"text{number} {COUNTING}" for number in range(200)], [f"{COUNTING} q{at}" for at in range(400)])
+    assert set(map(len, found["matches"].to_pylist())) == {1}
+    assert set(map(len, found["item_ids"].to_pylist())) == {400}
 
 
 def test_dropping_keeps_the_clean_rows_as_they_are(spark):

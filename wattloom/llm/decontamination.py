@@ -2,7 +2,7 @@
 
 import math
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.arrays import offsets, owners, ranges, run_starts, struct_lists
+from wattloom.llm.arrays import covered, offsets, owners, ranges, run_starts, struct_lists
 from wattloom.llm.frames import (
     Findings,
     annotate,
@@ -22,10 +22,11 @@ from wattloom.llm.frames import (
     whole_text,
 )
 from wattloom.llm.scratch import save
-from wattloom.llm.suffixes import suffix_array
+from wattloom.llm.suffixes import common_prefixes, suffix_array
 from wattloom.llm.text import ALPHANUMERIC, Texts
 
-_FOUND = "n_words long, matches array<struct<start: long, length: long, item_id: string, item_start: long>>"
+_FOUND = """n_words long, matches array<struct<start: long, length: long, item_id: string, item_start: long>>,
+    item_ids array<string>"""
 
 
 @dataclass(frozen=True)
@@ -51,6 +52,37 @@ class _Words:
         return np.append(pc.index_in(self.vocabulary, other.vocabulary).fill_null(-1), -1)[self.symbols]
 
 
+@dataclass(frozen=True)
+class _Benchmark:
+    """Items with their distinct windows. Those that have window ``i`` are the ``holders`` from ``bounds[i]`` on."""
+
+    ids: pa.Array
+    words: _Words
+    window: int
+    starts: np.ndarray
+    lengths: np.ndarray
+    holders: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, items: pa.Table, window: int) -> "_Benchmark":
+        items = items.sort_by([("item_id", "ascending"), ("text", "ascending")])
+        words = _Words.of(items["text"])
+        needed = np.minimum(words.counts, window)
+        counts = np.where(needed > 0, words.counts - needed + 1, 0)
+        item, starts = owners(offsets(counts)), ranges(words.bounds[:-1], counts)
+        # The window of a short item is filled up with the symbol that ends it.
+        spelled = [np.int32(words.symbols[starts + np.minimum(step, needed[item])]) for step in range(window)]
+        order = np.lexsort(spelled)
+        firsts = np.flatnonzero(run_starts(*(column[order] for column in spelled)))
+        windows = starts[order[firsts]], needed[item[order[firsts]]], item[order], np.append(firsts, len(item))
+        return cls(items["item_id"].combine_chunks(), words, window, *windows)
+
+    def holding(self, windows: np.ndarray) -> np.ndarray:
+        """The items that have any of these windows, in the order of their ids."""
+        return np.unique(self.holders[ranges(self.bounds[windows], self.bounds[windows + 1] - self.bounds[windows])])
+
+
 def _lower_bounds(
     symbols: np.ndarray, order: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray
 ) -> np.ndarray:
@@ -65,50 +97,81 @@ def _lower_bounds(
     return low
 
 
-def _longest_matches(shard: _Words, items: _Words, window: int) -> np.ndarray:
-    """Rows item, shard position, length and item position: the longest match wherever a window of an item occurs.
+def _occurrences(shard: _Words, benchmark: _Benchmark) -> np.ndarray:
+    """Rows of shard position and window, in that order, with longer windows last.
 
-    All item suffixes narrow their range of the suffix array together, by one word per step.
+    All distinct windows narrow their range of the shard's suffix array together, by one word per step.
+    """
+    order, wanted = suffix_array(shard.symbols), benchmark.words.in_terms_of(shard)
+    window = np.arange(len(benchmark.starts))
+    low, high, found = np.zeros_like(window), np.full_like(window, len(order)), []
+    for depth in range(benchmark.window):
+        symbol = wanted[benchmark.starts[window] + depth]
+        low = _lower_bounds(shard.symbols[depth:], order, low, high, symbol)
+        high = _lower_bounds(shard.symbols[depth:], order, low, high, symbol + 1)
+        is_whole = benchmark.lengths[window] == depth + 1
+        sizes = (high - low) * is_whole
+        found.append([order[ranges(low, sizes)], np.repeat(window, sizes)])
+        window, low, high = np.array([window, low, high])[:, (low < high) & ~is_whole]
+    found = np.concatenate(found, axis=1)
+    return found[:, np.argsort(found[0], kind="stable")]
+
+
+def _longest_shared(text: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Rows that give for each suffix of ``text`` its longest prefix that occurs in ``other``, and where that starts.
+
+    In the suffix array of both, that is shared with the nearest suffix of ``other`` on one side or the other.
     """
-    order, wanted = suffix_array(shard.symbols), items.in_terms_of(shard)
-    needed = np.minimum(items.counts, window)
-    windows = np.where(needed > 0, items.counts - needed + 1, 0)
-    item, start = owners(offsets(windows)), ranges(items.bounds[:-1], windows)
-    low, high = np.zeros_like(start), np.full_like(start, len(order))
-    finished, growing, depth = [], np.zeros((3, 0), np.int64), 0
-    while len(start):
-        low = _lower_bounds(shard.symbols[depth:], order, low, high, wanted[start + depth])
-        high = _lower_bounds(shard.symbols[depth:], order, low, high, wanted[start + depth] + 1)
-        item, start, low, high = np.array([item, start, low, high])[:, low < high]
-        depth += 1
-        # Equal passages of one item share their range, which is listed only once.
-        hits = np.flatnonzero(depth >= needed[item])
-        first_places, firsts = np.unique(item[hits] * len(order) + low[hits], return_index=True)
-        sizes = (high - low)[hits[firsts]]
-        places = ranges(first_places, sizes)
-        finished.append(growing[:, ~np.isin(growing[0], places, assume_unique=True)])
-        growing = np.array([places, np.full_like(places, depth), np.repeat(start[hits[firsts]], sizes)])
-    places, lengths, item_positions = np.concatenate([*finished, growing], axis=1)
-    return np.array([places // len(order), order[places % len(order)], lengths, item_positions])
-
-
-def _search_shard(texts: pa.Array, items: _Words, item_ids: pa.Array, window: int) -> Findings:
+    joined = np.concatenate([text, other])
+    order = suffix_array(joined)
+    common, best = common_prefixes(joined, order), np.zeros((2, len(joined)), np.int64)
+    for suffixes, with_last in ((order, common), (order[::-1], np.roll(common[::-1], 1))):
+        is_other = suffixes >= len(text)
+        nearest = np.maximum.accumulate(np.where(is_other, np.arange(len(joined)), 0))
+        # Each run is lowered beneath all before it, so that the running minimum starts afresh there.
+        drop = nearest * (len(joined) + 1)
+        length = np.minimum.accumulate(np.where(is_other, len(joined), with_last) - drop) + drop
+        is_longer = length > best[0, suffixes]
+        best[:, suffixes[is_longer]] = length[is_longer], suffixes[nearest[is_longer]] - len(text)
+    return best[:, : len(text)]
+
+
+def _maximal_matches(shard: _Words, benchmark: _Benchmark, position: np.ndarray, window: np.ndarray) -> np.ndarray:
+    """Rows of shard position, length and item position: the occurrences at full length, if not inside another."""
+    items, length, holders = benchmark.words, benchmark.lengths[window], benchmark.holding(np.unique(window))
+    # Only the hit words, each run with the symbol after it, and the items that hit them are compared.
+    hit = np.flatnonzero(covered(position, position + length + 1, len(shard.symbols)))
+    quoted = ranges(items.bounds[holders], items.counts[holders] + 1)
+    shared = _longest_shared(np.append(shard.symbols[hit] + 2, 0), items.in_terms_of(shard)[quoted] + 2)
+    longest, place = shared[:, np.searchsorted(hit, position)]
+    length, origin = np.where(length == benchmark.window, [longest, quoted[place]], [length, benchmark.starts[window]])
+    matches = np.array([position, length, origin])[:, run_starts(position[::-1])[::-1]]
+    return matches[:, run_starts(np.maximum.accumulate(matches[0] + matches[1]))]
+
+
+def _search_shard(texts: pa.Array, benchmark: _Benchmark, lists_items: bool) -> Findings:
     shard = _Words.of(texts)
-    matches = _longest_matches(shard, items, window)
-    item, position, length, _ = matches = matches[:, np.lexsort(matches[1::-1])]
-    # A match that ends where the one before it ends is only its tail.
-    matches = matches[:, run_starts(item, position + length)]
-    item, position, length, item_position = matches[:, np.argsort(matches[1])]
+    positions, windows = _occurrences(shard, benchmark)
+    position, length, origin = _maximal_matches(shard, benchmark, positions, windows)
     text = np.searchsorted(shard.bounds, position, "right") - 1
-    found = struct_lists(
+    item = np.searchsorted(benchmark.words.bounds, origin, "right") - 1
+    matches = struct_lists(
         text,
         len(texts),
         start=position - shard.bounds[text],
         length=length,
-        item_id=item_ids.take(item),
-        item_start=item_position - items.bounds[item],
+        item_id=benchmark.ids.take(item),
+        item_start=origin - benchmark.words.bounds[item],
     )
-    return {"n_words": shard.counts, "matches": found}
+
+    @cache
+    def ids_of(own_windows: frozenset[int]) -> pa.Array:
+        return benchmark.ids.take(benchmark.holding(np.fromiter(own_windows, np.int64))).drop_null().unique()
+
+    of_texts = np.split(windows, np.searchsorted(positions, shard.bounds[1:-1]))
+    ids = [ids_of(frozenset(own.tolist() if lists_items else ())) for own in of_texts]
+    item_ids = pa.ListArray.from_arrays(offsets(list(map(len, ids))), pa.concat_arrays(ids))
+    return {"n_words": shard.counts, "matches": matches, "item_ids": item_ids}
 
 
 def _covered_words(sorted_matches: Column) -> Column:
@@ -122,22 +185,29 @@ def _covered_words(sorted_matches: Column) -> Column:
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, shard_bytes: int = 2**21, block_bytes: int = 2**23
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    shard_bytes: int = 2**21,
+    block_bytes: int = 2**23,
+    lists_items: bool = True,
 ) -> DataFrame:
     """Locate the passages of ``benchmark`` (``item_id``, ``text``) that each document repeats verbatim.
 
     Words are runs of digits, ASCII letters, whose case is ignored, and characters outside ASCII. A match takes
     ``window`` consecutive words of an item, or all of a shorter item. Adds:
 
-    - ``matches``: each maximal match with its ``start``, ``length``, ``item_id`` and ``item_start``, in words from 0;
+    - ``matches``: each match that lies in no longer one of its block, with its ``start`` and ``length`` in words from
+      0, and the ``item_id`` and ``item_start`` of one item that has it;
     - ``n_words``, ``n_hit`` (words inside a match), ``longest_match`` and ``contaminated``;
-    - ``item_ids``: the distinct ids of the matched items, as sorted strings.
+    - ``item_ids``: the distinct ids of all matched items, as sorted strings; empty unless it ``lists_items``.
 
     A null or wordless text or item matches nothing. An item without an id marks words but is not in ``item_ids``.
     Repeated items count once, and each document is judged alone.
 
     The corpus is not shuffled: tasks index it in shards of ``shard_bytes``. The benchmark goes to them in blocks of
-    about ``block_bytes``, and each block takes one pass over the corpus.
+    about ``block_bytes``, and each block takes one pass over the corpus. A passage that many items share is searched
+    and located once.
     """
     items = benchmark.select(F.col("item_id").cast("string"), F.make_valid_utf8(whole_text()).alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
@@ -145,26 +215,27 @@ def find_contamination(
 
     def search(rows: DataFrame, block: int) -> DataFrame:
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        ids = part["item_id"].combine_chunks()
-        examine = partial(_search_shard, items=_Words.of(part["text"]), item_ids=ids, window=window)
+        examine = partial(_search_shard, benchmark=_Benchmark.of(part, window), lists_items=lists_items)
         return annotate(rows, examine, _FOUND, shard_bytes)
 
     found = search(docs, 0)
     if blocks > 1:
-        texts, later = docs.select(digest(whole_text()).alias("digest"), "text"), spare_name()
+        texts = docs.select(digest(whole_text()).alias("digest"), "text")
+        later = {name: spare_name() for name in ("matches", "item_ids")}
         passes = [
-            save(search(texts, block).select("digest", F.explode("matches").alias("match")).distinct())
+            save(search(texts, block).where("size(matches) > 0").select("digest", *later).distinct())
             for block in range(1, blocks)
         ]
-        by_text = reduce(DataFrame.union, passes).groupBy("digest").agg(F.collect_list("match").alias(later))
-        found = attach_by_text(found, splittable(by_text, "digest"))
-        found = found.withColumn("matches", F.coalesce(F.concat("matches", later), "matches")).drop(later)
+        joined = (F.flatten(F.collect_list(name)).alias(spare) for name, spare in later.items())
+        by_text = reduce(DataFrame.union, passes).groupBy("digest").agg(*joined)
+        both = {name: F.coalesce(F.array_union(name, spare), name) for name, spare in later.items()}
+        found = attach_by_text(found, splittable(by_text, "digest")).withColumns(both).drop(*later.values())
     matches = F.col("matches")
     return found.withColumn("matches", F.sort_array(matches)).withColumns(
         {
             "n_hit": _covered_words(matches),
             "longest_match": F.coalesce(F.array_max(matches["length"]), F.lit(0)),
-            "item_ids": F.sort_array(F.array_distinct(F.array_compact(matches["item_id"]))),
+            "item_ids": F.sort_array("item_ids"),
             "contaminated": F.size(matches) > 0,
         }
     )
@@ -172,4 +243,5 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows of ``docs``, unchanged, in which ``find_contamination`` finds no match."""
-    return keep_where(docs, partial(find_contamination, benchmark=benchmark, window=window), ~F.col("contaminated"))
+    search = partial(find_contamination, benchmark=benchmark, window=window, lists_items=False)
+    return keep_where(docs, search, ~F.col("contaminated"))
