@@ -35,6 +35,13 @@ def test_a_large_group_of_copies_is_split_and_reruns_agree(spark):
     assert in_order(assign_shards(docs.repartition(3), 5)) == found
 
 
+def test_a_row_repeated_a_thousand_times_leaves_the_shards_even(spark):
+    rows = [(number, f"text {number:05}") for number in range(3000)] + [(7, "text 00007")] * 1000
+    found = in_order(assign_shards(documents(spark, rows), 40))
+    assert [len(shard) for shard in by_shard(found).values()] == [100] * 40
+    assert [(row["doc_id"], row["text"]) for row in found] == rows
+
+
 def test_odd_rows_survive_the_round_trip_through_files(spark, tmp_path):
     rows = [*ODD_ROWS, (1, "long " * 100_000)]
     docs = documents(spark, rows).withColumns(dict.fromkeys(["shard", "slot", "size", "key"], F.lit("own")))

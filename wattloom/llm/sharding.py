@@ -14,20 +14,23 @@ from pyspark.sql import functions as F
 
 from wattloom.llm.arrays import offsets
 from wattloom.llm.frames import spare_name, whole_text
-from wattloom.llm.scratch import Scratch
+from wattloom.llm.scratch import Scratch, save
+from wattloom.operators.keyed import number_rows
 
 ROW_OVERHEAD_BYTES = 16
 MAX_RANGES = 2**17
 
 _PROBES_PER_SPLITTER = 16
 _ID_BITS = 22
+_ALL_COPIES = 2**63 - 1
 
 
 @dataclass(frozen=True)
 class _Splitters:
-    """Ascending keys, and the number of rows up to and including each."""
+    """Ascending cuts: the last key before each, how many of its ``copies`` come before it, and how many rows in all."""
 
     keys: np.ndarray
+    copies: np.ndarray
     rows: np.ndarray
 
 
@@ -60,9 +63,13 @@ def _find_splitters(keyed: DataFrame, whole: pa.Table, ranges: int, tolerance: f
         below = offsets(size)
         around = np.searchsorted(below, goals, "right") - 1
         nearest = np.maximum(around + (goals - below[around] > size[around] / 2), 1)
-        unsettled = around[(np.abs(below[nearest] - goals) > slack) & (low[around] < high[around])]
+        misses = np.abs(below[nearest] - goals) > slack
+        unsettled = around[misses & (low[around] < high[around])]
         if not len(unsettled):
-            return _Splitters(high[nearest - 1], offsets(rows)[nearest])
+            copies = np.rint((goals - below[around]) / size[around] * rows[around]).astype(np.int64)
+            inside = [high[around], copies, offsets(rows)[around] + copies]
+            between = [high[nearest - 1], np.full(len(goals), _ALL_COPIES), offsets(rows)[nearest]]
+            return _Splitters(*np.where(misses & (0 < copies) & (copies < rows[around]), inside, between))
         probes = [high[around], high[np.maximum(around - 1, 0)]]
         for interval, splitters in zip(*np.unique(unsettled, return_counts=True)):
             first, last, count = int(low[interval]), int(high[interval]), int(splitters) * _PROBES_PER_SPLITTER
@@ -70,21 +77,33 @@ def _find_splitters(keyed: DataFrame, whole: pa.Table, ranges: int, tolerance: f
         intervals = _histogram(keyed, np.unique(np.concatenate(probes)))
 
 
+def _with_copy_numbers(keyed: DataFrame, key: str, cut_keys: list[int], name: str) -> DataFrame:
+    """Number the rows of each of the ``cut_keys`` from 0, without moving a key to one task. All other rows get 0."""
+    is_cut = F.col(key).isin(cut_keys)
+    others = keyed.where(~is_cut).withColumn(name, F.lit(0).cast("long"))
+    if not cut_keys:
+        return others
+    places = (F.spark_partition_id().alias("task"), F.monotonically_increasing_id().alias("line"))
+    cut = save(keyed.where(is_cut).select(key, F.struct("*").alias("row"), *places))
+    return others.union(number_rows(cut, [key], "task", ["line"], name).select("row.*", F.col(name) - 1))
+
+
 def assign_shards(
     docs: DataFrame, shards: int, key: Column | None = None, tolerance: float = 0.005, range_bytes: int = 2**28
 ) -> DataFrame:
     """Order ``docs`` by the integer ``key``, by default ``shuffle_key``, and cut them into shards of equal bytes.
 
     Adds ``size`` (UTF-8 bytes of the text plus 16), ``shard`` and ``slot``, the row's place in its shard from 0.
-    Each cut misses its goal by at most ``tolerance`` of a shard, or lies at the nearest change of key. A shard
+    Each cut misses its goal by at most ``tolerance`` of a shard, or lies at the nearest end of a row. A shard
     above ``range_bytes`` is sorted in several ranges, up to ``MAX_RANGES`` in all, which also bounds the probes.
 
-    A null text has no bytes, and a null key counts as 0. Rows of one key, such as repeated rows, share a shard and
-    are ordered by doc_id and text. With too few keys, some shards stay empty.
+    A null text has no bytes, and a null key counts as 0. Where a cut has to fall among the rows of one key, such as
+    repeated rows, they count as equally large and are divided in input order. Within a shard they are ordered by doc_id
+    and text. With too few rows, some shards stay empty.
     """
     if not 0 < shards <= MAX_RANGES:
         raise ValueError(f"shards must be from 1 to {MAX_RANGES}")
-    key_name, range_name = spare_name(), spare_name()
+    key_name, copy_name, range_name = spare_name(), spare_name(), spare_name()
     key = F.coalesce((shuffle_key() if key is None else key).cast("long"), F.lit(0))
     size = F.octet_length(whole_text()).cast("long") + ROW_OVERHEAD_BYTES
     sized = docs.withColumns({key_name: key, "size": size}).drop("shard", "slot")
@@ -94,16 +113,18 @@ def assign_shards(
         whole = _histogram(keyed, none)
         total = sum(whole["size"].to_pylist())
         parts = max(1, min(math.ceil(total / shards / range_bytes), MAX_RANGES // shards))
-        splitters = _find_splitters(keyed, whole, shards * parts, tolerance) if total else _Splitters(none, none)
-    rows_before = np.append(0, splitters.rows)
+        splitters = _find_splitters(keyed, whole, shards * parts, tolerance) if total else _Splitters(none, none, none)
+    rows_before, cuts = np.append(0, splitters.rows), np.rec.fromarrays([splitters.keys, splitters.copies])
+    sized = _with_copy_numbers(sized, key_name, splitters.keys[splitters.copies < _ALL_COPIES].tolist(), copy_name)
 
     @F.arrow_udf(f"{range_name} int, shard int, slot long")
-    def place(keys: pa.Array) -> pa.Array:
-        number = np.searchsorted(splitters.keys, keys.to_numpy()).astype(np.int32)
+    def place(keys: pa.Array, copies: pa.Array) -> pa.Array:
+        number = np.int32(np.searchsorted(cuts, np.rec.fromarrays([keys, copies]), "right"))
         first_slot = rows_before[number] - rows_before[number - number % parts]
         return pa.StructArray.from_arrays([number, number // parts, first_slot], [range_name, "shard", "slot"])
 
-    placed = sized.select("*", F.inline(F.array(place(key_name)))).repartitionById(shards * parts, range_name)
+    placed = sized.select("*", F.inline(F.array(place(key_name, copy_name)))).drop(copy_name)
+    placed = placed.repartitionById(shards * parts, range_name)
     in_range = F.row_number().over(Window.partitionBy(range_name).orderBy(key_name, "doc_id", "text"))
     return placed.withColumn("slot", F.col("slot") + in_range - 1).drop(key_name, range_name)
 
