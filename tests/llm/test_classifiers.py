@@ -63,6 +63,15 @@ def test_no_examples_or_only_one_kind(spark, name, fit, score, alter, altered_la
     assert in_order(score(empty, one_sided)) == []
 
 
+def test_repeated_rows_do_not_change_the_toxicity_model(spark):
+    texts = [prose(number, 30) for number in range(80)]
+    rows = [(number, text if number % 4 else _insulting(number, text)) for number, text in enumerate(texts)]
+    labels = _labels(spark, "toxic", [(number, int(number % 4 == 0)) for number in range(80)])
+    once, repeated = (fit_toxicity(documents(spark, rows + rows[:1] * more), labels) for more in (0, 20))
+    assert len(once.buckets) and np.array_equal(once.buckets, repeated.buckets)
+    assert np.allclose(once.weights, repeated.weights)
+
+
 def test_the_sample_is_bounded_and_has_one_text_and_label_per_id(spark):
     docs = documents(spark, [(number % 50, f"text {number}") for number in range(100)])
     labels = _labels(spark, "toxic", [(number, vote) for number in range(500) for vote in (0, 1, 1, None)])

@@ -119,7 +119,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     any example, the model scores every text 1/3.
     """
     examples, size = labelled_sample(docs, labels, "toxic", settings.max_rows), 2**_BUCKET_BITS
-    counts = count_by_label(examples, lambda texts: _present(texts)[1], size)
+    counts = count_by_label(examples.distinct(), lambda texts: _present(texts)[1], size)
     buckets, ratios = _telling_ngrams(*(counts.get(label, np.zeros(size, np.int64)) for label in "01"), settings)
     rows = annotate(examples, partial(_feature_bits, buckets=buckets), "bits binary")
     rows = rows.select("doc_id", "label", "bits").distinct().toArrow().sort_by("doc_id")
