@@ -16,14 +16,17 @@ from pyspark.sql import functions as F
 
 from wattloom.llm.arrays import offsets, reduce_pieces, struct_lists, sums
 from wattloom.llm.frames import Findings, annotate, keep_where
-from wattloom.llm.text import ALPHANUMERIC, Texts, byte_set
+from wattloom.llm.text import ALPHANUMERIC, CHUNK_BYTES, Texts, byte_set
 from wattloom.llm.training import count_by_label
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 
 _LETTERS = ALPHANUMERIC & ~byte_set(digits)
+# A language has at most 2**17 buckets of trigrams, and all together at most 2**25, which is 128 MiB.
 _BUCKET_BITS = 17
+_MODEL_BITS = 25
+# Working arrays have a row per language, so with more languages than this, chunks of text get smaller.
+_LANGUAGES_PER_CHUNK = 32
 # 2**32 over the golden ratio, for multiplicative hashing.
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 _SMOOTHING = 0.05
@@ -48,23 +51,23 @@ class MixtureSettings:
     iterations: int = 10
 
 
-def _trigrams(texts: Texts) -> np.ndarray:
+def _trigrams(texts: Texts, buckets: int) -> np.ndarray:
     """The bucket of the trigram around each byte of each word. All that separates words counts as one symbol."""
     letters = np.pad(np.where(_LETTERS, np.arange(256, dtype=np.uint32), 0).take(texts.data), 1)
     codes = (letters[:-2] << 16 | letters[1:-1] << 8 | letters[2:])[letters[1:-1] > 0]
-    return (codes * _HASH_FACTOR >> np.uint32(32 - _BUCKET_BITS)).astype(np.intp)
+    return (codes * _HASH_FACTOR >> np.uint32(33 - buckets.bit_length())).astype(np.intp)
 
 
 def fit_languages(examples: DataFrame) -> LanguageProfiles:
     """Count the trigrams of all ``examples`` that have a ``text`` and a ``lang``.
 
-    The model takes 512 KiB per language, and more than ``MAX_LANGUAGES`` are refused.
+    Every tag is learned. The model takes 512 KiB for each, but at most 128 MiB: beyond 256 tags, more trigrams share a
+    bucket.
     """
     examples = examples.select(F.col("lang").alias("label"), "text").dropna(subset="label")
-    if examples.select("label").distinct().count() > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    size = 2**_BUCKET_BITS
-    counts = count_by_label(examples.dropna(), lambda texts: _trigrams(Texts.of(pc.utf8_lower(texts))), size)
+    tags = examples.select("label").distinct().count()
+    size = 2 ** min(_BUCKET_BITS, _MODEL_BITS - (tags - 1).bit_length())
+    counts = count_by_label(examples.dropna(), lambda texts: _trigrams(Texts.of(pc.utf8_lower(texts)), size), size)
     smoothed = np.array([*counts.values(), np.zeros(size)], np.float32) + _SMOOTHING
     return LanguageProfiles(tuple(counts), np.log(smoothed / smoothed.sum(axis=1, keepdims=True)))
 
@@ -102,7 +105,7 @@ def _select_languages(likelihoods: np.ndarray, bounds: np.ndarray, settings: Mix
 
 def _identify(column: pa.Array, profiles: LanguageProfiles, settings: MixtureSettings) -> Findings:
     texts = Texts.of(pc.utf8_lower(column))
-    words, trigrams = texts.tokens(_LETTERS), _trigrams(texts)
+    words, trigrams = texts.tokens(_LETTERS), _trigrams(texts, profiles.log_probabilities.shape[1])
     word_starts = offsets(words.lengths)[:-1]
     # Each byte is part of three trigrams, which would count its evidence three times.
     evidence = np.array([np.add.reduceat(row.take(trigrams), word_starts) for row in profiles.log_probabilities]) / 3
@@ -137,7 +140,8 @@ def identify_languages(
     A text that is null or has no letter gets ``und`` and score 0, as does every text if nothing was learned.
     """
     schema = "lang_pred string, score double, mixture array<struct<lang: string, share: double>>"
-    return annotate(docs, partial(_identify, profiles=profiles, settings=settings), schema)
+    chunk_bytes = CHUNK_BYTES // (len(profiles.languages) // _LANGUAGES_PER_CHUNK + 1)
+    return annotate(docs, partial(_identify, profiles=profiles, settings=settings), schema, chunk_bytes)
 
 
 def keep_identified(docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.5) -> DataFrame:
