@@ -1,9 +1,12 @@
 """From raw documents to training shards: identify languages, deduplicate, decontaminate, mix and shard.
 
 Each stage takes the session, the documents that the stage before kept, and the folder of input tables. All but the
-last return the columns that they were given.
+last return the columns that they were given, whatever their names. Every stage takes texts of any length whole, and
+gives an empty table for an empty one.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.llm.decontamination import drop_contaminated
@@ -16,27 +19,47 @@ from wattloom.llm.sharding import assign_shards
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that documents are tagged with, and drop those that are not mainly in one of them."""
-    return keep_identified(docs, fit_languages(docs))
+    """Learn the languages that documents are tagged with, and drop those that are not mainly in one of them.
+
+    Null and empty texts go. An untagged document is judged like any other, each repeated row for itself, and a tie
+    between languages goes by name. If no document has a tag, nothing can be judged, and all with a letter stay.
+    """
+    profiles = fit_languages(docs)
+    if profiles.languages:
+        return keep_identified(docs, profiles)
+    logging.getLogger(__name__).warning("no document has a language tag, so none is rejected for its language")
+    return docs.where(docs["text"].rlike(r"\pL"))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id from each class of copies and near copies."""
+    """Keep the document with the smallest id from each class of copies and near copies.
+
+    Null and empty texts form one class. A null id ranks last, and of repeated rows or equal ids one row stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the benchmark."""
+    """Drop the documents that quote the benchmark.
+
+    Each row is judged by its text alone, so repeated rows stay or go together. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights. A document is left out, kept, or comes twice."""
+    """Bring the sources to their weights. A document is left out, kept, or comes twice.
+
+    A null source is a source of its own, and a null text has no words. Repeated rows all count, and share one fate.
+    """
     return plan_mix(docs, source_weights(docs), [MIX_BUDGET]).draw(docs, MIX_BUDGET)
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``size``, ``shard`` and ``slot``."""
+    """Add each row's ``size``, ``shard`` and ``slot``, in place of any columns of these names.
+
+    No row is lost. A null text has no bytes, and repeated rows are neighbours that a cut may divide.
+    """
     return assign_shards(docs, SHARDS)
 
 
