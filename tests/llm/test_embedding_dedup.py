@@ -31,7 +31,7 @@ def slow_components(rows, threshold=0.98):
         reached = frontier = {start} - smallest.keys()
         while frontier := {other for at in frontier for other in near[at]} - reached:
             reached = reached | frontier
-        smallest |= dict.fromkeys(reached, min((rows[at][0] for at in reached if rows[at][0] is not None), default=None))
+        smallest |= dict.fromkeys(reached, min({rows[at][0] for at in reached} - {None}, default=None))
     return [(len(near[at]), smallest[at], smallest[at] == row[0]) for at, row in enumerate(rows)]
 
 
@@ -73,6 +73,7 @@ def test_pairs_at_the_threshold_share_a_filter_at_any_table_size(dimensions, vec
     assert len(passed[0]) < 100 * len(first)
 
 
+@pytest.mark.scenario
 def test_links_and_components_equal_all_pairs_on_crowds_chains_and_odd_rows(spark):
     draw = np.random.default_rng(2)
     centres = unit_rows(draw.standard_normal((100, 64)))

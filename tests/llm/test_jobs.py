@@ -144,7 +144,8 @@ def test_token_alignment_report(result, docs):
 
 def test_embedding_components(spark, folder):
     vectors = _read(folder, "embeddings", "vec_id", "embedding", "label")
-    assert [row[1:] for row in sorted(jobs.embedding_components(spark, str(folder)).collect())] == slow_components(vectors)
+    found = sorted(jobs.embedding_components(spark, str(folder)).collect())
+    assert [row[1:] for row in found] == slow_components(vectors)
 
 
 def test_the_pipeline_shards_a_mix_of_the_clean_documents(result, docs, folder):

@@ -19,7 +19,8 @@ def is_near(first, second):
     shorter, longer = sorted((first, second), key=len)
     if len(shorter) == len(longer):
         return sum(a != b for a, b in zip(first, second)) == 1
-    return len(shorter) + 1 == len(longer) and any(longer[:at] + longer[at + 1 :] == shorter for at in range(len(longer)))
+    shortened = (longer[:at] + longer[at + 1 :] for at in range(len(longer)))
+    return len(shorter) + 1 == len(longer) and shorter in shortened
 
 
 def slow_variants(occurrences, settings=SpellingSettings()):
@@ -57,6 +58,7 @@ def test_pivots_are_the_cheapest_disjoint_bigrams():
             assert sum(map(price.get, chosen)) == min(sum(map(price.get, choice)) for choice in allowed)
 
 
+@pytest.mark.scenario
 def test_no_pair_is_missed_or_counted_twice_however_lists_are_split(spark):
     # Three letters give many equal bigrams and runs in which an edit has no single position.
     draw = random.Random(2)

@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 from wattloom.llm.arrays import offsets
 from wattloom.llm.components import connected_components, smallest_connected
 from wattloom.llm.frames import digest, spare_name
-from wattloom.llm.hot_keys import in_shared_groups, join_salted
+from wattloom.llm.hot_keys import join_salted, with_totals
 from wattloom.llm.product_code import ProductCodes, unit_rows
 from wattloom.llm.scratch import Scratch, save
-from wattloom.tuning import keep_freed_memory
+from wattloom.operators.keyed import stack
+from wattloom.tuning import computed_once, keep_freed_memory
 
 _LINKS = "node long, other long, n_links long"
 _DECODED_AT_ONCE = 1024
@@ -95,7 +96,7 @@ def _ranked_filters(passed: DataFrame) -> DataFrame:
     """Per node that shares any: its shared ``filters``, largest first, and the size of the first, its ``home``."""
     ranked = F.sort_array(F.collect_list(F.struct("size", "filter")), asc=False).alias("ranked")
     return (
-        in_shared_groups(passed, "filter", "node")
+        with_totals(passed, "filter", "node", "count(*) AS size", having="size > 1")
         .groupBy("node")
         .agg(ranked)
         .selectExpr("node", "ranked.filter AS filters", "ranked[0].filter AS home", "ranked[0].size AS home_size")
@@ -104,20 +105,16 @@ def _ranked_filters(passed: DataFrame) -> DataFrame:
 
 def _cores(ranked: DataFrame, nodes: DataFrame, settings: EmbeddingDedupSettings) -> DataFrame:
     """The ``node``, ``copies`` and ``home`` of those within half the threshold angle of their crowded home's centre."""
-    crowds = (
-        ranked.where(F.col("home_size") > settings.tile_vectors)
-        .join(nodes, "node")
-        .withColumn("norm", F.aggregate("embedding", F.lit(0.0), F.hypot))
-        .selectExpr("node", "copies", "home", "transform(embedding, value -> value / norm) AS unit")
-    )
+    crowds = ranked.where(F.col("home_size") > settings.tile_vectors).join(nodes, "node")
+    crowds = computed_once(crowds, norm=F.aggregate("embedding", F.lit(0.0), F.hypot))
     centres = (
-        crowds.selectExpr("home", "posexplode(unit)")
+        crowds.selectExpr("home", "norm", "posexplode(embedding)")
         .groupBy("home", "pos")
-        .agg(F.avg("col").alias("mean"))
+        .agg(F.expr("avg(col / norm) AS mean"))
         .groupBy("home")
         .agg(F.expr("sort_array(collect_list(struct(pos, mean))).mean AS centre"), F.expr("sum(mean * mean) AS square"))
     )
-    inner_product = F.expr("aggregate(zip_with(unit, centre, (x, y) -> x * y), 0D, (total, term) -> total + term)")
+    inner_product = F.expr("aggregate(zip_with(embedding, centre, (x, y) -> x / norm * y), 0D, (sum, z) -> sum + z)")
     least_cosine = math.cos(math.acos(settings.threshold) / 2) + _ROUNDING
     near = join_salted(crowds, centres, "home", "node").where(inner_product > least_cosine * F.sqrt("square"))
     return near.select("node", "copies", "home")
@@ -204,8 +201,8 @@ def _links(nodes: DataFrame, settings: EmbeddingDedupSettings, scratch: Scratch)
     """Rows that connect a ``node`` with an ``other``. Their ``n_links`` add up to the rows linked with the node."""
     ranked = scratch.save(_ranked_filters(scratch.save(_filters(nodes, settings))))
     cores = scratch.save(_cores(ranked, nodes, settings))
-    sizes = cores.groupBy("home").agg(F.min("node").alias("other"), F.sum("copies").alias("rows"))
-    certain = join_salted(cores, sizes, "home", "node").selectExpr("node", "other", "rows - copies AS n_links")
+    certain = with_totals(cores, "home", "node", "min(node) AS other", "sum(copies) AS rows")
+    certain = certain.selectExpr("node", "other", "rows - copies AS n_links")
 
     member = F.struct("node", "copies", "embedding", "party", "earlier", "is_left", "is_right")
     loaded = scratch.save(_tiles(ranked, cores, settings.tile_vectors)).join(nodes, "node")
@@ -242,14 +239,11 @@ def find_similar_embeddings(
         nodes = scratch.save(merged.withColumn("node", F.monotonically_increasing_id()))
         links = _links(nodes, settings, scratch)
         components = connected_components(links.where("node != other").select("node", "other"), scratch)
-        components = scratch.save(components.join(nodes.select("node", "id"), "node"))
-        smallest = components.groupBy("component").agg(F.min("id").alias("smallest_id"))
-        found = (
-            nodes.join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
-            .join(join_salted(components.drop("id"), smallest, "component", "node"), "node", "left")
-            .selectExpr(f"key AS {key}", "nvl(n_links, 0) + copies - 1 AS n_links", "nvl(smallest_id, id) component_id")
-        )
-        found = save(found)
+        own = nodes.selectExpr("node", "key", "id", "copies - 1 AS n_links")
+        facts = ("max(key) AS key", "max(id) AS id", "sum(n_links) AS n_links", "nvl(max(component), node) component")
+        found = scratch.save(stack(own, links, components).groupBy("node").agg(*map(F.expr, facts)))
+        found = with_totals(found, "component", "node", "min(id) AS component_id")
+        found = save(found.select(F.col("key").alias(key), "n_links", "component_id"))
     judged = join_salted(keyed.drop("n_links", "component_id", "kept"), found, key, "vec_id", "left").drop(key)
     judged = judged.fillna(0, "n_links").withColumn("component_id", F.coalesce("component_id", "vec_id"))
     return judged.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

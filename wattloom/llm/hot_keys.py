@@ -19,12 +19,12 @@ def _salted(rows: DataFrame, spread_by: Column | str) -> tuple[DataFrame, str]:
 def join_salted(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Column | str, how: str = "inner") -> DataFrame:
     """An inner or left join with a ``lookup`` that has one row per ``key``. ``rows`` are read twice."""
     salted, salt = _salted(rows, spread_by)
-    repeated = lookup.join(salted.select(key, salt).distinct(), key)
-    return salted.join(repeated, [key, salt], how).drop(salt)
+    listed = lookup.join(salted.groupBy(key).agg(F.collect_set(salt).alias(salt)), key)
+    return salted.join(listed.withColumn(salt, F.explode(salt)), [key, salt], how).drop(salt)
 
 
-def in_shared_groups(rows: DataFrame, key: str, spread_by: Column | str) -> DataFrame:
-    """The rows whose ``key`` occurs more than once, each with the ``size`` of its group. ``rows`` are read twice."""
+def with_totals(rows: DataFrame, key: str, spread_by: Column | str, *totals: str, having: str = "true") -> DataFrame:
+    """Add aggregate ``totals`` over each row's ``key``, in groups that meet ``having``. ``rows`` are read twice."""
     salted, salt = _salted(rows, spread_by)
-    groups = salted.groupBy(key).agg(F.count("*").alias("size"), F.collect_set(salt).alias(salt)).where("size > 1")
+    groups = salted.groupBy(key).agg(*map(F.expr, totals), F.collect_set(salt).alias(salt)).where(having)
     return salted.join(groups.withColumn(salt, F.explode(salt)), [key, salt]).drop(salt)
