@@ -1,14 +1,18 @@
 """The toxicity and quality classifiers on held-out texts. The insults and the junk are made up for the tests."""
 
 import random
+import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
+from wattloom.llm.additive_model import Boosting, _interval_tree
 from wattloom.llm.quality import fit_quality, score_quality
-from wattloom.llm.toxicity import fit_toxicity, score_toxicity
+from wattloom.llm.toxicity import _present, fit_toxicity, score_toxicity
 from wattloom.llm.training import labelled_sample
 
 INSULTS = ["blorfwit", "Gnashjaw!", "SWYDDLEHEAD"]
@@ -77,3 +81,30 @@ def test_the_sample_is_bounded_and_has_one_text_and_label_per_id(spark):
     labels = _labels(spark, "toxic", [(number, vote) for number in range(500) for vote in (0, 1, 1, None)])
     sample = labelled_sample(docs, labels, "toxic", 20).collect()
     assert len(sample) == len({row.doc_id for row in sample}) == 20 and {row.label for row in sample} == {1}
+
+
+def test_document_counts_of_hashed_ngrams_equal_those_of_a_dictionary():
+    texts = [_insulting(number, prose(number, 3, "south")) for number in range(6)]
+    counted = Counter()
+    for text in texts:
+        words = [f" {word} " for word in re.findall(r"\w+", text.lower())]
+        sized = ((word, size) for word in words for size in range(3, 9))
+        counted.update({word[at : at + size] for word, size in sized for at in range(len(word) - size + 1)})
+    assert sorted(Counter(_present(pa.array(texts))[1]).values()) == sorted(counted.values())
+
+
+def test_a_feature_is_split_where_an_exhaustive_search_would():
+    def searched(bins, depth):
+        def worth(part):
+            return sum(residual for residual, _ in part) ** 2 / (sum(weight for _, weight in part) + Boosting.l2)
+
+        cut = max(range(1, len(bins)), key=lambda at: worth(bins[:at]) + worth(bins[at:]), default=0)
+        if not depth or not cut or worth(bins[:cut]) + worth(bins[cut:]) - worth(bins) < Boosting.min_gain:
+            return [len(bins)]
+        return searched(bins[:cut], depth - 1) + searched(bins[cut:], depth - 1)
+
+    draw = np.random.default_rng(0)
+    for _ in range(50):
+        histogram = np.array([draw.normal(0, 9, 12), draw.uniform(1, 5, 12)])
+        ends = np.flatnonzero(np.diff(_interval_tree(histogram, Boosting()), append=np.inf)) + 1
+        assert ends.tolist() == np.cumsum(searched(histogram.T.tolist(), 2)).tolist()

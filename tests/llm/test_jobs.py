@@ -123,6 +123,9 @@ def test_classifier_scores(result, folder, job, label, fold):
     labels = dict(_read(folder, "labels", "doc_id", label))
     unseen = [row for row in _held_out(result(job), *fold) if row["doc_id"] in labels]
     assert sum(row["predicted"] == labels[row["doc_id"]] for row in unseen) > 0.95 * len(unseen)
+    outcomes = Counter((labels[row["doc_id"]], row["predicted"]) for row in unseen)
+    assert outcomes[1, 1] >= 0.6 * (outcomes[1, 1] + outcomes[1, 0])
+    assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[0, 1])
 
 
 def test_near_duplicate_classes(result, docs):

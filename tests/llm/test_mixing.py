@@ -1,13 +1,14 @@
 """Mixing: targets worked out by hand, and how near the mix comes to them."""
 
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, documents, in_order, words_of
 from wattloom.llm.jobs import source_weights
-from wattloom.llm.mixing import plan_mix
+from wattloom.llm.mixing import _priority, plan_mix
 
 
 def _weights(spark, rows):
@@ -63,3 +64,12 @@ def test_default_weights_go_by_code_point_with_null_last(spark):
 def test_an_empty_table(spark):
     docs = documents(spark, [])
     assert in_order(plan_mix(docs, source_weights(docs), [1.5]).draw(docs, 1.5)) == []
+
+
+def test_the_mix_is_the_nearest_prefix_of_a_sorted_running_sum(spark):
+    docs = documents(spark, [(number, "w " * (1 + 2 * (number % 9)), None, "only") for number in range(5000)])
+    plan = plan_mix(docs, _weights(spark, [("only", 1.0)]), [0.37])
+    rows = sorted(in_order(plan.allot(docs, 0.37).withColumn("rank", _priority(0))), key=lambda row: row["rank"])
+    sums = list(accumulate((row["size"] for row in rows), initial=0))
+    taken = min(range(len(sums)), key=lambda count: abs(sums[count] - round(0.37 * sums[-1])))
+    assert [row["copies"] for row in rows] == [1] * taken + [0] * (len(rows) - taken)

@@ -1,6 +1,7 @@
 """Shards are even, ordered and complete."""
 
 from collections import defaultdict
+from itertools import accumulate
 
 import pyarrow.parquet as pq
 import pytest
@@ -28,6 +29,14 @@ def test_clustered_keys_are_cut_evenly_and_stay_in_order(spark):
     assert [sum(row["size"] for row in shard) for shard in shards] == pytest.approx([even] * 3, rel=0.004)
 
 
+def test_without_tolerance_the_cuts_are_those_of_a_full_sort(spark):
+    rows = [(number * 7919 % 1009, "x" * (number * 31 % 200)) for number in range(1000)]
+    shards = by_shard(in_order(assign_shards(documents(spark, rows), 7, F.col("doc_id"), tolerance=0))).values()
+    sums = list(accumulate((16 + len(text) for _, text in sorted(rows)), initial=0))
+    cuts = [min(range(len(sums)), key=lambda count: abs(sums[count] - share * sums[-1] / 7)) for share in range(1, 8)]
+    assert list(accumulate(map(len, shards))) == cuts
+
+
 def test_a_large_group_of_copies_is_split_and_reruns_agree(spark):
     docs = documents(spark, [(number, f"text {number * (number % 2):05}") for number in range(3000)])
     found = in_order(assign_shards(docs, 5))
