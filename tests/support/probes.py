@@ -19,8 +19,8 @@ def _release_unless_refused(store, name, *more):
     return _release(store, name, *more)
 
 
-def _load_watched(reader, *arguments):
-    rows = _load(reader, *arguments)
+def _load_watched(reader, *arguments, **options):
+    rows = _load(reader, *arguments, **options)
     for folder, files in list(_watched.items()):
         if f"{folder}/" in str(arguments) and "modificationTime" not in rows.columns:
             files.extend([Path(urlparse(file).path) for file in rows.inputFiles()])
