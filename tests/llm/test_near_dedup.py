@@ -1,6 +1,7 @@
 """Near-duplicate classes against the exact similarity of all pairs."""
 
 import math
+import random
 import re
 from collections import Counter
 from itertools import combinations
@@ -95,6 +96,36 @@ def test_pages_of_one_template_that_cannot_match_are_not_compared(spark, monkeyp
     assert compared == [0]
 
 
+def _template_pages(pages):
+    """Each variable part is on two pages, so no page has enough shingles of its own to be ruled out by them."""
+    parts = [" ".join(f"word{place}of{part}" for place in range(6)) for part in range(pages)]
+    return [(page, f"{parts[page - page % 2]} {prose(1, 100)} {parts[page - 1 + page % 2]}") for page in range(pages)]
+
+
+def test_the_work_on_pages_of_one_template_grows_with_their_number(spark, monkeypatch):
+    tile_rows, verify = Counter(), near_dedup._verify
+
+    def count_rows(tiles, **options):
+        tile_rows[options["texts"]] += tiles.count()
+        return verify(tiles, **options)
+
+    monkeypatch.setattr(near_dedup, "_verify", count_rows)
+    for pages in (300, 1200):
+        rows = _template_pages(pages)
+        found = in_order(find_near_duplicates(documents(spark, rows), NearDedupSettings(tile_texts=32)))
+        assert pages > 300 or [row["class_id"] for row in found] == slow_class_ids(rows)
+    assert 0 < tile_rows[1200] < 5 * tile_rows[300]
+
+
+@pytest.mark.scenario
+def test_a_crowd_whose_pairs_lie_on_both_sides_of_the_threshold_loses_no_link(spark):
+    draw, parts = random.Random(0), [prose(seed, 4 + seed % 12, "south") for seed in range(40)]
+    rows = [(page, " ".join([draw.choice(parts), prose(1, 70), *draw.sample(parts, 2)])) for page in range(250)]
+    found = in_order(find_near_duplicates(documents(spark, rows), NearDedupSettings(tile_texts=4)))
+    expected = slow_class_ids(rows)
+    assert [row["class_id"] for row in found] == expected and 20 < len(set(expected)) < 245
+
+
 def test_long_near_copies_do_not_all_meet_in_one_tile(spark, monkeypatch):
     fullest, verify = [], near_dedup._verify
 

@@ -5,7 +5,9 @@
 3. Each bucket elects its most typical text as hub. The buckets of one hub form a neighbourhood.
 4. Neighbourhoods are verified with exact weighted Jaccard similarity, in tiles of bounded size. A tile returns only
    enough links to connect what it found, never its pairs.
-5. The classes are the connected components of these links.
+5. In a neighbourhood too large for one tile, the members that miss their hub meet only those that an exact filter on
+   their rarest shingles leaves possible.
+6. The classes are the connected components of all links.
 """
 
 from dataclasses import dataclass
@@ -17,11 +19,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.arrays import chain, distinct, offsets, owners, ranges, sums
+from wattloom.llm.arrays import chain, distinct, offsets, owners, ranges, struct_lists, sums
 from wattloom.llm.components import connected_components, smallest_connected
 from wattloom.llm.exchange import BLOCK_BYTES, Blocks, Request, distinct_texts, hash_buckets, total_by_key
 from wattloom.llm.frames import Findings, attach_by_text, digest, spare_name, splittable, whole_text
+from wattloom.llm.hot_keys import with_totals
 from wattloom.llm.packing import pack, unpack
+from wattloom.llm.prefix_filter import meetings, prefix
 from wattloom.llm.scratch import Scratch, save
 from wattloom.llm.text import ALPHANUMERIC, Texts
 from wattloom.llm.weighted_minhash import ConsistentSampler, overlaps
@@ -141,8 +145,8 @@ def _slices(places: str, tile_texts: int) -> Column:
     return F.ceil(F.col(places) / tile_texts)
 
 
-def _tile(row: Column, column: Column, left: bool, right: bool) -> list[Column]:
-    key = F.xxhash64("hub", row, column).alias("tile")
+def _tile(group: str, row: Column, column: Column, left: bool, right: bool) -> list[Column]:
+    key = F.xxhash64(group, row, column).alias("tile")
     return [key, F.col("node"), F.lit(left).alias("left"), F.lit(right).alias("right")]
 
 
@@ -150,23 +154,49 @@ def _tiles_with_hub(members: DataFrame, tile_texts: int) -> DataFrame:
     """Each slice of a neighbourhood together with its hub. Most neighbourhoods are one slice, and so are done."""
     sliced = members.select("hub", "node", F.pmod(F.xxhash64("node"), _slices("members", tile_texts)).alias("slice"))
     hubs = sliced.select("hub", F.col("hub").alias("node"), "slice").distinct()
-    return sliced.union(hubs).select(_tile(F.col("slice"), F.col("slice"), left=True, right=True))
+    return sliced.union(hubs).select(_tile("hub", F.col("slice"), F.col("slice"), left=True, right=True))
 
 
-def _tiles_for_strays(members: DataFrame, links: DataFrame, tile_texts: int, scratch: Scratch) -> DataFrame:
-    """The members not yet connected with their hub, against all members. Any other link would connect nothing new."""
+def _unsettled(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``node`` of the neighbourhoods that have a ``stray``: a member not yet connected with its hub.
+
+    Only a link with a stray can connect anything new. A node's ``party`` is the smallest that it is linked with.
+    """
     anchors = splittable(links.groupBy("node").agg(F.min("other").alias("anchor")), "node")
     anchored = members.join(anchors, "node", "left").join(anchors.toDF("hub", "hub_anchor"), "hub", "left")
-    is_stray = F.coalesce("anchor", "node") != F.coalesce("hub_anchor", "hub")
-    marked = scratch.save(anchored.select("hub", "node", "places", "members", is_stray.alias("stray")))
-    strays = marked.where("stray").groupBy("hub").agg(F.sum("places").alias("strays"))
-    marked = marked.join(splittable(strays, "hub"), "hub")
+    marked = anchored.withColumn("party", F.coalesce("anchor", "node"))
+    marked = marked.withColumn("stray", F.col("party") != F.coalesce("hub_anchor", "hub"))
+    with_strays = marked.join(splittable(marked.where("stray").select("hub").distinct(), "hub"), "hub")
+    return with_strays.groupBy("node", "places", "party").agg(F.max("stray").alias("stray"))
+
+
+def _prefixes(nodes: DataFrame, sketches: DataFrame, texts: int, threshold: float) -> DataFrame:
+    """The ``nodes`` with their ``weight``, in a row for each ``feature`` and ``reach`` of their prefix."""
+
+    @F.arrow_udf("array<struct<feature long, reach double>>")
+    def rarest(vectors: pa.Array, totals: pa.Array) -> pa.Array:
+        found = [
+            prefix(features, _tf_idf(uses, frequencies, texts), frequencies, total, threshold - 2 * _ROUNDING)
+            for (features, uses, frequencies), total in zip(map(unpack, vectors.to_pylist()), totals.to_pylist())
+        ]
+        feature, reach = map(np.concatenate, zip(*found))
+        owner = owners(offsets([len(features) for features, _ in found]))
+        return struct_lists(owner, len(vectors), feature=feature, reach=reach)
+
+    loaded = nodes.join(sketches.select("node", "weight", "vector"), "node")
+    return loaded.select(*nodes.columns, "weight", F.inline(rarest("vector", "weight")))
+
 
-    rows, columns, draw = _slices("strays", tile_texts), _slices("members", tile_texts), F.xxhash64("node")
-    left = marked.where("stray").withColumn("each", F.explode(F.sequence(F.lit(0), columns - 1)))
-    right = marked.withColumn("each", F.explode(F.sequence(F.lit(0), rows - 1)))
-    left = left.select(_tile(F.pmod(draw, rows), F.col("each"), left=True, right=False))
-    return left.union(right.select(_tile(F.col("each"), F.pmod(draw, columns), left=False, right=True)))
+def _tiles_of_meetings(seats: DataFrame, tile_texts: int) -> DataFrame:
+    """Each slice of a meeting's left side against each slice of its right side."""
+    sizes = (f"sum(if(`{side}`, places, 0)) AS {side}_places" for side in ("left", "right"))
+    has_pair = "max(`left`) AND max(`right`) AND count(*) > 1 AS has_pair"
+    seats = with_totals(seats, "meeting", "node", *sizes, has_pair, having="has_pair")
+    rows, columns, draw = _slices("left_places", tile_texts), _slices("right_places", tile_texts), F.xxhash64("node")
+    left = seats.where(F.col("left")).withColumn("each", F.explode(F.sequence(F.lit(0), columns - 1)))
+    right = seats.where(F.col("right")).withColumn("each", F.explode(F.sequence(F.lit(0), rows - 1)))
+    left = left.select(_tile("meeting", F.pmod(draw, rows), F.col("each"), left=True, right=False))
+    return left.union(right.select(_tile("meeting", F.col("each"), F.pmod(draw, columns), left=False, right=True)))
 
 
 def _classes(docs: DataFrame, settings: NearDedupSettings) -> DataFrame:
@@ -180,8 +210,9 @@ def _classes(docs: DataFrame, settings: NearDedupSettings) -> DataFrame:
         members = scratch.save(_neighbourhoods(sketches, settings.threshold, settings.tile_texts))
         links = scratch.save(verify(_tiles_with_hub(members, settings.tile_texts)))
         crowded = members.where(F.col("members") > settings.tile_texts)
-        if not crowded.isEmpty():
-            links = links.union(scratch.save(verify(_tiles_for_strays(crowded, links, settings.tile_texts, scratch))))
+        if not crowded.isEmpty() and not (unsettled := scratch.save(_unsettled(crowded, links))).isEmpty():
+            seats = scratch.save(meetings(scratch.save(_prefixes(unsettled, sketches, texts, settings.threshold))))
+            links = links.union(scratch.save(verify(_tiles_of_meetings(seats, settings.tile_texts))))
 
         components = connected_components(links, scratch)
         linked = scratch.save(components.join(sketches.select("node", "digest", "first_id"), "node"))
