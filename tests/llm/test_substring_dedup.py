@@ -31,6 +31,7 @@ def _found(result):
 
 
 @pytest.mark.parametrize("frequent_windows", [0, 10**9], ids=["across the cluster", "by anchor"])
+@pytest.mark.scenario
 def test_passages_copies_and_odd_rows(spark, frequent_windows):
     passage, long, unique = prose(1, 40), prose(2, 12_000, "east"), "".join(map(chr, range(33, 127)))
     rows = [
@@ -62,16 +63,18 @@ def test_passages_copies_and_odd_rows(spark, frequent_windows):
 
 
 @pytest.mark.parametrize("size, section_bytes", [(7, 300), (150, 2**30)])
+@pytest.mark.scenario
 def test_other_depths_with_both_sorts_and_several_sections(spark, size, section_bytes):
     draw = random.Random(size)
     pieces = ["".join(draw.choices("ab\0", k=draw.randint(1, size))) for _ in range(6)]
     rows = [(draw.randrange(-50, 50), "".join(draw.choices(pieces, k=4))) for _ in range(30)]
-    sizes = SortSizes(frequent_windows=4 * size, section_bytes=section_bytes)
+    sizes = SortSizes(frequent_windows=4 * size, section_bytes=section_bytes, sections_at_once=2)
     result = remove_repeated_passages(documents(spark, rows), size, sizes)
     expected = list(slow_removal(rows, size))
     assert _found(result) == expected and any(spans for spans, _ in expected)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, prose(1, 50)), (2, prose(2, 50))]], ids=["empty", "no repeats"])
+@pytest.mark.scenario
 def test_nothing_to_sort(spark, rows):
     assert _found(remove_repeated_passages(documents(spark, rows))) == [([], text.encode()) for _, text in rows]

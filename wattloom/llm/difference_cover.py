@@ -34,6 +34,7 @@ _RANKS = "block long, ranks binary"
 _SHIFTS = range(3)
 _DIRECT_DEPTH = 4
 _SAMPLES_PER_RANGE = 32
+_MOST_SAMPLES = 2**19
 _PLACE_BITS = 28
 
 
@@ -152,18 +153,22 @@ def is_preceded(labels: np.ndarray, ranks: np.ndarray) -> np.ndarray:
 
 
 def _splitters(level: Level, depth: int) -> np.ndarray:
-    """Prefixes of ``depth`` symbols that cut all suffixes into as many even ranges as there are blocks."""
+    """Prefixes of ``depth`` symbols that cut all suffixes into as many even ranges as there are blocks.
+
+    They are picked from at most ``_MOST_SAMPLES`` prefixes, or from one per block if there are more blocks than that.
+    """
+    per_range = max(1, min(_SAMPLES_PER_RANGE, _MOST_SAMPLES // level.blocks))
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
             strings = Strings.of(block)
             if len(suffixes := strings.suffixes(depth)):
-                drawn = np.random.default_rng(block["block"][0].as_py()).choice(suffixes, _SAMPLES_PER_RANGE)
+                drawn = np.random.default_rng(block["block"][0].as_py()).choice(suffixes, per_range)
                 yield pa.record_batch({"prefixes": [pack(strings.symbols[drawn[:, None] + np.arange(depth)].ravel())]})
 
     drawn = level.rows.select("block", "symbols", "lengths").mapInArrow(draw, "prefixes binary").collect()
     sample = np.array([unpack(row.prefixes)[0] for row in drawn], np.int64).reshape(-1, depth)
-    return sample[np.lexsort(sample.T[::-1])][_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
+    return sample[np.lexsort(sample.T[::-1])][per_range::per_range]
 
 
 def _ranges_of(symbols: np.ndarray, ascending: np.ndarray, splitters: np.ndarray) -> np.ndarray:

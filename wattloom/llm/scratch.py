@@ -1,6 +1,10 @@
 """Intermediate tables in the cluster's shared folder. They cut lineage and outlive any executor."""
 
+import threading
 import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 from wattloom.session import shared_folder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_borrowers: Counter[SparkSession] = Counter()
+_borrowing = threading.Lock()
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Turn on Spark's shuffle cleanup until the last thread has left. A session that sets the option is left alone."""
+    with _borrowing:
+        if borrowed := _borrowers[spark] > 0 or spark.conf.get(_FREE_SHUFFLES, None) is None:
+            spark.conf.set(_FREE_SHUFFLES, "true")
+            _borrowers[spark] += 1
+    try:
+        yield
+    finally:
+        if borrowed:
+            with _borrowing:
+                _borrowers[spark] -= 1
+                if not _borrowers[spark]:
+                    del _borrowers[spark]
+                    spark.conf.unset(_FREE_SHUFFLES)
 
 
 class Scratch:
@@ -17,17 +41,14 @@ class Scratch:
         self._spark = spark
         self._folder = f"{shared_folder(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}"
 
-    def save(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` as Parquet, free the shuffle files that led to them, and return a scan of the table."""
-        path, conf = f"{self._folder}/{uuid.uuid4().hex}", self._spark.conf
-        left_to_us = conf.get(_FREE_SHUFFLES, None) is None
-        if left_to_us:
-            conf.set(_FREE_SHUFFLES, "true")
-        try:
-            rows.write.parquet(path)
-        finally:
-            if left_to_us:
-                conf.unset(_FREE_SHUFFLES)
+    def save(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Write ``rows`` as Parquet, free the shuffle files that led to them, and return a scan of the table.
+
+        The columns to ``partition_by`` come last in the scan, and a filter on them opens only the files that it needs.
+        """
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        with _freeing_shuffles(self._spark):
+            rows.write.parquet(path, partitionBy=partition_by or None)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Self:

@@ -13,7 +13,7 @@ Anchors only decide where a window is sorted. What is removed follows from the s
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ from wattloom.llm.frames import Findings, arrow_schema, attach_by_text, digest,
 from wattloom.llm.packing import pack, unpack
 from wattloom.llm.scratch import Scratch, save
 from wattloom.llm.text import Texts, Tokens, chunks, octets
+from wattloom.session import concurrently
 
 _NO_ID = 2**63 - 1
 _RARE = -1
@@ -48,13 +49,14 @@ class SortSizes:
 
     A task holds ``block_bytes`` of text, or the suffixes of ``sort_bytes`` of passages. An anchor is frequent if it
     has over ``frequent_windows``. In a corpus above ``section_bytes``, frequent anchors are divided into sections
-    that are sorted one by one, which bounds the disk in use and the number of splitters.
+    that are sorted ``sections_at_once``, which bounds the disk in use and the number of splitters.
     """
 
     block_bytes: int = BLOCK_BYTES
     sort_bytes: int = 3 * 2**19
     frequent_windows: int = 2048
     section_bytes: int = 2**36
+    sections_at_once: int = 8
 
 
 def _anchor_bytes(window: int) -> int:
@@ -204,13 +206,20 @@ def _repeated_spans(docs: DataFrame, window: int, sizes: SortSizes, scratch: Scr
     blocks, _, size = distinct_texts(docs, sizes.block_bytes)
     sections = max(1, math.ceil(size / sizes.section_bytes))
     ask = partial(_ask_anchors, window=window, buckets=blocks.count, sections=sections, sizes=sizes)
-    passages = scratch.save(blocks.consult(ask, _shared_windows, _PASSAGES, summed=True))
-    spans = docs.sparkSession.createDataFrame(arrow_schema(_SPANS).empty_table())
-    for section, size in passages.groupBy("section").agg(F.sum(F.octet_length("content"))).collect():
+    passages = scratch.save(blocks.consult(ask, _shared_windows, _PASSAGES, summed=True), "section")
+    section_sizes = dict(passages.groupBy("section").agg(F.sum(F.octet_length("content"))).collect())
+
+    def sort_section(section: int) -> DataFrame:
         sort = _sort_by_anchor if section == _RARE else _sort_across_cluster
-        dealt = _deal(passages.where(F.col("section") == section), size, sizes.sort_bytes)
-        spans = spans.union(sort(dealt, window, scratch))
-    return spans
+        dealt = _deal(passages.where(F.col("section") == section), section_sizes[section], sizes.sort_bytes)
+        return sort(dealt, window, scratch)
+
+    spans = [docs.sparkSession.createDataFrame(arrow_schema(_SPANS).empty_table())]
+    sorts = [partial(sort_section, section) for section in sorted(section_sizes)]
+    for start in range(0, len(sorts), sizes.sections_at_once):
+        found = concurrently(docs.sparkSession, *sorts[start : start + sizes.sections_at_once])
+        spans.append(reduce(DataFrame.union, found))
+    return reduce(DataFrame.union, spans)
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
