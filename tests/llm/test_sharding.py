@@ -1,14 +1,14 @@
 """Shards are even, ordered and complete."""
 
 from collections import defaultdict
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, documents, in_order
-from wattloom.llm.sharding import assign_shards, write_shards
+from wattloom.llm.sharding import assign_shards, shard_with_repeats_apart, write_shards
 
 
 def by_shard(rows):
@@ -51,6 +51,21 @@ def test_a_row_repeated_a_thousand_times_leaves_the_shards_even(spark):
     assert [(row["doc_id"], row["text"]) for row in found] == rows
 
 
+def test_the_copies_of_a_mix_are_not_read_back_to_back(spark):
+    rows = [(number, f"text {number:05}") for number in range(2000) for _ in range(1 + number % 2)]
+    found = in_order(shard_with_repeats_apart(documents(spark, rows).coalesce(1), 10))
+    assert [(row["doc_id"], row["text"]) for row in found] == rows
+    shards = by_shard(found).values()
+    assert [len(shard) for shard in shards] == pytest.approx([300] * 10, rel=0.011)
+    assert sum(one["doc_id"] == other["doc_id"] for shard in shards for one, other in pairwise(shard)) < 5
+
+
+def test_a_run_of_copies_longer_than_a_batch_reaches_all_shards(spark):
+    rows = [(number, f"text {number:05}") for number in range(5000)] + [(-1, "many times")] * 25_000
+    shards = by_shard(in_order(shard_with_repeats_apart(documents(spark, rows).coalesce(1), 5))).values()
+    assert [sum(row["doc_id"] < 0 for row in shard) for shard in shards] == pytest.approx([5000] * 5, rel=0.05)
+
+
 def test_odd_rows_survive_the_round_trip_through_files(spark, tmp_path):
     rows = [*ODD_ROWS, (1, "long " * 100_000)]
     docs = documents(spark, rows).withColumns(dict.fromkeys(["shard", "slot", "size", "key"], F.lit("own")))

@@ -5,6 +5,7 @@ counts over keys and sizes alone, and the documents move only once.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.llm.arrays import offsets
+from wattloom.llm.arrays import chain, offsets, ranges, run_starts
 from wattloom.llm.frames import spare_name, whole_text
 from wattloom.llm.scratch import Scratch, save
 from wattloom.operators.keyed import number_rows
@@ -53,10 +54,10 @@ def _histogram(keyed: DataFrame, probes: np.ndarray) -> pa.Table:
     return intervals.toArrow().sort_by("low")
 
 
-def _find_splitters(keyed: DataFrame, whole: pa.Table, ranges: int, tolerance: float) -> _Splitters:
+def _find_splitters(keyed: DataFrame, whole: pa.Table, parts: int, tolerance: float) -> _Splitters:
     """Probe the interval around each goal until one of its ends is within tolerance, or it holds a single key."""
     total = whole["size"][0].as_py()
-    goals, slack = np.arange(1, ranges) * (total / ranges), tolerance * total / ranges
+    goals, slack = np.arange(1, parts) * (total / parts), tolerance * total / parts
     intervals = whole
     while True:
         size, rows, low, high = (intervals[name].to_numpy() for name in ("size", "rows", "low", "high"))
@@ -129,6 +130,30 @@ def assign_shards(
     return placed.withColumn("slot", F.col("slot") + in_range - 1).drop(key_name, range_name)
 
 
+def _scatter_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The first key of each run of equal keys stays. The others are hashed with their place in the run."""
+    last_key, last_place = 0, -1
+    for batch in batches:
+        keys = np.append(last_key, batch.to_numpy())
+        lengths = np.diff(np.flatnonzero(run_starts(keys)), append=len(keys))
+        places = ranges(0, lengths)
+        places[: lengths[0]] += last_place
+        last_key, last_place = keys[-1], places[-1]
+        yield pa.array(np.where(places > 0, chain(keys.view(np.uint64), places).view(np.int64), keys)[1:])
+
+
+def shard_with_repeats_apart(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
+    """Like ``assign_shards``, but a row that repeats the one before it draws a place of its own.
+
+    A mix repeats rows in this way, and a trainer should not read them back to back. Telling them apart takes no
+    shuffle, but ``docs`` must come in the same order whenever it is read, as a stored table does.
+    """
+    key, scatter = spare_name(), F.arrow_udf(_scatter_runs, "long")
+    # Behind a generator, no later filter can take rows out of a run before they are numbered.
+    keyed = docs.withColumn(key, F.explode(F.array(scatter(shuffle_key(seed)))))
+    return assign_shards(keyed, shards, F.col(key)).drop(key)
+
+
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write the result of ``assign_shards`` to the new folder ``path``: a folder per shard, each file in slot order."""
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
