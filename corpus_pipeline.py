@@ -15,7 +15,7 @@ from wattloom.llm.language_id import fit_languages, keep_identified
 from wattloom.llm.mixing import plan_mix
 from wattloom.llm.near_dedup import drop_near_duplicates
 from wattloom.llm.scratch import Scratch, save
-from wattloom.llm.sharding import assign_shards
+from wattloom.llm.sharding import shard_with_repeats_apart
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +58,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each row's ``size``, ``shard`` and ``slot``, in place of any columns of these names.
 
-    No row is lost. A null text has no bytes, and repeated rows are neighbours that a cut may divide.
+    No row is lost. A null text has no bytes, and each copy that the mix made of a row gets a random place of its own.
     """
-    return assign_shards(docs, SHARDS)
+    return shard_with_repeats_apart(docs, SHARDS)
 
 
 STAGES = [
