@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, in_order, prose, words_of
 from wattloom.llm.frames import attach_by_text
-from wattloom.llm.language_model import fit_language_model, score_texts, unigram_baseline
+from wattloom.llm.language_model import fit_language_model, perplexity_by_prior, score_texts, unigram_baseline
 
 SAYING = "the early bird catches the worm"
 TRAINING = [*((number, f"{prose(number % 25, 80)} {SAYING}") for number in range(40)), *ODD_ROWS]
@@ -27,10 +27,11 @@ def slow_baseline(training, texts):
     return counts.total(), [(len(of), sum(map(bool, of)), sum(math.log10((c + 1) / whole) for c in of)) for of in found]
 
 
-def _slow_trigram_scores(training, texts, prior):
+def _slow_scores(training, texts, prior, order=3):
     def grams(text):
         padded = [None, None, *_tokens(text)]
-        return [[tuple(padded[end - size : end]) for size in (1, 2, 3)] for end in range(3, len(padded) + 1)]
+        sizes = range(1, order + 1)
+        return [[tuple(padded[end - size : end]) for size in sizes] for end in range(3, len(padded) + 1)]
 
     exact = Counter(gram for text in training for token in grams(text) for gram in token)
     counts = Counter({gram: 0.75 * 2 ** count.bit_length() - 0.5 for gram, count in exact.items()})
@@ -52,11 +53,29 @@ def test_broadcast_and_shuffled_filters_give_the_scores_of_the_quantised_counts(
     assert model.segment_count > 1
     scores = [row["score"] for row in in_order(score_texts(docs, model))]
     texts = [text for _, text in TRAINING + UNSEEN]
-    assert scores == pytest.approx(list(_slow_trigram_scores(texts[: len(TRAINING)], texts, 10)))
+    assert scores == pytest.approx(list(_slow_scores(texts[: len(TRAINING)], texts, 10)))
     assert [row["score"] for row in in_order(score_texts(docs, model, broadcast_bytes=0))] == pytest.approx(scores)
     assert scores[len(TRAINING)] > scores[len(TRAINING) + 1] + 5
 
 
+@pytest.mark.scenario
+def test_the_default_filter_stays_near_exact_counts_and_ranks_priors_like_them(spark):
+    texts = [f"{prose(number, 80)} {SAYING}" for number in range(240)]
+    training, unseen = texts[:200], texts[200:]
+    model = fit_language_model(documents(spark, list(enumerate(training))))
+    held_out = documents(spark, list(enumerate(unseen)))
+    scores = [row["score"] for row in in_order(score_texts(held_out, model))]
+    expected = list(_slow_scores(training, unseen, model.smoothing.prior_weight, 2))
+    # About 2% of the probes for absent entries succeed.
+    assert scores == pytest.approx(expected, rel=0.02) and sum(scores) == pytest.approx(sum(expected), rel=0.01)
+
+    tokens = sum(len(_tokens(text)) for text in unseen)
+    exact = {prior: 10 ** (-sum(_slow_scores(training, unseen, prior, 2)) / tokens) for prior in (1, 300, 10**6)}
+    found = perplexity_by_prior(held_out, model, list(exact))
+    assert sorted(found, key=found.get) == sorted(exact, key=exact.get)
+    assert found[300] == pytest.approx(exact[300], rel=0.1)
+
+
 def test_the_baseline_is_exact(spark):
     docs, in_training = documents(spark, TRAINING + UNSEEN), F.col("row") < len(TRAINING)
     model = fit_language_model(docs.where(in_training))

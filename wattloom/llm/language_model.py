@@ -6,7 +6,7 @@ told apart by 64-bit hashes.
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wattloom.llm.arrays import chain, distinct, offsets, sums
 from wattloom.llm.bloom import LogFrequencyFilter, build_segment, expected_counts
 from wattloom.llm.exchange import BLOCK_BYTES, Request, distinct_texts, hash_buckets, read_messages, total_by_key
-from wattloom.llm.frames import Findings, annotate, attach_by_text
+from wattloom.llm.frames import Findings, annotate, attach_by_text, whole_text
 from wattloom.llm.scratch import save
 from wattloom.llm.text import Texts
 
@@ -162,6 +162,21 @@ def score_texts(
     return _score_with_shuffle(docs, model, block_bytes)
 
 
+def perplexity_by_prior(held_out: DataFrame, model: NgramModel, prior_weights: Sequence[float]) -> dict[float, float]:
+    """The perplexity of all ``held_out`` texts together under each prior weight, to choose the one with the lowest.
+
+    The counts are not fitted again. Repeated rows all count, and an empty table has a perplexity of 1.
+    """
+    tokens = F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+")) + 1
+    perplexity = F.pow(10.0, F.coalesce(-F.sum("score") / F.sum(tokens), F.lit(0.0)))
+
+    def under(weight: float) -> float:
+        smoothed = replace(model, smoothing=replace(model.smoothing, prior_weight=weight))
+        return score_texts(held_out, smoothed).agg(perplexity).first()[0]
+
+    return {weight: under(weight) for weight in prior_weights}
+
+
 def _ask_token_counts(block: pa.Table, buckets: int) -> Request:
     (tokens,), bounds = _ngrams(block["text"], 1)
     firsts, numbers = distinct(tokens)
