@@ -74,7 +74,7 @@ def _count_ngrams(block: pa.Table, order: int, segments: int) -> Request:
 def fit_language_model(
     docs: DataFrame,
     order: int = 2,
-    prior_weight: float = 5000,
+    prior_weight: float = 1000,
     bits_per_entry: int = 10,
     block_bytes: int = BLOCK_BYTES,
 ) -> NgramModel:
