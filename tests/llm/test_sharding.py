@@ -37,6 +37,18 @@ def test_without_tolerance_the_cuts_are_those_of_a_full_sort(spark):
     assert list(accumulate(map(len, shards))) == cuts
 
 
+def test_the_most_extreme_keys_find_their_shards(spark):
+    keys = [-(2**63), -(2**63) + 1, -1, 0, 1, 2**62, 2**63 - 2, 2**63 - 1]
+    found = in_order(assign_shards(documents(spark, [(key, "text") for key in keys]), 8, F.col("doc_id")))
+    assert [(row["shard"], row["slot"]) for row in found] == [(shard, 0) for shard in range(8)]
+
+
+def test_documents_take_one_exchange_and_one_python_step(spark):
+    docs = spark.range(500).selectExpr("id div 2 AS doc_id", "string(id div 2) AS text")
+    plan = shard_with_repeats_apart(docs, 4)._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Exchange"), plan.count("EvalPython"), plan.count("split(")) == (1, 1, 0)
+
+
 def test_a_large_group_of_copies_is_split_and_reruns_agree(spark):
     docs = documents(spark, [(number, f"text {number * (number % 2):05}") for number in range(3000)])
     found = in_order(assign_shards(docs, 5))

@@ -89,6 +89,23 @@ def _with_copy_numbers(keyed: DataFrame, key: str, cut_keys: list[int], name: st
     return others.union(number_rows(cut, [key], "task", ["line"], name).select("row.*", F.col(name) - 1))
 
 
+def _constants(values: np.ndarray) -> Column:
+    """A constant array of longs. It goes to Spark as one string, since a list takes a call for each element."""
+    return F.split(F.lit(",".join(map(str, values))), ",").try_cast("array<long>")
+
+
+def _range_number(splitters: _Splitters, key: Column, copy: Column) -> Column:
+    """How many cuts lie before a row. The binary search runs in the JVM, so documents queue for no Python worker."""
+    keys, copies = _constants(splitters.keys), _constants(splitters.copies)
+
+    def advance(passed: Column, step: Column) -> Column:
+        cut_key, cut_copies = (F.get(values, passed + step - 1) for values in (keys, copies))
+        return F.when((cut_key < key) | (cut_key == key) & (cut_copies <= copy), passed + step).otherwise(passed)
+
+    steps = [2**bit for bit in range(len(splitters.keys).bit_length(), -1, -1)]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
 def assign_shards(
     docs: DataFrame, shards: int, key: Column | None = None, tolerance: float = 0.005, range_bytes: int = 2**28
 ) -> DataFrame:
@@ -115,19 +132,15 @@ def assign_shards(
         total = sum(whole["size"].to_pylist())
         parts = max(1, min(math.ceil(total / shards / range_bytes), MAX_RANGES // shards))
         splitters = _find_splitters(keyed, whole, shards * parts, tolerance) if total else _Splitters(none, none, none)
-    rows_before, cuts = np.append(0, splitters.rows), np.rec.fromarrays([splitters.keys, splitters.copies])
     sized = _with_copy_numbers(sized, key_name, splitters.keys[splitters.copies < _ALL_COPIES].tolist(), copy_name)
-
-    @F.arrow_udf(f"{range_name} int, shard int, slot long")
-    def place(keys: pa.Array, copies: pa.Array) -> pa.Array:
-        number = np.int32(np.searchsorted(cuts, np.rec.fromarrays([keys, copies]), "right"))
-        first_slot = rows_before[number] - rows_before[number - number % parts]
-        return pa.StructArray.from_arrays([number, number // parts, first_slot], [range_name, "shard", "slot"])
-
-    placed = sized.select("*", F.inline(F.array(place(key_name, copy_name)))).drop(copy_name)
+    placed = sized.withColumn(range_name, _range_number(splitters, F.col(key_name), F.col(copy_name))).drop(copy_name)
     placed = placed.repartitionById(shards * parts, range_name)
+
+    rows_before = np.append(0, splitters.rows)
+    first_slots = _constants(rows_before - rows_before[np.arange(len(rows_before)) // parts * parts])
     in_range = F.row_number().over(Window.partitionBy(range_name).orderBy(key_name, "doc_id", "text"))
-    return placed.withColumn("slot", F.col("slot") + in_range - 1).drop(key_name, range_name)
+    shard, slot = F.expr(f"int({range_name} div {parts})"), F.get(first_slots, range_name) + in_range - 1
+    return placed.withColumns({"shard": shard, "slot": slot}).drop(key_name, range_name)
 
 
 def _scatter_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
