@@ -35,6 +35,12 @@ def open_days(spans: DataFrame, grids: DataFrame) -> DataFrame:
     return each_day(ranges, F.date_add("last_date", 1), "today").drop("today")
 
 
+def after_last_dates(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    """The rows of days after their grid's ``last_date``, and all rows of a grid that has none."""
+    bounds = spans.selectExpr("grid_id AS span_grid", "last_date AS span_end")
+    return rows.join(bounds, F.expr("grid_id = span_grid AND obs_date <= span_end"), "left_anti")
+
+
 def probe_plan(days: DataFrame, ledger: DataFrame) -> DataFrame:
     """``open_days`` as requests, noting those that an earlier run already found unpublished."""
     noted = days.join(ledger.withColumnRenamed("gap_date", "obs_date"), GRID_DAY, "left")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wattloom.columns import GRID, GRID_DAY, SERIES_DAY
 from wattloom.operators import checks, collection, summaries, weather
 from wattloom.operators.coverage import coverage, day_masks, merge_masks
-from wattloom.operators.keyed import stack, with_negative_ids
+from wattloom.operators.keyed import latest, stack, with_negative_ids
 from wattloom.operators.readings import (
     grid_spans,
     last_reports,
@@ -29,6 +29,7 @@ from wattloom.plans.datasets import Datasets
 from wattloom.plans.increments import readings_summary, weather_summary
 from wattloom.session import cached, concurrently
 from wattloom.sources import demand_pages, weather_payloads
+from wattloom.sources.files import digest
 from wattloom.sources.landing import Delivery
 from wattloom.sources.parts import PartedTable
 from wattloom.sources.rules import Rules
@@ -40,6 +41,13 @@ HAS_DEMAND = "demand_mw IS NOT NULL"
 PageSource = Callable[[DataFrame], DataFrame]
 
 _WAITING = "waiting_weather"
+_WAITING_PAGES = "waiting_page_rows"
+_CUTOFFS = "page_cutoffs"
+
+
+def _parsed(data: Datasets, dated_pages: DataFrame) -> DataFrame:
+    page_rows = demand_pages.page_readings(spread(dated_pages), data.zones)
+    return collection.published_readings(page_rows, data.settings.zone_floor_mw)
 
 
 def readings_on_pages(data: Datasets, pages: DataFrame, spans: DataFrame | None = None) -> DataFrame:
@@ -47,8 +55,42 @@ def readings_on_pages(data: Datasets, pages: DataFrame, spans: DataFrame | None
     wanted = demand_pages.dated_pages(pages)
     if spans is not None:
         wanted = wanted.join(collection.open_days(spans, data.grids), GRID_DAY, "left_semi")
-    page_rows = demand_pages.page_readings(spread(wanted), data.zones)
-    return collection.published_readings(page_rows, data.settings.zone_floor_mw)
+    return _parsed(data, wanted)
+
+
+def _days_have_reopened(data: Datasets, cutoffs: DataFrame, version: str) -> bool:
+    """Whether some grid may end earlier now than in that ``version`` of the cutoffs."""
+    if not data.store.manifest(_CUTOFFS, version):
+        return True
+    earlier = data.store.read(_CUTOFFS, version=version).withColumnRenamed("last_date", "obs_date")
+    return not collection.after_last_dates(earlier, cutoffs).isEmpty()
+
+
+def readings_on_landed_pages(data: Datasets, spans: DataFrame) -> DataFrame:
+    """``readings_on_pages`` for all pages that have landed so far, from the new files alone.
+
+    Rows of days after their grid's ``last_date`` stay in ``waiting_page_rows``, until later pages complete the day, the
+    day comes, or the grid gets its first reading. All files are read again only if the zones or the floor have changed,
+    or if a revision has taken a grid's last day away, since pages that were passed over may then count.
+    """
+    store, earlier = data.store, data.notes(_WAITING_PAGES) or {}
+    cutoffs, zones = concurrently(
+        data.spark,
+        partial(store.write, _CUTOFFS, spans.select(*GRID, "last_date")),
+        partial(data.inputs.fingerprint, "grid_zones"),
+    )
+    inputs = digest(zones, data.settings.zone_floor_mw)
+    kept = earlier if earlier.get("inputs") == inputs else {}
+    afresh = not kept or _days_have_reopened(data, cutoffs, kept[_CUTOFFS])
+    pages, consumed = data.landing("demand_pages", _WAITING_PAGES).take(afresh)
+
+    rows = _parsed(data, collection.after_last_dates(demand_pages.dated_pages(pages), cutoffs))
+    if kept:
+        still_waiting = collection.after_last_dates(store.read(_WAITING_PAGES), cutoffs)
+        rows = latest(stack(rows, still_waiting), SERIES_DAY, "page_id")
+    notes = {**kept, "inputs": inputs, _CUTOFFS: store.version(_CUTOFFS), **consumed}
+    waiting = store.write(_WAITING_PAGES, rows, notes=notes)
+    return data.salts.join(waiting, collection.open_days(cutoffs, data.grids).select(*GRID_DAY), GRID_DAY)
 
 
 def taken_from(rows: DataFrame, source: str, data: Datasets) -> DataFrame:
@@ -114,9 +156,9 @@ def update_demand(
 
 
 def publish_demand(data: Datasets, pages: PageSource | None = None) -> DataFrame:
-    """``update_demand`` with the complete days on ``pages``, by default the input's pages for the open days."""
+    """``update_demand`` with the complete days on ``pages``, by default the ``readings_on_landed_pages``."""
     if pages is None and data.inputs.has("demand_pages"):
-        pages = partial(readings_on_pages, data, data.inputs["demand_pages"])
+        pages = partial(readings_on_landed_pages, data)
     return update_demand(data, pages and (lambda spans: accepted_readings(data, pages(spans))))
 
 
