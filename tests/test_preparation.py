@@ -11,6 +11,7 @@ from tests.support.inputs import Inputs, land, write_tables
 from tests.support.odd_rows import LATE, day, small_grid
 from wattloom.columns import MEASURES, PANEL_FLAGS, SERIES, SERIES_DAY
 from wattloom.errors import MissingColumnsError, ValidationError
+from wattloom.plans.datasets import Datasets
 from wattloom.plans.preparation import incremental_panel_repair, prepare_all_datasets, preprocess_demand, total_series
 from wattloom.plans.training import zone_ridge_weights
 from wattloom.plans.validation import worst_error_days
@@ -131,3 +132,16 @@ def test_a_failed_panel_stops_the_later_stages(spark, store, tmp_path):
     with pytest.raises(ValidationError, match="panel was not published.*repeated_key"):
         prepare_all_datasets(spark, write_tables(tmp_path / "input", tables), store.root)
     assert not list(Path(store.root).glob("*/*/_manifest.json"))
+
+
+def test_training_and_inference_rows_of_zones_share_one_pass(spark, small_input, store, monkeypatch):
+    passes, describe = [], Datasets.described_zones
+
+    def counted(data):
+        passes.append(data._output_dir)
+        return describe(data)
+
+    monkeypatch.setattr(Datasets, "described_zones", counted)
+    prepare_all_datasets(spark, small_input, store.root)
+    assert passes.count(store.root) == 1
+    assert_same(store.read("zone_features"), Datasets(spark, small_input).zone_features(), tolerance=0)
