@@ -3,10 +3,21 @@
 import time
 from pathlib import Path
 
+from wattloom.columns import OVER_SERIES, SERIES_DAY
 from wattloom.session import session_for_writes
+from wattloom.sources.parts import Layout, PartedTable
 from wattloom.sources.store import Store
 
 
+def test_rows_that_come_by_series_are_written_in_parts_without_another_shuffle(spark, store, monkeypatch):
+    key = ("id % 2 AS grid_id", "string(id % 3) AS zone_name", "date_from_unix_date(int(id)) AS obs_date")
+    days = spark.range(800).selectExpr(*key)
+    rows, plans = days.selectExpr("*", f"lag(obs_date) {OVER_SERIES} AS previous"), []
+    monkeypatch.setattr(store, "write_parts", lambda name, placed, *more: plans.append(placed._jdf.queryExecution()))
+    PartedTable(store, "days", SERIES_DAY, Layout(1, 2026)).replace(rows)
+    assert plans[0].executedPlan().toString().count("Exchange") == 1
+
+
 def test_a_write_frees_its_shuffle_files_and_leaves_the_callers_session_alone(spark, tmp_path):
     session, manager = spark.newSession(), spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
     session.conf.set("spark.sql.shuffle.partitions", "347")
