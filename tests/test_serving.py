@@ -1,12 +1,15 @@
 """Published answers and documents hold the same forecasts as the tables, cut to two decimals."""
 
 import json
+from collections import defaultdict
 
 import pytest
 
 from tests.support import slow_ingestion
 from tests.support.compare import assert_same, grouped, keyed, pick
+from tests.support.inputs import Inputs, write_tables
 from tests.support.marks import for_jobs
+from tests.support.odd_rows import GridBuilder
 from wattloom.columns import SERIES
 from wattloom.plans.forecasting import recursive_bridge_forecast
 from wattloom.plans.serving import serve_history
@@ -100,3 +103,13 @@ def test_a_longer_horizon_continues_the_shorter_one(spark, run, inputs):
     longer = recursive_bridge_forecast(spark, inputs.folder, settings=Settings(horizon_days=40))
     assert_same(longer.where("horizon_day <= 8"), run.table)
     assert longer.dropna().count() == 5 * len(run.table)
+
+
+def test_the_history_follows_the_last_of_conflicting_weather_reports(spark, tmp_path):
+    tables = defaultdict(list)
+    grid = GridBuilder(tables, 1, {"North": "ridge", "South": "baseline"})
+    grid.weather(range(-60, -20), rain_mm=None)
+    grid.complete(range(-300, 1))
+    grid.weather(range(-15, -5), rain_mm=float("nan"))
+    folder = write_tables(tmp_path / "input", tables)
+    assert_same(serve_history(spark, folder, str(tmp_path / "output")).toArrow(), Inputs(folder).table("serve_history"))
