@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from wattloom.columns import GRID, GRID_DAY, SERIES, TOTAL, WEATHER
 from wattloom.functions.dates import local_day
 from wattloom.operators import features, readings, registry, repair
-from wattloom.operators.coverage import day_masks
 from wattloom.operators.salting import GridSalts
 from wattloom.operators.series import Calendars, configured_series, total_days, zone_days
 from wattloom.session import cached
@@ -228,11 +227,11 @@ class Datasets:
         fixes, floor = self.inputs["known_fixes"], self.settings.zone_floor_mw
         weather, total_floor, eligible = None, self.settings.total_floor_mw, None
         if for_serving:
-            weather, total_floor = self.weather, floor
-            eligible = day_masks(weather.where(features.HAS_WEATHER), GRID)
+            weather, total_floor, eligible = self.weather, floor, self.sure_weather
         spans = repair.look_back_spans(self.reports, self.zones, fixes, self.salts, floor, total_floor, eligible)
-        recent = self.readings.join(spans, SERIES, "left").where("(obs_date >= from_date) IS NOT FALSE")
-        return repair.build_panel(recent, None, fixes, weather, self.salts)
+        # All reports of a day are kept or dropped together, so only those of the days kept need their last one picked.
+        recent = self.reports.join(spans, SERIES, "left").where("(obs_date >= from_date) IS NOT FALSE")
+        return repair.build_panel(readings.last_reports(recent, self.zones), None, fixes, weather, self.salts)
 
     def zone_days(self, with_weather: bool = False) -> DataFrame:
         """Every day of every zone."""
