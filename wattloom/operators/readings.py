@@ -8,6 +8,7 @@ from wattloom.functions.text import finite, strip
 from wattloom.operators.coverage import DAY_BLOCK, date_extent, surely
 from wattloom.operators.keyed import latest
 from wattloom.operators.salting import GridSalts
+from wattloom.tuning import looked_up
 
 
 def with_stripped_names(rows: DataFrame) -> DataFrame:
@@ -33,6 +34,19 @@ def last_reports(reports: DataFrame, zones: DataFrame) -> DataFrame:
     return of_known_zones(latest(reports, SERIES_DAY, "reading_id"), zones)
 
 
+def last_reports_by_series(
+    reports: DataFrame, zones: DataFrame, covariates: DataFrame | None = None, salts: GridSalts = GridSalts()
+) -> DataFrame:
+    """``last_reports`` for steps that go on by series, with the ``covariates`` of their grid and day if given.
+
+    Few reports are repeats, so they get no shuffle of their own: they are dropped in the one that the next step needs.
+    """
+    if covariates is None:
+        return last_reports(reports.repartition(*SERIES), looked_up(zones))
+    last = salts.join_reduced(reports, lambda rows, key: latest(rows, key, "reading_id"), covariates, GRID_DAY, "left")
+    return of_known_zones(last, looked_up(zones))
+
+
 def last_weather(weather: DataFrame) -> DataFrame:
     """The report with the highest ``weather_id`` of each grid and day; non-finite values become null."""
     dated = weather.where("obs_date IS NOT NULL").select(

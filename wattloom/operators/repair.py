@@ -1,6 +1,7 @@
 """From readings with errors and gaps to a complete daily panel."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,21 +12,31 @@ from wattloom.operators.coverage import BLOCK_DAYS, DAY_BLOCK, surely
 from wattloom.operators.keyed import stack
 from wattloom.operators.readings import of_known_zones
 from wattloom.operators.salting import GridSalts
+from wattloom.tuning import looked_up
 
 # Measures that differ by no more than this many MW count as unchanged.
 CHANGE_TOLERANCE_MW = 1e-6
 
 
 def _correct_demand(readings: DataFrame, fixes: DataFrame) -> DataFrame:
-    """Apply the demand fixes and mark in ``mends_load_shed`` the rows that have a load shed fix."""
-    per_day = fixes.groupBy(*SERIES_DAY).agg(
+    """Apply the demand fixes and mark in ``mends_load_shed`` the rows that have a load shed fix.
+
+    A series' fixes are joined as one map by day, so the readings are shuffled only by series, as the windows need them.
+    """
+    per_day = fixes.where("obs_date IS NOT NULL").groupBy(*SERIES_DAY).agg(
         F.max(finite(F.expr("if(fix_kind = 'demand', demand_mw, NULL)"))).alias("right_mw"),
         F.expr("bool_or(fix_kind = 'load_shed') AS mends_load_shed"),
     )
-    return readings.join(per_day, SERIES_DAY, "left").selectExpr(
-        "* EXCEPT (demand_mw, right_mw)",
-        "coalesce(right_mw, demand_mw) AS demand_mw",
-        "int(right_mw IS NOT NULL) AS is_anomaly",
+    by_day = "map_from_entries(collect_list(struct(obs_date, struct(right_mw, mends_load_shed)))) AS fixes"
+    return (
+        readings.join(looked_up(per_day.groupBy(*SERIES).agg(F.expr(by_day))), SERIES, "left")
+        .selectExpr("* EXCEPT (fixes)", "try_element_at(fixes, obs_date) AS fix")
+        .selectExpr(
+            "* EXCEPT (demand_mw, fix)",
+            "fix.mends_load_shed",
+            "coalesce(fix.right_mw, demand_mw) AS demand_mw",
+            "int(fix.right_mw IS NOT NULL) AS is_anomaly",
+        )
     )
 
 
@@ -58,6 +69,7 @@ def build_panel(
     fixes: DataFrame,
     covariates: DataFrame | None = None,
     salts: GridSalts = GridSalts(),
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """One row per zone and day of its span, with fixes applied and no null measure.
 
@@ -69,14 +81,16 @@ def build_panel(
 
     No calendar is joined: each reading generates the missing days up to the next one, so the panel takes one
     window pass and stays partitioned by series. ``covariates``, a table by grid and day, is attached to the
-    real days before that pass, which spares later steps a second shuffle by series.
+    real days before that pass, which spares later steps a second shuffle by series. The ``carried`` columns of the
+    readings stay on the real days in the same way.
     """
-    corrected = _correct_demand(readings if spans is None else readings.select(*SERIES_DAY, *MEASURES), fixes)
-    attached = []
+    attached = list(carried)
+    if spans is not None:
+        readings = readings.select(*SERIES_DAY, *MEASURES, *carried)
     if covariates is not None:
-        attached = [name for name in covariates.columns if name not in GRID_DAY]
-        corrected = salts.join(corrected, covariates, GRID_DAY, "left")
-    linked = _with_neighbours(corrected).where("left_mw IS NOT NULL OR right_mw IS NOT NULL")
+        attached += [name for name in covariates.columns if name not in GRID_DAY]
+        readings = salts.join(readings, covariates, GRID_DAY, "left")
+    linked = _with_neighbours(_correct_demand(readings, fixes)).where("left_mw IS NOT NULL OR right_mw IS NOT NULL")
     if spans is not None:
         # Every series has a span. The join is outer only so that a poor size estimate cannot broadcast the readings.
         linked = linked.join(spans, SERIES, "left")

@@ -1,7 +1,7 @@
 """Joins of zone rows with rows of their grid, without sending all zones of a large grid to one task."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from wattloom.columns import GRID
 from wattloom.tuning import task_count
 
+Reduction = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 @dataclass(frozen=True)
 class GridSalts:
@@ -25,12 +27,28 @@ class GridSalts:
         parts = {grid: math.ceil(size * tasks / largest[0]["count"]) for grid, size in largest if grid is not None}
         return cls({grid: count for grid, count in parts.items() if count > 1})
 
+    @property
+    def _count(self) -> str:
+        listed = ", ".join(f"{grid}L, {count}" for grid, count in self.counts.items())
+        return f"coalesce(try_element_at(map({listed}), bigint(grid_id)), 1)"
+
+    def _salted(self, zone_rows: DataFrame) -> DataFrame:
+        return zone_rows.selectExpr("*", f"pmod(hash(zone_name), {self._count}) AS salt")
+
+    def join_reduced(
+        self, zone_rows: DataFrame, reduce: Reduction, grid_rows: DataFrame, on: Sequence[str], how: str = "inner"
+    ) -> DataFrame:
+        """``join`` after ``reduce(zone_rows, key)``, which groups by ``on`` and the zone, in one shuffle for both."""
+        salted, columns = (self._salted(zone_rows), [*on, "salt"]) if self.counts else (zone_rows, list(on))
+        reduced = reduce(salted.repartition(*columns), [*columns, "zone_name"])
+        return self._join_salted(reduced, grid_rows, on, how) if self.counts else reduced.join(grid_rows, columns, how)
+
     def join(self, zone_rows: DataFrame, grid_rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """An inner or left join on columns that include ``grid_id``. Rows of a split grid go to each of its parts."""
         if not self.counts:
             return zone_rows.join(grid_rows, list(on), how)
-        listed = ", ".join(f"{grid}L, {count}" for grid, count in self.counts.items())
-        count = f"coalesce(try_element_at(map({listed}), bigint(grid_id)), 1)"
-        salted = zone_rows.selectExpr("*", f"pmod(hash(zone_name), {count}) AS salt")
-        repeated = grid_rows.selectExpr("*", f"explode(sequence(0, {count} - 1)) AS salt")
+        return self._join_salted(self._salted(zone_rows), grid_rows, on, how)
+
+    def _join_salted(self, salted: DataFrame, grid_rows: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+        repeated = grid_rows.selectExpr("*", f"explode(sequence(0, {self._count} - 1)) AS salt")
         return salted.join(repeated, [*on, "salt"], how).drop("salt")

@@ -19,7 +19,7 @@ from wattloom.operators.coverage import coverage, day_masks, merge_masks
 from wattloom.operators.keyed import latest, stack, with_negative_ids
 from wattloom.operators.readings import (
     grid_spans,
-    last_reports,
+    last_reports_by_series,
     last_weather,
     normalize_reports,
     of_known_zones,
@@ -108,7 +108,7 @@ def accepted_readings(data: Datasets, page_readings: DataFrame) -> Iterator[Data
 def landed_readings(data: Datasets, raw: DataFrame, condition: str = "true") -> DataFrame:
     """Of the ``raw`` reports that meet ``condition``, the last per zone and day, as rows of ``demand``."""
     reports = normalize_reports(raw, "landed_at").where(condition)
-    return last_reports(reports, data.zones).selectExpr("*", "'stored' AS taken_from")
+    return last_reports_by_series(reports, data.zones).selectExpr("*", "'stored' AS taken_from")
 
 
 def absorb(table: PartedTable, landed: DataFrame, rules: Rules, notes: dict) -> None:

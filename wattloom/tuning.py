@@ -23,6 +23,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return rows.hint("broadcast") if estimated_bytes(rows) <= _TINY_TABLE_BYTES else rows
 
 
+def looked_up(rows: DataFrame) -> DataFrame:
+    """Mark a table of one row per series to be joined by hash, so that the days that meet it need not be sorted."""
+    return rows.hint("shuffle_hash")
+
+
 def spread(documents: DataFrame) -> DataFrame:
     """Give every core some documents to parse when they come in fewer files than there are cores."""
     cores = documents.sparkSession.sparkContext.defaultParallelism
