@@ -204,7 +204,9 @@ class Datasets:
     def repaired_panel(self, weather: DataFrame | None = None) -> DataFrame:
         """The daily panel of all zones, built from the raw readings."""
         self.inputs.open(*PANEL_INPUTS)
-        return repair.build_panel(self.readings, self.spans, self.inputs["known_fixes"], weather, self.salts)
+        last = readings.last_reports_by_series(self.reports, self.zones, weather, self.salts)
+        carried = [] if weather is None else weather.drop(*GRID_DAY).columns
+        return repair.build_panel(last, self.spans, self.inputs["known_fixes"], carried=carried)
 
     def panel(self, with_weather: bool = False) -> DataFrame:
         """The panel, from a current copy if there is one, and if wanted with the weather of its real days."""
