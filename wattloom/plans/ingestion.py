@@ -11,7 +11,7 @@ from wattloom.columns import GRID, GRID_DAY, MEASURES, SERIES, SERIES_DAY, WEATH
 from wattloom.operators import checks, collection, summaries
 from wattloom.operators.coverage import coverage, date_runs, day_masks, merge_masks
 from wattloom.operators.keyed import latest, stack, upsert, with_new_ids
-from wattloom.operators.readings import last_weather, normalize_reports, of_known_zones
+from wattloom.operators.readings import last_reports_by_series, last_weather, normalize_reports, of_known_zones
 from wattloom.plans import collected
 from wattloom.plans.datasets import Datasets
 from wattloom.plans.increments import readings_summary
@@ -232,7 +232,7 @@ def close_demand_gaps(
     with cached(_retried_readings(data, to_retry)) as retried:
         collected.update_demand(data, lambda _: cached(_backfill_rows(data, retried)), is_backfill=True)
     merged = data.store.read("demand")
-    observed_before = collection.observed_masks(data.readings, data.zones)
+    observed_before = collection.observed_masks(last_reports_by_series(data.reports, data.zones), data.zones)
     days = data.store.write("demand_days", collection.day_inventory(merged, observed_before, tracked))
     gaps = days.where("gap_status IS NOT NULL").selectExpr(*GRID, "obs_date AS gap_date", "gap_status")
     notes = {"after_backfill": True}
