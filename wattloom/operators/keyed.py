@@ -21,6 +21,17 @@ def latest(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
     return rows.groupBy(*key).agg(*(F.expr(f"max_by({name}, {rank}) AS {name}") for name in values))
 
 
+def latest_by_sorting(rows: DataFrame, group: Sequence[str], step: str, order: str) -> DataFrame:
+    """``latest`` per ``group`` and ``step``, which is never null, for rows that are already partitioned by the group.
+
+    There an aggregate would hold every row in two hash maps. This takes one sort, which the next step can share.
+    """
+    is_last = ~F.lead(step).over(Window.partitionBy(*group).orderBy(step, order)).eqNullSafe(F.col(step))
+    key = [*group, step]
+    values = {name: F.when(F.isnotnull(order), F.col(name)) for name in rows.columns if name not in key}
+    return rows.withColumn("is_last", is_last).where("is_last").drop("is_last").withColumns(values)
+
+
 def top_rows(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows per key, numbered from 1 in ``place``. Spark applies the limit before it shuffles."""
     place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))

@@ -1,13 +1,16 @@
 """From raw, repeated reports to one row per zone or grid and day."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.columns import GRID, GRID_DAY, MEASURES, SERIES, SERIES_DAY, WEATHER
 from wattloom.functions.text import finite, strip
 from wattloom.operators.coverage import DAY_BLOCK, date_extent, surely
-from wattloom.operators.keyed import latest
-from wattloom.operators.salting import GridSalts
+from wattloom.operators.keyed import latest, latest_by_sorting
+from wattloom.operators.salting import GridSalts, Reduction
 from wattloom.tuning import looked_up
 
 
@@ -34,25 +37,41 @@ def last_reports(reports: DataFrame, zones: DataFrame) -> DataFrame:
     return of_known_zones(latest(reports, SERIES_DAY, "reading_id"), zones)
 
 
-def last_reports_by_series(
-    reports: DataFrame, zones: DataFrame, covariates: DataFrame | None = None, salts: GridSalts = GridSalts()
-) -> DataFrame:
-    """``last_reports`` for steps that go on by series, with the ``covariates`` of their grid and day if given.
+def last_reports_by_series(reports: DataFrame, zones: DataFrame, **sorted_first: Column) -> DataFrame:
+    """``last_reports`` for steps that go on by series. A task's rows come in the order of series and day.
 
     Few reports are repeats, so they get no shuffle of their own: they are dropped in the one that the next step needs.
+    The columns ``sorted_first``, which follow from series and day, are added and lead that order.
     """
-    if covariates is None:
-        return last_reports(reports.repartition(*SERIES), looked_up(zones))
-    last = salts.join_reduced(reports, lambda rows, key: latest(rows, key, "reading_id"), covariates, GRID_DAY, "left")
+    by_series = reports.repartition(*SERIES).withColumns(sorted_first)
+    last = latest_by_sorting(by_series, [*sorted_first, *SERIES], "obs_date", "reading_id")
     return of_known_zones(last, looked_up(zones))
 
 
-def last_weather(weather: DataFrame) -> DataFrame:
-    """The report with the highest ``weather_id`` of each grid and day; non-finite values become null."""
-    dated = weather.where("obs_date IS NOT NULL").select(
+def last_reports_with_weather(reports: DataFrame, zones: DataFrame, weather: DataFrame, salts: GridSalts) -> DataFrame:
+    """``last_reports`` with the values of their day's last report in ``weather``, in one shuffle of each table."""
+    pick_last = partial(latest_by_sorting, step="zone_name", order="reading_id")
+    return of_known_zones(join_last_weather(reports, pick_last, weather, salts), looked_up(zones))
+
+
+def _weather_reports(weather: DataFrame) -> DataFrame:
+    return weather.where("obs_date IS NOT NULL").select(
         *GRID_DAY, "weather_id", *(finite(F.col(name)).alias(name) for name in WEATHER)
     )
-    return latest(dated, GRID_DAY, "weather_id")
+
+
+def last_weather(weather: DataFrame) -> DataFrame:
+    """The report with the highest ``weather_id`` of each grid and day; non-finite values become null."""
+    return latest(_weather_reports(weather), GRID_DAY, "weather_id")
+
+
+def join_last_weather(zone_rows: DataFrame, reduce: Reduction, weather: DataFrame, salts: GridSalts) -> DataFrame:
+    """Reduce ``zone_rows`` to one per series and day, and add the values of ``last_weather`` where there are any."""
+
+    def pick_last(reports: DataFrame, group: Sequence[str]) -> DataFrame:
+        return latest_by_sorting(reports, group, "obs_date", "weather_id").drop("weather_id")
+
+    return salts.join_reduced(zone_rows, reduce, _weather_reports(weather), pick_last, GRID_DAY, "left")
 
 
 def sure_weather(weather: DataFrame) -> DataFrame:

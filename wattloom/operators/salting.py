@@ -35,20 +35,30 @@ class GridSalts:
     def _salted(self, zone_rows: DataFrame) -> DataFrame:
         return zone_rows.selectExpr("*", f"pmod(hash(zone_name), {self._count}) AS salt")
 
+    def _repeated(self, grid_rows: DataFrame) -> DataFrame:
+        return grid_rows.selectExpr("*", f"explode(sequence(0, {self._count} - 1)) AS salt")
+
     def join_reduced(
-        self, zone_rows: DataFrame, reduce: Reduction, grid_rows: DataFrame, on: Sequence[str], how: str = "inner"
+        self,
+        zone_rows: DataFrame,
+        reduce_zones: Reduction,
+        grid_rows: DataFrame,
+        reduce_grids: Reduction,
+        on: Sequence[str],
+        how: str = "inner",
     ) -> DataFrame:
-        """``join`` after ``reduce(zone_rows, key)``, which groups by ``on`` and the zone, in one shuffle for both."""
-        salted, columns = (self._salted(zone_rows), [*on, "salt"]) if self.counts else (zone_rows, list(on))
-        reduced = reduce(salted.repartition(*columns), [*columns, "zone_name"])
-        return self._join_salted(reduced, grid_rows, on, how) if self.counts else reduced.join(grid_rows, columns, how)
+        """``join`` after reducing both sides, each in the shuffle that the join needs anyway.
+
+        A reduction gets the rows and the columns that they are partitioned by, and must keep these.
+        """
+        group = [*on, "salt"] if self.counts else list(on)
+        if self.counts:
+            zone_rows, grid_rows = self._salted(zone_rows), self._repeated(grid_rows)
+        reduced = reduce_zones(zone_rows.repartition(*group), group)
+        return reduced.join(reduce_grids(grid_rows.repartition(*group), group), group, how).drop("salt")
 
     def join(self, zone_rows: DataFrame, grid_rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """An inner or left join on columns that include ``grid_id``. Rows of a split grid go to each of its parts."""
         if not self.counts:
             return zone_rows.join(grid_rows, list(on), how)
-        return self._join_salted(self._salted(zone_rows), grid_rows, on, how)
-
-    def _join_salted(self, salted: DataFrame, grid_rows: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-        repeated = grid_rows.selectExpr("*", f"explode(sequence(0, {self._count} - 1)) AS salt")
-        return salted.join(repeated, [*on, "salt"], how).drop("salt")
+        return self._salted(zone_rows).join(self._repeated(grid_rows), [*on, "salt"], how).drop("salt")

@@ -202,21 +202,22 @@ class Datasets:
         return None
 
     def repaired_panel(self, weather: DataFrame | None = None) -> DataFrame:
-        """The daily panel of all zones, built from the raw readings."""
+        """The daily panel of all zones, built from the raw readings and, if given, the raw ``weather``."""
         self.inputs.open(*PANEL_INPUTS)
-        last = readings.last_reports_by_series(self.reports, self.zones, weather, self.salts)
-        carried = [] if weather is None else weather.drop(*GRID_DAY).columns
+        if weather is None:
+            last, carried = readings.last_reports_by_series(self.reports, self.zones), []
+        else:
+            last, carried = readings.last_reports_with_weather(self.reports, self.zones, weather, self.salts), WEATHER
         return repair.build_panel(last, self.spans, self.inputs["known_fixes"], carried=carried)
 
     def panel(self, with_weather: bool = False) -> DataFrame:
         """The panel, from a current copy if there is one, and if wanted with the weather of its real days."""
-        weather = self.weather if with_weather else None
         stored = self._stored_panel or self._prepared("panel")
         if stored is None:
-            return self.repaired_panel(weather)
-        if weather is None or WEATHER[0] in stored.columns:
+            return self.repaired_panel(self.inputs["weather_days"] if with_weather else None)
+        if not with_weather or WEATHER[0] in stored.columns:
             return stored
-        return self.salts.join(stored, weather, GRID_DAY, "left")
+        return self.salts.join(stored, self.weather, GRID_DAY, "left")
 
     def panel_near_origins(self, for_serving: bool = False) -> DataFrame:
         """A panel that is right from the look-back of each zone's and total's origin on. Earlier days may be absent.
