@@ -105,10 +105,13 @@ def accepted_readings(data: Datasets, page_readings: DataFrame) -> Iterator[Data
         yield taken_from(collection.on_complete_days(page_readings, data.zones, data.salts), "page", data)
 
 
+def _landed_reports(raw: DataFrame, condition: str) -> DataFrame:
+    return normalize_reports(raw, "landed_at").where(condition).selectExpr("*", "'stored' AS taken_from")
+
+
 def landed_readings(data: Datasets, raw: DataFrame, condition: str = "true") -> DataFrame:
     """Of the ``raw`` reports that meet ``condition``, the last per zone and day, as rows of ``demand``."""
-    reports = normalize_reports(raw, "landed_at").where(condition)
-    return last_reports_by_series(reports, data.zones).selectExpr("*", "'stored' AS taken_from")
+    return last_reports_by_series(_landed_reports(raw, condition), data.zones)
 
 
 def absorb(table: PartedTable, landed: DataFrame, rules: Rules, notes: dict) -> None:
@@ -134,8 +137,13 @@ def update_demand(
     if not built_from and offers:
         spans = grid_spans(normalize_reports(raw).where(HAS_DEMAND), data.zones)
         with offers(spans.selectExpr("*", "last_date AS last_stored")) as added:
-            kept = landed.join(added, SERIES_DAY, "left_anti") if is_backfill else landed
-            replace(stack(kept, with_negative_ids(added, SERIES_DAY, "reading_id", raw.select("reading_id"))))
+            numbered = with_negative_ids(added, SERIES_DAY, "reading_id", raw.select("reading_id"))
+            if is_backfill:
+                replace(stack(landed.join(added, SERIES_DAY, "left_anti"), numbered))
+            else:
+                # Collected days follow the stored ones, so they displace no report and can share its shuffle and sort.
+                reports = stack(_landed_reports(raw, HAS_DEMAND), numbered)
+                replace(last_reports_by_series(reports, data.zones, part=table.layout.part_name()))
         return readings_summary(data)
 
     if not built_from:
