@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,9 +47,16 @@ def calendar_features(day: Column, weekend: Sequence[int]) -> dict[str, Column]:
     }
 
 
-def holiday_flag(day: Column, holidays: Column | str) -> Column:
-    """1 if ``day`` is in the array ``holidays``, else 0, also for a calendar without any holiday."""
-    return F.when(F.array_contains(holidays, day), 1).otherwise(0)
+def calendar_arrays(days: np.ndarray, weekend: Sequence[int]) -> dict[str, np.ndarray]:
+    """``calendar_features`` of an array of ``datetime64`` days."""
+    weekday, months = (days.astype(int) + 3) % 7, days.astype("datetime64[M]")
+    return {
+        "day_of_week": weekday,
+        "month": months.astype(int) % 12 + 1,
+        "day_of_month": (days - months).astype(int) + 1,
+        "day_of_year": (days - days.astype("datetime64[Y]")).astype(int) + 1,
+        "is_weekend": np.isin(weekday, list(weekend)).astype(int),
+    }
 
 
 def split_name(day: Column, train_end: date, validation_end: date) -> Column:

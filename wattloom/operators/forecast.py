@@ -1,11 +1,14 @@
 """Multi-day forecasts: a direct first day, then the bridge model fed its own predictions.
 
 A window cannot read its own output, so each series is reduced to one *state* row that holds its recent demand
-as an array, newest first. The recursion is a fold over that array: no Python, and no job or join per day.
+as an array, newest first. The recursion advances a whole batch of states at a time, with no job or join per day.
 """
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from wattloom.columns import (
     ANCHOR_FEATURES,
     BRIDGE_FEATURES,
     BRIDGE_LAGS,
+    CALENDAR,
     GRID,
     LOOKBACK_DAYS,
     ROLLING_MEANS,
@@ -21,12 +25,11 @@ from wattloom.columns import (
     TOTAL,
 )
 from wattloom.functions.accuracy import absolute_error, percentage_error
-from wattloom.functions.dates import calendar_features, holiday_flag
+from wattloom.functions.dates import calendar_arrays
 from wattloom.functions.display import forecast_mode, forecast_status
 from wattloom.functions.linear import checked_prediction
 from wattloom.operators.features import HAS_WEATHER
 from wattloom.operators.registry import role_models
-from wattloom.tuning import computed_once
 
 PERSISTENCE_MODEL_NAME = "persistence_baseline"
 
@@ -60,19 +63,55 @@ def origin_states(look_back: DataFrame) -> DataFrame:
     return states.where("obs_date = origin_date").drop("obs_date", "forecast_date", "is_needed")
 
 
-def _bridge_weight(feature: str) -> str:
-    return f"bridge.weights[{BRIDGE_FEATURES.index(feature)}]"
+def _leading(lists: pa.ListArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A row for each of the first ``width`` places of the lists, and where these have no value, which reads as NaN."""
+    offsets, values = lists.offsets.to_numpy(), pa.concat_arrays([lists.values, pa.nulls(1, pa.float64())])
+    places = offsets[:-1] + np.arange(width)[:, None]
+    places = np.where(places < offsets[1:], places, -1)
+    return values.to_numpy(False)[places], values.is_null().to_numpy(False)[places]
 
 
-def _taps() -> Column:
+def _taps(weight: Mapping[str, np.ndarray]) -> list[np.ndarray]:
     """The bridge's weight on each earlier day, newest first. Lags and means are linear, so they fold into these."""
 
-    def tap(back: int) -> str:
-        as_lag = [_bridge_weight(name) for name, days in BRIDGE_LAGS.items() if days == back]
-        in_means = [f"{_bridge_weight(name)} / {width}" for name, width in ROLLING_MEANS.items() if width >= back]
-        return " + ".join(as_lag + in_means) or "0D"
-
-    return F.expr(f"array({', '.join(tap(back) for back in range(1, LOOKBACK_DAYS + 1))})")
+    def tap(back: int) -> np.ndarray:
+        as_lag = [weight[name] for name, days in BRIDGE_LAGS.items() if days == back]
+        return sum(as_lag + [weight[name] / width for name, width in ROLLING_MEANS.items() if width >= back])
+
+    return [tap(back) for back in range(1, LOOKBACK_DAYS + 1)]
+
+
+def _coming_days(state: Mapping[str, pa.Array], steps: int, weekend: Sequence[int]) -> dict[str, np.ndarray]:
+    """The ``CALENDAR`` features with a row for each day after the origins."""
+    origin, ahead = state["origin_date"].to_numpy(False), np.arange(1, steps + 1)[:, None]
+    owner = np.arange(len(origin)).repeat(pc.list_value_length(state["holidays"]).fill_null(0).to_numpy())
+    step = (state["holidays"].flatten().to_numpy(False) - origin[owner]).astype(int)
+    is_holiday, is_near = np.zeros((steps, len(origin))), (step >= 1) & (step <= steps)
+    is_holiday[step[is_near] - 1, owner[is_near]] = 1
+    trend = state["trend_days"].to_numpy(False) + ahead
+    return {**calendar_arrays(origin + ahead, weekend), "is_holiday": is_holiday, "trend_days": trend}
+
+
+def _recurse(states: pa.StructArray, weekend: Sequence[int]) -> pa.ListArray:
+    """Each state's predictions in order. Those that would need a null value are null."""
+    state = {field.name: values for field, values in zip(states.type, states.flatten())}
+    if pc.any(pc.less(pc.list_value_length(state["weights"]), len(BRIDGE_FEATURES))).as_py():
+        raise ValueError(f"a bridge model needs {len(BRIDGE_FEATURES)} weights")
+    weights, lacks_weight = _leading(state["weights"], len(BRIDGE_FEATURES))
+    history, lacks_day = _leading(state["history"], LOOKBACK_DAYS)
+    horizon, weight = state["horizon_days"].fill_null(0).to_numpy(), dict(zip(BRIDGE_FEATURES, weights))
+    steps, taps, past = horizon.max(initial=1), _taps(weight), list(history)
+    calendar = _coming_days(state, steps, weekend)
+    terms = sum((weight[name] * calendar[name] for name in CALENDAR), state["intercept"].to_numpy(False))
+    for step, term in enumerate(terms):
+        predicted = sum((tap * earlier for tap, earlier in zip(taps, past)), term)
+        past.insert(0, predicted if step else pc.coalesce(state["first_day_mw"], pa.array(predicted)).to_numpy())
+
+    predictions, is_wanted = np.array(past[steps - 1 :: -1]).T, np.arange(steps) < horizon[:, None]
+    lacks_number = [state[name].is_null().to_numpy(False) for name in ("intercept", "trend_days")]
+    is_null = np.isnan(predictions) & np.vstack([lacks_weight, lacks_day, *lacks_number]).any(axis=0)[:, None]
+    values = pa.array(predictions[is_wanted], mask=is_null[is_wanted])
+    return pa.ListArray.from_arrays(np.append(0, is_wanted.sum(axis=1).cumsum()), values)
 
 
 def roll_forward(states: DataFrame, weekend: Sequence[int], first_day: Column | None = None) -> DataFrame:
@@ -81,31 +120,15 @@ def roll_forward(states: DataFrame, weekend: Sequence[int], first_day: Column |
     A state has ``origin_date``, ``trend_days``, ``history``, ``holidays``, ``horizon_days`` and a ``bridge``
     model. ``first_day``, if given, replaces the bridge on day 1. Nothing is rounded or clipped.
     """
-
-    def calendar_term(ahead: Column) -> Column:
-        day = F.date_add("origin_date", ahead)
-        features = {
-            **calendar_features(day, weekend),
-            "is_holiday": holiday_flag(day, "holidays"),
-            "trend_days": F.col("trend_days") + ahead,
-        }
-        terms = (F.expr(_bridge_weight(name)) * value for name, value in features.items())
-        return sum(terms, F.col("bridge.intercept"))
-
-    echo = " + ".join(f"taps[{back}] * past[{back}]" for back in range(LOOKBACK_DAYS))
-    predicted = f"coalesce(if(step = 0, first_day_mw, NULL), calendar_terms[step] + {echo})"
-    extended = f"""aggregate(sequence(0, horizon_days - 1), cast(history AS array<double>),
-                             (past, step) -> concat(array({predicted}), past))"""
-    prepared = computed_once(
-        states,
-        taps=_taps(),
-        calendar_terms=F.transform(F.expr("sequence(1, horizon_days)"), calendar_term),
-        first_day_mw=F.lit(None).cast("double") if first_day is None else first_day,
+    state = F.struct(
+        *("origin_date", "trend_days", "holidays", "horizon_days", "bridge.weights", "bridge.intercept"),
+        F.expr("cast(history AS array<double>) AS history"),
+        (F.lit(None) if first_day is None else first_day).cast("double").alias("first_day_mw"),
     )
-    return prepared.selectExpr(
-        "* EXCEPT (taps, calendar_terms, first_day_mw)",
-        f"posexplode(reverse(slice({extended}, 1, horizon_days))) AS (step, predicted_demand_mw)",
-    ).selectExpr("* EXCEPT (step)", "step + 1 AS horizon_day", "date_add(origin_date, step + 1) AS forecast_date")
+    # Spark would interpret a fold over arrays term by term, and a backtest has a state for every week of every series.
+    recurse = F.arrow_udf(lambda batch: _recurse(batch, weekend), "array<double>")
+    days = states.select("*", F.posexplode(recurse(state)).alias("step", "predicted_demand_mw"))
+    return days.selectExpr("* EXCEPT (step)", "step + 1 horizon_day", "date_add(origin_date, step + 1) forecast_date")
 
 
 def _first_obstacle(obstacles: Mapping[str, str]) -> Column:
