@@ -42,3 +42,14 @@ def test_parquet_tables_are_compressed_with_zstandard(spark, store):
     store.write("numbers", spark.range(0, 10, 1, 1))
     (file,) = Path(store.path("numbers")).glob("*.parquet")
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_rewriting_some_parts_takes_no_further_shuffle_either(spark, store, monkeypatch):
+    key = ("id % 2 AS grid_id", "string(id % 3) AS zone_name", "date_from_unix_date(int(id)) AS obs_date")
+    rows = spark.range(800).selectExpr(*key).selectExpr("*", f"lag(obs_date) {OVER_SERIES} AS previous")
+    table, plans = PartedTable(store, "days", SERIES_DAY, Layout(1, 2026)), []
+    table.replace(rows)
+    parts = set(sorted(table.parts())[1:])
+    monkeypatch.setattr(store, "write_parts", lambda name, placed, *more: plans.append(placed._jdf.queryExecution()))
+    table.replace(rows.where(table.layout.is_in(parts)), parts)
+    assert plans[0].executedPlan().toString().count("Exchange") == 1

@@ -108,7 +108,7 @@ class PartedTable:
         is returned. Rows that already have their ``part``, and are in its order, are not sorted again.
         """
         placed = rows if "part" in rows.columns else rows.withColumn("part", self.layout.part_name())
-        if parts is None and self.layout.buckets == 1:
+        if self.layout.buckets == 1:
             # A series stays together, so its days pack well and are summed up where they are read. Rows that come from
             # windows over the series need no shuffle for that. With more buckets, a task would write too many files.
             placed = placed.repartition(*(name for name in self.key if name != "obs_date"))
